@@ -1,30 +1,32 @@
 """Column statistics of an input table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from bidloom.functions.text import strip_white_space
+from bidloom.functions.text import WHITE_SPACE
 from bidloom.tables import INTEGER, MONEY, TEXT, Table
 
+# Each statistic, and the column types that it applies to; None stands for all.
+STATISTICS = {
+    "row_count": ("count(*)", None),
+    "null_count": ("count(*) - count({})", None),
+    "blank_count": ("count_if(btrim({}, white_space) = '')", [TEXT]),
+    "max_length": ("max(length({}))", [TEXT]),
+    "negative_count": ("count_if({} < 0)", [INTEGER, MONEY]),
+}
 
-def column_profile(table: Table, rows: DataFrame) -> DataFrame:
-    """Per column, its rows and nulls; for text, its blanks and longest value; for numbers, its negatives.
 
-    All columns are profiled in one pass.
-    """
-    statistics = rows.agg(F.array(*map(_statistics, table.fields)).alias("columns"))
-    return statistics.select(F.lit(table.name).alias("table_name"), F.inline("columns"))
+def column_profile(table: Table, rows: DataFrame) -> DataFrame:
+    """One row of statistics per column, all from a single pass. Those that don't apply to its type are null."""
+    columns = ", ".join(map(_statistics, table.fields))
+    profile = rows.withColumn("white_space", F.lit(WHITE_SPACE)).selectExpr(f"array({columns}) AS columns")
+    return profile.select(F.lit(table.name).alias("table_name"), F.inline("columns"))
 
 
-def _statistics(field: StructField) -> Column:
-    value, not_applicable = F.col(field.name), F.lit(None).cast("long")
-    is_text, is_number = field.dataType == TEXT, field.dataType in (INTEGER, MONEY)
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(F.isnull(value)).alias("null_count"),
-        (F.count_if(strip_white_space(value) == "") if is_text else not_applicable).alias("blank_count"),
-        (F.max(F.length(value)).cast("long") if is_text else not_applicable).alias("max_length"),
-        (F.count_if(value < 0) if is_number else not_applicable).alias("negative_count"),
+def _statistics(field: StructField) -> str:
+    values = (
+        f"bigint({formula.format(field.name) if types is None or field.dataType in types else 'NULL'}) AS {name}"
+        for name, (formula, types) in STATISTICS.items()
     )
+    return f"struct('{field.name}' AS column_name, {', '.join(values)})"

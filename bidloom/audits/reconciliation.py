@@ -44,16 +44,15 @@ def revenue_waterfall(cpr: DataFrame, bids: DataFrame, registry: DataFrame, devi
         .groupBy("domain_name", "report_day")
         .agg(*totals("raw_usd", "decoded_usd", "bid_for_usd"))
     )
-    copies = F.col("registry_rows")
     return (
         lookup_join(by_domain, registry_counts(registry), "domain_name", "left")
         .groupBy("report_day")
         .agg(
             total_or_zero("raw_usd"),
-            total_or_zero("registered_usd", F.when(copies > 0, F.col("raw_usd"))),
-            total_or_zero("multiplied_usd", F.col("decoded_usd") * copies),
-            total_or_zero("matched_usd", F.col("bid_for_usd") * copies),
-            total_or_zero("reported_usd", F.col("bid_for_usd") * (copies * F.col("identities"))),
+            total_or_zero("registered_usd", "if(registry_rows > 0, raw_usd, 0)"),
+            total_or_zero("multiplied_usd", "decoded_usd * registry_rows"),
+            total_or_zero("matched_usd", "bid_for_usd * registry_rows"),
+            total_or_zero("reported_usd", "bid_for_usd * (registry_rows * identities)"),
         )
     )
 

@@ -8,9 +8,9 @@ import argparse
 import inspect
 import json
 import logging
-import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from time import sleep
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,7 +126,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> RunReport:
             raise
         except Exception:
             log.exception("%s failed; retrying in %g seconds", options.job, options.retry_delay)
-            time.sleep(options.retry_delay)
+            sleep(options.retry_delay)
     return attempt(spark, options)
 
 

@@ -13,17 +13,17 @@ def as_money(amount: Column) -> Column:
 
 def or_zero(name: str) -> Column:
     """The column with zero in place of null."""
-    return F.coalesce(name, F.lit(0)).alias(name)
+    return F.expr(f"coalesce({name}, 0) AS {name}")
 
 
-def total(name: str, value: Column | None = None) -> Column:
-    """The sum of ``value`` (by default the column ``name``) under that name; null if all values are."""
-    return _publish(name, F.sum(name if value is None else value))
+def total(name: str, value: str | None = None) -> Column:
+    """The sum of a SQL expression (by default the column ``name``) under that name; null if all values are."""
+    return _named(f"sum({value or name})", name)
 
 
-def total_or_zero(name: str, value: Column | None = None) -> Column:
+def total_or_zero(name: str, value: str | None = None) -> Column:
     """Like :func:`total`, with nulls counting as zero."""
-    return _publish(name, F.coalesce(F.sum(name if value is None else value), F.lit(0)))
+    return _named(f"coalesce(sum({value or name}), 0)", name)
 
 
 def totals(*names: str) -> list[Column]:
@@ -56,5 +56,6 @@ def latest_edit(*names: str) -> Column:
     return F.max_by(F.struct(*names), F.struct("changed_at", "edit_id"))
 
 
-def _publish(name: str, summed: Column) -> Column:
-    return (as_money(summed) if is_money(name) else summed).alias(name)
+def _named(summed: str, name: str) -> Column:
+    typed = f"CAST({summed} AS {MONEY_TOTAL.simpleString()})" if is_money(name) else summed
+    return F.expr(f"{typed} AS {name}")

@@ -1,38 +1,25 @@
 """Conditions over several columns, in SQL's three-valued logic."""
 
-import operator
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The conditions joined by OR."""
-    return reduce(operator.or_, conditions)
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conditions joined by AND."""
-    return reduce(operator.and_, conditions)
-
-
 def not_null(*names: str) -> Column:
     """True if every named column has a value."""
-    return all_of(F.isnotnull(name) for name in names)
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def any_nonzero(*names: str) -> Column:
     """True if some named column is neither null nor zero. Negative values count."""
-    return any_of(F.col(name) != 0 for name in names)
+    return F.expr(" OR ".join(f"`{name}` != 0" for name in names))
 
 
-def differs(old: Column, new: Column, names: Sequence[str], null_safe: bool = False) -> Column:
-    """True if two structs differ in a named field, and never null.
+def differs(old: str, new: str, fields: Sequence[str], null_safe: bool = False) -> Column:
+    """True if two struct columns differ in one of the fields.
 
     A change to or from null is a difference only with ``null_safe``.
     """
-    if null_safe:
-        return ~all_of(old[name].eqNullSafe(new[name]) for name in names)
-    return F.coalesce(any_of(old[name] != new[name] for name in names), F.lit(False))
+    comparison = "IS DISTINCT FROM" if null_safe else "!="
+    return F.expr(" OR ".join(f"`{old}`.`{field}` {comparison} `{new}`.`{field}`" for field in fields))

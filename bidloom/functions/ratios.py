@@ -38,10 +38,9 @@ def safe_divide(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def kpi(name: str) -> Column:
-    """The named ratio, computed from columns that already hold the sums."""
+    """The named ratio of columns that already hold the sums, divided as :func:`safe_divide` divides."""
     numerator, denominator, percent = KPIS[name]
-    ratio = safe_divide(numerator, denominator)
-    return (ratio * 100 if percent else ratio).alias(name)
+    return F.expr(f"try_divide(double({numerator}), double({denominator})){' * 100' if percent else ''} AS {name}")
 
 
 def kpis(*names: str) -> list[Column]:

@@ -18,7 +18,7 @@ def forecast_revenue(cpr: DataFrame, first_day: date, horizon: int = 7, lookback
     zero; a median minimises absolute error and shrugs off spikes and refunds. Only earlier days are used.
     """
     account, day = "publisher_account_id", F.col("report_day")
-    revenue = total_or_zero("actual_usd", F.col("publisher_revenue_usd"))
+    revenue = total_or_zero("actual_usd", "publisher_revenue_usd")
     daily = cpr.where(not_null(account, "report_day")).groupBy(account, "report_day").agg(revenue)
     history, is_recent = daily.where(day < first_day), day >= first_day - timedelta(days=lookback)
     trading_days, weights = _weekly_pattern(history.where(is_recent))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.predicates import not_null
 
-SALTS = 32
+# Salting aims at this many rows per task, and spreads this many of the heaviest keys; the rest join as usual.
+ROWS_PER_SALT = 500_000
+MOST_SALTED_KEYS = 1000
 
 
 def lookup_join(
@@ -22,23 +24,33 @@ def lookup_join(
 
     There is no broadcast hint: Spark broadcasts the lookup when its size is under the session's threshold.
     A larger one is joined by shuffle, and adaptive execution splits the hot partitions. It can do that only
-    when both sides are shuffled for the join itself, which a lookup just grouped by the same key is not.
-    Comparing with ``<=>`` gives the join a partitioning of its own, so the split is always possible.
-    In a session without adaptive skew handling, the keys are salted instead.
+    when both sides are shuffled for this join alone, and not if one arrives partitioned from a grouping or
+    another join on the same key. A throwaway extra key gives the join a partitioning of its own, so the
+    split stays possible. In a session without adaptive skew handling, that key salts the hot rows instead.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not nulls_match:
-        lookup = lookup.where(not_null(*keys))
-    if not _splits_skewed_joins(rows.sparkSession):
-        # A task's number stays the same when it is retried, which a random salt would not.
-        rows = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        keys.append("_salt")
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.equal_null(key, alias) for key, alias in aliases.items()]
+    if _splits_skewed_joins(rows.sparkSession):
+        rows, lookup = (side.withColumn("_salt", F.hash(keys[0])) for side in (rows, lookup))
+    else:
+        rows, lookup = _salt_hot_keys(rows, lookup, keys)
+    aliases = {key: f"_lookup_{key}" for key in ("_salt", *keys)}
+    equals = "<=>" if nulls_match else "="
+    matches = F.expr(" AND ".join(f"`{key}` {equals} `{alias}`" for key, alias in aliases.items()))
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop("_salt", *aliases.values())
 
 
 def _splits_skewed_joins(spark: SparkSession) -> bool:
     settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
     return all(spark.conf.get(setting).lower() == "true" for setting in settings)
+
+
+def _salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Spread the rows of each hot key over several values of ``_salt``, and repeat its lookup rows for each."""
+    key = F.xxhash64(*keys)
+    hot = rows.groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
+    heaviest = hot.orderBy(F.desc("count")).take(MOST_SALTED_KEYS)
+    sizes = F.create_map(*(F.lit(number) for row in heaviest for number in row)).cast("map<bigint,bigint>")
+    salts = F.ceil(F.coalesce(sizes[key], F.lit(1)) / ROWS_PER_SALT)
+    # A task's number stays the same when it is retried, which a random salt would not.
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    return spread, lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.predicates import differs, not_null
 from bidloom.operators.joins import lookup_join
+from bidloom.sources.scratch import materialize
 
 ACTION = "merge_action"
 INSERTED, UPDATED, UNCHANGED, CONFLICT = "inserted", "updated", "unchanged", "conflict"
@@ -23,9 +24,9 @@ class Merge:
     combination of tracked values that the source holds for a key. ``weight`` names a source column that
     says how many rows each row stands for.
 
-    Stored rows are never paired with all the source rows of their key. Each meets a short array of
-    versions: all of them if the key has at most ``crowd_limit`` source rows, and otherwise the few that
-    are proven to give the same outcome (see :meth:`_decisive`).
+    The two sides meet in one join, of which only the changes are kept, and those are usually few enough to
+    be broadcast back to the target. A stored row meets at most ``crowd_limit`` source rows: a key with more
+    is first cut down to the versions that are proven to give the same outcome (see :meth:`_decisive`).
     """
 
     target: DataFrame
@@ -34,7 +35,7 @@ class Merge:
     tracked: Sequence[str]
     null_safe: bool = False
     weight: str | None = None
-    crowd_limit: int = 64
+    crowd_limit: int = 32
 
     def stored_rows(self, on_update: Mapping[str, Column] | None = None) -> DataFrame:
         """Every target row once, with its ``merge_action``.
@@ -42,29 +43,30 @@ class Merge:
         A row that exactly one version changes takes all of that version's values, nulls included, and
         the ``on_update`` assignments. A row that several versions would change stays as it is.
         """
-        assignments = {name: F.col("_changing")[0][name] for name in self.tracked} | dict(on_update or {})
-        changing = F.size("_changing")
-        action = F.when(changing == 1, UPDATED).when(changing > 1, CONFLICT).otherwise(UNCHANGED)
-        updated = {name: F.when(changing == 1, new).otherwise(F.col(name)) for name, new in assignments.items()}
-        return self._compared.withColumns({**updated, ACTION: action}).drop("_changing")
+        stored = self.target.withColumn("_old", F.struct(*self.tracked))
+        judged = lookup_join(stored, self._verdicts, [*self.keys, "_old"], "left")
+        agreed = F.col("_agreed")
+        updates = {name: F.expr(f"if(_agreed, _new.`{name}`, `{name}`)") for name in self.tracked}
+        updates |= {name: F.when(agreed, new).otherwise(F.col(name)) for name, new in (on_update or {}).items()}
+        action = F.when(agreed, UPDATED).when(~agreed, CONFLICT).otherwise(UNCHANGED)
+        return judged.withColumns({**updates, ACTION: action}).drop("_old", "_new", "_agreed")
 
     def new_rows(self) -> DataFrame:
         """The source rows that match no target row, repeats included."""
         return lookup_join(self.source, self.target.select(*self.keys).distinct(), self.keys, "left_anti")
 
     def conflicts(self) -> DataFrame:
-        """The versions that disagree about a stored row and so kept it from being updated."""
-        disputed = self._compared.where(F.size("_changing") > 1)
+        """The versions that disagree about a stored row and so keep it from being updated."""
         # A version differs from some disputed row of its key exactly if it differs from one of these bounds.
-        if self.null_safe:
-            low, high = (bound(F.struct(*self.tracked)) for bound in (F.min, F.max))
-        else:
-            low, high = (F.struct(*(bound(n).alias(n) for n in self.tracked)) for bound in (F.min, F.max))
-        bounds = disputed.groupBy(*self.keys).agg(F.array(low, high).alias("_bounds"))
+        fields = ", ".join(f"{{0}}(_old.`{name}`) AS `{name}`" for name in self.tracked)
+        bound = "{0}(_old) AS _{0}" if self.null_safe else f"struct({fields}) AS _{{0}}"
+        disputed = self._verdicts.where("NOT _agreed").groupBy(*self.keys)
+        bounds = disputed.agg(F.expr(bound.format("min")), F.expr(bound.format("max")))
         return (
-            lookup_join(self._versions, bounds, self.keys)
-            .where(F.exists("_bounds", self._differs_from_row))
-            .select(*self.keys, *self.tracked)
+            lookup_join(self._offers, bounds, self.keys)
+            .where(self._differs("_min") | self._differs("_max"))
+            .select(*self.keys, "_new.*")
+            .distinct()
         )
 
     def ambiguous_keys(self) -> DataFrame:
@@ -72,33 +74,46 @@ class Merge:
 
         ``blocking_rows`` counts such stored rows and ``candidates`` all source rows of the key.
         """
-        changing_rows = F.aggregate("_changing", F.lit(0).cast("long"), lambda n, one: n + one["_copies"])
-        blocked = self._compared.where(changing_rows > 1).groupBy(*self.keys)
-        offered = self._versions.groupBy(*self.keys).agg(F.sum("_copies").alias("candidates"))
-        return blocked.agg(F.count("*").alias("blocking_rows")).join(offered, list(self.keys))
+        held = self._held.groupBy(*self.keys, "_old").count()
+        blocked = (
+            self._changes(held)
+            .groupBy(*held.columns)
+            .agg(F.sum("_copies").alias("changers"))
+            .where("changers > 1")
+            .groupBy(*self.keys)
+            .agg(F.sum("count").alias("blocking_rows"))
+        )
+        offered = self._offers.groupBy(*self.keys).agg(F.sum("_copies").alias("candidates"))
+        return blocked.join(offered, list(self.keys))
 
     @cached_property
-    def _compared(self) -> DataFrame:
-        """The target rows, each with the array ``_changing`` of versions that change it."""
-        versions = self._versions
-        sizes = self.source.where(not_null(*self.keys)).groupBy(*self.keys).count()
-        crowded = sizes.where(F.col("count") > self.crowd_limit).select(*self.keys)
-        if not crowded.isEmpty():
-            few, many = (lookup_join(versions, crowded, self.keys, how) for how in ("left_anti", "left_semi"))
-            versions = few.unionByName(self._decisive(many))
-        offers = versions.groupBy(*self.keys).agg(
-            F.collect_list(F.struct(*self.tracked, "_copies")).alias("_changing")
-        )
-        matched = lookup_join(self.target, offers, self.keys, "left")
-        return matched.withColumn("_changing", F.filter("_changing", self._differs_from_row))
+    def _held(self) -> DataFrame:
+        return self.target.where(not_null(*self.keys)).select(*self.keys, F.struct(*self.tracked).alias("_old"))
 
     @cached_property
-    def _versions(self) -> DataFrame:
-        copies = F.sum(self.weight) if self.weight else F.count("*")
+    def _offers(self) -> DataFrame:
+        copies = F.expr(f"bigint({self.weight or 1}) AS _copies")
         keyed = self.source.where(not_null(*self.keys))
-        return keyed.groupBy(*self.keys, *self.tracked).agg(copies.alias("_copies"))
+        return keyed.select(*self.keys, F.struct(*self.tracked).alias("_new"), copies)
+
+    @cached_property
+    def _verdicts(self) -> DataFrame:
+        """Per key and stored values that something changes: whether the changers ``_agreed``, and on what."""
+        changed = self._changes(self._held).groupBy(*self.keys, "_old")
+        verdicts = changed.agg(F.expr("min(_new) AS _new"), F.expr("min(_new) <=> max(_new) AS _agreed"))
+        return materialize(verdicts, "verdicts")
+
+    def _changes(self, held: DataFrame) -> DataFrame:
+        """Each held row with the offers that change it, or with enough of them to decide it."""
+        offers = self._offers
+        sizes = offers.groupBy(*self.keys).count()
+        crowded = sizes.where(f"count > {self.crowd_limit}").select(*self.keys)
+        if not crowded.isEmpty():
+            few, many = (lookup_join(offers, crowded, self.keys, how) for how in ("left_anti", "left_semi"))
+            offers = few.unionByName(self._decisive(many))
+        return lookup_join(held, offers, self.keys).where(self._differs("_old"))
 
-    def _decisive(self, versions: DataFrame) -> DataFrame:
+    def _decisive(self, offers: DataFrame) -> DataFrame:
         """At most four versions per key and tracked column that decide every stored row as all would.
 
         All that matters is whether no version, one or several change a row. Sorted by one column, the
@@ -106,16 +121,17 @@ class Merge:
         include all of those if there are fewer than two, and at least two otherwise. Spark applies each
         rank limit before the shuffle, so no task receives a whole key.
         """
-        values = F.array(*(F.col(name).cast("string") for name in self.tracked))
+        versions = offers.groupBy(*self.keys, "_new").agg(F.sum("_copies").alias("_copies"))
+        values = F.array(*(F.col("_new")[name].cast("string") for name in self.tracked))
         cells = versions.select("*", F.posexplode(values).alias("_column", "_value"))
         if not self.null_safe:
             cells = cells.where(not_null("_value"))
         column = Window.partitionBy(*self.keys, "_column")
         lowest, highest = (
-            cells.withColumn("_rank", F.row_number().over(column.orderBy(order))).where("_rank <= 2")
+            cells.withColumn("_rank", F.row_number().over(column.orderBy(order, "_new"))).where("_rank <= 2")
             for order in (F.asc("_value"), F.desc("_value"))
         )
         return lowest.unionByName(highest).select(*versions.columns).distinct()
 
-    def _differs_from_row(self, version: Column) -> Column:
-        return differs(F.struct(*self.tracked), version, self.tracked, self.null_safe)
+    def _differs(self, old: str) -> Column:
+        return differs(old, "_new", self.tracked, self.null_safe)

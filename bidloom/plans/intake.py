@@ -2,10 +2,8 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from bidloom.functions.predicates import any_of, not_null
-from bidloom.tables import BID_DAILY, BID_MEASURES, DAY, FACT_KEYS, INTEGER, MONEY, is_money
+from bidloom.tables import BID_DAILY, BID_MEASURES, DAY, FACT_KEYS, INTEGER, MONEY, TEXT, is_money
 
 OK = "ok"
 EXPORT_FIELDS = BID_DAILY.pick(*FACT_KEYS, *BID_MEASURES)
@@ -13,18 +11,22 @@ EXPORT_HEADER_START = "domain_name,report_day,"
 
 # How the export writes each type. Casts alone would also accept padding, exponents and partial dates.
 EXPORT_FORMATS = {
+    TEXT: r"[^,]++",
     DAY: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    INTEGER: r"-?[0-9]+",
+    INTEGER: r"-?[0-9]++",
     MONEY: r"-?[0-9]{1,12}(?:\.[0-9]{1,6})?",
 }
+EXPORT_LINE = r"\A" + ",".join(f"(?:{EXPORT_FORMATS[field.dataType]})?" for field in EXPORT_FIELDS) + r"\z"
 
-# Counts that cannot exceed another: the name of the rule, the part and the whole.
-CONTAINMENT_RULES = (
-    ("fills_over_bids", "fills", "non_zero_bids"),
-    ("impressions_over_fills", "impressions", "fills"),
-    ("viewables_over_measures", "viewables", "viewability_measures"),
-    ("completes_over_starts", "video_completes", "video_starts"),
-)
+# What makes a bid row impossible, in the order in which reasons are listed. Negative amounts are refunds.
+BID_RULES = {
+    "missing_key": "coalesce(domain_name, '') = '' OR report_day IS NULL OR publisher_account_id IS NULL",
+    "negative_count": " OR ".join(f"{name} < 0" for name in BID_MEASURES if not is_money(name)),
+    "fills_over_bids": "fills > non_zero_bids",
+    "impressions_over_fills": "impressions > fills",
+    "viewables_over_measures": "viewables > viewability_measures",
+    "completes_over_starts": "video_completes > video_starts",
+}
 
 
 def parse_export(lines: DataFrame) -> DataFrame:
@@ -32,42 +34,36 @@ def parse_export(lines: DataFrame) -> DataFrame:
 
     The other statuses are blank, header, bad_field_count and bad_value. An empty field is a null.
     """
-    line, cells = F.col("raw_line"), F.col("cells")
-    texts = {field.name: F.nullif(F.get(cells, index), F.lit("")) for index, field in enumerate(EXPORT_FIELDS)}
-    typed = lines.withColumn("cells", F.split(line, ",")).withColumns(
-        {field.name: texts[field.name].try_cast(field.dataType) for field in EXPORT_FIELDS}
-    )
-    well_formed = line.rlike(r"\A" + ",".join(map(_field_pattern, EXPORT_FIELDS)) + r"\z")
-    out_of_range = any_of(
-        texts[field.name].isNotNull() & F.isnull(field.name)
-        for field in EXPORT_FIELDS
+    line = F.col("raw_line")
+    values = {
+        field.name: f"try_cast(nullif(get(cells, {index}), '') AS {field.dataType.simpleString()})"
+        for index, field in enumerate(EXPORT_FIELDS)
+    }
+    # A well-formed field can still be a day that the calendar lacks, or a number beyond 64 bits.
+    out_of_range = " OR ".join(
+        f"get(cells, {index}) != '' AND {values[field.name]} IS NULL"
+        for index, field in enumerate(EXPORT_FIELDS)
         if field.dataType in (DAY, INTEGER)
     )
     status = (
         F.when(line == "", "blank")
         .when(line.startswith(EXPORT_HEADER_START), "header")
-        .when(F.size(cells) != len(EXPORT_FIELDS), "bad_field_count")
-        .when(~well_formed | out_of_range, "bad_value")
+        .when(F.size("cells") != len(EXPORT_FIELDS), "bad_field_count")
+        .when(~line.rlike(EXPORT_LINE) | F.expr(out_of_range), "bad_value")
         .otherwise(OK)
     )
-    accepted = F.col("status") == OK
-    values = [F.when(accepted, F.col(name)).alias(name) for name in texts]
-    return typed.withColumn("status", status).select(*lines.columns, "status", *values)
+    return (
+        lines.withColumn("cells", _once(F.split(line, ",")))
+        .withColumn("status", _once(status))
+        .selectExpr(*lines.columns, "status", *(f"if(status = '{OK}', {v}, NULL) AS {n}" for n, v in values.items()))
+    )
 
 
 def broken_rules() -> Column:
-    """The comma-separated names of the rules that a bid row breaks; empty for a usable row.
-
-    A comparison with a null breaks nothing, and negative amounts are refunds.
-    """
-    keyed = not_null("domain_name", "report_day", "publisher_account_id") & (F.col("domain_name") != "")
-    rules = {
-        "missing_key": ~keyed,
-        "negative_count": any_of(F.col(name) < 0 for name in BID_MEASURES if not is_money(name)),
-        **{rule: F.col(part) > F.col(whole) for rule, part, whole in CONTAINMENT_RULES},
-    }
-    return F.concat_ws(",", *(F.when(broken, rule) for rule, broken in rules.items()))
+    """The comma-separated names of the rules that a bid row breaks. A comparison with a null breaks none."""
+    return F.concat_ws(",", *(F.when(F.expr(broken), rule) for rule, broken in BID_RULES.items()))
 
 
-def _field_pattern(field: StructField) -> str:
-    return f"(?:{EXPORT_FORMATS.get(field.dataType, '[^,]+')})?"
+def _once(value: Column) -> Column:
+    """The value as a generator's one row. A plain column would be copied into every filter that uses it."""
+    return F.explode(F.array(value))

@@ -12,7 +12,7 @@ from bidloom.functions.predicates import any_nonzero
 from bidloom.functions.ratios import KPIS, kpis
 from bidloom.functions.times import insert_stamps, instant_literal
 from bidloom.operators.joins import lookup_join
-from bidloom.plans.registry import decode_devices, only_registered, registry_counts, registry_identities
+from bidloom.plans.registry import decode_devices, only_registered, registry_identities, registry_weights
 from bidloom.tables import BID_MEASURES, CPR_MEASURES, DOMAIN_PERFORMANCE, FACT_KEYS, SLICE_KEYS
 
 # The fact keys with the device's name in place of its id: ids that share a name form one group.
@@ -72,7 +72,7 @@ def registered_rollup(
     the same figures but shuffle the whole fact on its most skewed column.
     """
     sums = _rollup(fact, devices, keys, measures)
-    counted = lookup_join(sums, registry_counts(registry), "domain_name")
+    counted = lookup_join(sums, registry_weights(registry), "domain_name")
     return _times_registry_rows(counted, measures).select(*keys, *measures)
 
 

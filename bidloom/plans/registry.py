@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bidloom.functions.predicates import not_null
 from bidloom.operators.joins import lookup_join
+from bidloom.tables import DOMAIN_REGISTRY
 
 
 def registered_names(registry: DataFrame) -> DataFrame:
@@ -23,28 +24,33 @@ def only_unregistered(rows: DataFrame, registry: DataFrame) -> DataFrame:
     return lookup_join(named, registered_names(registry), "domain_name", "left_anti")
 
 
+def registry_weights(registry: DataFrame) -> DataFrame:
+    """Per domain, its number of distinct ``registry_rows``: how often reporting counts each of its fact rows."""
+    return _distinct_rows(registry).groupBy("domain_name").agg(F.count("*").alias("registry_rows"))
+
+
 def registry_counts(registry: DataFrame) -> DataFrame:
-    """Per domain, its distinct ``registry_rows`` and how many ``identities`` (id and app name) they form."""
-    return (
-        _identity_rows(registry)
-        .groupBy("domain_name")
-        .agg(F.sum("count").alias("registry_rows"), F.count("*").alias("identities"))
+    """Per domain, its ``registry_rows`` and how many ``identities`` (id and app name) they form."""
+    identities = _distinct_rows(registry).groupBy("domain_name", "id", "app_name").count()
+    return identities.groupBy("domain_name").agg(
+        F.sum("count").alias("registry_rows"), F.count("*").alias("identities")
     )
 
 
 def registry_identities(registry: DataFrame) -> DataFrame:
     """One row per domain, ``domain_id`` (as text) and ``app_name``, with the domain's ``registry_rows``."""
-    counted = lookup_join(_identity_rows(registry), registry_counts(registry), "domain_name")
-    domain_id = F.col("id").cast("string").alias("domain_id")
-    return counted.select("domain_name", domain_id, "app_name", "registry_rows")
+    named = registry.where(not_null("domain_name"))
+    identities = named.selectExpr("domain_name", "string(id) AS domain_id", "app_name").distinct()
+    # Most domains have one row, so leaving them out makes this a much smaller join.
+    repeated = registry_weights(registry).where("registry_rows > 1")
+    return lookup_join(identities, repeated, "domain_name", "left").fillna({"registry_rows": 1})
 
 
 def decode_devices(fact: DataFrame, devices: DataFrame) -> DataFrame:
     """Repeat each row per distinct name of its device id, as ``device_type``; null for an unknown id."""
-    names = devices.select(F.col("id").alias("device_type_id"), F.col("type_name").alias("device_type"))
+    names = devices.selectExpr("id AS device_type_id", "type_name AS device_type")
     return lookup_join(fact, names.distinct(), "device_type_id", "left")
 
 
-def _identity_rows(registry: DataFrame) -> DataFrame:
-    rows = registry.where(not_null("domain_name")).select("domain_name", "id", "app_name", "source_table")
-    return rows.distinct().groupBy("domain_name", "id", "app_name").count()
+def _distinct_rows(registry: DataFrame) -> DataFrame:
+    return registry.where(not_null("domain_name")).selectExpr(*DOMAIN_REGISTRY.columns).distinct()

@@ -40,7 +40,7 @@ def identity_groups(registry: DataFrame, cpr: DataFrame) -> DataFrame:
     properties = members.groupBy("component").agg(
         F.min("domain_name").alias("property_name"),
         F.count("*").alias("property_domains"),
-        total_or_zero("property_revenue_usd", F.col("publisher_revenue_usd")),
+        total_or_zero("property_revenue_usd", "publisher_revenue_usd"),
     )
     return lookup_join(members, properties, "component").drop("component", "publisher_revenue_usd")
 

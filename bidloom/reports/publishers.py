@@ -13,14 +13,14 @@ def monthly_statement(cpr: DataFrame) -> DataFrame:
 
     Only the payable amount is rounded: once, to cents, halves away from zero.
     """
-    revenue, net = F.col("publisher_revenue_usd"), F.col("earned_usd") + F.col("refunded_usd")
+    net = F.col("earned_usd") + F.col("refunded_usd")
     return (
         cpr.where(not_null("publisher_account_id", "report_day"))
         .groupBy("publisher_account_id", F.trunc("report_day", "month").alias("month_start"))
         .agg(
             *totals_or_zero("market_impressions", "demand_partner_spend_usd"),
-            total_or_zero("earned_usd", F.when(revenue > 0, revenue)),
-            total_or_zero("refunded_usd", F.when(revenue < 0, revenue)),
+            total_or_zero("earned_usd", "greatest(publisher_revenue_usd, 0)"),
+            total_or_zero("refunded_usd", "least(publisher_revenue_usd, 0)"),
         )
         .withColumn("payable_usd", F.round(net, 2).cast("decimal(28,2)"))
         .withColumn("margin_usd", as_money(F.col("demand_partner_spend_usd") - net))
@@ -44,15 +44,14 @@ def supply_paths(cpr: DataFrame) -> DataFrame:
         .groupBy("domain_name", "is_direct", "publisher_account_id")
         .agg(*totals("market_impressions", "demand_partner_spend_usd"))
     )
-    direct, impressions, spend = F.col("is_direct"), F.col("market_impressions"), F.col("demand_partner_spend_usd")
     return (
         by_seller.groupBy("domain_name")
         .agg(
-            total_or_zero("direct_impressions", F.when(direct, impressions)),
-            total_or_zero("resold_impressions", F.when(~direct, impressions)),
-            F.count(F.when(~direct, F.col("publisher_account_id"))).alias("resellers"),
-            total_or_zero("direct_usd", F.when(direct, spend)),
-            total_or_zero("resold_usd", F.when(~direct, spend)),
+            total_or_zero("direct_impressions", "if(is_direct, market_impressions, 0)"),
+            total_or_zero("resold_impressions", "if(is_direct, 0, market_impressions)"),
+            F.expr("count(publisher_account_id) FILTER (WHERE NOT is_direct) AS resellers"),
+            total_or_zero("direct_usd", "if(is_direct, demand_partner_spend_usd, 0)"),
+            total_or_zero("resold_usd", "if(is_direct, 0, demand_partner_spend_usd)"),
         )
         .where("direct_impressions > 0 AND resold_impressions > 0")
         .withColumn("direct_cost", safe_divide("direct_usd", "direct_impressions"))

@@ -39,17 +39,15 @@ def weekly_spend_changes(cpr: DataFrame) -> DataFrame:
     span = dated.select(F.struct(F.min("week").alias("first"), F.max("week").alias("last"))).scalar()
     # A week's sums serve twice: as its own, and as the "previous" of the next, which may have no rows.
     twice = weekly.withColumn("week_start", F.explode(F.array("week", F.date_add("week", 7))))
-    own = F.col("week") == F.col("week_start")
-    spend, impressions = F.col("demand_partner_spend_usd"), F.col("market_impressions")
     paired = (
         twice.withColumn("span", span)
         .where("week_start > span.first AND week_start <= span.last")
         .groupBy("domain_name", "week_start")
         .agg(
-            total_or_zero("spend_usd", F.when(own, spend)),
-            total_or_zero("previous_spend_usd", F.when(~own, spend)),
-            total_or_zero("shown", F.when(own, impressions)),
-            total_or_zero("shown_before", F.when(~own, impressions)),
+            total_or_zero("spend_usd", "if(week = week_start, demand_partner_spend_usd, 0)"),
+            total_or_zero("previous_spend_usd", "if(week < week_start, demand_partner_spend_usd, 0)"),
+            total_or_zero("shown", "if(week = week_start, market_impressions, 0)"),
+            total_or_zero("shown_before", "if(week < week_start, market_impressions, 0)"),
         )
     )
     comparable = F.expr("shown > 0 AND shown_before > 0 AND previous_spend_usd > 0")

@@ -71,7 +71,7 @@ def cte_reuse(spark: SparkSession, location: str) -> DataFrame:
     counts = domains = registry_counts(registry)
     for fact, amount in ((bids, "bid_spend_usd"), (cpr, "publisher_revenue_usd")):
         counted = fact.groupBy("domain_name").agg(total(amount)).join(counts, "domain_name")
-        weighted = counted.groupBy("domain_name").agg(total(amount, F.col(amount) * F.col("registry_rows")))
+        weighted = counted.groupBy("domain_name").agg(total(amount, f"{amount} * registry_rows"))
         domains = domains.join(weighted, "domain_name", "left")
     return domains
 

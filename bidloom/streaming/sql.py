@@ -30,10 +30,12 @@ STREAM_DOMAIN_DIM_UPSERT = f"""
     WINDOW same_key AS (PARTITION BY domain_name, metacategory_id)
     QUALIFY row_number() OVER (same_key ORDER BY changed_at DESC, edit_id DESC) = 1"""
 
+UNIQUE_DELIVERY_RECORDS = "SELECT DISTINCT * EXCLUDE (arrived_at) FROM cpr_daily"
+
 STREAM_DEDUPE_CPR = f"""
     SELECT publisher_account_id, report_day, count(*) AS record_count,
         {sums_or_zero("market_impressions", "publisher_revenue_usd")}
-    FROM (SELECT DISTINCT * EXCLUDE (arrived_at) FROM cpr_daily)
+    FROM ({UNIQUE_DELIVERY_RECORDS})
     GROUP BY ALL"""
 
 STREAM_ARRIVAL_MONITOR = f"""
