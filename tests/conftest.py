@@ -5,6 +5,8 @@ import pytest
 
 from bidloom.session import build_session
 from bidloom.sources.mart import Mart
+from tests.odd_rows import odd_rows
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +30,17 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def locations(sample_data, tmp_path_factory) -> dict[str, str]:
+    """Input locations: two sizes of sample, hostile rows and no rows at all."""
+    return {
+        "sample": str(sample_data / "sf0.01"),
+        "large": str(sample_data / "sf0.1"),
+        "odd": write_inputs(tmp_path_factory.mktemp("odd"), odd_rows()),
+        "empty": write_inputs(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
 @pytest.fixture
 def mart(spark, tmp_path) -> Mart:
     return Mart(spark, str(tmp_path / "mart"))

@@ -1,9 +1,11 @@
 """Building small inputs and comparing results."""
 
 import inspect
+import io
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from types import ModuleType
@@ -12,12 +14,25 @@ import duckdb
 import pyarrow
 import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bidloom.tables import BID_EXPORT_LINES, DIMENSION_INPUTS, DOMAIN_SOURCE_EDITS, PERFORMANCE_INPUTS, Table
 
 INPUTS = (*DIMENSION_INPUTS, *PERFORMANCE_INPUTS, DOMAIN_SOURCE_EDITS, BID_EXPORT_LINES)
 
+# Settings under which small inputs are planned like very large ones.
+MANY_BLOCKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+SHUFFLE_JOINS = {
+    **MANY_BLOCKS,
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+}
+
 
 def arrow_table(table: Table, rows: Iterable[Mapping]) -> pyarrow.Table:
     """Rows in the table's schema; a column that a row leaves out is null."""
@@ -72,6 +87,18 @@ def assert_matches(actual: DataFrame, expected: pyarrow.Table) -> None:
         assert all(map(_close, got, wanted)), f"{got} is not {wanted}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    tasks = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
 def queries_of(*modules: ModuleType) -> dict[str, Callable]:
     """The functions from a session and an input location to a DataFrame that the modules define."""
     return {

@@ -1,5 +1,7 @@
 """Every query with an exact result against its statement in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from bidloom.audits import queries as audits
@@ -23,15 +25,39 @@ PACKAGES = [
     (queries_of(reports), reports_sql),
     (queries_of(streams), streams_sql),
 ]
-STATED = [
-    pytest.param(query, getattr(sql, name.upper()), id=name)
+STATED = {
+    name: (query, getattr(sql, name.upper()))
     for queries, sql in PACKAGES
     for name, query in queries.items()
     if hasattr(sql, name.upper())
-]
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, locations):
+    """The selected comparisons, several running at a time: on small inputs a query mostly waits for planning."""
+
+    def compare(name, inputs):
+        query, statement = STATED[name]
+        assert_matches(query(spark, locations[inputs]), duckdb_result(locations[inputs], statement))
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("inputs", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(request, comparisons, name, inputs):
+    comparisons[request.node.nodeid].result()
 
 
-@pytest.mark.parametrize(("query", "statement"), STATED)
-def test_on_sample_data(spark, sample_data, query, statement):
-    location = str(sample_data / "sf0.01")
-    assert_matches(query(spark, location), duckdb_result(location, statement))
+def test_only_estimates_and_clock_readings_lack_a_statement():
+    unstated = {name for queries, _ in PACKAGES for name in queries} - STATED.keys()
+    assert unstated == {
+        "approx_bid_price_quantiles",
+        "approx_domain_reach",
+        "statement_timestamp",
+        "stream_domain_performance",
+    }
