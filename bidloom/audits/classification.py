@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidloom.functions.aggregates import total, total_or_zero
 from bidloom.functions.predicates import not_null
 from bidloom.operators.joins import lookup_join
 from bidloom.plans.dimension import candidates, categories_by_token, category_tokens
+from bidloom.plans.registry import only_registered
 from bidloom.tables import DIMENSION_ATTRIBUTES, DIMENSION_KEYS
 
 
@@ -41,6 +43,23 @@ def unknown_tokens(source: DataFrame, categories: DataFrame) -> DataFrame:
     return lookup_join(reach.withColumn("uid", number), uids, "uid", "left").drop("uid")
 
 
+def coverage(cpr: DataFrame, registry: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each day's registered domains and revenue, by how well the dimension describes them.
+
+    Registry and dimension are maintained apart, so a reported domain may be ``missing`` from the dimension, or be
+    there with ``no_category`` that has a name or ``no_tier``, before it counts as ``classified``.
+    """
+    status = F.when(F.count("metacategory_name") == 0, "no_category").when(F.count("iab2_tier_1_name") == 0, "no_tier")
+    described = stored.groupBy("domain_name").agg(status.otherwise("classified").alias("coverage"))
+    daily = only_registered(cpr.groupBy("domain_name", "report_day").agg(total("publisher_revenue_usd")), registry)
+    return (
+        lookup_join(daily, described, "domain_name", "left")
+        .fillna({"coverage": "missing"})
+        .groupBy("report_day", "coverage")
+        .agg(F.count("*").alias("domains"), total_or_zero("publisher_revenue_usd"))
+    )
+
+
 def _distinct_values(rows: DataFrame, name: str) -> DataFrame:
     keyed = rows.where(not_null(*DIMENSION_KEYS))
     return keyed.unpivot(list(DIMENSION_KEYS), list(DIMENSION_ATTRIBUTES), "attribute", name).distinct()

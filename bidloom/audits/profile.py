@@ -11,7 +11,7 @@ from bidloom.tables import INTEGER, MONEY, TEXT, Table
 STATISTICS = {
     "row_count": ("count(*)", None),
     "null_count": ("count(*) - count({})", None),
-    "blank_count": ("count_if(btrim({}, white_space) = '')", [TEXT]),
+    "blank_count": ("count_if(trim(LEADING white_space FROM {}) = '')", [TEXT]),
     "max_length": ("max(length({}))", [TEXT]),
     "negative_count": ("count_if({} < 0)", [INTEGER, MONEY]),
 }

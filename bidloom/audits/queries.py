@@ -12,6 +12,7 @@ from bidloom.tables import (
     CPR_DAILY,
     DEVICE_TYPE_DIM,
     DIMENSION_INPUTS,
+    DOMAIN_DIM,
     DOMAIN_REGISTRY,
     DOMAIN_SOURCE,
     METACATEGORY_DIM,
@@ -37,6 +38,11 @@ def unknown_category_tokens(spark: SparkSession, location: str) -> DataFrame:
     return classification.unknown_tokens(*read_tables(spark, location, DOMAIN_SOURCE, METACATEGORY_DIM))
 
 
+def classification_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each day's registered revenue comes from domains that the dimension cannot describe."""
+    return classification.coverage(*read_tables(spark, location, CPR_DAILY, DOMAIN_REGISTRY, DOMAIN_DIM))
+
+
 def registry_fanout_audit(spark: SparkSession, location: str) -> DataFrame:
     """Domains whose several registry rows inflate the reporting table, and by how much."""
     return registry.fanout(*read_tables(spark, location, DOMAIN_REGISTRY, BID_DAILY))
@@ -77,6 +83,11 @@ def late_arrival_profile(spark: SparkSession, location: str) -> DataFrame:
     return reconciliation.late_arrivals(*read_tables(spark, location, CPR_DAILY, BID_DAILY))
 
 
+def redelivery_audit(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of each fact and day that were delivered more than once, and the spend counted twice."""
+    return reconciliation.redeliveries(*read_tables(spark, location, CPR_DAILY, BID_DAILY))
+
+
 def publisher_delivery_gaps(spark: SparkSession, location: str) -> DataFrame:
     """Runs of days with bids but no delivery rows, per publisher and domain, to be requested again."""
     return reconciliation.delivery_gaps(*read_tables(spark, location, CPR_DAILY, BID_DAILY))

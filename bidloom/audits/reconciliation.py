@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidloom.functions.aggregates import as_money, or_zero, total_or_zero, totals, totals_or_zero
+from bidloom.functions.aggregates import as_money, or_zero, total, total_or_zero, totals, totals_or_zero
 from bidloom.functions.predicates import not_null
 from bidloom.functions.times import days_late
 from bidloom.operators.joins import lookup_join
@@ -105,6 +105,22 @@ def late_arrivals(cpr: DataFrame, bids: DataFrame) -> DataFrame:
     )
 
 
+def redeliveries(cpr: DataFrame, bids: DataFrame) -> DataFrame:
+    """Per fact and day, the rows that repeat another in all but ``arrived_at``, and the spend that they add.
+
+    The batch loads count such rows again, so this is how far redelivery inflates the reporting table's input.
+    """
+    records = _copies(bids, "bid_daily", "bid_spend_usd").unionByName(
+        _copies(cpr, "cpr_daily", "demand_partner_spend_usd")
+    )
+    return records.groupBy("fact", "report_day").agg(
+        total("row_count", "count"),
+        total("repeated_rows", "count - 1"),
+        total_or_zero("spend_usd", "amount * count"),
+        total_or_zero("repeated_usd", "amount * (count - 1)"),
+    )
+
+
 def _one_sided() -> Column:
     return F.when(F.col("cpr_rows") == 0, "bid_only").when(F.col("bid_rows") == 0, "cpr_only")
 
@@ -116,3 +132,8 @@ def _lateness(fact: DataFrame, name: str, spend: str) -> DataFrame:
         days_late("report_day", "arrived_at").alias("days_late"),
         F.col(spend).alias("spend_usd"),
     )
+
+
+def _copies(fact: DataFrame, name: str, spend: str) -> DataFrame:
+    records = fact.groupBy(*fact.drop("arrived_at").columns).count()
+    return records.select(F.lit(name).alias("fact"), "report_day", F.col(spend).alias("amount"), "count")

@@ -56,6 +56,18 @@ UNKNOWN_CATEGORY_TOKENS = f"""
         WHERE metacategory_id <> ''
         GROUP BY ALL)"""
 
+CLASSIFICATION_COVERAGE = f"""
+    SELECT report_day, CASE
+        WHEN NOT EXISTS (FROM domain_dim d WHERE d.domain_name = c.domain_name) THEN 'missing'
+        WHEN NOT EXISTS (FROM domain_dim d WHERE d.domain_name = c.domain_name AND metacategory_name IS NOT NULL)
+            THEN 'no_category'
+        WHEN NOT EXISTS (FROM domain_dim d WHERE d.domain_name = c.domain_name AND iab2_tier_1_name IS NOT NULL)
+            THEN 'no_tier'
+        ELSE 'classified' END AS coverage,
+        count(DISTINCT domain_name) AS domains, {sums_or_zero("publisher_revenue_usd")}
+    FROM cpr_daily c WHERE domain_name IN {REGISTERED}
+    GROUP BY report_day, coverage"""
+
 REGISTRY_FANOUT_AUDIT = f"""
     SELECT domain_name, registry_rows, identities, coalesce(s.bid_spend_usd, 0) AS bid_spend_usd,
         (coalesce(s.bid_spend_usd, 0) * (registry_rows * identities - 1))::DECIMAL(28,6) AS overstated_usd
@@ -145,6 +157,17 @@ LATE_ARRIVAL_PROFILE = f"""
     FROM counts
     WINDOW same_day AS (PARTITION BY fact, report_day)"""
 
+REDELIVERY_AUDIT = " UNION ALL ".join(
+    f"""
+    SELECT '{fact}' AS fact, report_day, count(*) FILTER (sign > 0) AS row_count, sum(sign)::BIGINT AS repeated_rows,
+        coalesce(sum({spend}) FILTER (sign > 0), 0)::DECIMAL(28,6) AS spend_usd,
+        coalesce(sum({spend}::DECIMAL(28,6) * sign), 0)::DECIMAL(28,6) AS repeated_usd
+    FROM (SELECT * EXCLUDE (arrived_at), 1 AS sign FROM {fact}
+        UNION ALL SELECT DISTINCT * EXCLUDE (arrived_at), -1 FROM {fact})
+    GROUP BY report_day"""
+    for fact, spend in (("bid_daily", "bid_spend_usd"), ("cpr_daily", "demand_partner_spend_usd"))
+)
+
 PUBLISHER_DELIVERY_GAPS = f"""
     WITH gaps AS (
         SELECT *, dense_rank() OVER (PARTITION BY publisher_account_id, domain_name ORDER BY report_day) AS nth

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from bidloom.audits import queries as audit_queries
 from bidloom.commands import COMMANDS
 from bidloom.functions.times import as_utc
-from bidloom.jobs import RowChanges
 from bidloom.jobs.dimension import AmbiguousMerge, import_dimension
+from bidloom.jobs.runs import RowChanges
 from bidloom.models import queries as model_queries
 from bidloom.reports import queries as report_queries
 from bidloom.schedule import RETRY_DELAY

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from bidloom.jobs import RowChanges, dimension, intake, performance, upkeep
+from bidloom.jobs import dimension, intake, performance, upkeep
+from bidloom.jobs.runs import RowChanges
 from bidloom.plans.performance import Corrections, Facts
 from bidloom.schedule import daily_run_times
 from bidloom.sources.inputs import read_table, stream_table

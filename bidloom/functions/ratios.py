@@ -32,7 +32,7 @@ KPIS = {
 def safe_divide(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient as a double; null if either side is null or the divisor is zero.
 
-    Both sides become doubles first, because decimal division rounds to as few as six places.
+    Both sides become doubles first, because decimal division may keep as few as six places.
     """
     return F.try_divide(_as_double(numerator), _as_double(denominator))
 

@@ -1,10 +1 @@
 """Batch jobs. Each takes a mart and its input DataFrames, and publishes all of its output or none."""
-
-from typing import NamedTuple
-
-
-class RowChanges(NamedTuple):
-    """How many rows a run added to its main table, and how many stored rows it changed."""
-
-    inserted: int = 0
-    updated: int = 0

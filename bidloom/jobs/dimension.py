@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bidloom.functions.times import as_utc, instant_literal
-from bidloom.jobs import RowChanges
-from bidloom.operators.merge import ACTION, CONFLICT, INSERTED, UPDATED
-from bidloom.plans.dimension import blocking_keys, dimension_merge, edited_source, next_dimension
+from bidloom.jobs.runs import RowChanges, write_together
+from bidloom.operators.merge import ACTION, INSERTED, UPDATED, Merge
+from bidloom.plans.dimension import blocking_keys, dimension_merge, edited_source, inserted_rows, next_dimension
 from bidloom.sources.inputs import parquet_path, read_table
-from bidloom.sources.mart import Mart
+from bidloom.sources.mart import Draft, Mart
 from bidloom.tables import DIMENSION_ATTRIBUTES, DIMENSION_KEYS, DOMAIN_DIM, INSTANT, INTEGER, Table, fields
 
 # Candidates that disagreed about a stored row, run by run, for someone to settle in the source.
@@ -69,16 +69,13 @@ def refresh_dimension(
     if strict and (blocked := draft.overwrite(BLOCKING_KEYS, blocking_keys(merge))):
         draft.commit()
         raise AmbiguousMerge(f"{blocked} keys have several changing source rows; see {BLOCKING_KEYS.name}")
-
-    actions = Observation()
-    counters = [F.count_if(F.col(ACTION) == action).alias(action) for action in (INSERTED, UPDATED, CONFLICT)]
-    draft.overwrite(DOMAIN_DIM, next_dimension(merge, run_time).observe(actions, *counters))
-    counts = actions.get
-    if counts[CONFLICT]:
-        draft.append(DIMENSION_CONFLICTS, merge.conflicts().withColumn("run_time", instant_literal(run_time)))
+    if draft.has(DOMAIN_DIM):
+        changes = _upsert(draft, merge, run_time)
+    else:
+        changes = RowChanges(inserted=draft.append(DOMAIN_DIM, inserted_rows(merge, run_time)))
     draft.marks[finished] = as_utc(run_time).isoformat()
     draft.commit()
-    return RowChanges(counts[INSERTED], counts[UPDATED])
+    return changes
 
 
 def catch_up_dimension(
@@ -98,3 +95,15 @@ def catch_up_dimension(
         for run_time in sorted(run_times)
     ]
     return RowChanges(sum(run.inserted for run in runs), sum(run.updated for run in runs))
+
+
+def _upsert(draft: Draft, merge: Merge, run_time: datetime) -> RowChanges:
+    actions = Observation()
+    counters = [F.count_if(F.col(ACTION) == action).alias(action) for action in (INSERTED, UPDATED)]
+    merged = next_dimension(merge, run_time).observe(actions, *counters)
+    write_together(
+        draft.mart.spark,
+        lambda: draft.overwrite(DOMAIN_DIM, merged),
+        lambda: draft.append(DIMENSION_CONFLICTS, merge.conflicts().withColumn("run_time", instant_literal(run_time))),
+    )
+    return RowChanges(actions.get[INSERTED], actions.get[UPDATED])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.jobs import RowChanges
+from bidloom.jobs.runs import RowChanges, write_together
 from bidloom.operators.joins import lookup_join
 from bidloom.plans.intake import EXPORT_FIELDS, OK, broken_rules, parse_export
 from bidloom.sources.mart import Mart, Snapshot
@@ -27,8 +27,11 @@ def ingest_export(mart: Mart, lines: DataFrame) -> RowChanges:
     draft = mart.begin()
     parsed = parse_export(_unseen(lines, draft))
     accepted = F.col("status") == OK
-    written = draft.append(EXPORTED_BIDS, parsed.where(accepted))
-    draft.append(EXPORT_QUARANTINE, parsed.where(~accepted))
+    written, _ = write_together(
+        mart.spark,
+        lambda: draft.append(EXPORTED_BIDS, parsed.where(accepted)),
+        lambda: draft.append(EXPORT_QUARANTINE, parsed.where(~accepted)),
+    )
     draft.commit()
     return RowChanges(inserted=written)
 
@@ -38,8 +41,11 @@ def quarantine_bids(mart: Mart, bids: DataFrame) -> RowChanges:
     draft = mart.begin()
     checked = bids.withColumn("reasons", broken_rules())
     usable = F.col("reasons") == ""
-    written = draft.overwrite(CLEAN_BIDS, checked.where(usable))
-    draft.overwrite(BID_QUARANTINE, checked.where(~usable))
+    written, _ = write_together(
+        mart.spark,
+        lambda: draft.overwrite(CLEAN_BIDS, checked.where(usable)),
+        lambda: draft.overwrite(BID_QUARANTINE, checked.where(~usable)),
+    )
     draft.commit()
     return RowChanges(inserted=written)
 

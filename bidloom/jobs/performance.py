@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bidloom.functions.predicates import not_null
 from bidloom.functions.ratios import KPIS
 from bidloom.functions.times import as_utc, instant_literal
-from bidloom.jobs import RowChanges
+from bidloom.jobs.runs import RowChanges
 from bidloom.plans.performance import Corrections, Facts, additive_performance, domain_performance
 from bidloom.schedule import days_between
 from bidloom.sources.mart import Draft, Mart, clustered

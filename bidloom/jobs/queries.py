@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidloom.jobs import intake, performance, upkeep
-from bidloom.jobs.dimension import BLOCKING_KEYS, AmbiguousMerge, import_dimension, refresh_dimension
+from bidloom.jobs.dimension import (
+    BLOCKING_KEYS,
+    DIMENSION_CONFLICTS,
+    AmbiguousMerge,
+    import_dimension,
+    refresh_dimension,
+)
 from bidloom.plans.intake import EXPORT_FIELDS, OK
 from bidloom.plans.performance import Corrections, Facts
-from bidloom.plans.upkeep import KEPT, compacted
+from bidloom.plans.upkeep import KEPT
 from bidloom.schedule import REPORT_DAY, RUN_TIME
 from bidloom.sources.inputs import read_table, read_tables
 from bidloom.sources.mart import Mart
@@ -18,6 +24,7 @@ from bidloom.tables import (
     BID_DAILY,
     BID_EXPORT_LINES,
     CPR_DAILY,
+    DIMENSION_KEYS,
     DOMAIN_DIM,
     DOMAIN_PERFORMANCE,
     DOMAIN_REGISTRY,
@@ -59,6 +66,13 @@ def refresh_domain_dim_strict(spark: SparkSession, location: str, run_time: date
     return mart.read(BLOCKING_KEYS)
 
 
+def domain_dim_conflicts(spark: SparkSession, location: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The disagreeing candidates that the daily upsert sets aside: the work list for mending the source."""
+    mart = trial_mart(spark, location)
+    refresh_dimension(mart, *read_tables(spark, location, *CLASSIFICATION), run_time)
+    return mart.read(DIMENSION_CONFLICTS)
+
+
 def domain_dim_first_load(spark: SparkSession, location: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The dimension that the daily upsert creates when none is stored yet."""
     mart = Mart.in_scratch(spark)
@@ -77,9 +91,9 @@ def prune_retired_categories(spark: SparkSession, location: str) -> DataFrame:
 def compact_domain_dim(spark: SparkSession, location: str) -> DataFrame:
     """The dimension with one row per key, and how many stored rows went into each."""
     mart = trial_mart(spark, location)
-    stored = mart.read(DOMAIN_DIM)
     upkeep.compact_dimension(mart)
-    return compacted(stored)
+    counted = mart.read(DOMAIN_DIM).join(mart.read(upkeep.MERGED_KEYS), list(DIMENSION_KEYS), "left")
+    return counted.fillna({"merged_rows": 1})
 
 
 def assign_domain_uids(spark: SparkSession, location: str) -> DataFrame:

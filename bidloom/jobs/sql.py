@@ -45,6 +45,12 @@ REFRESH_DOMAIN_DIM_STRICT = f"""
     JOIN (SELECT domain_name, metacategory_id, count(*) AS candidates FROM offered GROUP BY ALL)
     USING (domain_name, metacategory_id)"""
 
+DOMAIN_DIM_CONFLICTS = f"""
+    WITH held AS (SELECT *, row_number() OVER () AS row_id FROM domain_dim)
+    SELECT DISTINCT * EXCLUDE (row_id), TIMESTAMP '{RUN_TIME}' AS run_time
+    FROM (SELECT DISTINCT row_id, offered.* FROM held JOIN {candidates()} offered ON {changes()})
+    QUALIFY count(*) OVER (PARTITION BY row_id) > 1"""
+
 
 def _daily_run(day: int) -> str:
     run_time = f"2025-04-{day:02} 06:00:00"

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from bidloom.jobs import RowChanges
+from bidloom.jobs.runs import RowChanges, write_together
 from bidloom.plans import upkeep
 from bidloom.sources.mart import Mart
-from bidloom.tables import DOMAIN_DIM, INSTANT, INTEGER, TEXT, TIERS, Table, fields
+from bidloom.tables import DIMENSION_KEYS, DOMAIN_DIM, INSTANT, INTEGER, TEXT, TIERS, Table, fields
 
 DIMENSION_ARCHIVE = Table("domain_dim_archive", DOMAIN_DIM.fields + fields(TEXT, "outcome"))
+MERGED_KEYS = Table("domain_dim_merged_keys", DOMAIN_DIM.pick(*DIMENSION_KEYS) + fields(INTEGER, "merged_rows"))
 DOMAIN_UIDS = Table(
     "domain_uids", fields(TEXT, "domain_name") + fields(INTEGER, "stored_uids") + fields(TEXT, "kept_uid", "uid")
 )
@@ -27,16 +28,24 @@ def prune_dimension(mart: Mart, source: DataFrame) -> RowChanges:
     draft = mart.begin()
     outcomes = upkeep.retirement_outcomes(draft.read(DOMAIN_DIM), source)
     kept = F.col("outcome") == upkeep.KEPT
-    draft.overwrite(DOMAIN_DIM, outcomes.where(kept))
-    draft.append(DIMENSION_ARCHIVE, outcomes.where(~kept))
+    write_together(
+        mart.spark,
+        lambda: draft.overwrite(DOMAIN_DIM, outcomes.where(kept)),
+        lambda: draft.append(DIMENSION_ARCHIVE, outcomes.where(~kept)),
+    )
     draft.commit()
     return RowChanges()
 
 
 def compact_dimension(mart: Mart) -> RowChanges:
-    """Leave one row per key in the dimension, and none without a key."""
+    """Leave one row per key in the dimension and none without a key, and list the keys that had several."""
     draft = mart.begin()
-    draft.overwrite(DOMAIN_DIM, upkeep.compacted(draft.read(DOMAIN_DIM)))
+    compacted = upkeep.compacted(draft.read(DOMAIN_DIM))
+    write_together(
+        mart.spark,
+        lambda: draft.overwrite(DOMAIN_DIM, compacted),
+        lambda: draft.overwrite(MERGED_KEYS, compacted.where("merged_rows > 1")),
+    )
     draft.commit()
     return RowChanges()
 
@@ -49,8 +58,11 @@ def repair_uids(mart: Mart, source: DataFrame) -> RowChanges:
     assignments = draft.read(DOMAIN_UIDS)
     changed = Observation()
     repaired = upkeep.with_assigned_uids(stored, assignments)
-    draft.overwrite(DOMAIN_DIM, repaired.observe(changed, F.count_if("reassigned").alias("rows")))
-    draft.append(UID_SUCCESSORS, upkeep.uid_successors(stored, assignments))
+    write_together(
+        mart.spark,
+        lambda: draft.overwrite(DOMAIN_DIM, repaired.observe(changed, F.count_if("reassigned").alias("rows"))),
+        lambda: draft.append(UID_SUCCESSORS, upkeep.uid_successors(stored, assignments)),
+    )
     draft.commit()
     return RowChanges(updated=changed.get["rows"])
 

@@ -18,6 +18,9 @@ MEASURES = ("fills", "non_zero_bids", "non_zero_bids_value_usd")
 # The variance of a row's log odds that no volume averages away. It keeps huge rows from deciding the fit.
 ROW_VARIANCE = 0.01
 
+# Up to this elasticity, the power of any price that the fact can hold is a finite, non-zero double.
+STEEPEST = 5.0
+
 
 @dataclass(frozen=True)
 class WinCurve:
@@ -100,4 +103,5 @@ def _elasticity(auctions: DataFrame, cell: Sequence[str]) -> float:
         F.expr("sum(w * x * x) - sum(w * x) * sum(w * x) / sum(w)").alias("variation"),
     )
     # The added 1 is a standard normal prior, which yields a slope of 0 where prices never vary.
-    return moments.select(F.sum("covariation") / (F.sum("variation") + 1)).first()[0] or 0.0
+    slope = moments.select(F.sum("covariation") / (F.sum("variation") + 1)).first()[0] or 0.0
+    return max(-STEEPEST, min(slope, STEEPEST))

@@ -18,11 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = materialize_counted(_undirected(edges), "edges")
     merges = []
     while remaining or not merges:
-        step = F.lit(len(merges))
-        own, other = (F.struct(F.xxhash64(step, end), F.col(end).alias("node")) for end in ("src", "dst"))
-        chosen = edges.groupBy(F.col("src").alias("node")).agg(
-            F.min(F.least(own, other))["node"].alias("component")
-        )
+        own, other = (f"struct(xxhash64({len(merges)}, {end}), {end} AS node)" for end in ("src", "dst"))
+        chosen = edges.groupBy("src").agg(F.expr(f"min(least({own}, {other})).node")).toDF("node", "component")
         merges.append(chosen)
         for end in ("src", "dst"):
             edges = _relabel(edges, end, chosen)
@@ -59,13 +56,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85, store_ev
 
 
 def _both_ways(edges: DataFrame, *carried: str) -> DataFrame:
-    forth = F.struct("src", "dst")
-    back = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return edges.select(F.inline(F.array(forth, back)), *carried)
+    return edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))", *carried)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    return _both_ways(edges.where(F.col("src") != F.col("dst"))).distinct()
+    return _both_ways(edges.where("src != dst")).distinct()
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

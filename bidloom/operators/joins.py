@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidloom.functions.predicates import not_null
-
 # Salting aims at this many rows per task, and spreads this many of the heaviest keys; the rest join as usual.
 ROWS_PER_SALT = 500_000
 MOST_SALTED_KEYS = 1000
@@ -25,15 +23,16 @@ def lookup_join(
     There is no broadcast hint: Spark broadcasts the lookup when its size is under the session's threshold.
     A larger one is joined by shuffle, and adaptive execution splits the hot partitions. It can do that only
     when both sides are shuffled for this join alone, and not if one arrives partitioned from a grouping or
-    another join on the same key. A throwaway extra key gives the join a partitioning of its own, so the
-    split stays possible. In a session without adaptive skew handling, that key salts the hot rows instead.
+    another join on the same key. Joining on a salt as well, even one with a single value, gives the join a
+    partitioning of its own. In a session without adaptive skew handling, hot keys get many salt values.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if _splits_skewed_joins(rows.sparkSession):
-        rows, lookup = (side.withColumn("_salt", F.hash(keys[0])) for side in (rows, lookup))
+        # Always 0, but unlike a literal it is not optimised away.
+        rows, lookup = (side.selectExpr("*", f"hash(`{keys[0]}`) % 1 AS _salt") for side in (rows, lookup))
     else:
         rows, lookup = _salt_hot_keys(rows, lookup, keys)
-    aliases = {key: f"_lookup_{key}" for key in ("_salt", *keys)}
+    aliases = {key: f"_lookup_{key}" for key in (*keys, "_salt")}
     equals = "<=>" if nulls_match else "="
     matches = F.expr(" AND ".join(f"`{key}` {equals} `{alias}`" for key, alias in aliases.items()))
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop("_salt", *aliases.values())
@@ -46,7 +45,7 @@ def _splits_skewed_joins(spark: SparkSession) -> bool:
 
 def _salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Spread the rows of each hot key over several values of ``_salt``, and repeat its lookup rows for each."""
-    key = F.xxhash64(*keys)
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
     hot = rows.groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
     heaviest = hot.orderBy(F.desc("count")).take(MOST_SALTED_KEYS)
     sizes = F.create_map(*(F.lit(number) for row in heaviest for number in row)).cast("map<bigint,bigint>")

@@ -13,6 +13,7 @@ A mart takes one writer at a time; a run that finds itself overtaken fails inste
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from typing import Any
 
@@ -50,9 +51,7 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The table's rows, or those of some partition values. A table never written is empty."""
-        folders = self.folders.get(table.name, [])
-        if partitions is not None:
-            folders = _within(folders, partitions)
+        folders = self._folders(table, partitions)
         if not folders:
             return self.mart.spark.createDataFrame([], table.schema).limit(0)
         reader = self.mart.spark.read.schema(table.schema)
@@ -60,6 +59,13 @@ class Snapshot:
             reader = reader.option("basePath", f"{self.mart.root}/{table.name}")
         return reader.parquet(*folders).selectExpr(*table.columns)
 
+    def _folders(self, table: Table, partitions: Collection | None = None) -> list[str]:
+        folders = self.folders.get(table.name, [])
+        if partitions is None:
+            return folders
+        wanted = {NULL_PARTITION if value is None else str(value) for value in partitions}
+        return [folder for folder in folders if _partition_value(folder) in wanted]
+
 
 class Draft(Snapshot):
     """A run in progress. It reads its own writes; nobody else sees them before :meth:`commit`.
@@ -77,11 +83,17 @@ class Draft(Snapshot):
 
     def overwrite(self, table: Table, rows: DataFrame) -> int:
         """Replace all of the table. The rows may be derived from it."""
-        return self._write(table, rows, superseded=self.folders.get(table.name, []))
+        return self.replace(table, rows, partitions=None)
+
+    def replace(self, table: Table, rows: DataFrame, partitions: Collection | None) -> int:
+        """Replace the given partitions (None: all) with the rows. One that gets no rows ends up empty."""
+        return self._write(table, rows, superseded=self._folders(table, partitions))
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection) -> int:
-        """Replace the given partitions with the rows. One that gets no rows ends up empty."""
-        return self._write(table, rows, superseded=_within(self.folders.get(table.name, []), partitions))
+    def consolidate(self, table: Table, most_folders: int = 16) -> None:
+        """Rewrite the partitions that appends have scattered over too many folders of small files."""
+        folders = Counter(map(_partition_value, self._folders(table)))
+        if scattered := [partition for partition, count in folders.items() if count > most_folders]:
+            self.replace(table, clustered(table, self.read(table, scattered)), scattered)
 
     def commit(self) -> None:
         """Publish every write and mark of this draft at once."""
@@ -94,12 +106,13 @@ class Draft(Snapshot):
         written = Observation()
         rows = rows.selectExpr(*typed).observe(written, F.count("*").alias("rows"))
         rows.write.parquet(folder, partitionBy=table.partition_by)
-        added = [folder]
+        count = written.get["rows"]
+        added = [folder] if count else []
         if table.partition_by:
             names = self.mart.files.names(folder)
             added = [f"{folder}/{name}" for name in names if name.startswith(f"{table.partition_by}=")]
-        self.folders[table.name] = sorted(set(self.folders.get(table.name, [])) - set(superseded)) + added
-        return written.get["rows"]
+        self.folders[table.name] = sorted(set(self._folders(table)) - set(superseded)) + added
+        return count
 
 
 class Mart:
@@ -163,6 +176,5 @@ def clustered(table: Table, rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", table.partition_by)
 
 
-def _within(folders: list[str], partitions: Collection) -> list[str]:
-    wanted = {NULL_PARTITION if value is None else str(value) for value in partitions}
-    return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+def _partition_value(folder: str) -> str:
+    return folder.rpartition("=")[2]

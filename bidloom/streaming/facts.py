@@ -120,10 +120,12 @@ def deduplicate_deliveries(mart: Mart, cpr: DataFrame, interval: str | None = No
     record = [name for name in CPR_DAILY.columns if name != "arrived_at"]
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        seen = draft.read(UNIQUE_CPR, partitions_of(UNIQUE_CPR, batch)).select(*record)
-        distinct = batch.groupBy(*record).agg(F.min("arrived_at").alias("arrived_at"))
-        fresh = lookup_join(distinct, seen, record, "left_anti", nulls_match=True)
+        fresh = batch.groupBy(*record).agg(F.min("arrived_at").alias("arrived_at"))
+        if draft.has(UNIQUE_CPR):
+            seen = draft.read(UNIQUE_CPR, partitions_of(UNIQUE_CPR, batch)).select(*record)
+            fresh = lookup_join(fresh, seen, record, "left_anti", nulls_match=True)
         draft.append(UNIQUE_CPR, clustered(UNIQUE_CPR, fresh))
+        draft.consolidate(UNIQUE_CPR)
 
     return start_stream(mart, UNIQUE_CPR, cpr, apply, interval)
 

@@ -43,13 +43,20 @@ def start_stream(
 
 def fold_into(
     draft: Draft, table: Table, additions: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> list[str | None]:
+) -> list[str | None] | None:
     """Replace the partitions that ``additions`` fall in by ``combine`` of them and the stored rows.
 
-    Returns those partitions. If ``combine`` is associative, batch boundaries cannot affect the table.
+    Returns those partitions, or None (all) for a new table. If ``combine`` is associative, batch boundaries
+    cannot affect the table.
     """
-    touched = partitions_of(table, additions)
-    if touched:
+    if not draft.has(table):
+        draft.append(table, clustered(table, combine(additions)))
+        return None
+    additions.persist()
+    try:
+        touched = partitions_of(table, additions)
         stored = draft.read(table, touched).select(*additions.columns)
         draft.replace(table, clustered(table, combine(stored.unionByName(additions))), touched)
+    finally:
+        additions.unpersist()
     return touched

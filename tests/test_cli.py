@@ -5,7 +5,7 @@ import pytest
 
 from bidloom import cli
 from bidloom.commands import COMMANDS
-from bidloom.jobs import RowChanges
+from bidloom.jobs.runs import RowChanges
 from bidloom.sources.mart import Mart
 from bidloom.tables import DOMAIN_SOURCE, METACATEGORY_DIM, Table
 from tests.support import add_file

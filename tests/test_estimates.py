@@ -1,6 +1,7 @@
 """The sketch-based reports against exact counts."""
 
 from bisect import bisect_left, bisect_right
+from datetime import timedelta
 
 import pytest
 
@@ -24,8 +25,8 @@ def test_reach_is_within_five_percent(spark, location):
     assert len(estimates) == len(names)
     for row in estimates:
         for column, span in (("daily_domains", 1), ("weekly_domains", 7)):
-            window = (key for key in names if key[0] == row["country"] and 0 <= (row["report_day"] - key[1]).days < span)
-            exact = len({name for key in window for name in names[key]})
+            window = [(row["country"], row["report_day"] - timedelta(back)) for back in range(span)]
+            exact = len({name for key in window for name in names.get(key, [])})
             assert row[column] == pytest.approx(exact, rel=0.05)
 
 

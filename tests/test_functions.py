@@ -27,7 +27,8 @@ def test_white_space_is_what_unicode_says():
 
 
 def test_stripping_leaves_inner_and_zero_width_spaces(spark):
-    expected = {f"{WHITE_SPACE}a b{WHITE_SPACE}": "a b", WHITE_SPACE: "", "\N{ZERO WIDTH SPACE}": "\N{ZERO WIDTH SPACE}"}
+    zero_width = "\N{ZERO WIDTH SPACE}"
+    expected = {f"{WHITE_SPACE}a b{WHITE_SPACE}": "a b", WHITE_SPACE: "", zero_width: zero_width}
     assert applied(spark, strip_white_space, expected) == expected
 
 

@@ -58,13 +58,24 @@ def test_replacing_empties_a_partition_without_rows_and_leaves_the_others(loaded
     assert loaded.read(DAILY, [TUESDAY]).inputFiles() == untouched
 
 
+def test_consolidating_rewrites_only_scattered_partitions(loaded):
+    draft = loaded.begin()
+    draft.append(DAILY, rows(loaded, (MONDAY, 4), (None, 5)))
+    before, untouched = values(draft.read(DAILY)), draft.read(DAILY, [TUESDAY]).inputFiles()
+    draft.consolidate(DAILY, most_folders=1)
+    assert values(draft.read(DAILY)) == before
+    assert len(draft.folders[DAILY.name]) == 3
+    assert draft.read(DAILY, [TUESDAY]).inputFiles() == untouched
+
+
 def test_partitions_are_found_and_pruned(loaded):
     assert set(partitions_of(DAILY, loaded.read(DAILY))) == {"2025-04-07", "2025-04-08", None}
     assert "PartitionFilters: [isnotnull(day" in physical_plan(loaded.read(DAILY).where("day = '2025-04-07'"))
 
 
 def test_a_write_that_dies_in_a_task_leaves_no_rows(loaded):
-    failing = loaded.spark.range(0, 8, 1, 8).selectExpr("DATE '2025-04-07' AS day", "if(id < 7, id, raise_error('x')) n")
+    tasks = loaded.spark.range(0, 8, 1, 8)
+    failing = tasks.selectExpr("DATE '2025-04-07' AS day", "if(id < 7, id, raise_error('lost')) AS n")
     with pytest.raises(PySparkException):
         loaded.begin().append(DAILY, failing)
     assert loaded.read(DAILY).count() == 3

@@ -60,10 +60,8 @@ def test_rate_models_beat_the_overall_rate_on_later_days(spark, locations, model
 )
 def test_later_outcomes_do_not_leak_into_predictions(spark, locations, model, table, outcome, prediction):
     rows = read_table(spark, locations["odd"], table)
-    first, second = (
-        values(model(rows.withColumn(outcome, F.expr(f"if(report_day < '{SPLIT}', {outcome}, {n})")), SPLIT), prediction)
-        for n in (0, 1)
-    )
+    altered = [rows.withColumn(outcome, F.expr(f"if(report_day < '{SPLIT}', {outcome}, {n})")) for n in (0, 1)]
+    first, second = (values(model(version, SPLIT), prediction) for version in altered)
     assert first and np.allclose(first, second, rtol=1e-9)
 
 
@@ -130,7 +128,8 @@ def test_tiers_are_right_for_most_held_out_domains(spark, locations):
 
 @pytest.mark.parametrize(("known", "predicted"), [("News", "News"), (None, None)])
 def test_only_training_labels_are_ever_suggested(spark, known, predicted):
-    rows = [{"domain_name": name, "iab2_tier_1_name": tier} for name, tier in [("a", known), ("aaaaa", "Held"), ("", None)]]
+    tiers = {"a": known, "aaaaa": "Held out", "": None}
+    rows = [{"domain_name": name, "iab2_tier_1_name": tier} for name, tier in tiers.items()]
     assert values(suggest_tiers(frame(spark, DOMAIN_SOURCE, *rows)), "predicted_tier") == [(predicted,)] * 3
 
 
@@ -161,9 +160,9 @@ def test_the_forecast_beats_repeating_last_week(spark, locations):
 def test_the_forecast_repeats_a_pure_weekly_pattern(spark):
     week = [1, 1, 1, 1, 2, 3, 3]
     rows = [
-        {"publisher_account_id": size, "report_day": SPLIT + timedelta(day), "publisher_revenue_usd": size * week[day % 7]}
+        {"publisher_account_id": size, "report_day": day, "publisher_revenue_usd": size * week[day.weekday()]}
         for size in (1, 10)
-        for day in range(-14, 0)
+        for day in (SPLIT - timedelta(back) for back in range(1, 15))
     ]
     forecasts = [row[-1] for row in values(forecast_revenue(frame(spark, CPR_DAILY, *rows), SPLIT))]
     assert forecasts == pytest.approx(week + [10 * amount for amount in week])

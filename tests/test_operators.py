@@ -40,7 +40,7 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed, session):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, skewed, how, session):
     rows, lookup = skewed
-    lookup = lookup.union(lookup.where("key < 5"))
+    lookup = lookup.union(lookup.where("key < 5")).withColumn("key", F.col("key").cast("int"))
     with settings(spark, session):
         assert values(lookup_join(rows, lookup, "key", how)) == values(rows.join(lookup, "key", how))
 
@@ -53,7 +53,10 @@ def test_null_keys_match_only_on_request(skewed):
 @pytest.mark.parametrize("groups", [["team"], []])
 def test_split_window_equals_a_plain_window(spark, groups):
     rows = spark.range(3000).selectExpr(
-        "if(id % 3 > 0, 0, nullif(id % 7, 2)) AS team", "xxhash64(id) AS turn", "id AS points", "nullif(id % 4, 0) AS tag"
+        "if(id % 3 > 0, 0, nullif(id % 7, 2)) AS team",
+        "xxhash64(id) AS turn",
+        "id AS points",
+        "nullif(id % 4, 0) AS tag",
     )
     split, plain = SplitWindow(groups, ["turn"]), Window.partitionBy(*groups).orderBy("turn")
     with settings(spark, MANY_BLOCKS):
@@ -122,7 +125,8 @@ def test_similar_sets_are_all_found(spark, threshold, min_shared):
         for (a, x), (b, y) in combinations(enumerate(sets), 2)
         if len(x & y) >= min_shared and len(x & y) / len(x | y) >= threshold
     ]
-    members = spark.createDataFrame([(n, item) for n, items in enumerate(sets) for item in items], "set_id long, item long")
+    listed = [(number, item) for number, items in enumerate(sets) for item in items]
+    members = spark.createDataFrame(listed, "set_id long, item long")
     with settings(spark, MANY_BLOCKS):
         assert values(similar_sets(members, threshold, min_shared)) == expected != []
 
