@@ -8,17 +8,27 @@ from bidloom.functions.predicates import not_null
 from bidloom.operators.joins import lookup_join
 from bidloom.plans.dimension import candidates, categories_by_token, category_tokens
 from bidloom.plans.registry import only_registered
+from bidloom.sources.scratch import materialize
 from bidloom.tables import DIMENSION_ATTRIBUTES, DIMENSION_KEYS
 
 
 def change_preview(source: DataFrame, categories: DataFrame, stored: DataFrame) -> DataFrame:
     """Every distinct pair of a stored and a proposed value that differ, per key and attribute.
 
-    ``detected`` tells whether a default refresh would notice, which takes a value on both sides. Values are
-    made distinct before they meet, so the join yields little more than the rows that are returned.
+    ``detected`` tells whether a default refresh would notice, which takes a value on both sides. Most keys are
+    unchanged and are ruled out by a 64-bit fingerprint of their rows. The values of the others are made distinct
+    before they meet, so the join yields little more than the rows that are returned.
     """
-    held = _distinct_values(stored, "stored_value")
-    proposed = _distinct_values(candidates(source, categories), "source_value")
+    offered = candidates(source, categories)
+    fingerprint = F.xxhash64(*DIMENSION_ATTRIBUTES, *map(F.isnull, DIMENSION_ATTRIBUTES))
+    varying = (
+        offered.unionByName(stored.select(*offered.columns))
+        .groupBy(*DIMENSION_KEYS)
+        .agg((F.min(fingerprint) != F.max(fingerprint)).alias("varies"))
+        .where("varies")
+    )
+    varying = materialize(varying, "keys")
+    held, proposed = _values(stored, varying, "stored_value"), _values(offered, varying, "source_value")
     return (
         lookup_join(held, proposed, [*DIMENSION_KEYS, "attribute"])
         .where(~F.equal_null("stored_value", "source_value"))
@@ -60,6 +70,6 @@ def coverage(cpr: DataFrame, registry: DataFrame, stored: DataFrame) -> DataFram
     )
 
 
-def _distinct_values(rows: DataFrame, name: str) -> DataFrame:
-    keyed = rows.where(not_null(*DIMENSION_KEYS))
-    return keyed.unpivot(list(DIMENSION_KEYS), list(DIMENSION_ATTRIBUTES), "attribute", name).distinct()
+def _values(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    wanted = lookup_join(rows, keys, DIMENSION_KEYS, "left_semi")
+    return wanted.unpivot(list(DIMENSION_KEYS), list(DIMENSION_ATTRIBUTES), "attribute", name).distinct()

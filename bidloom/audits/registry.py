@@ -9,6 +9,7 @@ from bidloom.operators.joins import lookup_join
 from bidloom.operators.similarity import one_edit_pairs
 from bidloom.plans.performance import side_by_side
 from bidloom.plans.registry import only_unregistered, registered_names, registry_counts
+from bidloom.sources.scratch import materialize
 
 
 def fanout(registry: DataFrame, bids: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def unregistered_traffic(cpr: DataFrame, bids: DataFrame, registry: DataFrame) -
 
 def lookalikes(bids: DataFrame, registry: DataFrame) -> DataFrame:
     """Every unregistered bidding name with each registered one a single character away, and its spend."""
-    suspects = only_unregistered(_spend_by_domain(bids), registry)
+    suspects = materialize(only_unregistered(_spend_by_domain(bids), registry), "suspects")
     targets = registered_names(registry).toDF("registered_domain")
     pairs = one_edit_pairs(suspects, "domain_name", targets, "registered_domain")
     return pairs.select("domain_name", "registered_domain", "bid_spend_usd")

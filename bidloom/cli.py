@@ -26,7 +26,7 @@ from bidloom.schedule import RETRY_DELAY
 from bidloom.session import build_session
 from bidloom.sources.inputs import SchemaError, check_tables, table_exists
 from bidloom.sources.mart import Mart
-from bidloom.tables import DOMAIN_DIM, Table
+from bidloom.tables import DOMAIN_DIM, INPUTS, Table
 
 log = logging.getLogger(__name__)
 
@@ -78,6 +78,7 @@ COMMON_OPTIONS = {
 JOB_OPTIONS = {
     "--run-id": dict(help="names the run, so that triggering it again has no further effect"),
     "--null-safe-changes": dict(action="store_true", help="count changes to and from null as changes"),
+    "--random-uids": dict(action="store_true", help="give each new row of a new domain its own random uid"),
     "--strict": dict(action="store_true", help="refuse if several source rows would change one stored row"),
     "--source-taken-at": dict(type=instant, required=True, help="when the source table was copied"),
     "--count-once": dict(action="store_true", help="don't multiply sums by a domain's registry rows"),
@@ -138,6 +139,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except SchemaError as error:
         log.error("%s was not started: %s", options.job, error)
         return REJECTED
+    except AmbiguousMerge as error:
+        log.error("%s was refused: %s", options.job, error)
+        return FAILED
     except Exception:
         log.exception("%s failed", options.job)
         return FAILED
@@ -161,6 +165,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> RunReport:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> RunReport:
+    check_tables(spark, options.input, *(table for table in INPUTS if table_exists(spark, options.input, table)))
     analysis = ANALYSES[options.analysis]
     dates = {"report_day", "run_time"} & inspect.signature(analysis).parameters.keys()
     rows = analysis(spark, options.input, **{name: getattr(options, name) for name in dates})

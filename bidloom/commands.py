@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bidloom.jobs import dimension, intake, performance, upkeep
 from bidloom.jobs.runs import RowChanges
@@ -70,7 +71,7 @@ def command(reads: tuple[Table, ...], target: Table, *options: str, streams: tup
     return register
 
 
-@command((DOMAIN_SOURCE, METACATEGORY_DIM), DOMAIN_DIM, "--run-id", "--null-safe-changes", "--strict")
+@command((DOMAIN_SOURCE, METACATEGORY_DIM), DOMAIN_DIM, "--run-id", "--null-safe-changes", "--strict", "--random-uids")
 def refresh_domain_dim(mart: Mart, options: Namespace, *inputs: DataFrame) -> RowChanges:
     """Upsert the classification source into the domain dimension."""
     return dimension.refresh_dimension(
@@ -80,6 +81,7 @@ def refresh_domain_dim(mart: Mart, options: Namespace, *inputs: DataFrame) -> Ro
         run_id=options.run_id,
         null_safe_changes=options.null_safe_changes,
         strict=options.strict,
+        new_uid=F.uuid() if options.random_uids else None,
     )
 
 

@@ -1,9 +1,10 @@
 """The daily refresh of the domain dimension."""
 
+import logging
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bidloom.functions.times import as_utc, instant_literal
@@ -12,8 +13,11 @@ from bidloom.operators.merge import ACTION, INSERTED, UPDATED, Merge
 from bidloom.plans.dimension import blocking_keys, dimension_merge, edited_source, inserted_rows, next_dimension
 from bidloom.sources.inputs import parquet_path, read_table
 from bidloom.sources.mart import Draft, Mart
+from bidloom.sources.scratch import materialize
 from bidloom.tables import DIMENSION_ATTRIBUTES, DIMENSION_KEYS, DOMAIN_DIM, INSTANT, INTEGER, Table, fields
 
+log = logging.getLogger(__name__)
+
 # Candidates that disagreed about a stored row, run by run, for someone to settle in the source.
 DIMENSION_CONFLICTS = Table(
     "domain_dim_conflicts",
@@ -50,6 +54,7 @@ def refresh_dimension(
     run_id: str | None = None,
     null_safe_changes: bool = False,
     strict: bool = False,
+    new_uid: Column | None = None,
 ) -> RowChanges:
     """Upsert the source's domains and categories into the mart's dimension, creating it if need be.
 
@@ -60,19 +65,22 @@ def refresh_dimension(
     disagree stays as it is and they go to ``domain_dim_conflicts``. With ``strict``, any stored row that two
     candidates would change stops the run instead: the dimension is untouched, the keys go to
     ``domain_dim_blocking_keys`` and :class:`AmbiguousMerge` is raised.
+
+    ``new_uid`` replaces the name-based id of new domains; ``F.uuid()`` gives each of their rows a random one.
     """
     draft = mart.begin()
-    finished = f"refresh/{run_id or as_utc(run_time).date()}"
+    finished = _run_mark(run_time, run_id)
     if finished in draft.marks:
+        log.warning("%s was committed by the run of %s; nothing to do", finished, draft.marks[finished])
         return RowChanges()
     merge = dimension_merge(source, categories, draft.read(DOMAIN_DIM), null_safe_changes)
     if strict and (blocked := draft.overwrite(BLOCKING_KEYS, blocking_keys(merge))):
         draft.commit()
         raise AmbiguousMerge(f"{blocked} keys have several changing source rows; see {BLOCKING_KEYS.name}")
     if draft.has(DOMAIN_DIM):
-        changes = _upsert(draft, merge, run_time)
+        changes = _upsert(draft, merge, run_time, new_uid)
     else:
-        changes = RowChanges(inserted=draft.append(DOMAIN_DIM, inserted_rows(merge, run_time)))
+        changes = RowChanges(inserted=draft.append(DOMAIN_DIM, inserted_rows(merge, run_time, new_uid)))
     draft.marks[finished] = as_utc(run_time).isoformat()
     draft.commit()
     return changes
@@ -90,17 +98,21 @@ def catch_up_dimension(
 
     Every run commits before the next reads its result, and a restart skips the runs already committed.
     """
-    runs = [
-        refresh_dimension(mart, edited_source(source, edits, source_taken_at, run_time), categories, run_time)
-        for run_time in sorted(run_times)
-    ]
+    finished, runs = mart.snapshot().marks, []
+    for run_time in sorted(time for time in run_times if _run_mark(time) not in finished):
+        current = materialize(edited_source(source, edits, source_taken_at, run_time), "source")
+        runs.append(refresh_dimension(mart, current, categories, run_time))
     return RowChanges(sum(run.inserted for run in runs), sum(run.updated for run in runs))
 
 
-def _upsert(draft: Draft, merge: Merge, run_time: datetime) -> RowChanges:
+def _run_mark(run_time: datetime, run_id: str | None = None) -> str:
+    return f"refresh/{run_id or as_utc(run_time).date()}"
+
+
+def _upsert(draft: Draft, merge: Merge, run_time: datetime, new_uid: Column | None) -> RowChanges:
     actions = Observation()
     counters = [F.count_if(F.col(ACTION) == action).alias(action) for action in (INSERTED, UPDATED)]
-    merged = next_dimension(merge, run_time).observe(actions, *counters)
+    merged = next_dimension(merge, run_time, new_uid).observe(actions, *counters)
     write_together(
         draft.mart.spark,
         lambda: draft.overwrite(DOMAIN_DIM, merged),

@@ -5,7 +5,7 @@ the tables as it should.
 """
 
 from contextlib import suppress
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from bidloom.jobs import performance
 from bidloom.jobs.dimension import catch_up_dimension, refresh_dimension
 from bidloom.jobs.queries import CLASSIFICATION, trial_mart
 from bidloom.plans.performance import Facts
-from bidloom.schedule import REPORT_DAY, RETRY_DELAY, RUN_TIME, daily_run_times, days_between, scheduled_run
+from bidloom.schedule import REPORT_DAY, RETRY_DELAY, RUN_TIME, days_between, scheduled_run
 from bidloom.sources.inputs import read_tables
 from bidloom.sources.mart import Draft, Mart
 from bidloom.sources.scratch import scratch_path
@@ -53,58 +53,64 @@ class StoppingMart(Mart):
         super().publish(draft)
 
 
-def refresh_domain_dim_retry(spark: SparkSession, location: str) -> DataFrame:
+def refresh_domain_dim_retry(spark: SparkSession, location: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The dimension after a refresh that stops, is retried five minutes later and is then triggered again."""
     mart, inputs = trial_mart(spark, location), read_tables(spark, location, *CLASSIFICATION)
     with suppress(Stopped):
-        refresh_dimension(StoppingMart(mart), *inputs, RUN_TIME)
-    refresh_dimension(mart, *inputs, RUN_TIME + RETRY_DELAY)
-    refresh_dimension(mart, *inputs, RUN_TIME + 2 * RETRY_DELAY)
+        refresh_dimension(StoppingMart(mart), *inputs, run_time)
+    refresh_dimension(mart, *inputs, run_time + RETRY_DELAY)
+    refresh_dimension(mart, *inputs, run_time + 2 * RETRY_DELAY)
     return mart.read(DOMAIN_DIM)
 
 
-def domain_dim_daily_runs(spark: SparkSession, location: str) -> DataFrame:
+def domain_dim_daily_runs(
+    spark: SparkSession, location: str, first_run: datetime = RUN_TIME, runs: int = 7
+) -> DataFrame:
     """The dimension after a week of daily refreshes, during which edits keep changing the source."""
     mart = trial_mart(spark, location)
     inputs = read_tables(spark, location, DOMAIN_SOURCE, DOMAIN_SOURCE_EDITS, METACATEGORY_DIM)
-    catch_up_dimension(mart, *inputs, RUN_TIME, daily_run_times(RUN_TIME, RUN_TIME + 6 * DAY))
+    catch_up_dimension(mart, *inputs, first_run, [first_run + number * DAY for number in range(runs)])
     return mart.read(DOMAIN_DIM)
 
 
-def domain_performance_append_retry(spark: SparkSession, location: str) -> DataFrame:
+def domain_performance_append_retry(spark: SparkSession, location: str, report_day: date = REPORT_DAY) -> DataFrame:
     """What four appends leave: one day's, the next day's that stops, its retry, and a manual rerun."""
     mart, facts = Mart.in_scratch(spark), Facts(*read_tables(spark, location, *PERFORMANCE_INPUTS))
-    performance.append_day(mart, facts, REPORT_DAY - DAY, RUN_TIME - DAY)
+    run_time = scheduled_run(report_day + DAY)
+    performance.append_day(mart, facts, report_day - DAY, run_time - DAY)
     with suppress(Stopped):
-        performance.append_day(StoppingMart(mart), facts, REPORT_DAY, RUN_TIME)
-    performance.append_day(mart, facts, REPORT_DAY, RUN_TIME + RETRY_DELAY)
-    performance.append_day(mart, facts, REPORT_DAY, RUN_TIME + DAY)
+        performance.append_day(StoppingMart(mart), facts, report_day, run_time)
+    performance.append_day(mart, facts, report_day, run_time + RETRY_DELAY)
+    performance.append_day(mart, facts, report_day, run_time + DAY)
     return _loads(mart)
 
 
-def replace_days(spark: SparkSession, location: str) -> DataFrame:
+def replace_days(
+    spark: SparkSession, location: str, report_day: date = REPORT_DAY, reload_after: timedelta = 13 * DAY
+) -> DataFrame:
     """The reporting table after three days are loaded on time and the last is replaced, twice, much later."""
     mart, facts = Mart.in_scratch(spark), Facts(*read_tables(spark, location, *PERFORMANCE_INPUTS))
-    days = days_between(REPORT_DAY - 2 * DAY, REPORT_DAY)
-    performance.replace_days(mart, facts.arrived_before(RUN_TIME), days, RUN_TIME)
+    days, run_time = days_between(report_day - 2 * DAY, report_day), scheduled_run(report_day + DAY)
+    performance.replace_days(mart, facts.arrived_before(run_time), days, run_time)
     for _ in range(2):
-        performance.replace_days(mart, facts, [REPORT_DAY], scheduled_run(date(2025, 4, 21)))
+        performance.replace_days(mart, facts, [report_day], run_time + reload_after)
     return mart.read(DOMAIN_PERFORMANCE)
 
 
-def restate_late_days(spark: SparkSession, location: str) -> DataFrame:
+def restate_late_days(
+    spark: SparkSession, location: str, first_run: datetime = RUN_TIME + 2 * DAY, pause: timedelta = 20 * DAY
+) -> DataFrame:
     """What each day holds after an incremental load, and a second one that picks up the later arrivals."""
     mart, facts = Mart.in_scratch(spark), Facts(*read_tables(spark, location, *PERFORMANCE_INPUTS))
-    first_run, second_run = scheduled_run(date(2025, 4, 10)), scheduled_run(date(2025, 4, 30))
     performance.restate_late_days(mart, facts, first_run, arrived_before=first_run)
-    performance.restate_late_days(mart, facts, second_run)
+    performance.restate_late_days(mart, facts, first_run + pause)
     return _loads(mart)
 
 
-def run_jobs_entry_point(spark: SparkSession, location: str) -> DataFrame:
+def run_jobs_entry_point(spark: SparkSession, location: str, report_day: date = REPORT_DAY) -> DataFrame:
     """The reports of both daily jobs, started through the command line as a scheduler starts them."""
     places = ["--input", location, "--output", scratch_path(spark, "mart")]
-    dates = ["--run-time", RUN_TIME.isoformat(), "--report-day", REPORT_DAY.isoformat()]
+    dates = ["--report-day", str(report_day), "--run-time", str(scheduled_run(report_day + DAY))]
     reports = [
         cli.run(spark, cli.parse_arguments([job, *places, *dates]))._asdict()
         for job in ("refresh_domain_dim", "load_domain_performance")

@@ -1,5 +1,6 @@
 """Loads of the reporting table: append a day, replace days, backfill a range, follow late rows."""
 
+import logging
 from collections.abc import Collection
 from datetime import date, datetime
 
@@ -25,6 +26,8 @@ from bidloom.tables import (
     measure_fields,
 )
 
+log = logging.getLogger(__name__)
+
 ADDITIVE_PERFORMANCE = Table(
     "domain_performance_additive",
     FACT_KEY_FIELDS + measure_fields(MONEY_TOTAL, *CPR_MEASURES, *BID_MEASURES) + fields(RATIO, *KPIS),
@@ -51,6 +54,7 @@ def append_day(
     draft = mart.begin()
     finished = f"append/{day}/{run_id or as_utc(run_time).isoformat()}"
     if finished in draft.marks:
+        log.warning("%s was committed by the run of %s; nothing to do", finished, draft.marks[finished])
         return RowChanges()
     written = draft.append(DOMAIN_PERFORMANCE, domain_performance(facts.on_days([day]), run_time, corrections))
     draft.marks[finished] = as_utc(run_time).isoformat()

@@ -65,10 +65,11 @@ def _cells(cpr: DataFrame, bids: DataFrame, registry: DataFrame) -> DataFrame:
         possible = F.col(events).between(0, F.col(trials))
         counts |= {events: F.when(possible, F.col(events)), trials: F.when(possible, F.col(trials))}
     rows = cpr.unionByName(bids, allowMissingColumns=True).withColumns(counts)
-    norms = rows.groupBy("media_subtype").agg(
+    cells = rows.groupBy("domain_name", "publisher_account_id", "media_subtype").agg(*totals(*counts))
+    cells = materialize(cells, "cells")
+    norms = cells.groupBy("media_subtype").agg(
         *(safe_divide(*map(F.sum, kpi_measures(name))).alias(f"{name}_norm") for name in RATES)
     )
-    cells = rows.groupBy("domain_name", "publisher_account_id", "media_subtype").agg(*totals(*counts))
     cells = lookup_join(cells, norms, "media_subtype", nulls_match=True)
     cells = lookup_join(cells, registered_names(registry).withColumn("listed", F.lit(True)), "domain_name", "left")
     expected = {f"{name}_expected": F.col(f"{name}_norm") * F.col(KPIS[name].denominator) for name in RATES}

@@ -13,13 +13,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is one of the component's nodes. This is randomised contraction (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020): each node merges into whichever of itself and its
     neighbours hashes lowest. That removes a constant share of the nodes each time, so even a long chain
-    needs only a logarithmic number of steps, each on a smaller graph.
+    needs only a logarithmic number of steps, each on a smaller graph. Every other step compares the nodes
+    themselves instead, which lets a large component, whose label is small, swallow all its neighbours at once.
     """
     edges, remaining = materialize_counted(_undirected(edges), "edges")
     merges = []
     while remaining or not merges:
-        own, other = (f"struct(xxhash64({len(merges)}, {end}), {end} AS node)" for end in ("src", "dst"))
-        chosen = edges.groupBy("src").agg(F.expr(f"min(least({own}, {other})).node")).toDF("node", "component")
+        step = len(merges)
+        own, other = (f"struct(xxhash64({step}, {end}), {end} AS node)" for end in ("src", "dst"))
+        choice = f"min(least({own}, {other})).node" if step % 2 else "min(least(src, dst))"
+        chosen = edges.groupBy("src").agg(F.expr(choice)).toDF("node", "component")
         merges.append(chosen)
         for end in ("src", "dst"):
             edges = _relabel(edges, end, chosen)

@@ -15,9 +15,10 @@ def one_edit_pairs(left: DataFrame, left_text: str, right: DataFrame, right_text
     A text is keyed by itself and by each way of dropping one character. Two texts are one edit apart
     exactly if one is a shortened form of the other, or both shorten to the same form at the same position.
     A key is all but the whole text, so a prefix or suffix that many texts share creates no large bucket.
-    The two sides need different column names, and each should hold a text only once.
+    The two sides need different column names, and the smaller should be ``left``.
     """
     left_at, right_at = F.col(f"{left_text}_at"), F.col(f"{right_text}_at")
+    right = _sharing_a_half(right, right_text, left.select(F.col(left_text).alias(right_text)))
     # Spark sizes a side before it is exploded, so without the hint it might broadcast a large one.
     return (
         _shortened_forms(left, left_text)
@@ -85,6 +86,15 @@ def similar_sets(members: DataFrame, threshold: float, min_shared: int = 1) -> D
     )
 
 
+def _sharing_a_half(rows: DataFrame, text: str, others: DataFrame) -> DataFrame:
+    """The rows worth keying: one edit leaves a half of a text intact, at that end of the other text."""
+    halves = f"explode(array(xxhash64(_n, left(`{text}`, _n div 2)), xxhash64(-_n, right(`{text}`, _n - _n div 2))))"
+    near_lengths = F.expr(f"explode(sequence(length(`{text}`) - 1, length(`{text}`) + 1))")
+    wanted = others.withColumn("_n", near_lengths).select(F.expr(halves).alias("_half")).distinct()
+    halved = rows.withColumn("_n", F.length(text)).withColumn("_half", F.expr(halves))
+    return lookup_join(halved, wanted, "_half", "left_semi").select(*rows.columns)
+
+
 def _shortened_forms(texts: DataFrame, name: str) -> DataFrame:
     """One row per text and dropped position; position 0 drops nothing."""
     text, at = F.col(name), F.col(f"{name}_at")

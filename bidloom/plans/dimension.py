@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.aggregates import latest_edit
@@ -51,10 +51,10 @@ def stored_uids(stored: DataFrame) -> DataFrame:
     return stored.where(not_null("domain_name", "uid")).select("domain_name", "uid").distinct()
 
 
-def with_uids(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Repeat each row per uid stored for its domain; a domain without one gets a uid made from its name."""
+def with_uids(rows: DataFrame, stored: DataFrame, new_uid: Column | None = None) -> DataFrame:
+    """Repeat each row per uid stored for its domain. Without one it gets ``new_uid``, by default made from the name."""
     known = lookup_join(rows, stored_uids(stored), "domain_name", "left")
-    return known.withColumn("uid", F.coalesce("uid", domain_uuid("domain_name")))
+    return known.withColumn("uid", F.coalesce("uid", domain_uuid("domain_name") if new_uid is None else new_uid))
 
 
 def dimension_merge(
@@ -64,18 +64,18 @@ def dimension_merge(
     return Merge(stored, candidates(source, categories), DIMENSION_KEYS, DIMENSION_ATTRIBUTES, null_safe_changes)
 
 
-def inserted_rows(merge: Merge, run_time: datetime) -> DataFrame:
+def inserted_rows(merge: Merge, run_time: datetime, new_uid: Column | None = None) -> DataFrame:
     """The unmatched candidates with their uids and stamps.
 
     Uids cannot affect a match or an update, so they are joined to these rows alone.
     """
-    return with_uids(merge.new_rows(), merge.target).withColumns(insert_stamps(run_time))
+    return with_uids(merge.new_rows(), merge.target, new_uid).withColumns(insert_stamps(run_time))
 
 
-def next_dimension(merge: Merge, run_time: datetime) -> DataFrame:
+def next_dimension(merge: Merge, run_time: datetime, new_uid: Column | None = None) -> DataFrame:
     """Every stored row, updated where it changed, and every new row, each with its ``merge_action``."""
     kept = merge.stored_rows(on_update={"last_modified_at": instant_literal(run_time)})
-    return kept.unionByName(inserted_rows(merge, run_time).withColumn(ACTION, F.lit(INSERTED)))
+    return kept.unionByName(inserted_rows(merge, run_time, new_uid).withColumn(ACTION, F.lit(INSERTED)))
 
 
 def blocking_keys(merge: Merge) -> DataFrame:

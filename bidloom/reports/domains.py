@@ -11,6 +11,7 @@ from bidloom.operators.windows import SplitWindow
 from bidloom.plans.dimension import top_tiers
 from bidloom.plans.performance import additive_performance
 from bidloom.plans.registry import decode_devices, only_registered
+from bidloom.sources.scratch import materialize
 
 
 def daily_kpis(cpr: DataFrame, bids: DataFrame, registry: DataFrame) -> DataFrame:
@@ -67,12 +68,13 @@ def spend_concentration(bids: DataFrame, head_percent: int = 80, middle_percent:
 
 def peer_benchmark(bids: DataFrame, source: DataFrame, min_measures: int = 1000) -> DataFrame:
     """Each well-measured domain's viewability, with the exact median of its top tier and its place in it."""
-    measured = (
+    measured = materialize(
         bids.groupBy("domain_name")
         .agg(*totals_or_zero(*kpi_measures("viewability")))
         .where(F.col("viewability_measures") >= min_measures)
         .join(top_tiers(source).where(not_null("iab2_tier_1_name")), "domain_name")
-        .select("domain_name", "iab2_tier_1_name", kpi("viewability"))
+        .select("domain_name", "iab2_tier_1_name", kpi("viewability")),
+        "domains",
     )
     # Equal values are ranked as one level, so that even a value most domains share stays one row.
     level = ["iab2_tier_1_name", "viewability"]

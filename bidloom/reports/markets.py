@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidloom.functions.aggregates import total_or_zero, totals, totals_or_zero
+from bidloom.functions.aggregates import or_zero, total_or_zero, totals, totals_or_zero
 from bidloom.functions.predicates import not_null
 from bidloom.functions.ratios import kpi, kpi_measures, kpis, safe_divide
 from bidloom.operators.joins import lookup_join
 from bidloom.plans.performance import side_by_side
 from bidloom.plans.registry import only_registered
+from bidloom.sources.scratch import materialize
 
 PRICE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -57,20 +58,18 @@ def guidance_table(cpr: DataFrame, bids: DataFrame, min_impressions: int = 10_00
     keys = ["domain_name", "country", "media_subtype"]
     measures = kpi_measures("bid_guidance")
 
-    def scope(basis: str) -> Column:
-        return F.struct(F.lit(basis).alias("basis"), *totals_or_zero(*measures)).alias(basis)
-
-    own = side_by_side(cpr, bids, keys, measures).where(not_null(*keys))
-    markets = own.groupBy("country", "media_subtype").agg(scope("market"))
-    market_sums = markets.select("media_subtype", "market.*")
-    media = market_sums.groupBy("media_subtype").agg(scope("media"))
-    overall = market_sums.select(scope("all")).scalar()
-    broader = lookup_join(markets, media, "media_subtype")
-    scopes = lookup_join(own.groupBy(*keys).agg(scope("domain")), broader, ["country", "media_subtype"])
-    narrow_to_broad = [F.col(basis) for basis in ("domain", "market", "media")]
+    def scope(basis: str, sums: list[Column]) -> Column:
+        return F.struct(F.lit(basis).alias("basis"), *sums).alias(basis)
+
+    own = materialize(side_by_side(cpr, bids, keys, measures).where(not_null(*keys)), "inventory")
+    markets = own.groupBy("country", "media_subtype").agg(scope("market", totals_or_zero(*measures)))
+    media = own.groupBy("media_subtype").agg(scope("media", totals_or_zero(*measures)))
+    overall = own.select(scope("all", totals_or_zero(*measures))).scalar()
+    narrow_to_broad = [scope("domain", [or_zero(name) for name in measures]), F.col("market"), F.col("media")]
     chosen = F.coalesce(*(F.when(one.market_impressions >= min_impressions, one) for one in narrow_to_broad), overall)
     return (
-        scopes.withColumn("chosen", chosen)
+        lookup_join(own, lookup_join(markets, media, "media_subtype"), ["country", "media_subtype"])
+        .withColumn("chosen", chosen)
         .select(*keys, "chosen.*")
         .select(*keys, "basis", "market_impressions", kpi("bid_guidance"))
     )

@@ -2,7 +2,7 @@
 
 Spark cannot overwrite files that the same job reads, and an append that stops half-way leaves rows behind.
 So a run writes its output to new folders with Spark's ordinary writer and then creates one small manifest
-that lists the folders of every table::
+that lists the folders and the schema of every table::
 
     <root>/<table>/write=<id>/[<partition>=<value>/]part-*.parquet
     <root>/_commits/<version>.json
@@ -19,6 +19,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bidloom.sources.files import Files
 from bidloom.sources.scratch import scratch_path
@@ -43,11 +44,12 @@ class Snapshot:
         self.mart = mart
         self.version = version
         self.folders: dict[str, list[str]] = manifest.get("folders", {})
+        self.tables = {name: _table_from(name, layout) for name, layout in manifest.get("tables", {}).items()}
         self.marks: dict[str, Any] = manifest.get("marks", {})
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written, even without rows."""
-        return table.name in self.folders
+        return table.name in self.tables
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The table's rows, or those of some partition values. A table never written is empty."""
@@ -59,6 +61,11 @@ class Snapshot:
             reader = reader.option("basePath", f"{self.mart.root}/{table.name}")
         return reader.parquet(*folders).selectExpr(*table.columns)
 
+    def create_views(self) -> None:
+        """Offer every table to ``spark.sql`` as a temporary view that stays on this snapshot."""
+        for name, table in self.tables.items():
+            self.read(table).createOrReplaceTempView(name)
+
     def _folders(self, table: Table, partitions: Collection | None = None) -> list[str]:
         folders = self.folders.get(table.name, [])
         if partitions is None:
@@ -75,6 +82,7 @@ class Draft(Snapshot):
 
     def adopt(self, table: Table, path: str) -> None:
         """Make existing Parquet files the contents of an unpartitioned table, without copying them."""
+        self.tables[table.name] = table
         self.folders[table.name] = [Files(self.mart.spark, path).absolute(path)]
 
     def append(self, table: Table, rows: DataFrame) -> int:
@@ -111,6 +119,7 @@ class Draft(Snapshot):
         if table.partition_by:
             names = self.mart.files.names(folder)
             added = [f"{folder}/{name}" for name in names if name.startswith(f"{table.partition_by}=")]
+        self.tables[table.name] = table
         self.folders[table.name] = sorted(set(self._folders(table)) - set(superseded)) + added
         return count
 
@@ -158,7 +167,8 @@ class Mart:
 
     def publish(self, draft: Draft) -> None:
         """Create the manifest that follows the draft's version, unless another run has done so."""
-        manifest = json.dumps({"folders": draft.folders, "marks": draft.marks}, indent=1)
+        tables = {name: _layout_of(table) for name, table in draft.tables.items()}
+        manifest = json.dumps({"folders": draft.folders, "marks": draft.marks, "tables": tables})
         if not self.files.create(self.manifest_path(draft.version + 1), manifest):
             raise ConcurrentCommit(f"{self.root} has changed since version {draft.version}")
 
@@ -178,3 +188,11 @@ def clustered(table: Table, rows: DataFrame) -> DataFrame:
 
 def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]
+
+
+def _layout_of(table: Table) -> dict:
+    return {"schema": table.schema.jsonValue(), "partition_by": table.partition_by}
+
+
+def _table_from(name: str, layout: dict) -> Table:
+    return Table(name, tuple(StructType.fromJson(layout["schema"])), layout["partition_by"])

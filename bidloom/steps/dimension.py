@@ -84,8 +84,9 @@ def existing_uid_lookup(spark: SparkSession, location: str) -> DataFrame:
 
 
 def generate_uuid(spark: SparkSession, location: str) -> DataFrame:
-    """The UUID that each source domain would be given if it had none."""
-    return _source_domains(spark, location).withColumn("uid", domain_uuid("domain_name"))
+    """For each source row, the two kinds of new uid: the default made from its name, and a random one."""
+    uids = [domain_uuid("domain_name").alias("name_based_uid"), F.uuid().alias("random_uid")]
+    return read_table(spark, location, DOMAIN_SOURCE).select("domain_name", *uids)
 
 
 def assign_surrogate_key(spark: SparkSession, location: str) -> DataFrame:

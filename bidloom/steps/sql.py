@@ -11,7 +11,6 @@ from bidloom.plans.sql import (
     candidates,
     changes,
     items,
-    name_uuid,
     performance,
     ratio,
     ratios,
@@ -61,7 +60,6 @@ FILTER_NOT_NULL = "SELECT domain_name, metacategory_id, uid FROM domain_dim WHER
 EXISTING_UID_LOOKUP = f"""
     SELECT DISTINCT domain_name, uid FROM {_SOURCE_DOMAINS} LEFT JOIN ({FILTER_NOT_NULL}) USING (domain_name)"""
 
-GENERATE_UUID = f"SELECT domain_name, {name_uuid('domain_name')} AS uid FROM {_SOURCE_DOMAINS}"
 ASSIGN_SURROGATE_KEY = f"SELECT * FROM {with_uids(_SOURCE_DOMAINS)}"
 
 COALESCE_FIRST = """

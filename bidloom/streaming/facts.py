@@ -90,19 +90,29 @@ def maintain_performance(
 ) -> StreamingQuery:
     """Keep the reporting table equal to a batch load of all rows that both fact streams have delivered.
 
-    Each day that a batch touches is derived anew from the running sums, so rows are also withdrawn: one
-    that turns idle, or a bid group's lone row once its delivery arrives.
+    The groups that a batch touches are derived anew from the running sums and replace their stored rows; all
+    other rows keep their stamps. So rows are also withdrawn: one that turns idle, or a bid group's lone row
+    once its delivery arrives.
     """
+    # The device is left out, because the reporting table knows it by name and the facts by id.
+    group = [key for key in FACT_KEYS if key != "device_type_id"]
 
     def combine(sums: DataFrame) -> DataFrame:
         return sums.groupBy("is_bid", *FACT_KEYS, *SLICE_KEYS).agg(*totals(*CPR_MEASURES, *BID_MEASURES))
 
+    def report(sums: DataFrame) -> DataFrame:
+        so_far = Facts(sums.where("NOT is_bid"), sums.where("is_bid"), facts.registry, facts.devices)
+        return domain_performance(so_far, datetime.now(UTC), corrections)
+
     def apply(draft: Draft, batch: DataFrame) -> None:
         days = fold_into(draft, RUNNING_FACT_SUMS, batch, combine)
-        sums = draft.read(RUNNING_FACT_SUMS, days)
-        so_far = Facts(sums.where("NOT is_bid"), sums.where("is_bid"), facts.registry, facts.devices)
-        revised = domain_performance(so_far, datetime.now(UTC), corrections)
-        draft.replace(DOMAIN_PERFORMANCE, clustered(DOMAIN_PERFORMANCE, revised), days)
+        sums, stored = draft.read(RUNNING_FACT_SUMS, days), draft.read(DOMAIN_PERFORMANCE, days)
+        if draft.has(DOMAIN_PERFORMANCE):
+            touched = batch.select(*group).distinct()
+            as_reported = touched.withColumn("publisher_account_id", F.expr("string(publisher_account_id)"))
+            sums = lookup_join(sums, touched, group, "left_semi", nulls_match=True)
+            stored = lookup_join(stored, as_reported, group, "left_anti", nulls_match=True)
+        draft.replace(DOMAIN_PERFORMANCE, clustered(DOMAIN_PERFORMANCE, stored.unionByName(report(sums))), days)
 
     both = facts.cpr.withColumn("is_bid", F.lit(False)).unionByName(
         facts.bids.withColumn("is_bid", F.lit(True)), allowMissingColumns=True
@@ -140,13 +150,14 @@ def monitor_arrivals(
         return counts.groupBy("window_day", "window_start", "channel").agg(*totals_or_zero(*ARRIVAL_MEASURES))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        hourly = batch.groupBy("hour", "channel", "domain_name").agg(
+        by_domain = batch.groupBy("hour", "channel", "domain_name").agg(
             F.count("*").alias("row_count"), F.count_if("late").alias("late_rows"), total("bid_spend_usd")
         )
         windows = (
-            lookup_join(hourly, registered, "domain_name", "left")
+            lookup_join(by_domain, registered, "domain_name", "left")
             .withColumn("unregistered_rows", F.when(F.isnull("registered"), F.col("row_count")))
-            .select(F.window("hour", "3 hours", "1 hour").start.alias("window_start"), "channel", *ARRIVAL_MEASURES)
+            .groupBy(F.window("hour", "3 hours", "1 hour").start.alias("window_start"), "channel")
+            .agg(*totals(*ARRIVAL_MEASURES))
         )
         fold_into(draft, ARRIVAL_WINDOWS, windows.withColumn("window_day", utc_day("window_start")), combine)
 

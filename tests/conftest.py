@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,8 @@ from bidloom.sources.mart import Mart
 from tests.odd_rows import odd_rows
 from tests.support import write_inputs
 
+OUTCOMES = {}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -41,6 +44,23 @@ def locations(sample_data, tmp_path_factory) -> dict[str, str]:
     }
 
 
+@pytest.fixture
+def batched(request):
+    """Runs a check for all selected cases of a parametrized test at once, and reports this case's outcome.
+
+    On small inputs a query mostly waits for planning, so several can share the session.
+    """
+
+    def run(check):
+        if request.node not in OUTCOMES:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(max_workers=6) as pool:
+                OUTCOMES.update({case: pool.submit(check, **case.callspec.params) for case in cases})
+        OUTCOMES.pop(request.node).result()
+
+    return run
+
+
 @pytest.fixture
 def mart(spark, tmp_path) -> Mart:
     return Mart(spark, str(tmp_path / "mart"))

@@ -17,9 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from bidloom.tables import BID_EXPORT_LINES, DIMENSION_INPUTS, DOMAIN_SOURCE_EDITS, PERFORMANCE_INPUTS, Table
-
-INPUTS = (*DIMENSION_INPUTS, *PERFORMANCE_INPUTS, DOMAIN_SOURCE_EDITS, BID_EXPORT_LINES)
+from bidloom.tables import INPUTS, Table
 
 # Settings under which small inputs are planned like very large ones.
 MANY_BLOCKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -32,6 +30,7 @@ SHUFFLE_JOINS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
 }
+WITHOUT_ADAPTIVITY = {**SHUFFLE_JOINS, "spark.sql.adaptive.enabled": "false"}
 
 
 def arrow_table(table: Table, rows: Iterable[Mapping]) -> pyarrow.Table:

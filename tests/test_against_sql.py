@@ -1,7 +1,5 @@
 """Every query with an exact result against its statement in DuckDB."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from bidloom.audits import queries as audits
@@ -9,6 +7,7 @@ from bidloom.audits import sql as audits_sql
 from bidloom.jobs import drills
 from bidloom.jobs import queries as jobs
 from bidloom.jobs import sql as jobs_sql
+from bidloom.operators import joins
 from bidloom.reports import queries as reports
 from bidloom.reports import sql as reports_sql
 from bidloom.steps import dimension as dimension_steps
@@ -16,7 +15,7 @@ from bidloom.steps import performance as performance_steps
 from bidloom.steps import sql as steps_sql
 from bidloom.streaming import queries as streams
 from bidloom.streaming import sql as streams_sql
-from tests.support import assert_matches, duckdb_result, queries_of
+from tests.support import SHUFFLE_JOINS, WITHOUT_ADAPTIVITY, assert_matches, duckdb_result, queries_of, settings
 
 PACKAGES = [
     (queries_of(jobs, drills), jobs_sql),
@@ -33,31 +32,36 @@ STATED = {
 }
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, locations):
-    """The selected comparisons, several running at a time: on small inputs a query mostly waits for planning."""
-
-    def compare(name, inputs):
+@pytest.mark.parametrize("inputs", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(spark, locations, batched, name, inputs):
+    def check(name, inputs):
         query, statement = STATED[name]
         assert_matches(query(spark, locations[inputs]), duckdb_result(locations[inputs], statement))
 
-    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
+    batched(check)
 
 
-@pytest.mark.parametrize("inputs", ["sample", "odd", "empty"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(request, comparisons, name, inputs):
-    comparisons[request.node.nodeid].result()
+@pytest.mark.parametrize("session", [SHUFFLE_JOINS, WITHOUT_ADAPTIVITY], ids=["split", "salted"])
+@pytest.mark.parametrize("name", ["refresh_domain_dim", "load_domain_performance"])
+def test_the_daily_jobs_do_not_depend_on_the_session(spark, locations, monkeypatch, name, session):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    query, statement = STATED[name]
+    unusual = {
+        "spark.sql.ansi.enabled": "false",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    with settings(spark, session | unusual):
+        assert_matches(query(spark, locations["odd"]), duckdb_result(locations["odd"], statement))
 
 
-def test_only_estimates_and_clock_readings_lack_a_statement():
+def test_only_estimates_random_ids_and_clock_readings_lack_a_statement():
     unstated = {name for queries, _ in PACKAGES for name in queries} - STATED.keys()
     assert unstated == {
         "approx_bid_price_quantiles",
         "approx_domain_reach",
+        "generate_uuid",
         "statement_timestamp",
         "stream_domain_performance",
     }

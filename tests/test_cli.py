@@ -29,17 +29,23 @@ def launch(spark, sample_data, output):
 
 
 @pytest.mark.parametrize("job", COMMANDS)
-def test_every_job_runs_and_reports_its_table(spark, launch, output, capsys, job):
-    assert launch(job, "--retries", "0", *JOB_ARGUMENTS.get(job, [])) == cli.SUCCEEDED
-    report = json.loads(capsys.readouterr().out)
-    assert report["job"] == job
-    assert report["rows_after"] == Mart(spark, str(output)).read(COMMANDS[job].target).count() > 0
+def test_every_job_runs_and_reports_its_table(spark, sample_data, tmp_path, batched, job):
+    def check(job):
+        places = ["--input", str(sample_data / "sf0.001"), "--output", str(tmp_path / job)]
+        arguments = [job, *places, "--run-time", "2025-04-08T06:00", "--retries", "0", *JOB_ARGUMENTS.get(job, [])]
+        report = cli.run(spark, cli.parse_arguments(arguments))
+        assert report.job == job
+        assert report.rows_after == Mart(spark, str(tmp_path / job)).read(COMMANDS[job].target).count() > 0
 
+    batched(check)
 
-def test_publishing_an_analysis_replaces_its_table(launch, capsys):
+
+def test_a_published_analysis_replaces_its_table_and_can_be_queried(spark, launch, output, capsys):
     assert [launch("publish", "request_funnel", "--retries", "0") for _ in range(2)] == [cli.SUCCEEDED] * 2
     first, second = map(json.loads, capsys.readouterr().out.splitlines())
-    assert first["rows_after"] == second["rows_before"] == second["rows_after"] > 0
+    Mart(spark, str(output)).snapshot().create_views()
+    stored = spark.sql("SELECT * FROM request_funnel").count()
+    assert first["rows_after"] == second["rows_before"] == second["rows_after"] == stored > 0
 
 
 @pytest.mark.parametrize(

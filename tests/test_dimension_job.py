@@ -4,6 +4,7 @@ import uuid
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from bidloom.jobs import upkeep
 from bidloom.jobs.dimension import (
@@ -105,6 +106,12 @@ def test_null_safe_changes_fill_in_a_late_category(mart):
     assert rows_of(mart, "change from null alone") == [changed("1", "News")]
 
 
+@pytest.mark.parametrize(("random_uids", "distinct"), [(False, 1), (True, 2)])
+def test_a_new_domain_has_one_uid_unless_random_ones_are_asked_for(mart, random_uids, distinct):
+    refresh_dimension(mart, *prepare(mart, "new domain"), NOW, new_uid=F.uuid() if random_uids else None)
+    assert len(set(values(mart.read(DOMAIN_DIM), "uid"))) == distinct
+
+
 def test_a_strict_run_is_refused_whole_and_passes_once_the_source_is_mended(mart):
     source, categories = prepare(mart, "equal changers", "new domain")
     before = values(mart.read(DOMAIN_DIM))

@@ -10,7 +10,7 @@ from bidloom.functions.ids import domain_uuid
 from bidloom.functions.ratios import safe_divide
 from bidloom.functions.text import WHITE_SPACE, bare_domain, split_list, strip_white_space
 from bidloom.functions.times import days_late, first_midnight, hour_start, utc_day
-from bidloom.steps.dimension import statement_timestamp
+from bidloom.steps.dimension import generate_uuid, statement_timestamp
 from bidloom.tables import BID_DAILY, DOMAIN_SOURCE
 from tests.support import frame, records, settings, values
 
@@ -60,6 +60,13 @@ def test_domain_uuids_are_standard_and_distinct(spark):
     assert len({uuid.UUID(value) for value in minted.values()}) == len(minted)
 
 
+def test_random_uids_are_unique_per_row(spark, locations):
+    rows = records(generate_uuid(spark, locations["odd"]))
+    assert {uuid.UUID(row["random_uid"]).version for row in rows} == {4}
+    assert len({row["random_uid"] for row in rows}) == len(rows)
+    assert len({row["name_based_uid"] for row in rows}) == len({row["domain_name"] for row in rows}) < len(rows)
+
+
 @pytest.mark.parametrize(
     ("amount", "count", "quotient"), [("0.000001", 3, 1e-6 / 3), ("1", 0, None), ("1", None, None), (None, 1, None)]
 )

@@ -190,10 +190,13 @@ def test_planted_invalid_traffic_is_flagged_and_nothing_else(spark):
 
 
 @pytest.mark.parametrize("model", queries_of(queries).values())
-def test_models_cope_with_hostile_and_empty_inputs(spark, locations, model):
-    hostile, empty = model(spark, locations["odd"]), model(spark, locations["empty"])
-    assert empty.isEmpty() and empty.dtypes == hostile.dtypes
-    rows = records(hostile)
-    assert rows and all(row[hostile.columns[-1]] is not None for row in rows)
-    assert all(math.isfinite(value) for row in rows for value in row.values() if isinstance(value, float))
-    assert all(0 <= row.get("predicted_rate", 0) <= 1 for row in rows)
+def test_models_cope_with_hostile_and_empty_inputs(spark, locations, batched, model):
+    def check(model):
+        hostile, empty = model(spark, locations["odd"]), model(spark, locations["empty"])
+        assert empty.isEmpty() and empty.dtypes == hostile.dtypes
+        rows = records(hostile)
+        assert rows and all(row[hostile.columns[-1]] is not None for row in rows)
+        assert all(math.isfinite(value) for row in rows for value in row.values() if isinstance(value, float))
+        assert all(0 <= row.get("predicted_rate", 0) <= 1 for row in rows)
+
+    batched(check)

@@ -13,9 +13,7 @@ from bidloom.operators.graph import connected_components, page_rank
 from bidloom.operators.joins import lookup_join
 from bidloom.operators.similarity import one_edit_pairs, similar_sets
 from bidloom.operators.windows import SplitWindow
-from tests.support import MANY_BLOCKS, SHUFFLE_JOINS, largest_share, settings, values
-
-WITHOUT_ADAPTIVITY = {**SHUFFLE_JOINS, "spark.sql.adaptive.enabled": "false"}
+from tests.support import MANY_BLOCKS, SHUFFLE_JOINS, WITHOUT_ADAPTIVITY, largest_share, settings, values
 
 
 @pytest.fixture

@@ -1,6 +1,7 @@
 """Each stream, fed hostile rows out of order in several batches and stopped on the way, against its statement."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -22,7 +23,7 @@ from bidloom.tables import (
     STAMPS,
 )
 from tests.odd_rows import odd_rows
-from tests.support import add_file, assert_matches, duckdb_result, write_inputs
+from tests.support import add_file, assert_matches, duckdb_result, values, write_inputs
 
 
 def maintain_performance(mart, *inputs):
@@ -89,6 +90,27 @@ def test_the_streamed_reporting_table_equals_the_batch_one(spark, locations):
     assert_matches(table.drop(*STAMPS), duckdb_result(locations["sample"], sql.UNSTAMPED_DOMAIN_PERFORMANCE))
 
 
+def test_late_rows_revise_and_withdraw_only_their_own_groups(spark, mart, tmp_path):
+    keys = dict(domain_name="a.example", report_day=date(2025, 4, 7), channel="WEB", media_subtype="BANNER")
+    keys |= dict(device_type_id=1, publisher_account_id=7)
+    bids = [{**keys, "country": country, "fills": 1, "non_zero_bids": 2} for country in ("DE", "FR", "US")]
+    lookups = {DOMAIN_REGISTRY: [keys], DEVICE_TYPE_DIM: [{"id": 1, "type_name": "Phone"}]}
+    location = write_inputs(tmp_path, {BID_DAILY: bids, **lookups})
+
+    def caught_up():
+        streams = [stream_table(spark, location, source) for source in (CPR_DAILY, BID_DAILY)]
+        maintain_performance(mart, *streams, *read_tables(spark, location, *LOOKUPS)).awaitTermination()
+        return values(mart.read(DOMAIN_PERFORMANCE), "country", "clicks", "last_modified_at")
+
+    first = caught_up()
+    assert [row[:2] for row in first] == [("DE", None), ("FR", None), ("US", None)]
+    add_file(tmp_path, CPR_DAILY, [{**keys, "country": "FR", "clicks": 3}])
+    add_file(tmp_path, BID_DAILY, [{**keys, "country": "US", "fills": -1}])
+    untouched, revised = caught_up()
+    assert untouched == first[0]
+    assert revised[:2] == ("FR", 3) and revised[2] > untouched[2]
+
+
 def test_a_checkpoint_that_does_not_belong_to_the_mart_is_refused(spark, mart, locations):
     draft = mart.begin()
     draft.marks[f"stream/{facts.UNIQUE_CPR.name}"] = 5
