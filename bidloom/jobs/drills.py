@@ -4,6 +4,7 @@ They run the real jobs on real inputs, so they show on a given cluster and file
 the tables as it should.
 """
 
+from collections.abc import Callable
 from contextlib import suppress
 from datetime import date, datetime, timedelta
 
@@ -56,8 +57,7 @@ class StoppingMart(Mart):
 def refresh_domain_dim_retry(spark: SparkSession, location: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The dimension after a refresh that stops, is retried five minutes later and is then triggered again."""
     mart, inputs = trial_mart(spark, location), read_tables(spark, location, *CLASSIFICATION)
-    with suppress(Stopped):
-        refresh_dimension(StoppingMart(mart), *inputs, run_time)
+    _run_until_stopped(refresh_dimension, mart, *inputs, run_time)
     refresh_dimension(mart, *inputs, run_time + RETRY_DELAY)
     refresh_dimension(mart, *inputs, run_time + 2 * RETRY_DELAY)
     return mart.read(DOMAIN_DIM)
@@ -78,8 +78,7 @@ def domain_performance_append_retry(spark: SparkSession, location: str, report_d
     mart, facts = Mart.in_scratch(spark), Facts(*read_tables(spark, location, *PERFORMANCE_INPUTS))
     run_time = scheduled_run(report_day + DAY)
     performance.append_day(mart, facts, report_day - DAY, run_time - DAY)
-    with suppress(Stopped):
-        performance.append_day(StoppingMart(mart), facts, report_day, run_time)
+    _run_until_stopped(performance.append_day, mart, facts, report_day, run_time)
     performance.append_day(mart, facts, report_day, run_time + RETRY_DELAY)
     performance.append_day(mart, facts, report_day, run_time + DAY)
     return _loads(mart)
@@ -118,6 +117,15 @@ def run_jobs_entry_point(spark: SparkSession, location: str, report_day: date =
     return spark.createDataFrame(pyarrow.Table.from_pylist(reports))
 
 
+def _run_until_stopped(job: Callable, mart: Mart, *arguments) -> None:
+    """Let a job write its output and die, and make sure that readers still get the files they got before."""
+    published = mart.snapshot().folders
+    with suppress(Stopped):
+        job(StoppingMart(mart), *arguments)
+    if mart.snapshot().folders != published:
+        raise RuntimeError(f"a stopped run of {job.__name__} is visible in {mart.root}")
+
+
 def _loads(mart: Mart) -> DataFrame:
     by_load = mart.read(DOMAIN_PERFORMANCE).groupBy("report_day", "created_at")
     return by_load.agg(F.count("*").alias("row_count"), *totals("impressions", "publisher_revenue_usd"))

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +10,8 @@ from bidloom.functions.predicates import not_null
 from bidloom.plans.dimension import category_tokens
 from bidloom.sources.scratch import materialize
 
-FEATURE_BUCKETS = 1 << 15
+# The model knows at most this many terms, the commonest, so its size does not grow with the source.
+MOST_TERMS = 1 << 15
 
 
 def suggest_tiers(source: DataFrame) -> DataFrame:
@@ -22,25 +23,33 @@ def suggest_tiers(source: DataFrame) -> DataFrame:
     domains = materialize(_described(source), "domains")
     columns = ["domain_name", "known_tier", "subset"]
     training = domains.where(F.col("subset") == "train")
-    if training.isEmpty():
+    examples = training.count()
+    if not examples:
         return domains.select(*columns, F.lit(None).cast("string").alias("predicted_tier"))
-    tiers = StringIndexer(inputCol="known_tier", outputCol="label").fit(training)
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_BUCKETS, binary=True)
-    # Most buckets are empty until the source is large, so heavier smoothing would drown small tiers.
-    model = Pipeline(stages=[hasher, NaiveBayes(smoothing=0.01)]).fit(tiers.transform(training))
+    stages = [
+        StringIndexer(inputCol="known_tier", outputCol="label"),
+        # Most words occur in one name only and say nothing about any other.
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MOST_TERMS, minDF=min(2, examples)),
+        NaiveBayes(smoothing=0.1),
+    ]
+    tiers, encoder, classifier = Pipeline(stages=stages).fit(training).stages
     namer = IndexToString(inputCol="prediction", outputCol="predicted_tier", labels=tiers.labelsArray[0])
-    return namer.transform(model.transform(domains)).select(*columns, "predicted_tier")
+    return namer.transform(classifier.transform(encoder.transform(domains))).select(*columns, "predicted_tier")
 
 
 def _described(source: DataFrame) -> DataFrame:
-    """One row per domain. Categories are hashed before they are gathered, which bounds a domain's set."""
+    """One row per domain with its terms, among them one that all share, so that the vocabulary is never empty.
+
+    Categories are hashed before they are gathered, which bounds a domain's set.
+    """
     token = F.col("metacategory_id")
-    category = F.concat(F.lit("#"), F.pmod(F.hash(token), F.lit(FEATURE_BUCKETS)).cast("string"))
+    category = F.when(token != "", F.pmod(F.hash(token), F.lit(MOST_TERMS)).cast("string"))
     words = F.regexp_extract_all(F.lower("domain_name"), F.lit(r"\p{L}+"), 0)
     subset = F.when(F.isnull("known_tier"), "unlabelled").when(F.length("domain_name") % 5 == 0, "test")
     return (
         category_tokens(source.where(not_null("domain_name")))
         .groupBy("domain_name")
-        .agg(F.min("iab2_tier_1_name").alias("known_tier"), F.collect_set(F.when(token != "", category)).alias("terms"))
-        .withColumns({"terms": F.concat("terms", words), "subset": subset.otherwise("train")})
+        .agg(F.min("iab2_tier_1_name").alias("known_tier"), F.collect_set(category).alias("terms"))
+        .withColumn("terms", F.array_union("terms", F.array_append(words, "*")))
+        .withColumn("subset", subset.otherwise("train"))
     )

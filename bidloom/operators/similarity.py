@@ -18,6 +18,7 @@ def one_edit_pairs(left: DataFrame, left_text: str, right: DataFrame, right_text
     The two sides need different column names, and the smaller should be ``left``.
     """
     left_at, right_at = F.col(f"{left_text}_at"), F.col(f"{right_text}_at")
+    left = left.where(F.length(left_text) <= right.select(F.max(F.length(right_text))).scalar() + 1)
     right = _sharing_a_half(right, right_text, left.select(F.col(left_text).alias(right_text)))
     # Spark sizes a side before it is exploded, so without the hint it might broadcast a large one.
     return (
@@ -38,7 +39,7 @@ def similar_sets(members: DataFrame, threshold: float, min_shared: int = 1) -> D
 
     Candidates come from prefix filtering (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
     duplicate detection", 2008): with items ordered rarest first, similar sets must meet early in both.
-    Popular items come last and so propose no pairs, yet they count when a candidate is verified. No set
+    So a set's most popular items propose no pairs, yet they count when a candidate is verified. No set
     is ever gathered into one row or task.
     """
     bound = Fraction(threshold).limit_denominator(10_000)

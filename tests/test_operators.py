@@ -110,7 +110,8 @@ def test_one_edit_pairs_are_all_found(spark):
     texts += ["xy" * 200, "xy" * 200 + "z", "xy" * 100 + "yy" + "xy" * 99, "yx" * 200]
     side = spark.createDataFrame([(text,) for text in [*texts, None]], "a string")
     expected = sorted((a, b) for a, b in product(texts, texts) if one_apart(a, b))
-    assert values(one_edit_pairs(side, "a", side.toDF("b"), "b")) == expected
+    with_junk = side.union(spark.sql("SELECT repeat('xy', 1000000)"))
+    assert values(one_edit_pairs(with_junk, "a", side.toDF("b"), "b")) == expected
 
 
 @pytest.mark.parametrize(("threshold", "min_shared"), [(0.5, 3), (0.3, 1), (1.0, 2)])
