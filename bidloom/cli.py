@@ -88,6 +88,7 @@ JOB_OPTIONS = {
     "--last-day": dict(type=day, required=True, help="the last day to load"),
     "--days-per-commit": dict(type=positive_number, default=31, help="the most work that a stop can lose"),
     "--arrived-before": dict(type=instant, help="leave rows that arrived later to the next run"),
+    "--buckets": dict(type=positive_number, default=16, help="how many parts a new live dimension is kept in"),
     "--interval": dict(help="keep running, with a batch every e.g. '5 minutes' (default: catch up and end)"),
     "--files-per-batch": dict(type=positive_number, default=1000, help="the most input files in one batch"),
 }

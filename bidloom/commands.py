@@ -11,6 +11,7 @@ from bidloom.jobs import dimension, intake, performance, upkeep
 from bidloom.jobs.runs import RowChanges
 from bidloom.plans.performance import Corrections, Facts
 from bidloom.schedule import daily_run_times
+from bidloom.sources.exports import read_export_lines
 from bidloom.sources.inputs import read_table, stream_table
 from bidloom.sources.mart import Mart
 from bidloom.streaming import dimension as live_dimension
@@ -183,6 +184,12 @@ def ingest_bid_export(mart: Mart, options: Namespace, lines: DataFrame) -> RowCh
     return intake.ingest_export(mart, lines)
 
 
+@command((), intake.EXPORTED_BIDS)
+def ingest_bid_export_files(mart: Mart, options: Namespace) -> RowChanges:
+    """Do the same straight from the text files that --input names."""
+    return intake.ingest_export(mart, read_export_lines(mart.spark, options.input))
+
+
 @command((BID_DAILY,), intake.CLEAN_BIDS)
 def quarantine_bid_rows(mart: Mart, options: Namespace, bids: DataFrame) -> RowChanges:
     """Split the bid fact into usable and impossible rows."""
@@ -208,12 +215,13 @@ def stream_domain_performance(mart: Mart, options: Namespace, *inputs: DataFrame
 @command(
     (DOMAIN_SOURCE_EDITS, METACATEGORY_DIM),
     live_dimension.LIVE_DOMAIN_DIM,
+    "--buckets",
     *STREAM_OPTIONS,
     streams=(DOMAIN_SOURCE_EDITS,),
 )
 def stream_domain_dim_upsert(mart: Mart, options: Namespace, *inputs: DataFrame) -> None:
     """Upsert classification edits into a live dimension as they arrive."""
-    live_dimension.upsert_edits(mart, *inputs, options.interval).awaitTermination()
+    live_dimension.upsert_edits(mart, *inputs, options.interval, options.buckets).awaitTermination()
 
 
 @command((CPR_DAILY,), live_facts.UNIQUE_CPR, *STREAM_OPTIONS, streams=(CPR_DAILY,))

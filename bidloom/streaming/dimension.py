@@ -12,7 +12,7 @@ from bidloom.sources.mart import Draft, Mart
 from bidloom.streaming.sink import fold_into, start_stream
 from bidloom.tables import CATEGORY_ATTRIBUTES, DIMENSION_KEYS, DOMAIN_DIM, INTEGER, STAMPS, TIERS, Table, fields
 
-# Beyond the dimension's columns: the edit that a row reflects, and a hash bucket of its key.
+# Beyond the dimension's columns: the edit that a row reflects, and a hash bucket of its domain.
 LIVE_DOMAIN_DIM = Table(
     "live_domain_dim", DOMAIN_DIM.fields + fields(INTEGER, "edit_id", "bucket"), partition_by="bucket"
 )
@@ -23,8 +23,9 @@ def upsert_edits(
 ) -> StreamingQuery:
     """Keep one row per domain and category ever listed, showing the latest edit that listed it.
 
-    Edits are ordered by when they took effect, so one that arrives late cannot overwrite a newer one. A
-    batch rewrites the hash buckets that it touches; their number is fixed when the table is created.
+    Edits are ordered by when they took effect, so one that arrives late cannot overwrite a newer one. An edit
+    falls in one of ``buckets`` hash buckets and a batch rewrites only those that it touches. Their number is
+    fixed when the table is created; aim at about a file's worth of rows in each.
     """
     one_per_uid = categories.groupBy("uid").agg(first_row(*CATEGORY_ATTRIBUTES).alias("first"))
 
@@ -39,7 +40,7 @@ def upsert_edits(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         stored_buckets = draft.marks.setdefault(f"buckets/{LIVE_DOMAIN_DIM.name}", buckets)
-        bucket = F.pmod(F.xxhash64(*DIMENSION_KEYS), F.lit(stored_buckets)).alias("bucket")
+        bucket = F.pmod(F.xxhash64("domain_name"), F.lit(stored_buckets)).alias("bucket")
         stamps = [F.col("changed_at").alias(stamp) for stamp in STAMPS]
         listed = category_tokens(batch).select(bucket, *DIMENSION_KEYS, *TIERS, *stamps, "edit_id")
         fold_into(draft, LIVE_DOMAIN_DIM, listed, combine)

@@ -23,12 +23,13 @@ def output(tmp_path):
 
 
 @pytest.fixture
-def launch(spark, sample_data, output):
+def launch(spark, sample_data, output, monkeypatch):
+    monkeypatch.setattr(cli, "sleep", lambda seconds: None)
     common = ["--input", str(sample_data / "sf0.001"), "--output", str(output), "--run-time", "2025-04-08T06:00"]
     return lambda job, *arguments: cli.main([job, *common, *arguments], spark)
 
 
-@pytest.mark.parametrize("job", COMMANDS)
+@pytest.mark.parametrize("job", [name for name in COMMANDS if name != "ingest_bid_export_files"])
 def test_every_job_runs_and_reports_its_table(spark, sample_data, tmp_path, batched, job):
     def check(job):
         places = ["--input", str(sample_data / "sf0.001"), "--output", str(tmp_path / job)]
@@ -40,8 +41,16 @@ def test_every_job_runs_and_reports_its_table(spark, sample_data, tmp_path, batc
     batched(check)
 
 
+def test_export_files_are_loaded_once(launch, tmp_path, capsys):
+    # An export file made up for the test: a header, a row of nulls and a cut-off line.
+    (tmp_path / "bids.csv").write_text(f"domain_name,report_day,\n{',' * 16}\na.example,2025")
+    assert [launch("ingest_bid_export_files", "--input", str(tmp_path / "*.csv")) for _ in range(2)] == [0, 0]
+    reports = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert [(report["rows_inserted"], report["rows_after"]) for report in reports] == [(1, 1), (0, 1)]
+
+
 def test_a_published_analysis_replaces_its_table_and_can_be_queried(spark, launch, output, capsys):
-    assert [launch("publish", "request_funnel", "--retries", "0") for _ in range(2)] == [cli.SUCCEEDED] * 2
+    assert [launch("publish", "request_funnel") for _ in range(2)] == [cli.SUCCEEDED] * 2
     first, second = map(json.loads, capsys.readouterr().out.splitlines())
     Mart(spark, str(output)).snapshot().create_views()
     stored = spark.sql("SELECT * FROM request_funnel").count()

@@ -1,6 +1,7 @@
 """The dimension refresh on cases worked out by hand. Each case is a domain of its own."""
 
 import uuid
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -12,12 +13,14 @@ from bidloom.jobs.dimension import (
     DIMENSION_CONFLICTS,
     AmbiguousMerge,
     catch_up_dimension,
+    import_dimension,
     refresh_dimension,
 )
 from bidloom.jobs.drills import Stopped, StoppingMart
+from bidloom.sources.inputs import read_tables
 from bidloom.sources.mart import Mart
-from bidloom.tables import DOMAIN_DIM, DOMAIN_SOURCE, DOMAIN_SOURCE_EDITS, METACATEGORY_DIM
-from tests.support import frame, values
+from bidloom.tables import DIMENSION_INPUTS, DOMAIN_DIM, DOMAIN_SOURCE, DOMAIN_SOURCE_EDITS, METACATEGORY_DIM
+from tests.support import frame, records, values
 
 THEN, NOW = datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 4, 8, 6, tzinfo=UTC)
 DAY = timedelta(days=1)
@@ -139,6 +142,19 @@ def test_a_run_takes_effect_exactly_once(mart, tmp_path):
     assert refresh_dimension(mart, *inputs, NOW, run_id="by hand") == (1, 0)
 
 
+def test_a_refresh_keeps_every_identity_and_settles_on_an_unambiguous_source(spark, mart, locations):
+    source, categories, stored = read_tables(spark, locations["odd"], *DIMENSION_INPUTS)
+    unambiguous = [
+        frame(spark, table, *{row[key]: row for row in records(rows) if row[key] is not None}.values())
+        for table, rows, key in ((DOMAIN_SOURCE, source, "domain_name"), (METACATEGORY_DIM, categories, "uid"))
+    ]
+    import_dimension(mart, locations["odd"])
+    assert all(refresh_dimension(mart, *unambiguous, NOW + DAY))
+    identity = ("domain_name", "metacategory_id", "uid", "created_at")
+    assert Counter(values(stored, *identity)) <= Counter(values(mart.read(DOMAIN_DIM), *identity))
+    assert refresh_dimension(mart, *unambiguous, NOW + 2 * DAY) == (0, 0)
+
+
 def test_a_schedule_goes_on_after_its_last_committed_run(spark, mart):
     source, categories = prepare(mart, "null list")
     edit = {"edit_id": 1, "domain_name": "null list", "metacategory": "2", "changed_at": NOW, "arrived_at": NOW}

@@ -3,9 +3,10 @@ from decimal import Decimal
 
 from bidloom.jobs import intake
 from bidloom.plans.intake import parse_export
+from bidloom.sources.exports import read_export_lines
 from bidloom.sources.inputs import read_table
 from bidloom.tables import BID_DAILY, BID_EXPORT_LINES
-from tests.support import frame, values
+from tests.support import MANY_BLOCKS, frame, settings, values
 
 
 def test_statuses_and_values_of_export_lines(spark):
@@ -31,6 +32,15 @@ def test_statuses_and_values_of_export_lines(spark):
     assert {row[0]: row[1:] for row in shown} == expected
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    texts = [f"line {number}" * (number % 3) for number in range(400)] + ["last"]
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("\r\n".join(texts))
+    with settings(spark, {**MANY_BLOCKS, "spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = read_export_lines(spark, str(tmp_path))
+    assert [row[1:] for row in values(lines, "file_name", "line_id", "raw_line")] == list(enumerate(texts, 1)) * 2
+
+
 def test_lines_are_loaded_once_however_their_files_are_delivered(spark, mart, locations):
     lines = read_table(spark, locations["odd"], BID_EXPORT_LINES)
     runs = [intake.ingest_export(mart, part).inserted for part in (lines.where("line_id > 40"), lines, lines)]

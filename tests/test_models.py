@@ -134,7 +134,14 @@ def test_only_training_labels_are_ever_suggested(spark, known, predicted):
 
 
 def test_segments_are_tight_and_ordered_by_price(spark, locations):
-    rows = queries.domain_segments(spark, locations["sample"]).toPandas()
+    segmented = queries.domain_segments(spark, locations["sample"])
+    features = """SELECT domain_name, ln(sum(non_zero_bids_value_usd) / sum(non_zero_bids)) AS log_price,
+        least(1, greatest(0, sum(viewables) / sum(viewability_measures))) AS view_rate,
+        least(1, greatest(0, sum(fills) / sum(non_zero_bids))) AS win_rate
+        FROM bid_daily WHERE domain_name IS NOT NULL GROUP BY domain_name
+        HAVING sum(non_zero_bids) >= 1000 AND sum(viewability_measures) >= 100 AND sum(non_zero_bids_value_usd) > 0"""
+    assert_matches(segmented.drop("segment"), duckdb_result(locations["sample"], features))
+    rows = segmented.toPandas()
     points = rows[list(FEATURES)].to_numpy()
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     means = np.array([points[rows.segment == segment].mean(axis=0) for segment in range(5)])

@@ -9,7 +9,15 @@ from bidloom.functions.ratios import KPIS
 from bidloom.jobs.drills import Stopped, StoppingMart
 from bidloom.jobs.performance import append_day, backfill, replace_days, restate_late_days
 from bidloom.plans.performance import Corrections, Facts, domain_performance
-from bidloom.tables import BID_DAILY, CPR_DAILY, DEVICE_TYPE_DIM, DOMAIN_PERFORMANCE, DOMAIN_REGISTRY
+from bidloom.sources.inputs import read_tables
+from bidloom.tables import (
+    BID_DAILY,
+    CPR_DAILY,
+    DEVICE_TYPE_DIM,
+    DOMAIN_PERFORMANCE,
+    DOMAIN_REGISTRY,
+    PERFORMANCE_INPUTS,
+)
 from tests.support import frame, records, values
 
 MONDAY, NOW, DAY = date(2025, 4, 7), datetime(2025, 4, 8, 6, tzinfo=UTC), timedelta(days=1)
@@ -126,6 +134,15 @@ def test_a_backfill_resumes_after_its_last_commit(spark, mart):
     assert loads(mart) == [(day, NOW, 50) for day in days[1:4]]
 
 
+def test_a_backfill_equals_the_union_of_its_days(spark, mart, locations):
+    facts = Facts(*read_tables(spark, locations["odd"], *PERFORMANCE_INPUTS))
+    for day in (MONDAY, MONDAY + DAY):
+        append_day(mart, facts, day, NOW)
+    day_by_day = values(mart.read(DOMAIN_PERFORMANCE))
+    assert backfill(mart, facts, MONDAY, MONDAY + DAY, NOW).inserted == len(day_by_day) > 0
+    assert values(mart.read(DOMAIN_PERFORMANCE)) == day_by_day
+
+
 def test_only_days_with_new_arrivals_are_restated(spark, mart):
     facts = bids_on(spark, {"report_day": MONDAY - DAY}, {}, {"arrived_at": NOW}, {"report_day": None})
     restate_late_days(mart, facts, NOW, arrived_before=NOW)
