@@ -29,7 +29,7 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if _splits_skewed_joins(rows.sparkSession):
         # Always 0, but unlike a literal it is not optimised away.
-        rows, lookup = (side.selectExpr("*", f"hash(`{keys[0]}`) % 1 AS _salt") for side in (rows, lookup))
+        rows, lookup = (side.selectExpr("*", f"hash(`{keys[0]}`) & 0 AS _salt") for side in (rows, lookup))
     else:
         rows, lookup = _salt_hot_keys(rows, lookup, keys)
     aliases = {key: f"_lookup_{key}" for key in (*keys, "_salt")}

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from bidloom.tables import BID_DAILY, BID_MEASURES, DAY, FACT_KEYS, INTEGER, MONEY, TEXT, is_money
 
@@ -35,10 +36,7 @@ def parse_export(lines: DataFrame) -> DataFrame:
     The other statuses are blank, header, bad_field_count and bad_value. An empty field is a null.
     """
     line = F.col("raw_line")
-    values = {
-        field.name: f"try_cast(nullif(get(cells, {index}), '') AS {field.dataType.simpleString()})"
-        for index, field in enumerate(EXPORT_FIELDS)
-    }
+    values = {field.name: _value(f"get(cells, {index})", field) for index, field in enumerate(EXPORT_FIELDS)}
     # A well-formed field can still be a day that the calendar lacks, or a number beyond 64 bits.
     out_of_range = " OR ".join(
         f"get(cells, {index}) != '' AND {values[field.name]} IS NULL"
@@ -55,7 +53,8 @@ def parse_export(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("cells", _once(F.split(line, ",")))
         .withColumn("status", _once(status))
-        .selectExpr(*lines.columns, "status", *(f"if(status = '{OK}', {v}, NULL) AS {n}" for n, v in values.items()))
+        .withColumn("cells", _once(F.when(F.col("status") == OK, F.col("cells"))))
+        .selectExpr(*lines.columns, "status", *(f"{value} AS {name}" for name, value in values.items()))
     )
 
 
@@ -64,6 +63,10 @@ def broken_rules() -> Column:
     return F.concat_ws(",", *(F.when(F.expr(broken), rule) for rule, broken in BID_RULES.items()))
 
 
+def _value(cell: str, field: StructField) -> str:
+    return f"nullif({cell}, '')" if field.dataType == TEXT else f"try_cast({cell} AS {field.dataType.simpleString()})"
+
+
 def _once(value: Column) -> Column:
-    """The value as a generator's one row. A plain column would be copied into every filter that uses it."""
+    """The value as a generator's one row. A plain column would be computed anew wherever it is used."""
     return F.explode(F.array(value))

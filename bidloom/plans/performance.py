@@ -18,8 +18,8 @@ from bidloom.tables import BID_MEASURES, CPR_MEASURES, DOMAIN_PERFORMANCE, FACT_
 # The fact keys with the device's name in place of its id: ids that share a name form one group.
 GROUP_KEYS = tuple("device_type" if key == "device_type_id" else key for key in FACT_KEYS)
 
-# A row is reported if one of these is not zero. Requests or bids alone don't make it active.
-ACTIVITY_COLUMNS = (*KPIS, "demand_partner_spend_usd", "publisher_revenue_usd")
+# The amounts that make a group active even if it has no ratio to show.
+ACTIVITY_AMOUNTS = ("demand_partner_spend_usd", "publisher_revenue_usd")
 
 
 @dataclass(frozen=True)
@@ -76,41 +76,50 @@ def registered_rollup(
     return _times_registry_rows(counted, measures).select(*keys, *measures)
 
 
-def aligned_groups(facts: Facts, corrections: Corrections = Corrections()) -> DataFrame:
-    """All 19 sums per bid group, matching delivery slice and registry identity.
+def aligned_groups(facts: Facts, null_safe_keys: bool = False) -> DataFrame:
+    """All 19 sums per bid group and matching delivery slice.
 
     Bids lead: a bid group without delivery keeps one row with null delivery sums, and delivery without bids
-    is left out. Bid sums repeat on every slice and identity, so they cannot be added up across rows;
+    is left out. Bid sums repeat on every slice, so they cannot be added up across rows;
     :func:`additive_performance` is the table for that.
     """
     bids = _rollup(facts.bids, facts.devices, GROUP_KEYS, BID_MEASURES)
     slices = _rollup(facts.cpr, facts.devices, GROUP_KEYS + SLICE_KEYS, CPR_MEASURES)
-    if corrections.null_safe_keys:
-        aligned = lookup_join(bids, slices, GROUP_KEYS, "left", nulls_match=True)
-    else:
-        # Bid groups are unique and already partitioned by these keys, so they are not shuffled again.
-        aligned = bids.join(slices, list(GROUP_KEYS), "left")
-    identified = lookup_join(aligned, registry_identities(facts.registry), "domain_name")
-    if not corrections.count_once:
+    if null_safe_keys:
+        return lookup_join(bids, slices, GROUP_KEYS, "left", nulls_match=True)
+    # Bid groups are unique and already partitioned by these keys, so they are not shuffled again.
+    return bids.join(slices, list(GROUP_KEYS), "left")
+
+
+def is_active() -> Column:
+    """Whether a group has a ratio, spend or revenue other than zero. Requests or bids alone don't count.
+
+    A ratio is such exactly if both its sums are, so idle groups can go before anything is joined or divided.
+    """
+    ratios = " OR ".join(f"{kpi.numerator} != 0 AND {kpi.denominator} != 0" for kpi in KPIS.values())
+    return F.expr(ratios) | any_nonzero(*ACTIVITY_AMOUNTS)
+
+
+def with_identities(groups: DataFrame, registry: DataFrame, count_once: bool = False) -> DataFrame:
+    """Each aligned group once per registry identity of its domain, its sums multiplied by the registry rows."""
+    identified = lookup_join(groups, registry_identities(registry), "domain_name")
+    if not count_once:
         identified = _times_registry_rows(identified, CPR_MEASURES + BID_MEASURES)
     return identified.drop("registry_rows")
 
 
 def domain_performance(facts: Facts, run_time: datetime, corrections: Corrections = Corrections()) -> DataFrame:
     """The 39 reporting columns for every active group in the facts. Its 11 descriptors are unique."""
+    active = aligned_groups(facts, corrections.null_safe_keys).where(is_active())
     return (
-        aligned_groups(facts, corrections)
+        with_identities(active, facts.registry, corrections.count_once)
         .select("*", *kpis(*KPIS))
-        .where(any_nonzero(*ACTIVITY_COLUMNS))
-        .withColumns({"publisher_account_id": F.col("publisher_account_id").cast("string")})
-        .withColumns(insert_stamps(run_time))
+        .withColumns({"publisher_account_id": F.expr("string(publisher_account_id)"), **insert_stamps(run_time)})
         .selectExpr(*DOMAIN_PERFORMANCE.columns)
     )
 
 
-def side_by_side(
-    cpr: DataFrame, bids: DataFrame, keys: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
+def side_by_side(cpr: DataFrame, bids: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Each measure summed within its own fact, per combination of keys found in either; nulls match.
 
     ``cpr_rows`` and ``bid_rows`` count each fact's rows. Stacking the facts takes one shuffle, where a

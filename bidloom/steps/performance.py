@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from bidloom.functions import ratios
 from bidloom.functions.aggregates import total
-from bidloom.functions.predicates import any_nonzero
 from bidloom.operators.joins import lookup_join
 from bidloom.plans import performance
-from bidloom.plans.performance import ACTIVITY_COLUMNS, GROUP_KEYS, Facts
+from bidloom.plans.performance import ACTIVITY_AMOUNTS, GROUP_KEYS, Facts
 from bidloom.plans.registry import decode_devices, registry_counts, registry_identities
 from bidloom.schedule import REPORT_DAY, RUN_TIME
 from bidloom.sources.inputs import read_table, read_tables
@@ -99,7 +98,8 @@ def attach_domain_attributes(spark: SparkSession, location: str) -> DataFrame:
 
 def align_facts(spark: SparkSession, location: str) -> DataFrame:
     """All 19 sums per bid group, matching delivery slice and registry identity."""
-    return performance.aligned_groups(_facts(spark, location))
+    facts = _facts(spark, location)
+    return performance.with_identities(performance.aligned_groups(facts), facts.registry)
 
 
 def nullif_zero(spark: SparkSession, location: str) -> DataFrame:
@@ -166,8 +166,10 @@ def bid_guidance(spark: SparkSession, location: str) -> DataFrame:
 
 def filter_any_nonzero(spark: SparkSession, location: str) -> DataFrame:
     """The rows that count as active, with the eleven values that decide it."""
-    rated = align_facts(spark, location).select("*", *ratios.kpis(*ratios.KPIS))
-    return rated.where(any_nonzero(*ACTIVITY_COLUMNS)).select(*ROW_KEYS, *ACTIVITY_COLUMNS)
+    facts = _facts(spark, location)
+    active = performance.aligned_groups(facts).where(performance.is_active())
+    identified = performance.with_identities(active, facts.registry)
+    return identified.select(*ROW_KEYS, *ratios.kpis(*ratios.KPIS), *ACTIVITY_AMOUNTS)
 
 
 def domain_performance(spark: SparkSession, location: str) -> DataFrame:
