@@ -83,7 +83,7 @@ JOB_OPTIONS = {
     "--source-taken-at": dict(type=instant, required=True, help="when the source table was copied"),
     "--count-once": dict(action="store_true", help="don't multiply sums by a domain's registry rows"),
     "--null-safe-keys": dict(action="store_true", help="align groups that have null keys"),
-    "--days": dict(type=day, nargs="+", help="the days to replace (default: the report day)"),
+    "--days": dict(type=day, nargs="+", help="the days to redo (default: all; for replace_days, the report day)"),
     "--first-day": dict(type=day, required=True, help="the first day to load"),
     "--last-day": dict(type=day, required=True, help="the last day to load"),
     "--days-per-commit": dict(type=positive_number, default=31, help="the most work that a stop can lose"),

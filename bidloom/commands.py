@@ -172,10 +172,10 @@ def restate_late_days(mart: Mart, options: Namespace, *inputs: DataFrame) -> Row
     )
 
 
-@command((CPR_DAILY, BID_DAILY, DOMAIN_REGISTRY), performance.ADDITIVE_PERFORMANCE)
+@command((CPR_DAILY, BID_DAILY, DOMAIN_REGISTRY), performance.ADDITIVE_PERFORMANCE, "--days")
 def domain_performance_additive(mart: Mart, options: Namespace, *inputs: DataFrame) -> RowChanges:
     """Rebuild the reporting fact whose measures can be summed."""
-    return performance.rebuild_additive_fact(mart, *inputs)
+    return performance.rebuild_additive_fact(mart, *inputs, options.days)
 
 
 @command((BID_EXPORT_LINES,), intake.EXPORTED_BIDS)
@@ -190,10 +190,10 @@ def ingest_bid_export_files(mart: Mart, options: Namespace) -> RowChanges:
     return intake.ingest_export(mart, read_export_lines(mart.spark, options.input))
 
 
-@command((BID_DAILY,), intake.CLEAN_BIDS)
+@command((BID_DAILY,), intake.CLEAN_BIDS, "--days")
 def quarantine_bid_rows(mart: Mart, options: Namespace, bids: DataFrame) -> RowChanges:
     """Split the bid fact into usable and impossible rows."""
-    return intake.quarantine_bids(mart, bids)
+    return intake.quarantine_bids(mart, bids, options.days)
 
 
 @command(

@@ -1,6 +1,7 @@
-"""Conditions over several columns, in SQL's three-valued logic."""
+"""Conditions that the plans share, in SQL's three-valued logic."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ def any_nonzero(*names: str) -> Column:
     return F.expr(" OR ".join(f"`{name}` != 0" for name in names))
 
 
+def on_days(days: Collection[date] | None) -> Column:
+    """True for the rows of the given report days, or for all rows if there is no list."""
+    return F.lit(True) if days is None else F.col("report_day").isin(*days)
+
+
 def differs(old: str, new: str, fields: Sequence[str], null_safe: bool = False) -> Column:
     """True if two struct columns differ in one of the fields.
 

@@ -1,12 +1,16 @@
 """Jobs that separate usable bid rows from those that need a look."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidloom.functions.predicates import on_days
 from bidloom.jobs.runs import RowChanges, write_together
 from bidloom.operators.joins import lookup_join
 from bidloom.plans.intake import EXPORT_FIELDS, OK, broken_rules, parse_export
-from bidloom.sources.mart import Mart, Snapshot
+from bidloom.sources.mart import Mart, Snapshot, clustered
 from bidloom.tables import BID_DAILY, BID_EXPORT_LINES, TEXT, Table, fields
 
 LINE_KEYS = ["file_name", "line_id"]
@@ -15,8 +19,8 @@ EXPORTED_BIDS = Table(
     "bid_export_rows", BID_EXPORT_LINES.pick(*LINE_KEYS) + EXPORT_FIELDS, partition_by="report_day"
 )
 EXPORT_QUARANTINE = Table("bid_export_quarantine", BID_EXPORT_LINES.fields + fields(TEXT, "status"))
-CLEAN_BIDS = Table("bid_daily_clean", BID_DAILY.fields)
-BID_QUARANTINE = Table("bid_daily_quarantine", BID_DAILY.fields + fields(TEXT, "reasons"))
+CLEAN_BIDS = Table("bid_daily_clean", BID_DAILY.fields, partition_by="report_day")
+BID_QUARANTINE = Table("bid_daily_quarantine", BID_DAILY.fields + fields(TEXT, "reasons"), partition_by="report_day")
 
 
 def ingest_export(mart: Mart, lines: DataFrame) -> RowChanges:
@@ -36,15 +40,15 @@ def ingest_export(mart: Mart, lines: DataFrame) -> RowChanges:
     return RowChanges(inserted=written)
 
 
-def quarantine_bids(mart: Mart, bids: DataFrame) -> RowChanges:
-    """Split the bid fact into a clean table and a quarantine. Together they are exactly the input."""
+def quarantine_bids(mart: Mart, bids: DataFrame, days: Collection[date] | None = None) -> RowChanges:
+    """Split some days of the bid fact, or all, into a clean table and a quarantine that add up to the input."""
     draft = mart.begin()
-    checked = bids.withColumn("reasons", broken_rules())
+    checked = bids.where(on_days(days)).withColumn("reasons", broken_rules())
     usable = F.col("reasons") == ""
     written, _ = write_together(
         mart.spark,
-        lambda: draft.overwrite(CLEAN_BIDS, checked.where(usable)),
-        lambda: draft.overwrite(BID_QUARANTINE, checked.where(~usable)),
+        lambda: draft.replace(CLEAN_BIDS, checked.where(usable), days),
+        lambda: draft.replace(BID_QUARANTINE, clustered(BID_QUARANTINE, checked.where(~usable)), days),
     )
     draft.commit()
     return RowChanges(inserted=written)

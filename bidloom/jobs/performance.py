@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.functions.predicates import not_null
+from bidloom.functions.predicates import not_null, on_days
 from bidloom.functions.ratios import KPIS
 from bidloom.functions.times import as_utc, instant_literal
 from bidloom.jobs.runs import RowChanges
@@ -130,11 +130,13 @@ def restate_late_days(
     return RowChanges(inserted=written)
 
 
-def rebuild_additive_fact(mart: Mart, cpr: DataFrame, bids: DataFrame, registry: DataFrame) -> RowChanges:
-    """Rebuild the companion of the reporting table whose measures can be summed."""
+def rebuild_additive_fact(
+    mart: Mart, cpr: DataFrame, bids: DataFrame, registry: DataFrame, days: Collection[date] | None = None
+) -> RowChanges:
+    """Rebuild some days, or all, of the reporting table's companion whose measures can be summed."""
     draft = mart.begin()
-    rows = clustered(ADDITIVE_PERFORMANCE, additive_performance(cpr, bids, registry))
-    written = draft.overwrite(ADDITIVE_PERFORMANCE, rows)
+    rows = additive_performance(cpr.where(on_days(days)), bids.where(on_days(days)), registry)
+    written = draft.replace(ADDITIVE_PERFORMANCE, clustered(ADDITIVE_PERFORMANCE, rows), days)
     draft.commit()
     return RowChanges(inserted=written)
 

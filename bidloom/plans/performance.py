@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.aggregates import totals
-from bidloom.functions.predicates import any_nonzero
+from bidloom.functions.predicates import any_nonzero, on_days
 from bidloom.functions.ratios import KPIS, kpis
 from bidloom.functions.times import insert_stamps, instant_literal
 from bidloom.operators.joins import lookup_join
@@ -36,7 +36,8 @@ class Facts:
         return replace(self, cpr=self.cpr.where(condition), bids=self.bids.where(condition))
 
     def on_days(self, days: Collection[date]) -> "Facts":
-        return self.where(F.col("report_day").isin(*days))
+        """The facts of some report days."""
+        return self.where(on_days(days))
 
     def arrived_before(self, cutoff: datetime | None) -> "Facts":
         """The facts as they stood at ``cutoff``; all of them without one."""

@@ -125,14 +125,16 @@ def deduplicate_deliveries(mart: Mart, cpr: DataFrame, interval: str | None = No
     """Append each delivery record once, however far apart its copies arrive.
 
     Copies agree in everything but ``arrived_at``, the report day included, so a batch is checked against
-    the stored rows of its own days only.
+    the stored rows of its own days only, and compared in full with just those that share a digest.
     """
     record = [name for name in CPR_DAILY.columns if name != "arrived_at"]
+    digest = F.xxhash64(*record).alias("digest")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         fresh = batch.groupBy(*record).agg(F.min("arrived_at").alias("arrived_at"))
         if draft.has(UNIQUE_CPR):
-            seen = draft.read(UNIQUE_CPR, partitions_of(UNIQUE_CPR, batch)).select(*record)
+            stored = draft.read(UNIQUE_CPR, partitions_of(UNIQUE_CPR, batch)).select(*record, digest)
+            seen = lookup_join(stored, batch.select(digest).distinct(), "digest", "left_semi")
             fresh = lookup_join(fresh, seen, record, "left_anti", nulls_match=True)
         draft.append(UNIQUE_CPR, clustered(UNIQUE_CPR, fresh))
         draft.consolidate(UNIQUE_CPR)

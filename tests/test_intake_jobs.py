@@ -51,7 +51,9 @@ def test_lines_are_loaded_once_however_their_files_are_delivered(spark, mart, lo
 
 def test_clean_and_quarantined_rows_together_are_the_input(spark, mart, locations):
     bids = read_table(spark, locations["odd"], BID_DAILY)
-    intake.quarantine_bids(mart, bids)
+    day = date(2025, 4, 7)
+    intake.quarantine_bids(mart, bids.where(f"report_day IS DISTINCT FROM '{day}' OR fills > 1"))
+    intake.quarantine_bids(mart, bids, [day])
     clean, quarantined = mart.read(intake.CLEAN_BIDS), mart.read(intake.BID_QUARANTINE).drop("reasons")
     assert not clean.isEmpty() and not quarantined.isEmpty()
     assert values(clean.union(quarantined)) == values(bids)

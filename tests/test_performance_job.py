@@ -4,10 +4,18 @@ from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from bidloom.functions.ratios import KPIS
 from bidloom.jobs.drills import Stopped, StoppingMart
-from bidloom.jobs.performance import append_day, backfill, replace_days, restate_late_days
+from bidloom.jobs.performance import (
+    ADDITIVE_PERFORMANCE,
+    append_day,
+    backfill,
+    rebuild_additive_fact,
+    replace_days,
+    restate_late_days,
+)
 from bidloom.plans.performance import Corrections, Facts, domain_performance
 from bidloom.sources.inputs import read_tables
 from bidloom.tables import (
@@ -149,3 +157,17 @@ def test_only_days_with_new_arrivals_are_restated(spark, mart):
     assert loads(mart) == [(MONDAY - DAY, NOW, 50), (MONDAY, NOW, 50)]
     assert [restate_late_days(mart, facts, NOW + n * DAY).inserted for n in (1, 2)] == [1, 0]
     assert loads(mart) == [(MONDAY - DAY, NOW, 50), (MONDAY, NOW + DAY, 100)]
+
+
+def test_the_additive_fact_repeats_nothing_and_can_be_rebuilt_by_day(spark, mart):
+    facts = facts_of(spark, {name: CASES[name] for name in ("delivery only", "second app", "two slices")})
+    both_days = facts.bids.union(facts.bids.withColumn("report_day", F.lit(MONDAY + DAY)))
+    rebuild_additive_fact(mart, facts.cpr.limit(0), both_days, facts.registry)
+    rebuild_additive_fact(mart, facts.cpr, facts.bids, facts.registry, [MONDAY])
+    assert values(mart.read(ADDITIVE_PERFORMANCE), "report_day", "domain_name", "clicks", "fills") == [
+        (MONDAY, "delivery only", 5, None),
+        (MONDAY, "second app", 5, 50),
+        (MONDAY, "two slices", 10, 50),
+        (MONDAY + DAY, "second app", None, 50),
+        (MONDAY + DAY, "two slices", None, 50),
+    ]
