@@ -43,10 +43,12 @@ def frame(spark: SparkSession, table: Table, *rows: Mapping) -> DataFrame:
 
 
 def add_file(location: Path, table: Table, rows: Iterable[Mapping]) -> None:
-    """Add one Parquet file to the table's folder."""
+    """Add one Parquet file to the table's folder, whole, as a running stream needs it."""
     folder = location / f"{table.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pyarrow.parquet.write_table(arrow_table(table, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    name = f"part-{len(list(folder.iterdir()))}.parquet"
+    pyarrow.parquet.write_table(arrow_table(table, rows), location / name)
+    (location / name).rename(folder / name)
 
 
 def write_inputs(location: Path, rows: Mapping[Table, Iterable[Mapping]]) -> str:

@@ -1,3 +1,4 @@
+import tempfile
 from types import SimpleNamespace
 
 import pytest
@@ -50,6 +51,13 @@ def test_scratch_space_is_the_shared_folder():
     assert scratch_path(session, "edges").startswith("hdfs:///shared/bidloom/edges-")
 
 
+def test_a_local_session_without_a_shared_folder_makes_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[8]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    assert scratch_path(SimpleNamespace(conf={}, sparkContext=context), "edges").startswith(str(tmp_path))
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster_session({}), "edges")

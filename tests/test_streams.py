@@ -111,6 +111,22 @@ def test_late_rows_revise_and_withdraw_only_their_own_groups(spark, mart, tmp_pa
     assert revised[:2] == ("FR", 3) and revised[2] > untouched[2]
 
 
+def test_a_running_stream_takes_new_files_one_batch_each(spark, mart, tmp_path):
+    record = {"report_day": date(2025, 4, 7), "clicks": 1}
+    add_file(tmp_path, CPR_DAILY, [record])
+    stream = facts.deduplicate_deliveries(mart, stream_table(spark, str(tmp_path), CPR_DAILY, 1), "100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        add_file(tmp_path, CPR_DAILY, [record])
+        # The same values in another column hash alike, as Spark's hashes skip nulls.
+        add_file(tmp_path, CPR_DAILY, [record | {"clicks": None, "all_requests": 1}])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert mart.latest_version() == 3
+    assert values(mart.read(facts.UNIQUE_CPR), "clicks", "all_requests") == [(1, None), (None, 1)]
+
+
 def test_a_checkpoint_that_does_not_belong_to_the_mart_is_refused(spark, mart, locations):
     draft = mart.begin()
     draft.marks[f"stream/{facts.UNIQUE_CPR.name}"] = 5
