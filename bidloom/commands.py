@@ -137,15 +137,7 @@ def replace_days(mart: Mart, options: Namespace, *inputs: DataFrame) -> RowChang
     return performance.replace_days(mart, Facts(*inputs), days, options.run_time, corrections=_corrections(options))
 
 
-@command(
-    PERFORMANCE_INPUTS,
-    DOMAIN_PERFORMANCE,
-    "--first-day",
-    "--last-day",
-    "--days-per-commit",
-    "--run-id",
-    *CORRECTION_OPTIONS,
-)
+@command(PERFORMANCE_INPUTS, DOMAIN_PERFORMANCE, "--first-day", "--last-day", "--days-per-commit", *CORRECTION_OPTIONS)
 def backfill_days(mart: Mart, options: Namespace, *inputs: DataFrame) -> RowChanges:
     """Load a range of days into the reporting table, resuming after a stop."""
     return performance.backfill(
@@ -154,7 +146,6 @@ def backfill_days(mart: Mart, options: Namespace, *inputs: DataFrame) -> RowChan
         options.first_day,
         options.last_day,
         options.run_time,
-        run_id=options.run_id,
         days_per_commit=options.days_per_commit,
         corrections=_corrections(options),
     )

@@ -84,23 +84,22 @@ def backfill(
     last_day: date,
     run_time: datetime,
     *,
-    run_id: str | None = None,
     days_per_commit: int = 31,
     corrections: Corrections = Corrections(),
 ) -> RowChanges:
     """Load a range of days, ends included, replacing whatever is stored for them.
 
-    Progress is committed with the rows, so a restart under the same ``run_id`` (by default the run time)
-    goes on after the last committed day. Under any other id it starts over, and still doubles nothing.
+    Progress is committed with the rows, so after a stop the same range goes on from its last committed day.
+    Once it is complete, running it again reloads it, and still doubles nothing.
     """
     draft = mart.begin()
-    progress = f"backfill/{first_day}/{last_day}/{run_id or as_utc(run_time).isoformat()}"
+    progress = f"backfill/{first_day}/{last_day}/{corrections}"
     days = days_between(first_day, last_day)
     written = 0
     for start in range(draft.marks.get(progress, 0), len(days), days_per_commit):
-        chunk = days[start : start + days_per_commit]
-        written += _reload(draft, facts, chunk, run_time, corrections)
-        draft.marks[progress] = start + len(chunk)
+        end = start + days_per_commit
+        written += _reload(draft, facts, days[start:end], run_time, corrections)
+        draft.marks[progress] = end if end < len(days) else 0
         draft.commit()
     return RowChanges(inserted=written)
 

@@ -7,6 +7,7 @@ from bidloom.functions.aggregates import first_row, latest_edit, totals, totals_
 from bidloom.functions.predicates import not_null
 from bidloom.functions.ratios import kpi, kpi_measures, kpis, safe_divide
 from bidloom.functions.times import first_midnight
+from bidloom.operators.baskets import co_occurrences
 from bidloom.operators.joins import lookup_join
 from bidloom.plans.dimension import categories_by_token, category_tokens
 from bidloom.tables import DIMENSION_KEYS, TIERS
@@ -55,27 +56,16 @@ def category_performance(cpr: DataFrame, dimension: DataFrame) -> DataFrame:
 def category_affinity(source: DataFrame, categories: DataFrame, min_shared: int = 3) -> DataFrame:
     """Confidence and lift, in both directions, of the categories that enough domains list together.
 
-    Only known categories count, so a domain's basket, and the matrix of counts, are bounded by the category
-    table and do not grow with the source. Equal baskets are counted as one, and each task adds its baskets
-    straight into its own partial matrix: only those cells are shuffled.
+    Only known categories count, so a domain's basket and the matrix of counts are bounded by the category
+    table and do not grow with the source.
     """
-    baskets = (
-        category_memberships(source, categories)
-        .groupBy("domain_name")
-        .agg(F.sort_array(F.collect_list("metacategory_uid")).alias("basket"))
-        .groupBy("basket")
-        .count()
-    )
-    cells = (
-        baskets.withColumn("uid_a", F.explode("basket"))
-        .withColumn("uid_b", F.explode("basket"))
-        .groupBy("uid_a", "uid_b")
-        .agg(F.sum("count").alias("shared_domains"))
-        .where(F.col("shared_domains") >= min_shared)
-    )
+    uids = [row.uid for row in categories.where(not_null("uid")).select("uid").distinct().collect()]
+    by_domain = category_memberships(source, categories).groupBy("domain_name")
+    baskets = by_domain.agg(F.collect_list("metacategory_uid").alias("basket")).select("basket")
+    cells = co_occurrences(baskets, uids).where(F.col("baskets") >= min_shared).toDF("uid_a", "uid_b", "shared_domains")
     # The diagonal holds each category's own number of domains, the largest value of its row and column.
     with_a, with_b = (F.max("shared_domains").over(Window.partitionBy(uid)) for uid in ("uid_a", "uid_b"))
-    domains = baskets.select(F.sum("count")).scalar()
+    domains = baskets.select(F.count("*")).scalar()
     confident = cells.withColumns({"confidence": F.col("shared_domains") / with_a, "with_b": with_b})
     lift = F.col("confidence") * domains / F.col("with_b")
     return confident.where("uid_a != uid_b").withColumn("lift", lift).drop("with_b")

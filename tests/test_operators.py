@@ -1,7 +1,7 @@
 """The join, window, graph and similarity operators against plain versions of the same computations."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, product
 
 import pytest
@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bidloom.operators import joins
+from bidloom.operators.baskets import co_occurrences
 from bidloom.operators.graph import connected_components, page_rank
 from bidloom.operators.joins import lookup_join
 from bidloom.operators.similarity import one_edit_pairs, similar_sets
@@ -99,6 +100,14 @@ def test_page_rank_equals_power_iteration(spark, iterations):
     assert [score for _, score in values(ranked)] == pytest.approx(scores, rel=1e-12)
 
 
+def test_co_occurrences_equal_counted_pairs(spark):
+    rng, items = random.Random(6), [-5, 0, 3, 7, 2**53 + 1, 2**53 + 2]
+    baskets = [rng.sample(items, rng.randint(0, 4)) for _ in range(9000)] + [None]
+    expected = Counter(pair for basket in baskets for pair in product(basket or [], repeat=2))
+    rows = spark.createDataFrame([(basket,) for basket in baskets], "basket array<long>").repartition(2)
+    assert {(a, b): count for a, b, count in values(co_occurrences(rows, [99, *items]))} == expected
+
+
 def test_one_edit_pairs_are_all_found(spark):
     def drops(text):
         return {text[:at] + text[at + 1 :] for at in range(len(text))}

@@ -134,12 +134,15 @@ def test_a_day_that_now_yields_nothing_is_emptied(spark, mart):
 
 def test_a_backfill_resumes_after_its_last_commit(spark, mart):
     days = [MONDAY + n * DAY for n in range(-1, 4)]
-    job = bids_on(spark, *({"report_day": day} for day in days)), days[1], days[3], NOW
+    job = bids_on(spark, *({"report_day": day} for day in days)), days[1], days[3]
     with pytest.raises(Stopped):
-        backfill(StoppingMart(mart, after_commits=1), *job, days_per_commit=2)
-    assert loads(mart) == [(day, NOW, 50) for day in days[1:3]]
-    assert backfill(mart, *job).inserted == 1
-    assert loads(mart) == [(day, NOW, 50) for day in days[1:4]]
+        backfill(StoppingMart(mart, after_commits=1), *job, NOW, days_per_commit=2)
+    committed = [(day, NOW, 50) for day in days[1:3]]
+    assert loads(mart) == committed
+    backfill(mart, *job, NOW + DAY)
+    assert loads(mart) == [*committed, (days[3], NOW + DAY, 50)]
+    backfill(mart, *job, NOW + 2 * DAY)
+    assert loads(mart) == [(day, NOW + 2 * DAY, 50) for day in days[1:4]]
 
 
 def test_a_backfill_equals_the_union_of_its_days(spark, mart, locations):

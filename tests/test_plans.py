@@ -40,10 +40,11 @@ def test_leaders_are_picked_before_a_market_is_shuffled(spark, locations):
 
 
 @pytest.mark.parametrize("query", queries_of(audits, reports).values())
-def test_no_plan_pairs_all_rows_runs_python_or_forces_a_broadcast(spark, sample_data, batched, query):
+def test_no_plan_pairs_all_rows_runs_python_by_row_or_forces_a_broadcast(spark, sample_data, batched, query):
     def check(query):
         plan = physical_plan(query(spark, str(sample_data / "sf0.001")))
-        assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow|BroadcastExchange", plan)
+        assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|BroadcastExchange", plan)
+        assert ("InArrow" in plan) == (query is reports.category_affinity)
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         batched(check)
