@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.aggregates import totals
+from bidloom.functions.ratios import safe_divide
 from bidloom.operators.joins import lookup_join
 from bidloom.sources.scratch import materialize
 
@@ -20,6 +21,9 @@ CELL_PRIOR_HITS = 40.0
 # The regression has one term for each of the commonest context values; cells absorb any rarer one.
 CONTEXT_TERMS = 256
 
+# The variance of a context's log odds that comes from which domains happen to trade in it.
+CONTEXT_VARIANCE = 0.02
+
 
 @dataclass(frozen=True)
 class OddsModel:
@@ -64,24 +68,28 @@ def rate_from(odds: Column) -> Column:
 
 
 def _fit_regression(cells: DataFrame, context: Sequence[str]) -> PipelineModel | None:
-    """A Poisson regression of hits with misses as the exposure, or None if there is no hit to learn from."""
-    contexts = cells.groupBy(*context).agg(F.sum("hits").alias("hits"), F.log(F.sum("misses")).alias("offset"))
-    contexts = contexts.withColumn("terms", _terms(context)).persist()
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=CONTEXT_TERMS)
-    poisson = GeneralizedLinearRegression(
-        family="poisson", labelCol="hits", offsetCol="offset", predictionCol="odds", regParam=1e-3, tol=1e-3
+    """A weighted ridge regression of each context's log odds, or None if there is no hit to learn from.
+
+    It is solved in one pass and a context's weight is bounded, so absurd counts can neither derail nor rule it.
+    """
+    overall = cells.select(safe_divide(F.sum("hits"), F.sum("misses"))).first()[0]
+    if not overall:
+        return None
+    # Half a hit at the overall odds gives a context without hits a finite label.
+    hits, misses = F.sum("hits") + 0.5, F.sum("misses") + 0.5 / overall
+    contexts = cells.groupBy(_terms(context).alias("terms")).agg(
+        F.log(hits / misses).alias("label"), (1 / (1 / hits + CONTEXT_VARIANCE)).alias("weight")
     )
-    try:
-        return None if contexts.where("hits > 0").isEmpty() else Pipeline(stages=[encoder, poisson]).fit(contexts)
-    finally:
-        contexts.unpersist()
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=CONTEXT_TERMS)
+    ridge = LinearRegression(weightCol="weight", regParam=1e-3, standardization=False, solver="normal")
+    return Pipeline(stages=[encoder, ridge]).fit(contexts)
 
 
 def _with_context_odds(rows: DataFrame, regression: PipelineModel | None, context: Sequence[str]) -> DataFrame:
     if regression is None:
         return rows.withColumn("odds", F.lit(0.0))
-    prepared = rows.withColumns({"terms": _terms(context), "offset": F.lit(0.0)})
-    return regression.transform(prepared).select(*rows.columns, "odds")
+    predicted = regression.transform(rows.withColumn("terms", _terms(context)))
+    return predicted.select(*rows.columns, F.exp("prediction").alias("odds"))
 
 
 def _terms(context: Sequence[str]) -> Column:

@@ -17,18 +17,26 @@ PRICE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 def kpi_cube(bids: DataFrame) -> DataFrame:
     """The bid ratios for all 16 subsets of channel, media subtype, country and device.
 
-    ``rolled_up`` has one bit per omitted column (8, 4, 2, 1), which tells a total from a real null. The fact
-    is summed per domain first, so only those sums are multiplied by the cube.
+    ``rolled_up`` has one bit per omitted column (8, 4, 2, 1), which tells a total from a real null.
+
+    ``cube`` with a distinct count would shuffle every domain's sums 16 times. Here they are brought together
+    first, at most one row per combination of the four labels, so each task expands and counts its own domains.
     """
-    axes = ["channel", "media_subtype", "country", "device_type_id"]
+    bits = {"channel": 8, "media_subtype": 4, "country": 2, "device_type_id": 1}
     ratios = ["vtr", "viewability", "exchange_win_rate", "publisher_win_rate", "bid_cpm"]
     sums = totals("bid_spend_usd", *kpi_measures(*ratios))
+    cell = ["rolled_up", *bits]
     return (
-        bids.groupBy(*axes, "domain_name")
+        bids.groupBy(*bits, "domain_name")
+        .agg(*sums)
+        .repartition("domain_name")
+        .withColumn("rolled_up", F.expr("explode(sequence(0, 15))"))
+        .withColumns({axis: F.expr(f"if(rolled_up & {bit} = 0, {axis}, NULL)") for axis, bit in bits.items()})
+        .groupBy(*cell, "domain_name")
         .agg(*sums)
-        .cube(*axes)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.count_distinct("domain_name").alias("domains"), *sums)
-        .select("rolled_up", *axes, "domains", "impressions", "bid_spend_usd", *kpis(*ratios))
+        .groupBy(*cell)
+        .agg(F.count("domain_name").alias("domains"), *sums)
+        .select(*cell, "domains", "impressions", "bid_spend_usd", *kpis(*ratios))
     )
 
 

@@ -107,6 +107,20 @@ def test_no_price_is_recommended_if_paying_more_wins_less(spark):
     assert values(advice, "recommended_cpm", "evidence") == [(None, "none")] * 3
 
 
+def test_absurd_counts_and_prices_do_not_derail_training(spark):
+    rng = random.Random(7)
+
+    def row():
+        bids = rng.choice([1, 100, 2**53])
+        keys = {"country": rng.choice("ABC"), "channel": rng.choice("XY"), "domain_name": rng.choice("abcd")}
+        value = Decimal(rng.choice(["0.000001", "1", "999999999999.999999"]))
+        outcome = {"non_zero_bids": bids, "fills": rng.choice([0, 1, bids]), "non_zero_bids_value_usd": value}
+        return {**keys, **outcome, "report_day": SPLIT - timedelta(rng.randrange(2))}
+
+    rates = values(score_win_rates(frame(spark, BID_DAILY, *(row() for _ in range(60))), SPLIT), "predicted_rate")
+    assert rates and all(0 <= rate <= 1 for (rate,) in rates)
+
+
 def test_later_bids_near_the_recommended_price_win_near_the_target(spark, locations):
     bids = read_table(spark, locations["large"], BID_DAILY)
     keys = ["domain_name", "country", "channel", "media_subtype"]
