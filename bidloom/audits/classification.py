@@ -16,15 +16,14 @@ def change_preview(source: DataFrame, categories: DataFrame, stored: DataFrame)
     """Every distinct pair of a stored and a proposed value that differ, per key and attribute.
 
     ``detected`` tells whether a default refresh would notice, which takes a value on both sides. Most keys are
-    unchanged and are ruled out by a 64-bit fingerprint of their rows. The values of the others are made distinct
-    before they meet, so the join yields little more than the rows that are returned.
+    the same in all their rows and are ruled out first. The values of the others are made distinct before they
+    meet, so the join yields little more than the rows that are returned.
     """
-    offered = candidates(source, categories)
-    fingerprint = F.xxhash64(*DIMENSION_ATTRIBUTES, *map(F.isnull, DIMENSION_ATTRIBUTES))
+    offered, attributes = candidates(source, categories), F.struct(*DIMENSION_ATTRIBUTES)
     varying = (
         offered.unionByName(stored.select(*offered.columns))
         .groupBy(*DIMENSION_KEYS)
-        .agg((F.min(fingerprint) != F.max(fingerprint)).alias("varies"))
+        .agg((F.min(attributes) != F.max(attributes)).alias("varies"))
         .where("varies")
     )
     varying = materialize(varying, "keys")

@@ -57,11 +57,7 @@ class Merge:
 
     def conflicts(self) -> DataFrame:
         """The versions that disagree about a stored row and so keep it from being updated."""
-        # A version differs from some disputed row of its key exactly if it differs from one of these bounds.
-        fields = ", ".join(f"{{0}}(_old.`{name}`) AS `{name}`" for name in self.tracked)
-        bound = "{0}(_old) AS _{0}" if self.null_safe else f"struct({fields}) AS _{{0}}"
-        disputed = self._verdicts.where("NOT _agreed").groupBy(*self.keys)
-        bounds = disputed.agg(F.expr(bound.format("min")), F.expr(bound.format("max")))
+        bounds = self._verdicts.where("NOT _agreed").groupBy(*self.keys).agg(self._bound("min"), self._bound("max"))
         return (
             lookup_join(self._offers, bounds, self.keys)
             .where(self._differs("_min") | self._differs("_max"))
@@ -133,5 +129,12 @@ class Merge:
         )
         return lowest.unionByName(highest).select(*versions.columns).distinct()
 
+    def _bound(self, end: str) -> Column:
+        """One end of a key's stored values. A version changes some row exactly if it differs from an end."""
+        if self.null_safe:
+            return F.expr(f"{end}(_old) AS _{end}")
+        by_column = ", ".join(f"{end}(_old.`{name}`) AS `{name}`" for name in self.tracked)
+        return F.expr(f"struct({by_column}) AS _{end}")
+
     def _differs(self, old: str) -> Column:
         return differs(old, "_new", self.tracked, self.null_safe)

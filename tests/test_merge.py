@@ -1,9 +1,10 @@
 """The merge against a row-by-row version of its rules."""
 
+import random
 from collections import Counter
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from bidloom.operators.merge import Merge
@@ -11,11 +12,14 @@ from bidloom.tables import INTEGER, TEXT, Table, fields
 from tests.support import frame, values
 
 TABLE = Table("rows", fields(TEXT, "key", "colour") + fields(INTEGER, "size"))
-ROWS = st.lists(
-    st.tuples(*map(st.sampled_from, ([*"abcdefghijkl", None], ["red", "red", "blue", None], [9, 9, 10, 11, None]))),
-    min_size=30,
-    max_size=70,
-)
+VALUES = (["red", "red", "red", "blue", "white", None], [10, 10, 10, 9, 11, None])
+ROWS = st.lists(st.tuples(*map(st.sampled_from, ([*"abcdef", None], *VALUES))), min_size=30, max_size=70)
+
+
+def many_rows(count):
+    """Rows over enough keys to meet nearly every way in which a few versions can relate."""
+    rng = random.Random(count)
+    return [tuple(map(rng.choice, ([*map(str, range(500)), None], *VALUES))) for _ in range(count)]
 
 
 def by_hand(target, source, null_safe):
@@ -44,6 +48,7 @@ def as_frame(spark, rows):
 @pytest.mark.parametrize("crowd_limit", [1, 100], ids=["crowded", "uncrowded"])
 @pytest.mark.parametrize("null_safe", [False, True])
 @settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@example(target=many_rows(1000), source=many_rows(2000))
 @given(target=ROWS, source=ROWS)
 def test_merge_follows_its_rules(spark, null_safe, crowd_limit, target, source):
     sides = as_frame(spark, target), as_frame(spark, source)
