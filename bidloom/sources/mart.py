@@ -12,6 +12,7 @@ A mart takes one writer at a time; a run that finds itself overtaken fails inste
 """
 
 import json
+import re
 import uuid
 from collections import Counter
 from collections.abc import Collection
@@ -66,6 +67,23 @@ class Snapshot:
         for name, table in self.tables.items():
             self.read(table).createOrReplaceTempView(name)
 
+    def unused_folders(self) -> list[str]:
+        """The output of replaced and abandoned runs, which can be expired once nobody reads older snapshots.
+
+        What a run in progress has written is not listed, as it belongs to a later version.
+        """
+        used = {folder for folders in self.folders.values() for folder in folders}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        unused = []
+        for table in self.tables:
+            for name in self.mart.files.names(f"{self.mart.root}/{table}"):
+                write, version = f"{self.mart.root}/{table}/{name}", re.match(r"write=v(\d+)-", name)
+                if write in partly_used:
+                    unused += [f"{write}/{part}" for part in self.mart.files.names(write) if "=" in part]
+                elif version and int(version[1]) <= self.version:
+                    unused.append(write)
+        return [folder for folder in unused if folder not in used]
+
     def _folders(self, table: Table, partitions: Collection | None = None) -> list[str]:
         folders = self.folders.get(table.name, [])
         if partitions is None:

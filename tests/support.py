@@ -3,6 +3,7 @@
 import inspect
 import io
 import math
+import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager, redirect_stdout
@@ -19,6 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from bidloom.tables import INPUTS, Table
 
+# Standard output is shared by all threads, so only one may capture it at a time.
+STDOUT_LOCK = threading.Lock()
+
 # Settings under which small inputs are planned like very large ones.
 MANY_BLOCKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 SHUFFLE_JOINS = {
@@ -89,8 +93,9 @@ def assert_matches(actual: DataFrame, expected: pyarrow.Table) -> None:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
+    with STDOUT_LOCK, redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
+    assert printed.getvalue().startswith("== Physical Plan ==")
     return printed.getvalue()
 
 

@@ -68,6 +68,18 @@ def test_consolidating_rewrites_only_scattered_partitions(loaded):
     assert draft.read(DAILY, [TUESDAY]).inputFiles() == untouched
 
 
+def test_unused_folders_are_the_replaced_and_abandoned_ones(loaded):
+    replaced = [folder for folder in loaded.snapshot().folders[DAILY.name] if folder.endswith(str(MONDAY))]
+    abandoned, draft = loaded.begin(), loaded.begin()
+    abandoned.append(FLAT, rows(loaded, (MONDAY, 4)))
+    draft.append(FLAT, rows(loaded, (MONDAY, 5)))
+    draft.replace(DAILY, rows(loaded, (MONDAY, 6)), [MONDAY])
+    draft.commit()
+    in_progress = loaded.begin()
+    in_progress.append(FLAT, rows(loaded, (MONDAY, 7)))
+    assert loaded.snapshot().unused_folders() == replaced + abandoned.folders[FLAT.name]
+
+
 def test_partitions_are_found_and_pruned(loaded):
     assert set(partitions_of(DAILY, loaded.read(DAILY))) == {"2025-04-07", "2025-04-08", None}
     assert "PartitionFilters: [isnotnull(day" in physical_plan(loaded.read(DAILY).where("day = '2025-04-07'"))
