@@ -65,7 +65,8 @@ def repeated_windows(
     then some whole symbols, which the common prefixes compare, and the near ends of the two symbols around them.
     """
     sizes, padding = np.diff(offsets), -leads % SYMBOL_BYTES
-    symbol_offsets = offsets_of(-(-(padding + sizes) // SYMBOL_BYTES))
+    # Every piece ends in padding, so that no window runs on into the next piece.
+    symbol_offsets = offsets_of((padding + sizes) // SYMBOL_BYTES + 1)
     origins = symbol_offsets[:-1] * SYMBOL_BYTES + padding
     padded = np.full((symbol_offsets[-1] + 1) * SYMBOL_BYTES, PADDING, np.uint8)
     padded[ranges(origins, sizes)] = data
