@@ -58,7 +58,7 @@ def sorted_suffixes(symbols: np.ndarray, offsets: np.ndarray, folder: str, block
         with system.open_input_stream(f"{stem}-{step}") as old, system.open_output_stream(f"{stem}-{step + 1}") as out:
             occurrences = _occurrences(_merge(old, out, new, n_rows, block_rows), wanted)
         system.delete_file(f"{stem}-{step}")
-        new = _extend(new, *occurrences, inserted, preceding)
+        new = _extend(new, occurrences, inserted, preceding)
         step += 1
 
     with system.open_input_stream(f"{stem}-{step}") as last:
@@ -73,7 +73,9 @@ def _rows(starts: np.ndarray, bwt: np.ndarray, lcp: np.ndarray | int) -> np.ndar
     return rows
 
 
-def _merge(old: pa.NativeFile, out: pa.NativeFile, new: Insertions, n_rows: int, block_rows: int) -> Iterator[np.ndarray]:
+def _merge(
+    old: pa.NativeFile, out: pa.NativeFile, new: Insertions, n_rows: int, block_rows: int
+) -> Iterator[np.ndarray]:
     """Copy the old rows to ``out`` with the new ones between them, and give each block that is written."""
     for base in range(0, n_rows, block_rows):
         block = np.empty(min(block_rows, n_rows - base), RAW_ROW)
@@ -100,13 +102,14 @@ def _occurrences(blocks: Iterable[np.ndarray], wanted: np.ndarray) -> tuple[np.n
 
 
 def _extend(
-    last: Insertions, places: np.ndarray, bwt: np.ndarray, minima: np.ndarray, inserted: np.ndarray, preceding: np.ndarray
+    last: Insertions, occurrences: tuple[np.ndarray, ...], inserted: np.ndarray, preceding: np.ndarray
 ) -> Insertions:
     """Put the next symbol c before each suffix S that was inserted last, and count it in ``inserted``.
 
     cS sorts after all suffixes that start with a smaller symbol, and after one for each c above S in the BWT. It
     shares with its neighbours one symbol more than S shares with the nearest rows above and below that have a c.
     """
+    places, bwt, minima = occurrences
     unfinished = last.rows["bwt"] > 0
     own = np.searchsorted(places, last.places[unfinished])
     by_symbol = np.sort(bwt.astype(np.int64) << 32 | np.arange(len(bwt)))

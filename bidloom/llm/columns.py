@@ -41,6 +41,6 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widen(so_far: Column, step: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(so_far, lambda own, at: F.when(at < stride, own).otherwise(combine(so_far[at - stride], own)))
+        return F.transform(so_far, lambda x, at: F.when(at < stride, x).otherwise(combine(so_far[at - stride], x)))
 
     return let(values, lambda start: F.aggregate(indexes(F.ceil(F.log2(F.size(start))).cast("int")), start, widen))

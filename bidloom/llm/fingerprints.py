@@ -26,7 +26,7 @@ PASSES = 24
 
 
 def fingerprint(text: Column | str, width: int = 8) -> Column:
-    """The table of ``3 * width`` cells as a string: the width, then ``cell:count:digests:checks`` of each cell in use."""
+    """The table of ``3 * width`` cells as a string: the width, then ``cell:count:digests:checks`` of those in use."""
 
     def spelled(cell: Column) -> Column:
         return F.concat_ws(":", cell["cell"], cell["count"], F.hex(cell["digests"]), F.hex(cell["checks"]))
@@ -51,16 +51,18 @@ def difference(old: Column | str, new: Column | str, width: int = 8) -> Column:
     """
 
     def compare(old_digests: Column, new_digests: Column) -> Column:
-        def attempt(size: Column) -> Column:
-            return _peel(_minus(_table(old_digests, size), _table(new_digests, size)), size)
+        def attempt(last: Column, size: Column) -> Column:
+            subtracted = _minus(_table(old_digests, size), _table(new_digests, size))
+            return F.when(last["decoded"], last).otherwise(_peel(subtracted, size))
 
         def with_likeness(found: Column) -> Column:
-            common, either = F.size(old_digests) - F.size(found["removed"]), F.size(old_digests) + F.size(found["added"])
+            common = F.size(old_digests) - F.size(found["removed"])
+            either = F.size(old_digests) + F.size(found["added"])
             return found.withField("likeness", F.coalesce(F.try_divide(common, either), F.lit(1.0)))
 
         widths = F.array(*(F.lit(width * GROWTH**retry).cast("long") for retry in range(ATTEMPTS)))
         untried = F.lit(None).cast("struct<decoded: boolean, width: long, removed: array<long>, added: array<long>>")
-        return F.aggregate(widths, untried, lambda last, size: F.when(last["decoded"], last).otherwise(attempt(size)), with_likeness)
+        return F.aggregate(widths, untried, attempt, with_likeness)
 
     return let(_digests(old), lambda old_digests: let(_digests(new), lambda digests: compare(old_digests, digests)))
 
@@ -72,7 +74,8 @@ def compare_versions(versions: DataFrame, text: str, others: Sequence[str], widt
     """
     added = {"fingerprint": fingerprint(text, width)}
     for other in others:
-        added |= {f"{other}_fingerprint": fingerprint(other, width), f"{other}_difference": difference(text, other, width)}
+        added[f"{other}_fingerprint"] = fingerprint(other, width)
+        added[f"{other}_difference"] = difference(text, other, width)
     return versions.withColumns(added)
 
 
@@ -100,7 +103,8 @@ def _table(digests: Column, width: Column) -> Column:
 
 
 def _minus(table: Column, other: Column) -> Column:
-    return _summed(F.concat(table, F.transform(other, lambda c: _cell(c["cell"], -c["count"], c["digests"], c["checks"]))))
+    negated = F.transform(other, lambda cell: _cell(cell["cell"], -cell["count"], cell["digests"], cell["checks"]))
+    return _summed(F.concat(table, negated))
 
 
 def _summed(entries: Column) -> Column:
@@ -131,7 +135,8 @@ def _peel(table: Column, width: Column) -> Column:
     """Each pass takes out all digests that stand alone in a cell."""
 
     def state(cells: Column, removed: Column, added: Column, moving: bool) -> Column:
-        return F.struct(cells.alias("cells"), removed.alias("removed"), added.alias("added"), F.lit(moving).alias("moving"))
+        fields = {"cells": cells, "removed": removed, "added": added, "moving": F.lit(moving)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def peel_once(last: Column, _: Column) -> Column:
         def alone(count: int) -> Column:

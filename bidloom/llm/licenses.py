@@ -49,8 +49,8 @@ def scan_licenses(
     matches = containment_join(blocks, token_sets, threshold).groupBy("row")
     matches = matches.agg(F.sort_array(F.collect_set(F.struct("word", label, "containment"))).alias("matches"))
     found = scanned.join(matches, "row", "left").withColumn("matches", F.coalesce("matches", F.array()))
-    labels = F.sort_array(F.array_union("mentions.label", "matches.label"))
-    return found.select("doc_id", "n_words", F.sort_array("mentions").alias("mentions"), "matches", labels.alias("labels"))
+    labels = F.sort_array(F.array_union("mentions.label", "matches.label")).alias("labels")
+    return found.select("doc_id", "n_words", F.sort_array("mentions").alias("mentions"), "matches", labels)
 
 
 def containment_join(blocks: DataFrame, templates: Sequence[set[int]], threshold: float) -> DataFrame:
@@ -65,7 +65,7 @@ def containment_join(blocks: DataFrame, templates: Sequence[set[int]], threshold
     for template, members in enumerate(templates):
         wanted = sorted(ranks[token] for token in members)
         needed = next(overlap for overlap in range(1, len(wanted) + 1) if overlap / len(wanted) >= threshold)
-        prefixes += [(rank, place, template, wanted, needed) for place, rank in enumerate(wanted[: len(wanted) - needed + 1])]
+        prefixes += [(wanted[place], place, template, wanted, needed) for place in range(len(wanted) - needed + 1)]
     schema = "rank int, template_place int, template int, wanted array<int>, needed int"
     index = blocks.sparkSession.createDataFrame(prefixes, schema)
     least_needed = min(needed for *_, needed in prefixes)

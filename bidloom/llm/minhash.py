@@ -1,5 +1,6 @@
 """What tasks compute for :mod:`bidloom.llm.near_duplicates`: shingles, MinHash values, pruning and exact overlaps."""
 
+from collections.abc import Iterable
 from itertools import accumulate
 from math import comb, log
 from typing import NamedTuple
@@ -125,7 +126,7 @@ def leaders(count: int, pairs: np.ndarray) -> np.ndarray:
     return leader
 
 
-def _combined(parts) -> np.ndarray:
+def _combined(parts: Iterable[np.ndarray]) -> np.ndarray:
     hashes = np.uint64(0)
     for part in parts:
         hashes = (hashes ^ (hashes >> np.uint64(32)) ^ part) * MIXER

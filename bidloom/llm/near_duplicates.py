@@ -25,6 +25,7 @@ from bidloom.operators.joins import lookup_join
 TILE = ["band", "bucket", "low", "high"]
 # The texts of a tile that surviving pairs connect are verified together.
 CLUSTER = [*TILE, "first_node"]
+CARRIED = [*TILE, "node", "digest", "copies"]
 SHINGLES_PER_BLOCK = 1 << 19
 
 
@@ -57,17 +58,9 @@ def _classify(docs: DataFrame, similarity: Similarity, block_size: int) -> DataF
     if not (0 < similarity.threshold <= 1 and 0 < similarity.tolerance < 1):
         raise ValueError("the threshold must lie in (0, 1] and the tolerance in (0, 1)")
     rows = docs.select(doc_id(), _digest(), or_empty().alias("text"))
-    schema = "doc_id long, digest binary, shingles long, keys array<long>, values binary"
-    signed = rows.mapInArrow(partial(_sign, similarity=similarity), schema).groupBy("digest", "shingles", "keys", "values")
-    nodes = signed.agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
-    nodes = settle(nodes.withColumn("node", F.monotonically_increasing_id()), "signatures")
-
-    schema = "band int, bucket long, low long, high long, node long, digest binary, copies long, first_node long, partners binary"
-    tiles = _tiles(nodes, block_size).repartition(*TILE).sortWithinPartitions(*TILE, "block", "node")
-    candidates = settle(tiles.mapInArrow(partial(_prune, similarity=similarity), schema), "candidates")
-    candidates = candidates.join(rows.select("digest", "text").dropDuplicates(["digest"]), "digest").drop("digest")
-    clusters = candidates.repartition(*CLUSTER).sortWithinPartitions(*CLUSTER, "node")
-    links = settle(clusters.mapInArrow(partial(_verify, similarity=similarity), "src long, dst long, links long"), "links")
+    nodes = settle(_distinct_texts(rows, similarity), "signatures")
+    candidates = settle(_candidates(_tiles(nodes, block_size), similarity), "candidates")
+    links = settle(_links(candidates, rows, similarity), "links")
 
     counts = links.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
     texts = nodes.select("node", "digest", "copies", "doc_id")
@@ -75,8 +68,34 @@ def _classify(docs: DataFrame, similarity: Similarity, block_size: int) -> DataF
     own = F.struct("doc_id", "digest")
     keepers = linked.groupBy("component").agg(F.min_by(own, F.struct(F.isnull("doc_id"), own)).alias("keeper"))
     linked = lookup_join(linked, keepers, "component").select("node", "keeper", "links")
-    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    return texts.join(linked, "node", "left").select("digest", F.coalesce("keeper", own).alias("keeper"), n_links.alias("n_links"))
+    return texts.join(linked, "node", "left").select(
+        "digest",
+        F.coalesce("keeper", own).alias("keeper"),
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+    )
+
+
+def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's band ``keys``, MinHash ``values``, ``copies`` and smallest id, under a new number, its ``node``."""
+    schema = "doc_id long, digest binary, shingles long, keys array<long>, values binary"
+    signed = rows.mapInArrow(partial(_sign, similarity=similarity), schema)
+    return (
+        signed.groupBy("digest", "shingles", "keys", "values")
+        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
+def _candidates(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    schema = tiles.select(*CARRIED).schema.add("first_node", "long").add("partners", "binary")
+    dealt = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "block", "node")
+    return dealt.mapInArrow(partial(_prune, similarity=similarity), schema)
+
+
+def _links(candidates: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
+    with_texts = candidates.join(rows.select("digest", "text").dropDuplicates(["digest"]), "digest").drop("digest")
+    dealt = with_texts.repartition(*CLUSTER).sortWithinPartitions(*CLUSTER, "node")
+    return dealt.mapInArrow(partial(_verify, similarity=similarity), "src long, dst long, links long")
 
 
 def _tiles(nodes: DataFrame, block_size: int) -> DataFrame:
@@ -135,7 +154,7 @@ def _prune(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterato
                 rows.extend(first + members)
                 first_nodes.extend([nodes[first + members[0]]] * len(members))
                 partners.extend(map(bytes, bits))
-        survivors = batch.select([*TILE, "node", "digest", "copies"]).take(pa.array(rows, pa.int64()))
+        survivors = batch.select(CARRIED).take(pa.array(rows, pa.int64()))
         survivors = survivors.append_column("first_node", pa.array(first_nodes, pa.int64()))
         yield survivors.append_column("partners", pa.array(partners, pa.binary()))
 

@@ -1,5 +1,6 @@
 """Finding and redacting personal data. The corpus is read once by built-in expressions, and nothing is shuffled."""
 
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +34,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
         return span.dropFields("features").withField("probability", probability)
 
     chosen = F.filter(F.transform(scored, judged), lambda span: span["probability"] >= model.threshold(span["kind"]))
-    spans = _ordered(_outermost(chosen), lambda span: [span["start"], F.array_position(F.lit(list(KINDS)), span["kind"])])
+    kinds = F.lit(list(KINDS))
+    spans = _ordered(_outermost(chosen), lambda span: [span["start"], F.array_position(kinds, span["kind"])])
     return proposed.select("row", spans.alias("spans"))
 
 
@@ -47,7 +49,7 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     return found.select(F.col("row").withField("text", F.col("redacted")).alias("row")).select("row.*")
 
 
-def _ordered(spans: Column, keys) -> Column:
+def _ordered(spans: Column, keys: Callable[[Column], list[Column]]) -> Column:
     def keyed(span: Column) -> Column:
         return F.struct(*(key.alias(f"key{at}") for at, key in enumerate(keys(span))), span.alias("span"))
 
@@ -57,7 +59,7 @@ def _ordered(spans: Column, keys) -> Column:
 def _outermost(spans: Column) -> Column:
     def uncontained(ordered: Column) -> Column:
         def beyond(reached: Column) -> Column:
-            return F.filter(ordered, lambda span, at: span["is_base"] | (at == 0) | (span["end"] > F.get(reached, at - 1)))
+            return F.filter(ordered, lambda s, at: s["is_base"] | (at == 0) | (s["end"] > F.get(reached, at - 1)))
 
         return let(running(ordered["end"], F.greatest), beyond)
 
@@ -68,8 +70,8 @@ def _redacted(text: Column, spans: Column) -> Column:
     def rewritten(reached: Column) -> Column:
         def up_to(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reached, at - 1), F.lit(0))
-            marked = F.concat(F.substring(text, done + 1, span["start"] - done), F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= done, marked)
+            between = F.substring(text, done + 1, span["start"] - done)
+            return F.when(span["start"] >= done, F.concat(between, F.lit("["), F.upper(span["kind"]), F.lit("]")))
 
         return F.concat_ws("", F.transform(spans, up_to), F.substr(text, F.element_at(reached, -1) + 1))
 

@@ -93,8 +93,8 @@ def propose(text: Column) -> Column:
         proposals.append(F.when(text.rlike(hint), found).otherwise(F.array()))
 
     def described(match: Column) -> Column:
-        features = F.array(*(feature.cast("double") for feature in _features(match)))
-        return F.struct(*(match[name].alias(name) for name in ("kind", "start", "end", "is_base")), features.alias("features"))
+        features = F.array(*(feature.cast("double") for feature in _features(match))).alias("features")
+        return F.struct(*(match[name].alias(name) for name in ("kind", "start", "end", "is_base")), features)
 
     return F.transform(F.concat(*proposals), described)
 
@@ -114,11 +114,14 @@ def _matches(text: Column, generator: Generator) -> Column:
                 F.lower(F.left(gaps[at + 1], F.lit(CONTEXT))).alias("after"),
             )
 
-        return F.transform(running(F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value)), add), match)
+        advances = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
+        return F.transform(running(advances, add), match)
 
-    values = F.regexp_extract_all(text, F.lit(generator.pattern), 0)
-    with_gaps = F.split(text, generator.pattern)
-    return let(values, lambda v: F.when(F.size(v) > 0, let(with_gaps, lambda gaps: located(v, gaps))).otherwise(F.array()))
+    def if_any(values: Column) -> Column:
+        matches = let(F.split(text, generator.pattern), lambda gaps: located(values, gaps))
+        return F.when(F.size(values) > 0, matches).otherwise(F.array())
+
+    return let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), if_any)
 
 
 def _features(match: Column) -> list[Column]:

@@ -18,6 +18,7 @@ PLACEHOLDERS = {
 PLAIN_LEADS = ("", "see ", "it was ", "and then ", "voir le ", "mit der ", "es el ", "listed as ", "\n")
 PLAIN_ENDS = ("", ".", ", and more", " for details", ". Then it", "\nNext", " et puis", " und so", '"')
 UNITS = (" USD", " eur", " km", " bytes", " views", " people", " items", " ms", " €")
+EMAIL_LEADS = ("email ", "e-mail: ", "mail to ", "write to ", "contact: ")
 PHONE_LEADS = ("call ", "Call us on ", "Tel. ", "phone: ", "mobile number ", "Fax ", "Telefon: ", "teléfono ")
 CODE_LEADS = ("order ", "Order no. ", "invoice ", "tracking number ", "serial: ", "part ", "ref ", "ISBN ", "total ")
 SECRET_LEADS = ('token = "', "token: ", "API_KEY=", 'secret: "', "password ", "Bearer ", "access key is ", "apikey=")
@@ -26,39 +27,38 @@ BARE_NUMBERS = ("!######", "!########", "!#########", "!## ### ###", "!##-####",
 LONG_NUMBERS = ("#" * 16, "#" * 15, "#" * 13, "#### #### #### ####", "####-####-####-####")
 PHONES = ("(!##) ###-####", "!##-###-####", "!##.###.####", "0# ## ## ## ##", "0### #######", "(+!#) ### ### ###")
 HEX_STRINGS = ("%" * 32, "%" * 40, "%" * 64)
+SPELLED_EMAILS = ("????? [at] ?????? [dot] com", "???.????(at)?????.org", "?????## at ???? dot net", "????? @ ????.??")
+SITE_MENTIONS = ("look at ??????.com", "?????? at www.?????.org", "?? at ????.^???", "???? at #.##")
+LONG_ADDRESSES = (":".join(["%%%%"] * 8), "2001:%%%::%%%%:%%", "fe80::%%%%:%%%%")
+DATES = ("20##-0!-1#", "1#.0!.19##", "0!/2#/20##", "19##-20##", "20##-0!-2# 1#:##:##")
+QUANTITIES = ("!.###.###", "! ### ###", "#.########", "## ## ## ## ## ## ##")
+PRODUCT_CODES = ("#" * 22, "#" * 16 + " " + "#" * 16, "978-#-###-#####-#")
+SPACED_IBANS = [f"^^## {bank * 4}{' ####' * 5}"[:length] for bank in "#^" for length in (19, 22, 27, 29, 33)]
+IBANS = (*SPACED_IBANS, *(form.replace(" ", "") for form in SPACED_IBANS))
+IDENTIFIERS = ("???/20##/????-???????-?????", "^?????^???????^?????#", "????_??????_?????_v#_???")
 
 # (kind, or None for harmless look-alikes; what may stand before; forms; what may follow)
 FAMILIES = (
-    (
-        "email",
-        (*PLAIN_LEADS, "email ", "write to ", "contact: "),
-        ("????? [at] ?????? [dot] com", "???.????(at)?????.org", "?????## at ???? dot net", "?????? @ ?????.??"),
-        PLAIN_ENDS,
-    ),
-    ("email", ("email ", "e-mail: ", "mail to ", "contact "), ("???.????? at ??????.com", "????# at ???.de"), PLAIN_ENDS),
-    (None, PLAIN_LEADS, ("look at ??????.com", "?????? at www.?????.org", "?? at ????.^???", "???? at #.##"), PLAIN_ENDS),
-    ("ip", (*PLAIN_LEADS, "client ", "IPv6: "), (":".join(["%%%%"] * 8), "2001:%%%::%%%%:%%", "fe80::%%%%:%%%%"), PLAIN_ENDS),
+    ("email", PLAIN_LEADS + EMAIL_LEADS, SPELLED_EMAILS, PLAIN_ENDS),
+    ("email", EMAIL_LEADS, ("???.????? at ??????.com", "????# at ???.de"), PLAIN_ENDS),
+    (None, PLAIN_LEADS, SITE_MENTIONS, PLAIN_ENDS),
+    ("ip", (*PLAIN_LEADS, "client ", "IPv6: "), LONG_ADDRESSES, PLAIN_ENDS),
     (None, PLAIN_LEADS, ("##:##:##", "#:##:##", "#:#:#", "3##.4##.#.##", "#.#.!####.###"), PLAIN_ENDS),
     ("card", ("card ", "Visa: ", "credit card number ", "Kreditkarte ", "tarjeta "), LONG_NUMBERS, PLAIN_ENDS),
-    (None, (*PLAIN_LEADS, *CODE_LEADS), (*LONG_NUMBERS, "#" * 22, "#" * 16 + " " + "#" * 16, "978-#-###-#####-#"), PLAIN_ENDS),
-    ("phone", (*PLAIN_LEADS, *PHONE_LEADS), PHONES, PLAIN_ENDS),
+    (None, PLAIN_LEADS + CODE_LEADS, LONG_NUMBERS + PRODUCT_CODES, PLAIN_ENDS),
+    ("phone", PLAIN_LEADS + PHONE_LEADS, PHONES, PLAIN_ENDS),
     ("phone", PHONE_LEADS, (*BARE_NUMBERS, "+!# ### ###"), PLAIN_ENDS),
     (None, CODE_LEADS, (*BARE_NUMBERS, "!##-###-####", "!##-##-####"), PLAIN_ENDS),
-    (None, PLAIN_LEADS, (*BARE_NUMBERS, "!.###.###", "! ### ###", "#.########", "## ## ## ## ## ## ##"), PLAIN_ENDS + UNITS),
-    (None, PLAIN_LEADS, ("20##-0!-1#", "1#.0!.19##", "0!/2#/20##", "19##-20##", "20##-0!-2# 1#:##:##"), PLAIN_ENDS),
-    (
-        "iban",
-        (*PLAIN_LEADS, "IBAN ", "account: "),
-        ("DE" + "#" * 20, "FR## #### #### #### #### #### ###", "GB## ^^^^ #### #### #### ##", "ES" + "#" * 22),
-        PLAIN_ENDS,
-    ),
-    (None, (*PLAIN_LEADS, *CODE_LEADS), ("^^##^#^#^^##", "^^##########"), PLAIN_ENDS),
+    (None, PLAIN_LEADS, BARE_NUMBERS + QUANTITIES, PLAIN_ENDS + UNITS),
+    (None, PLAIN_LEADS, DATES, PLAIN_ENDS),
+    ("iban", (*PLAIN_LEADS, "IBAN ", "account: "), IBANS, PLAIN_ENDS),
+    (None, PLAIN_LEADS + CODE_LEADS, ("^^##^#^#^^##", "^^##########"), PLAIN_ENDS),
     ("national_id", (*PLAIN_LEADS, "SSN "), ("!##-##-####",), PLAIN_ENDS),
     ("national_id", ("SSN: ", "social security number ", "taxpayer id "), ("!## ## ####", "!########"), PLAIN_ENDS),
     ("secret", SECRET_LEADS, (*HEX_STRINGS, "*" * 22 + "#", "*" * 40 + "#==", "??_" + "*" * 30 + "#"), PLAIN_ENDS),
     ("secret", PLAIN_LEADS, ("???_" + "*" * 34 + "##", "??-" + "*" * 44 + "##"), PLAIN_ENDS),
-    (None, (*PLAIN_LEADS, *HASH_LEADS), (*HEX_STRINGS, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"), PLAIN_ENDS),
-    (None, PLAIN_LEADS, ("???/20##/????-???????-?????", "^?????^???????^?????#", "????_??????_?????_v#_???"), PLAIN_ENDS),
+    (None, PLAIN_LEADS + HASH_LEADS, (*HEX_STRINGS, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"), PLAIN_ENDS),
+    (None, PLAIN_LEADS, IDENTIFIERS, PLAIN_ENDS),
 )
 
 
@@ -73,8 +73,8 @@ def invented_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
         return pick(F.split(listed, r"\|"), F.lit(part)).alias(part)
 
     def filled(symbol: Column, at: Column) -> Column:
-        drawn = (F.when(symbol == mark, pick(F.split(F.lit(letters), ""), at)) for mark, letters in PLACEHOLDERS.items())
-        return F.coalesce(*drawn, symbol)
+        letters = F.coalesce(*(F.when(symbol == mark, letters) for mark, letters in PLACEHOLDERS.items()), symbol)
+        return pick(F.split(letters, ""), at)
 
     kinds, leads, forms, ends = zip(*FAMILIES)
     family = (F.col("id") % len(FAMILIES)).cast("int")

@@ -44,7 +44,9 @@ def fit_span_model(
     """
     sample = examples.select(or_empty().alias("text"), "spans").orderBy(F.hash("text"), "text").limit(max_examples)
     candidate = F.col("candidate")
-    is_true = F.exists("spans", lambda s: (s.kind == candidate.kind) & (s.start == candidate.start) & (s.end == candidate.end))
+    is_true = F.exists(
+        "spans", lambda s: (s.kind == candidate.kind) & (s.start == candidate.start) & (s.end == candidate.end)
+    )
     labelled = sample.withColumn("candidate", F.explode(propose(F.col("text")))).where(~candidate.is_base)
     labelled = labelled.select(
         "candidate", F.when(is_true, 1.0).otherwise(0.0).alias("label"), (F.xxhash64("text") % 3 == 0).alias("held_out")
@@ -56,7 +58,7 @@ def fit_span_model(
     training = labelled.where("NOT held_out").select("label", array_to_vector(candidate.features).alias("features"))
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=4, seed=0)
     margin_sql = _as_sql(booster.setCheckpointInterval(-1).fit(training))
-    scored = labelled.where("held_out").select(candidate.kind.alias("kind"), "label", _margin(margin_sql).alias("margin"))
+    scored = labelled.where("held_out").select("candidate.kind", "label", _margin(margin_sql).alias("margin"))
     scored = materialize(scored, "margins")
     curve = IsotonicRegression(featuresCol="margin").fit(scored)
     model = SpanModel(margin_sql, curve.boundaries.tolist(), curve.predictions.tolist(), {})

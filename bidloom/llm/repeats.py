@@ -44,8 +44,8 @@ def remove_repeats(docs: DataFrame, span: int = 400, crowd: int = 2000) -> DataF
     data = or_empty().cast("binary")
     texts = docs.select(doc_id(), F.xxhash64(data).alias("version"), data.alias("data"))
     covered = _covered(_pieces_with_shared_anchors(texts, span), DOCUMENT, span, span - anchor_bytes(span) + 1, crowd)
-    covered = settle(covered.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("covered")), "covered")
-    marked = lookup_join(texts, covered, DOCUMENT, "left", nulls_match=True)
+    covered = covered.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("covered"))
+    marked = lookup_join(texts, settle(covered, "covered"), DOCUMENT, "left", nulls_match=True)
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return marked.select("doc_id", "data", F.sort_array("covered").alias("covered")).mapInArrow(_cut_out, schema)
 
@@ -59,7 +59,8 @@ def _pieces_with_shared_anchors(texts: DataFrame, span: int) -> DataFrame:
     wanted = wanted.agg(F.collect_set(F.struct("start", "windows", "lead", "anchor", "times")).alias("cuts"))
 
     def with_bytes(data: Column) -> Column:
-        return F.transform(F.sort_array("cuts"), lambda c: c.withField("data", _part(data, c.start, c.windows + span - 1)))
+        ordered = F.sort_array("cuts")
+        return F.transform(ordered, lambda cut: cut.withField("data", _part(data, cut.start, cut.windows + span - 1)))
 
     cut_up = lookup_join(texts, wanted, DOCUMENT, nulls_match=True)
     return cut_up.select(*DOCUMENT, F.inline(let(F.col("data"), with_bytes)))
