@@ -25,7 +25,8 @@ def compared(spark):
     versions = spark.createDataFrame(rows, "old string, new string, gone array<string>, come array<string>")
     digests = {name: F.sort_array(F.transform(name, lambda line: F.xxhash64(line))) for name in ("gone", "come")}
     versions = compare_versions(versions.withColumns({**digests, "fingerprint": F.lit(1)}), "old", ["new"])
-    return versions.withColumn("stored", subtract_fingerprints(F.col("fingerprint"), F.col("new_fingerprint"))).collect()
+    from_stored = subtract_fingerprints(F.col("fingerprint"), F.col("new_fingerprint"))
+    return versions.withColumn("stored", from_stored).collect()
 
 
 def test_peeling_recovers_exactly_the_differing_paragraphs(compared):

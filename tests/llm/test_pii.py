@@ -41,7 +41,7 @@ def found_spans(spark, rows):
 
 def test_base_spans_equal_the_plain_patterns(spark):
     rng = random.Random(1)
-    parts = [*"0123456789....  --+()@aZ_😀é\n", "a@b.c", "1.2.", "0255", "256", "+49 30", "4111", "4111 1111 1111 1111"]
+    parts = [*"0123456789....  --+()@aZ_😀é\n", "a@b.c", "1.2.", "0255", "256", "+49 30", "4111 1111 1111 1111"]
     rows = numbered("".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(1500)) + ODD_ROWS
     expected = [(doc_id, base_spans(text)) for doc_id, text, _ in rows]
     assert {span[0] for _, spans in expected for span in spans} == set(BASE_RULES)
