@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Salting aims at this many rows per task, and spreads this many of the heaviest keys; the rest join as usual.
+from bidloom.sources.scratch import materialize
+
+# A key is cut into parts of a quarter of the average task, but none smaller than this.
 ROWS_PER_SALT = 500_000
-MOST_SALTED_KEYS = 1000
+SALTS_PER_TASK = 4
 
 
 def lookup_join(
@@ -24,7 +26,7 @@ def lookup_join(
     A larger one is joined by shuffle, and adaptive execution splits the hot partitions. It can do that only
     when both sides are shuffled for this join alone, and not if one arrives partitioned from a grouping or
     another join on the same key. Joining on a salt as well, even one with a single value, gives the join a
-    partitioning of its own. In a session without adaptive skew handling, hot keys get many salt values.
+    partitioning of its own. In a session that would not notice the skew, hot keys get many salt values.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if _splits_skewed_joins(rows.sparkSession):
@@ -39,17 +41,34 @@ def lookup_join(
 
 
 def _splits_skewed_joins(spark: SparkSession) -> bool:
+    """Beyond some number of partitions Spark reports averaged block sizes, unless it is told to keep outliers."""
     settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
-    return all(spark.conf.get(setting).lower() == "true" for setting in settings)
+    if any(spark.conf.get(setting).lower() != "true" for setting in settings):
+        return False
+    if _shuffle_partitions(spark) <= int(spark.conf.get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000")):
+        return True
+    return float(spark.sparkContext.getConf().get("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Spread the rows of each hot key over several values of ``_salt``, and repeat its lookup rows for each."""
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
-    hot = rows.groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
-    heaviest = hot.orderBy(F.desc("count")).take(MOST_SALTED_KEYS)
-    sizes = F.create_map(*(F.lit(number) for row in heaviest for number in row)).cast("map<bigint,bigint>")
-    salts = F.ceil(F.coalesce(sizes[key], F.lit(1)) / ROWS_PER_SALT)
+    """Spread the rows of every hot key over several values of ``_salt``, and repeat its lookup rows for each.
+
+    Fewer than ``SALTS_PER_TASK`` keys per partition can be hot, however many rows there are, so they are broadcast.
+    """
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys)).alias("_key")
+    counts = rows.groupBy(key).count()
+    even_part = counts.select(F.sum("count")).scalar() / (SALTS_PER_TASK * _shuffle_partitions(rows.sparkSession))
+    parts = F.ceil(F.col("count") / F.greatest(even_part, F.lit(ROWS_PER_SALT)))
+    hot = F.broadcast(materialize(counts.select("_key", parts.alias("_salts")).where("_salts > 1"), "hot-keys"))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.select("*", key).join(hot, "_key", "left").withColumn("_salt", salt).drop("_key", "_salts")
+
     # A task's number stays the same when it is retried, which a random salt would not.
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    return spread, lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted(rows, F.spark_partition_id() % salts), salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
