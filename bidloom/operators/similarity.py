@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from bidloom.operators.joins import lookup_join
 from bidloom.operators.windows import SplitWindow
+from bidloom.sources.scratch import materialize
+
+PAIR = ["small", "large", "small_size", "large_size"]
+ITEMS_PER_KEY = 3
 
 
 def one_edit_pairs(left: DataFrame, left_text: str, right: DataFrame, right_text: str) -> DataFrame:
@@ -31,7 +35,7 @@ def one_edit_pairs(left: DataFrame, left_text: str, right: DataFrame, right_text
     )
 
 
-def similar_sets(members: DataFrame, threshold: float, min_shared: int = 1) -> DataFrame:
+def similar_sets(members: DataFrame, threshold: float, min_shared: int = 1, small_size: int = 20) -> DataFrame:
     """All pairs of sets with a Jaccard similarity of ``threshold`` or more and ``min_shared`` common items.
 
     ``members`` holds distinct non-null ``(set_id, item)`` rows. The result has ``set_a < set_b``,
@@ -39,26 +43,61 @@ def similar_sets(members: DataFrame, threshold: float, min_shared: int = 1) -> D
 
     Candidates come from prefix filtering (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
     duplicate detection", 2008): with items ordered rarest first, similar sets must meet early in both.
-    So a set's most popular items propose no pairs, yet they count when a candidate is verified. No set
-    is ever gathered into one row or task.
+    So a set's most popular items propose no pairs, yet they count when a candidate is verified. Sets of up to
+    ``small_size`` items often have no rare one, so among themselves they meet on several items at once. Larger
+    sets are never gathered into one row or task. ``small_size`` does not change the result.
     """
     bound = Fraction(threshold).limit_denominator(10_000)
     popularity = members.groupBy("item").agg(F.count("*").alias("popularity"))
     rarest_first = SplitWindow(["set_id"], ["popularity", "item"])
     members = rarest_first.split(lookup_join(members, popularity, "item"))
-    ranked = rarest_first.apply(
-        members, position=rarest_first.row_number(), size=rarest_first.group_sum(F.lit(1))
+    ranked = rarest_first.apply(members, position=rarest_first.row_number(), size=rarest_first.group_sum(F.lit(1)))
+    ranked = materialize(ranked.select("item", "set_id", "size", "position").where(f"size >= {min_shared}"), "ranked")
+
+    among_small = _overlaps_of_small_sets(ranked.where(F.col("size") <= small_size), bound, min_shared)
+    with_large = _overlaps_with_large_sets(ranked.where(_at_least("size", bound, F.lit(small_size))), bound, small_size)
+    return (
+        among_small.unionByName(with_large)
+        .where((F.col("shared") >= min_shared) & _reaches("shared", bound))
+        .select(
+            F.least("small", "large").alias("set_a"),
+            F.greatest("small", "large").alias("set_b"),
+            "shared",
+            F.expr("shared / (small_size + large_size - shared)").alias("similarity"),
+        )
     )
-    # Sets whose first common item is this one share at most the items from here on.
-    ranked = ranked.select("item", "set_id", "size", (F.col("size") - F.col("position") + 1).alias("rest"))
-    ranked = ranked.where(F.col("rest") >= min_shared)
-    smaller = ranked.where(_at_least("rest", 2 * bound / (1 + bound), F.col("size")))
-    larger = ranked.where(_at_least("rest", bound, F.col("size")))
 
-    def reaches(shared: str) -> Column:
-        return _at_least(shared, bound, F.col("small_size") + F.col("large_size") - F.col(shared))
 
-    pair = ["small", "large", "small_size", "large_size"]
+def _overlaps_of_small_sets(ranked: DataFrame, bound: Fraction, min_shared: int) -> DataFrame:
+    """Sets that must share n items have their first k common ones among all but their last n - k.
+
+    Each set is keyed by every choice of k such items, and a pair goes on from the key of its first k alone.
+    """
+    together = min(min_shared, ITEMS_PER_KEY)
+    ordered = F.sort_array(F.collect_list(F.struct("position", "item")))["item"]
+    sets = ranked.groupBy("set_id", "size").agg(ordered.alias("items"))
+
+    def keyed(side: str, share: Fraction) -> DataFrame:
+        by_share = F.expr(f"(size * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
+        spare = (F.col("size") - F.greatest(by_share, F.lit(min_shared))).cast("int")
+        choices = sets.withColumn("place0", F.lit(0))
+        for nth in range(1, together + 1):
+            places = F.sequence(F.col(f"place{nth - 1}") + 1, spare + nth)
+            choices = choices.withColumn(f"place{nth}", F.explode(places))
+        key = F.array(*(F.element_at("items", F.col(f"place{nth}")) for nth in range(1, together + 1)))
+        return choices.select(key, "set_id", "size", "items").toDF("key", side, f"{side}_size", f"{side}_items")
+
+    sides = keyed("large", bound), keyed("small", 2 * bound / (1 + bound))
+    common = F.array_intersect("small_items", "large_items")
+    pairs = lookup_join(*sides, "key").where(_is_ordered() & (F.slice(common, 1, together) == F.col("key")))
+    return pairs.select(*PAIR, F.size(common).cast("long").alias("shared"))
+
+
+def _overlaps_with_large_sets(ranked: DataFrame, bound: Fraction, small_size: int) -> DataFrame:
+    # Sets whose first common item is this one share at most the items from here on.
+    rests = ranked.select("item", "set_id", "size", (F.col("size") - F.col("position") + 1).alias("rest"))
+    smaller = rests.where(_at_least("rest", 2 * bound / (1 + bound), F.col("size")))
+    larger = rests.where(_at_least("rest", bound, F.col("size")) & (F.col("size") > small_size))
     candidates = (
         lookup_join(
             larger.toDF("item", "large", "large_size", "large_rest"),
@@ -66,25 +105,22 @@ def similar_sets(members: DataFrame, threshold: float, min_shared: int = 1) -> D
             "item",
         )
         .withColumn("at_most", F.least("small_rest", "large_rest"))
-        .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
-        .where(reaches("at_most"))
-        .select(*pair)
+        .where(_is_ordered() & _reaches("at_most", bound))
+        .select(*PAIR)
         .distinct()
     )
-    items = members.select("set_id", "item")
+    items = ranked.select("set_id", "item")
     offered = lookup_join(candidates, items.toDF("small", "item"), "small")
     common = lookup_join(offered, items.toDF("large", "item"), ["large", "item"], "left_semi")
-    return (
-        common.groupBy(*pair)
-        .agg(F.count("*").alias("shared"))
-        .where((F.col("shared") >= min_shared) & reaches("shared"))
-        .select(
-            F.least("small", "large").alias("set_a"),
-            F.greatest("small", "large").alias("set_b"),
-            "shared",
-            F.expr("shared / (small_size + large_size - shared)").alias("similarity"),
-        )
-    )
+    return common.groupBy(*PAIR).agg(F.count("*").alias("shared"))
+
+
+def _is_ordered() -> Column:
+    return F.struct("small_size", "small") < F.struct("large_size", "large")
+
+
+def _reaches(shared: str, bound: Fraction) -> Column:
+    return _at_least(shared, bound, F.col("small_size") + F.col("large_size") - F.col(shared))
 
 
 def _sharing_a_half(rows: DataFrame, text: str, others: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, product
 
+import pyarrow
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ from bidloom.operators.similarity import one_edit_pairs, similar_sets
 from bidloom.operators.windows import SplitWindow
 from tests.support import MANY_BLOCKS, SHUFFLE_JOINS, WITHOUT_ADAPTIVITY, largest_share, settings, values
 
+COALESCING = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
 
 @pytest.fixture
 def skewed(spark, monkeypatch):
@@ -44,6 +50,25 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, how, session):
         assert values(lookup_join(rows, lookup, "key", how)) == values(rows.join(lookup, "key", how))
 
 
+def test_a_hot_key_is_spread_where_averaged_block_sizes_would_hide_it(spark, skewed):
+    started_with, outliers = spark._jsc.sc().conf(), "spark.shuffle.accurateBlockSkewedFactor"
+    factor = started_with.get(outliers, "-1")
+    started_with.set(outliers, "-1")
+    try:
+        with settings(spark, SHUFFLE_JOINS | {"spark.sql.shuffle.partitions": "2001"} | COALESCING):
+            assert largest_share(lookup_join(*skewed, "key", "left")) < 0.1
+    finally:
+        started_with.set(outliers, factor)
+
+
+def test_every_hot_key_is_salted_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+    rows = spark.range(0, 1500 * 4, 1, 4).selectExpr("id % 1500 AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1500"}):
+        salted, _ = joins._salt_hot_keys(rows, rows, ["key"])
+    assert salted.distinct().count() == 1500 * 4
+
+
 def test_null_keys_match_only_on_request(skewed):
     assert lookup_join(*skewed, "key").where("key IS NULL").isEmpty()
     assert lookup_join(*skewed, "key", nulls_match=True).where("key IS NULL").count() == 11
@@ -123,8 +148,8 @@ def test_one_edit_pairs_are_all_found(spark):
     assert values(one_edit_pairs(with_junk, "a", side.toDF("b"), "b")) == expected
 
 
-@pytest.mark.parametrize(("threshold", "min_shared"), [(0.5, 3), (0.3, 1), (1.0, 2)])
-def test_similar_sets_are_all_found(spark, threshold, min_shared):
+@pytest.mark.parametrize(("threshold", "min_shared", "small_size"), [(0.5, 3, 20), (0.5, 4, 6), (0.3, 1, 4), (1, 2, 3)])
+def test_similar_sets_are_all_found(spark, threshold, min_shared, small_size):
     rng = random.Random(3)
     sets = [set(rng.choices(range(14), range(14, 0, -1), k=rng.randint(1, 12))) for _ in range(120)]
     sets += sets[:5]
@@ -136,7 +161,7 @@ def test_similar_sets_are_all_found(spark, threshold, min_shared):
     listed = [(number, item) for number, items in enumerate(sets) for item in items]
     members = spark.createDataFrame(listed, "set_id long, item long")
     with settings(spark, MANY_BLOCKS):
-        assert values(similar_sets(members, threshold, min_shared)) == expected != []
+        assert values(similar_sets(members, threshold, min_shared, small_size)) == expected != []
 
 
 def test_items_that_every_set_holds_propose_no_pairs(spark):
@@ -144,3 +169,17 @@ def test_items_that_every_set_holds_propose_no_pairs(spark):
     members = spark.range(50_000).selectExpr("id AS set_id", "explode(sequence(-3, 2)) AS slot")
     members = members.selectExpr("set_id", "if(slot < 0, slot, greatest(set_id, 1) * 3 + slot) AS item")
     assert values(similar_sets(members, 0.5, 3)) == [(0, 1, 6, 1.0)]
+
+
+def test_small_sets_of_popular_items_are_not_all_paired(spark):
+    # Each item is in some 1,300 sets, so pairing on single items would take a hundred million rows.
+    rng = random.Random(8)
+    sets = [sorted(rng.sample(range(300), 4)) for _ in range(100_000)]
+    holders = defaultdict(list)
+    for number, items in enumerate(sets):
+        for three in combinations(items, 3):
+            holders[three].append(number)
+    expected = {pair for numbers in holders.values() for pair in combinations(numbers, 2)}
+    listed = spark.createDataFrame(pyarrow.table({"set_id": range(len(sets)), "items": sets}))
+    pairs = similar_sets(listed.selectExpr("set_id", "explode(items) AS item"), 0.5, 3)
+    assert values(pairs, "set_a", "set_b") == sorted(expected)
