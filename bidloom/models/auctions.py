@@ -1,5 +1,6 @@
 """How the chance of winning at the exchange depends on inventory and price, and what to bid for it."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -18,9 +19,6 @@ MEASURES = ("fills", "non_zero_bids", "non_zero_bids_value_usd")
 # The variance of a row's log odds that no volume averages away. It keeps huge rows from deciding the fit.
 ROW_VARIANCE = 0.01
 
-# Up to this elasticity, the power of any price that the fact can hold is a finite, non-zero double.
-STEEPEST = 5.0
-
 
 @dataclass(frozen=True)
 class WinCurve:
@@ -36,8 +34,9 @@ class WinCurve:
             {"bid_cpm": kpi("bid_cpm"), "losses": F.col("non_zero_bids") - F.col("fills")}
         )
         elasticity = _elasticity(auctions, ["domain_name", *context])
-        misses = F.greatest("losses", F.lit(0.5)) * F.pow("bid_cpm", elasticity)
-        return cls(elasticity, OddsModel.fit(auctions.withColumns({"hits": F.col("fills"), "misses": misses}), context))
+        log_misses = F.log(F.greatest("losses", F.lit(0.5))) + elasticity * F.log("bid_cpm")
+        outcomes = auctions.withColumns({"hits": F.col("fills"), "log_misses": log_misses})
+        return cls(elasticity, OddsModel.fit(outcomes, context))
 
 
 def score_win_rates(bids: DataFrame, first_scored_day: date) -> DataFrame:
@@ -46,9 +45,9 @@ def score_win_rates(bids: DataFrame, first_scored_day: date) -> DataFrame:
     curve = WinCurve.fit(bids.where(is_past), CONTEXT)
     keys = ["domain_name", *CONTEXT, "report_day"]
     inventory = _usable(bids.where(~is_past)).groupBy(*keys).agg(*totals(*MEASURES))
-    scored = curve.at_unit_price.with_odds(inventory.select(*keys, "fills", "non_zero_bids", kpi("bid_cpm")))
-    odds = F.col("odds") * F.pow("bid_cpm", curve.elasticity)
-    return scored.withColumn("predicted_rate", rate_from(odds)).drop("odds")
+    scored = curve.at_unit_price.with_log_odds(inventory.select(*keys, "fills", "non_zero_bids", kpi("bid_cpm")))
+    log_odds = F.col("log_odds") + curve.elasticity * F.log("bid_cpm")
+    return scored.withColumn("predicted_rate", rate_from(log_odds)).drop("log_odds")
 
 
 def recommend_prices(bids: DataFrame, target_win_rate: float = 0.4) -> DataFrame:
@@ -68,12 +67,12 @@ def recommend_prices(bids: DataFrame, target_win_rate: float = 0.4) -> DataFrame
     )
     price = F.lit(None)
     if curve.elasticity > 0:
-        uplift = F.try_divide(F.lit(target_win_rate / (1 - target_win_rate)), "odds")
-        price = F.ceil(F.pow(uplift, 1 / curve.elasticity).try_cast("decimal(27,15)"), 2)
+        shortfall = math.log(target_win_rate / (1 - target_win_rate)) - F.col("log_odds")
+        price = F.ceil(F.exp(shortfall / curve.elasticity).try_cast("decimal(27,15)"), 2)
     recommended = F.col("recommended_cpm")
     seen = recommended.between(F.col("lowest"), F.col("highest"))
     return (
-        curve.at_unit_price.with_odds(inventory)
+        curve.at_unit_price.with_log_odds(inventory)
         .withColumn("recommended_cpm", F.when(price < 0.01, 0.01).otherwise(price).cast("double"))
         .select(
             *keys,
@@ -103,5 +102,4 @@ def _elasticity(auctions: DataFrame, cell: Sequence[str]) -> float:
         F.expr("sum(w * x * x) - sum(w * x) * sum(w * x) / sum(w)").alias("variation"),
     )
     # The added 1 is a standard normal prior, which yields a slope of 0 where prices never vary.
-    slope = moments.select(F.sum("covariation") / (F.sum("variation") + 1)).first()[0] or 0.0
-    return max(-STEEPEST, min(slope, STEEPEST))
+    return moments.select(F.sum("covariation") / (F.sum("variation") + 1)).first()[0] or 0.0

@@ -19,9 +19,10 @@ def score_click_rates(cpr: DataFrame, first_scored_day: date) -> DataFrame:
     clicks, tracked = F.col("clicks"), F.col("impressions_with_click_macro")
     usable = cpr.where((tracked > 0) & clicks.between(0, tracked))
     is_past = F.col("report_day") < first_scored_day
-    history = usable.where(is_past).withColumns({"hits": clicks, "misses": F.greatest(tracked - clicks, F.lit(0.5))})
+    misses = F.greatest(tracked - clicks, F.lit(0.5))
+    history = usable.where(is_past).withColumns({"hits": clicks, "log_misses": F.log(misses)})
     inventory = usable.where(~is_past).groupBy("domain_name", *CONTEXT).agg(
         *totals("clicks", "impressions_with_click_macro")
     )
-    scored = OddsModel.fit(history, CONTEXT).with_odds(inventory)
-    return scored.withColumn("predicted_rate", rate_from(F.col("odds"))).drop("odds")
+    scored = OddsModel.fit(history, CONTEXT).with_log_odds(inventory)
+    return scored.withColumn("predicted_rate", rate_from(F.col("log_odds"))).drop("log_odds")

@@ -1,5 +1,6 @@
-"""A model of success rates that holds up on thin and unseen inventory."""
+"""A model of success rates that holds up on thin and unseen inventory. It computes in logarithms throughout."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,18 +10,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.functions.aggregates import totals
-from bidloom.functions.ratios import safe_divide
+from bidloom.functions.aggregates import total
 from bidloom.operators.joins import lookup_join
-from bidloom.sources.scratch import materialize
+from bidloom.sources.scratch import materialize, materialize_counted
 
 # A factor starts at 1, with the weight of this many hits.
 DOMAIN_PRIOR_HITS = 4.0
 CELL_PRIOR_HITS = 40.0
 
-# The regression has one term for each of the commonest context values; cells absorb any rarer one.
-CONTEXT_TERMS = 256
-
 # The variance of a context's log odds that comes from which domains happen to trade in it.
 CONTEXT_VARIANCE = 0.02
 
@@ -29,72 +26,96 @@ CONTEXT_VARIANCE = 0.02
 class OddsModel:
     """Odds of a hit = context odds x domain factor x cell factor, where a cell is a domain in one context.
 
-    The context odds come from a log-linear regression on columns such as channel and country. Each factor is
-    the ratio of observed to expected hits, shrunk towards 1 (a Poisson-gamma posterior mean). So a busy cell
-    speaks for itself, a thin one leans on its domain, and a new domain gets the odds of its context.
+    The context odds come from a log-linear regression with a term for every value of columns such as channel and
+    country. Each factor is the ratio of observed to expected hits, shrunk towards 1 (a Poisson-gamma posterior
+    mean). So a busy cell speaks for itself, a thin one leans on its domain, and a new domain gets the odds of its
+    context.
     """
 
     context: Sequence[str]
     regression: PipelineModel | None
-    domain_factors: DataFrame
-    cell_factors: DataFrame
+    domain_effects: DataFrame
+    cell_effects: DataFrame
 
     @classmethod
     def fit(cls, outcomes: DataFrame, context: Sequence[str]) -> "OddsModel":
-        """Learn from rows of ``domain_name``, the context columns, ``hits`` and positive ``misses``."""
+        """Learn from rows of ``domain_name``, the context columns, ``hits`` and ``log_misses``."""
         cell = ["domain_name", *context]
-        cells = materialize(outcomes.groupBy(*cell).agg(*totals("hits", "misses")), "cells")
+        cells = materialize(_pooled(outcomes, cell, "log_misses"), "cells")
         regression = _fit_regression(cells, context)
-        expected = _with_context_odds(cells, regression, context).withColumn("expected", F.expr("odds * misses"))
-        domains = expected.groupBy("domain_name").agg(
-            _shrunk(F.sum("hits"), F.sum("expected"), DOMAIN_PRIOR_HITS).alias("domain_factor")
+        expected = _with_context_odds(cells, regression, context).selectExpr("*", "log_odds + log_misses AS expected")
+        domains = _pooled(expected, ["domain_name"], "expected").select(
+            "domain_name", _log_factor(F.col("expected"), DOMAIN_PRIOR_HITS).alias("domain_effect")
         )
-        cell_factor = _shrunk(F.col("hits"), F.expr("expected * domain_factor"), CELL_PRIOR_HITS)
+        cell_effect = _log_factor(F.expr("expected + domain_effect"), CELL_PRIOR_HITS)
         adjusted = lookup_join(expected, domains, "domain_name")
-        return cls(context, regression, domains, adjusted.select(*cell, cell_factor.alias("cell_factor")))
+        return cls(context, regression, domains, adjusted.select(*cell, cell_effect.alias("cell_effect")))
 
-    def with_odds(self, inventory: DataFrame) -> DataFrame:
-        """Add the predicted ``odds``, never null, to rows that have the domain and context columns."""
+    def with_log_odds(self, inventory: DataFrame) -> DataFrame:
+        """Add ``log_odds`` to rows that have the domain and context columns: -∞ if no hit was ever seen."""
         scored = _with_context_odds(inventory, self.regression, self.context)
-        scored = lookup_join(scored, self.domain_factors, "domain_name", "left")
-        scored = lookup_join(scored, self.cell_factors, ["domain_name", *self.context], "left", nulls_match=True)
-        odds = F.expr("odds * coalesce(domain_factor, 1) * coalesce(cell_factor, 1)")
-        return scored.select(*inventory.columns, odds.alias("odds"))
+        scored = lookup_join(scored, self.domain_effects, "domain_name", "left")
+        scored = lookup_join(scored, self.cell_effects, ["domain_name", *self.context], "left", nulls_match=True)
+        log_odds = F.expr("log_odds + coalesce(domain_effect, 0) + coalesce(cell_effect, 0)")
+        return scored.select(*inventory.columns, F.coalesce(log_odds, F.lit(-math.inf)).alias("log_odds"))
 
 
-def rate_from(odds: Column) -> Column:
-    """The probability that the odds stand for."""
-    return odds / (1 + odds)
+def rate_from(log_odds: Column) -> Column:
+    """The probability that the log odds stand for."""
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _fit_regression(cells: DataFrame, context: Sequence[str]) -> PipelineModel | None:
     """A weighted ridge regression of each context's log odds, or None if there is no hit to learn from.
 
-    It is solved in one pass and a context's weight is bounded, so absurd counts can neither derail nor rule it.
+    A context's weight is bounded, so absurd counts can neither derail nor rule it. The penalty does not grow
+    with the number of contexts, so a rare value is held back by its own lack of evidence alone.
     """
-    overall = cells.select(safe_divide(F.sum("hits"), F.sum("misses"))).first()[0]
-    if not overall:
+    overall = _pooled(cells, [], "log_misses").first()
+    if not overall.hits:
         return None
     # Half a hit at the overall odds gives a context without hits a finite label.
-    hits, misses = F.sum("hits") + 0.5, F.sum("misses") + 0.5 / overall
-    contexts = cells.groupBy(_terms(context).alias("terms")).agg(
-        F.log(hits / misses).alias("label"), (1 / (1 / hits + CONTEXT_VARIANCE)).alias("weight")
+    hits = F.col("hits") + 0.5
+    log_misses = _log_sum(F.col("log_misses"), F.lit(overall.log_misses + math.log(0.5 / overall.hits)))
+    contexts = _pooled(cells, context, "log_misses").select(
+        _terms(context).alias("terms"),
+        (F.log(hits) - log_misses).alias("label"),
+        (1 / (1 / hits + CONTEXT_VARIANCE)).alias("weight"),
     )
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=CONTEXT_TERMS)
-    ridge = LinearRegression(weightCol="weight", regParam=1e-3, standardization=False, solver="normal")
+    contexts, count = materialize_counted(contexts, "contexts")
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=count * len(context))
+    penalty = 1 / contexts.agg(F.sum("weight")).first()[0]
+    ridge = LinearRegression(weightCol="weight", regParam=penalty, standardization=False)
     return Pipeline(stages=[encoder, ridge]).fit(contexts)
 
 
 def _with_context_odds(rows: DataFrame, regression: PipelineModel | None, context: Sequence[str]) -> DataFrame:
     if regression is None:
-        return rows.withColumn("odds", F.lit(0.0))
+        return rows.withColumn("log_odds", F.lit(None).cast("double"))
     predicted = regression.transform(rows.withColumn("terms", _terms(context)))
-    return predicted.select(*rows.columns, F.exp("prediction").alias("odds"))
+    return predicted.select(*rows.columns, F.col("prediction").alias("log_odds"))
 
 
 def _terms(context: Sequence[str]) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in context))
 
 
-def _shrunk(hits: Column, expected: Column, prior_hits: float) -> Column:
-    return (hits + prior_hits) / (expected + prior_hits)
+def _pooled(rows: DataFrame, keys: Sequence[str], logged: str) -> DataFrame:
+    """Per key, the sum of ``hits``, and the logarithm of the sum of the amounts whose logarithms are ``logged``.
+
+    Amounts of similar magnitude are added up first, scaled to where doubles can hold them. Usually that is all.
+    """
+    scale = F.col("scale")
+    alike = rows.groupBy(*keys, F.round(logged, -2).alias("scale"))
+    partial = alike.agg(total("hits"), F.sum(F.exp(F.col(logged) - F.round(logged, -2))).alias("scaled"))
+    summed = F.aggregate(F.collect_list(scale + F.log("scaled")), F.lit(-math.inf), _log_sum)
+    return partial.groupBy(*keys).agg(total("hits"), summed.alias(logged))
+
+
+def _log_sum(first: Column, second: Column) -> Column:
+    """``log(exp(first) + exp(second))``, which cannot overflow in this form."""
+    return F.greatest(first, second) + F.log1p(F.exp(-F.abs(first - second)))
+
+
+def _log_factor(log_expected: Column, prior_hits: float) -> Column:
+    return F.log(F.col("hits") + prior_hits) - _log_sum(log_expected, F.lit(math.log(prior_hits)))

@@ -40,9 +40,11 @@ def domain_segments(spark: SparkSession, location: str) -> DataFrame:
     return segment_domains(read_table(spark, location, BID_DAILY))
 
 
-def publisher_revenue_forecast(spark: SparkSession, location: str, report_day: date = REPORT_DAY) -> DataFrame:
-    """Each publisher's revenue forecast for the week from the report day, beside what came in."""
-    return forecast_revenue(read_table(spark, location, CPR_DAILY), report_day)
+def publisher_revenue_forecast(
+    spark: SparkSession, location: str, report_day: date = REPORT_DAY, lookback: int = 28
+) -> DataFrame:
+    """Each publisher's forecast from its last ``lookback`` days for the week from the report day, and what came in."""
+    return forecast_revenue(read_table(spark, location, CPR_DAILY), report_day, lookback=lookback)
 
 
 def suspect_traffic_scores(spark: SparkSession, location: str) -> DataFrame:

@@ -1,55 +1,47 @@
 """Suggestions of a top taxonomy tier for domains that nobody has classified."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.functions.predicates import not_null
-from bidloom.plans.dimension import category_tokens
+from bidloom.operators.joins import lookup_join
+from bidloom.plans.dimension import category_tokens, top_tiers
 from bidloom.sources.scratch import materialize
 
-# The model knows at most this many terms, the commonest, so its size does not grow with the source.
-MOST_TERMS = 1 << 15
+# How often each term is taken to occur in each tier before anything is seen.
+SMOOTHING = 0.1
 
 
 def suggest_tiers(source: DataFrame) -> DataFrame:
     """Predict every domain's tier by naive Bayes on the words of its name and the categories that it lists.
 
     ``subset`` is ``unlabelled`` without a known tier. Labelled domains whose name length is divisible by five
-    are held out as ``test``, so the output itself shows how often the suggestions are right.
+    are held out as ``test``, so the output itself shows how often the suggestions are right. The model is a
+    table of counts that is applied by a join, so it knows every term, however many there are.
     """
-    domains = materialize(_described(source), "domains")
-    columns = ["domain_name", "known_tier", "subset"]
-    training = domains.where(F.col("subset") == "train")
-    examples = training.count()
-    if not examples:
-        return domains.select(*columns, F.lit(None).cast("string").alias("predicted_tier"))
-    stages = [
-        StringIndexer(inputCol="known_tier", outputCol="label"),
-        # Most words occur in one name only and say nothing about any other.
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MOST_TERMS, minDF=min(2, examples)),
-        NaiveBayes(smoothing=0.1),
-    ]
-    tiers, encoder, classifier = Pipeline(stages=stages).fit(training).stages
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_tier", labels=tiers.labelsArray[0])
-    return namer.transform(classifier.transform(encoder.transform(domains))).select(*columns, "predicted_tier")
-
-
-def _described(source: DataFrame) -> DataFrame:
-    """One row per domain with its terms, among them one that all share, so that the vocabulary is never empty.
-
-    Categories are hashed before they are gathered, which bounds a domain's set.
-    """
-    token = F.col("metacategory_id")
-    category = F.when(token != "", F.pmod(F.hash(token), F.lit(MOST_TERMS)).cast("string"))
-    words = F.regexp_extract_all(F.lower("domain_name"), F.lit(r"\p{L}+"), 0)
     subset = F.when(F.isnull("known_tier"), "unlabelled").when(F.length("domain_name") % 5 == 0, "test")
-    return (
-        category_tokens(source.where(not_null("domain_name")))
-        .groupBy("domain_name")
-        .agg(F.min("iab2_tier_1_name").alias("known_tier"), F.collect_set(category).alias("terms"))
-        .withColumn("terms", F.array_union("terms", F.array_append(words, "*")))
-        .withColumn("subset", subset.otherwise("train"))
-    )
+    domains = top_tiers(source).toDF("domain_name", "known_tier").withColumn("subset", subset.otherwise("train"))
+    terms = materialize(lookup_join(_terms(source), domains, "domain_name"), "terms")
+    counts = terms.where("subset = 'train'").groupBy("term", F.col("known_tier").alias("tier")).count()
+    counts = materialize(counts, "term-counts")
+    vocabulary = counts.select("term").distinct()
+
+    # A tier's score starts as if it had none of the domain's known terms, and rises with each that it has.
+    smoothed_total = F.col("total") + SMOOTHING * vocabulary.select(F.count("*")).scalar()
+    tiers = counts.groupBy("tier").agg(F.sum("count").alias("total"), F.log(F.max("count")).alias("prior"))
+    tiers = tiers.withColumn("per_absent_term", F.log(SMOOTHING / smoothed_total))
+    rises = lookup_join(terms, counts, "term").groupBy("domain_name", "tier")
+    rises = rises.agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("rise"))
+    known_terms = lookup_join(terms, vocabulary, "term", "left_semi").groupBy("domain_name").count()
+    # Rounding keeps the order of additions from deciding a tie.
+    rank = F.expr("struct(round(prior + count * per_absent_term + rise, 9), tier)")
+    scored = lookup_join(lookup_join(rises, known_terms, "domain_name"), tiers, "tier")
+    best = scored.groupBy("domain_name").agg(F.max_by("tier", rank).alias("predicted_tier"))
+    return domains.join(best, "domain_name", "left")
+
+
+def _terms(source: DataFrame) -> DataFrame:
+    """Distinct ``(domain_name, term)``. All domains share the term ``*``, so each meets every tier, and counts it."""
+    words = F.array_append(F.regexp_extract_all(F.lower("domain_name"), F.lit(r"\p{L}+"), 0), "*")
+    listed = category_tokens(source).where("metacategory_id != ''")
+    categories = listed.select("domain_name", F.concat(F.lit("#"), "metacategory_id").alias("term"))
+    return categories.union(source.select("domain_name", F.explode(words))).distinct()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidloom.models import queries
-from bidloom.models.auctions import recommend_prices, score_win_rates
+from bidloom.models.auctions import WinCurve, recommend_prices, score_win_rates
 from bidloom.models.clicks import score_click_rates
 from bidloom.models.forecast import forecast_revenue
 from bidloom.models.segments import FEATURES
@@ -78,6 +78,18 @@ def test_thin_inventory_leans_on_its_domain_and_unseen_inventory_on_its_context(
     assert dict(values(scored, "domain_name", "predicted_rate")) == pytest.approx(expected, rel=0.15)
 
 
+def test_the_rarest_of_many_context_values_still_moves_its_prediction(spark):
+    def row(domain, country, channel, day, clicks):
+        keys = {"domain_name": domain, "country": country, "channel": channel, "report_day": SPLIT + timedelta(day)}
+        return {**keys, "clicks": clicks, "impressions_with_click_macro": 10_000}
+
+    past = [row(str(n), str(n), channel, -1, 10) for n in range(600) for channel in "AB"]
+    past.append(row("x", "rare", "A", -1, 500))
+    later = [row("unseen", country, "B", 0, 0) for country in ("0", "rare")]
+    scored = score_click_rates(frame(spark, CPR_DAILY, *past, *later), SPLIT)
+    assert dict(values(scored, "country", "predicted_rate")) == pytest.approx({"0": 0.001, "rare": 0.05}, rel=0.4)
+
+
 def auctions(spark, win_rate):
     """Bids of three domains, each at prices around its own level."""
     rows = [
@@ -102,6 +114,19 @@ def test_recommended_prices_recover_a_planted_win_curve(spark):
     ]
 
 
+def test_a_very_steep_win_curve_is_fitted_as_it_is(spark):
+    # At prices of a million, a slope of 60 is far beyond what a double could hold as a power.
+    def row(number):
+        step = (number % 21 - 10) / 100
+        fills, value = round(100_000 / (1 + math.exp(-60 * step))), Decimal(round(10**11 * math.exp(step)))
+        return {"domain_name": "a", "non_zero_bids": 100_000, "fills": fills, "non_zero_bids_value_usd": value}
+
+    bids = frame(spark, BID_DAILY, *map(row, range(2100)))
+    assert WinCurve.fit(bids, ["country"]).elasticity == pytest.approx(60, rel=0.01)
+    expected = 10**6 * math.exp(math.log(9) / 60)
+    assert values(recommend_prices(bids, 0.9), "recommended_cpm") == [(pytest.approx(expected, rel=0.001),)]
+
+
 def test_no_price_is_recommended_if_paying_more_wins_less(spark):
     advice = recommend_prices(auctions(spark, lambda price: 1 / (1 + price)))
     assert values(advice, "recommended_cpm", "evidence") == [(None, "none")] * 3
@@ -147,6 +172,16 @@ def test_only_training_labels_are_ever_suggested(spark, known, predicted):
     assert values(suggest_tiers(frame(spark, DOMAIN_SOURCE, *rows)), "predicted_tier") == [(predicted,)] * 3
 
 
+def test_the_rarest_of_very_many_terms_still_decides_a_tier(spark):
+    def row(name, categories, tier):
+        return {"domain_name": name, "metacategory": ",".join(map(str, categories)), "iab2_tier_1_name": tier}
+
+    common = [row(f"{n:03}", range(n % 40, 40_000, 40), "News" if n < 42 else "Sport") for n in range(80)]
+    rare = [row("100", ["rare"], "Sport"), row("101", ["rare"], None), row("102", [], None)]
+    suggested = suggest_tiers(frame(spark, DOMAIN_SOURCE, *common, *rare)).where("subset = 'unlabelled'")
+    assert values(suggested, "domain_name", "predicted_tier") == [("101", "Sport"), ("102", "News")]
+
+
 def test_segments_are_tight_and_ordered_by_price(spark, locations):
     segmented = queries.domain_segments(spark, locations["sample"])
     features = """SELECT domain_name, ln(sum(non_zero_bids_value_usd) / sum(non_zero_bids)) AS log_price,
