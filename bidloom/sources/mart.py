@@ -9,6 +9,7 @@ that lists the folders and the schema of every table::
 
 Readers follow the latest manifest and so see all of a run or none of it. Nothing is overwritten or deleted.
 A mart takes one writer at a time; a run that finds itself overtaken fails instead of undoing the other.
+Its own folders are listed relative to the root, so it can be copied, or reached under several names.
 """
 
 import json
@@ -44,7 +45,7 @@ class Snapshot:
         manifest = json.loads(mart.files.read_text(mart.manifest_path(version))) if version else {}
         self.mart = mart
         self.version = version
-        self.folders: dict[str, list[str]] = manifest.get("folders", {})
+        self.folders = {name: list(map(mart.resolve, stored)) for name, stored in manifest.get("folders", {}).items()}
         self.tables = {name: _table_from(name, layout) for name, layout in manifest.get("tables", {}).items()}
         self.marks: dict[str, Any] = manifest.get("marks", {})
 
@@ -155,6 +156,10 @@ class Mart:
         """A new, empty mart in the shared scratch folder."""
         return cls(spark, scratch_path(spark, "mart"))
 
+    def resolve(self, folder: str) -> str:
+        """The full URI of a folder as a manifest names it."""
+        return folder if re.match(r"[\w+.-]+:/", folder) else f"{self.root}/{folder}"
+
     def manifest_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
 
@@ -186,7 +191,8 @@ class Mart:
     def publish(self, draft: Draft) -> None:
         """Create the manifest that follows the draft's version, unless another run has done so."""
         tables = {name: _layout_of(table) for name, table in draft.tables.items()}
-        manifest = json.dumps({"folders": draft.folders, "marks": draft.marks, "tables": tables})
+        folders = {name: [f.removeprefix(f"{self.root}/") for f in full] for name, full in draft.folders.items()}
+        manifest = json.dumps({"folders": folders, "marks": draft.marks, "tables": tables})
         if not self.files.create(self.manifest_path(draft.version + 1), manifest):
             raise ConcurrentCommit(f"{self.root} has changed since version {draft.version}")
 

@@ -1,10 +1,11 @@
+import shutil
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from bidloom.sources.mart import ConcurrentCommit, partitions_of
+from bidloom.sources.mart import ConcurrentCommit, Mart, partitions_of
 from bidloom.tables import DAY, INTEGER, Table, fields
 from tests.support import frame, physical_plan, values
 
@@ -80,6 +81,16 @@ def test_unused_folders_are_the_replaced_and_abandoned_ones(loaded):
     assert loaded.snapshot().unused_folders() == replaced + abandoned.folders[FLAT.name]
 
 
+@pytest.mark.parametrize("alias", [shutil.copytree, lambda root, link: link.symlink_to(root)])
+def test_a_mart_under_another_name_reads_the_same_and_lists_nothing_live_as_unused(loaded, tmp_path, alias):
+    before = values(loaded.read(DAILY))
+    alias(tmp_path / "mart", tmp_path / "elsewhere")
+    elsewhere = Mart(loaded.spark, str(tmp_path / "elsewhere"))
+    assert values(elsewhere.read(DAILY)) == before
+    assert all("/elsewhere/" in file for file in elsewhere.read(DAILY).inputFiles())
+    assert elsewhere.snapshot().unused_folders() == []
+
+
 def test_partitions_are_found_and_pruned(loaded):
     assert set(partitions_of(DAILY, loaded.read(DAILY))) == {"2025-04-07", "2025-04-08", None}
     assert "PartitionFilters: [isnotnull(day" in physical_plan(loaded.read(DAILY).where("day = '2025-04-07'"))
