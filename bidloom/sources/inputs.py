@@ -4,9 +4,13 @@ A *location* is a folder that holds one ``<table>.parquet`` file or directory pe
 ``catalog:<database>`` for tables and views in the session's catalog.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidloom.sources.files import Files
+from bidloom.sources.footers import stored_layouts
 from bidloom.tables import Table
 
 CATALOG_PREFIX = "catalog:"
@@ -53,31 +57,35 @@ def stream_table(spark: SparkSession, location: str, table: Table, files_per_bat
     return reader.schema(table.schema).parquet(path).selectExpr(*table.columns)
 
 
-def check_tables(spark: SparkSession, location: str, *tables: Table) -> None:
-    """Raise :class:`SchemaError` naming every missing table, missing column and wrong type.
+def check_tables(spark: SparkSession, location: str, *tables: Table, days: Collection[date] | None = None) -> None:
+    """Raise :class:`SchemaError` naming every missing table, and every column that some file lacks or mistypes.
 
     A read with a declared schema would fill a missing column with nulls, and a job would then publish
-    nonsense without failing. Extra columns are fine.
+    nonsense without failing. Extra columns are fine. Of a table with folders by ``report_day``, only the files
+    of the given ``days`` are opened.
     """
-    problems = [problem for table in tables for problem in _problems(spark, location, table)]
+    problems = [problem for table in tables for problem in _problems(spark, location, table, days)]
     if problems:
         raise SchemaError("; ".join(problems))
 
 
-def _problems(spark: SparkSession, location: str, table: Table) -> list[str]:
+def _problems(spark: SparkSession, location: str, table: Table, days: Collection[date] | None) -> list[str]:
     if not table_exists(spark, location, table):
         return [f"table {table.name} is missing from {location}"]
-    path = parquet_path(location, table)
-    stored = spark.read.parquet(path) if path else spark.table(_catalog_name(location, table))
-    found = {name.lower(): data_type for name, data_type in stored.dtypes}
-    problems = []
-    for field in table.fields:
-        declared = field.dataType.simpleString()
-        if field.name not in found:
-            problems.append(f"{table.name}.{field.name} is missing")
-        elif found[field.name] != declared:
-            problems.append(f"{table.name}.{field.name} is {found[field.name]}, not {declared}")
-    return problems
+    if path := parquet_path(location, table):
+        layouts = stored_layouts(spark, path, days)
+    else:
+        layouts = [(location, spark.table(_catalog_name(location, table)).dtypes)]
+    problems = {}
+    for place, columns in layouts:
+        found = {name.lower(): data_type for name, data_type in columns}
+        for field in table.fields:
+            declared = field.dataType.simpleString()
+            if field.name not in found:
+                problems.setdefault(f"{table.name}.{field.name} is missing", place)
+            elif found[field.name] != declared:
+                problems.setdefault(f"{table.name}.{field.name} is {found[field.name]}, not {declared}", place)
+    return [f"{problem} ({place})" for problem, place in problems.items()]
 
 
 def _catalog_name(location: str, table: Table) -> str:

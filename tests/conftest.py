@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample inputs in three sizes: sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", returncode=2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

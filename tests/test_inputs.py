@@ -1,4 +1,5 @@
 import tempfile
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -20,6 +21,26 @@ def test_every_schema_problem_is_named(spark, tmp_path):
     error.match("table bid_daily is missing")
 
 
+@pytest.mark.parametrize(
+    ("columns", "problem"),
+    [(fields(INTEGER, "id"), "type_name is missing"), (fields(TEXT, "id", "type_name"), "id is string, not bigint")],
+)
+def test_one_bad_file_among_good_ones_is_named(spark, tmp_path, columns, problem):
+    for table in (DEVICE_TYPE_DIM, Table(DEVICE_TYPE_DIM.name, columns), DEVICE_TYPE_DIM):
+        add_file(tmp_path, table, [{}])
+    with pytest.raises(SchemaError, match=f"device_type_dim.{problem} .*part-1.parquet"):
+        check_tables(spark, str(tmp_path), DEVICE_TYPE_DIM)
+
+
+def test_only_the_files_of_the_given_days_are_checked(spark, locations, tmp_path):
+    bids, path = read_table(spark, locations["odd"], BID_DAILY), str(tmp_path / "bid_daily.parquet")
+    for rows in (bids, bids.where("report_day = '2025-04-07'").drop("bid_spend_usd")):
+        rows.write.partitionBy("report_day").parquet(path, mode="append")
+    check_tables(spark, str(tmp_path), BID_DAILY, days=[date(2025, 4, 6)])
+    with pytest.raises(SchemaError, match="bid_daily.bid_spend_usd is missing"):
+        check_tables(spark, str(tmp_path), BID_DAILY, days=[date(2025, 4, 7)])
+
+
 def test_column_case_order_and_extras_do_not_matter(spark, tmp_path):
     stored = Table("device_type_dim", fields(TEXT, "note", "TYPE_NAME") + fields(INTEGER, "Id"))
     add_file(tmp_path, stored, [{"TYPE_NAME": "Phone", "Id": 1}])
