@@ -10,14 +10,23 @@ from pyspark.sql import functions as F
 from bidloom.functions.times import as_utc, instant_literal
 from bidloom.jobs.runs import RowChanges, write_together
 from bidloom.operators.merge import ACTION, INSERTED, UPDATED, Merge
-from bidloom.plans.dimension import blocking_keys, dimension_merge, edited_source, inserted_rows, next_dimension
+from bidloom.plans.dimension import (
+    blocking_keys,
+    category_tokens,
+    dimension_merge,
+    edited_source,
+    inserted_rows,
+    next_dimension,
+)
 from bidloom.sources.inputs import parquet_path, read_table
-from bidloom.sources.mart import Draft, Mart
+from bidloom.sources.mart import Draft, Mart, Snapshot
 from bidloom.sources.scratch import materialize
 from bidloom.tables import DIMENSION_ATTRIBUTES, DIMENSION_KEYS, DOMAIN_DIM, INSTANT, INTEGER, Table, fields
 
 log = logging.getLogger(__name__)
 
+RUN_MARKS = "refresh/"
+
 # Candidates that disagreed about a stored row, run by run, for someone to settle in the source.
 DIMENSION_CONFLICTS = Table(
     "domain_dim_conflicts",
@@ -59,7 +68,8 @@ def refresh_dimension(
     """Upsert the source's domains and categories into the mart's dimension, creating it if need be.
 
     A run takes effect once, however often it is triggered. It is known by ``run_id``, which defaults to the
-    UTC day of ``run_time``; give another id to refresh twice in a day.
+    UTC day of ``run_time``; give another id to refresh twice in a day. A run that is older than a committed one
+    does nothing either, as it would put old values back.
 
     ``null_safe_changes`` also treats a change to or from null as a change. A stored row whose candidates
     disagree stays as it is and they go to ``domain_dim_conflicts``. With ``strict``, any stored row that two
@@ -69,11 +79,12 @@ def refresh_dimension(
     ``new_uid`` replaces the name-based id of new domains; ``F.uuid()`` gives each of their rows a random one.
     """
     draft = mart.begin()
-    finished = _run_mark(run_time, run_id)
-    if finished in draft.marks:
-        log.warning("%s was committed by the run of %s; nothing to do", finished, draft.marks[finished])
+    if not _is_due(draft, run_time, run_id):
         return RowChanges()
-    merge = dimension_merge(source, categories, draft.read(DOMAIN_DIM), null_safe_changes)
+    tokens = category_tokens(source)
+    if draft.has(DOMAIN_DIM):
+        tokens = materialize(tokens, "tokens")
+    merge = dimension_merge(tokens, categories, draft.read(DOMAIN_DIM), null_safe_changes)
     if strict and (blocked := draft.overwrite(BLOCKING_KEYS, blocking_keys(merge))):
         draft.commit()
         raise AmbiguousMerge(f"{blocked} keys have several changing source rows; see {BLOCKING_KEYS.name}")
@@ -81,7 +92,7 @@ def refresh_dimension(
         changes = _upsert(draft, merge, run_time, new_uid)
     else:
         changes = RowChanges(inserted=draft.append(DOMAIN_DIM, inserted_rows(merge, run_time, new_uid)))
-    draft.marks[finished] = as_utc(run_time).isoformat()
+    draft.marks[_run_mark(run_time, run_id)] = as_utc(run_time).isoformat()
     draft.commit()
     return changes
 
@@ -96,17 +107,26 @@ def catch_up_dimension(
 ) -> RowChanges:
     """Work through a schedule of daily refreshes, each seeing the source as it stood at its own time.
 
-    Every run commits before the next reads its result, and a restart skips the runs already committed.
+    Every run commits before the next reads its result, and a restart skips all runs up to the last committed.
     """
-    finished, runs = mart.snapshot().marks, []
-    for run_time in sorted(time for time in run_times if _run_mark(time) not in finished):
+    stored, runs = mart.snapshot(), []
+    for run_time in sorted(time for time in run_times if _is_due(stored, time)):
         current = materialize(edited_source(source, edits, source_taken_at, run_time), "source")
         runs.append(refresh_dimension(mart, current, categories, run_time))
     return RowChanges(sum(run.inserted for run in runs), sum(run.updated for run in runs))
 
 
 def _run_mark(run_time: datetime, run_id: str | None = None) -> str:
-    return f"refresh/{run_id or as_utc(run_time).date()}"
+    return f"{RUN_MARKS}{run_id or as_utc(run_time).date()}"
+
+
+def _is_due(stored: Snapshot, run_time: datetime, run_id: str | None = None) -> bool:
+    own = _run_mark(run_time, run_id)
+    for mark, time in stored.marks.items():
+        if mark == own or mark.startswith(RUN_MARKS) and datetime.fromisoformat(time) > as_utc(run_time):
+            log.warning("%s was committed by the run of %s; %s has nothing to do", mark, time, own)
+            return False
+    return True
 
 
 def _upsert(draft: Draft, merge: Merge, run_time: datetime, new_uid: Column | None) -> RowChanges:

@@ -1,6 +1,6 @@
 """An upsert that overwrites changed attributes (a slowly changing dimension of type 1), as joins."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,7 +22,8 @@ class Merge:
     Rows match on ``keys``; a null key matches nothing. A source row *changes* a matched row if a ``tracked``
     column differs, where null against a value counts only with ``null_safe``. A *version* is one distinct
     combination of tracked values that the source holds for a key. ``weight`` names a source column that
-    says how many rows each row stands for.
+    says how many rows each row stands for. ``look_up`` adds the tracked columns that the source lacks, and may
+    repeat a row a few times; it is applied after the joins, so that they shuffle narrow rows.
 
     The two sides meet in one join, of which only the changes are kept, and those are usually few enough to
     be broadcast back to the target. A stored row meets at most ``crowd_limit`` source rows: a key with more
@@ -36,6 +37,7 @@ class Merge:
     null_safe: bool = False
     weight: str | None = None
     crowd_limit: int = 32
+    look_up: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def stored_rows(self, on_update: Mapping[str, Column] | None = None) -> DataFrame:
         """Every target row once, with its ``merge_action``.
@@ -53,13 +55,13 @@ class Merge:
 
     def new_rows(self) -> DataFrame:
         """The source rows that match no target row, repeats included."""
-        return lookup_join(self.source, self.target.select(*self.keys).distinct(), self.keys, "left_anti")
+        return self.look_up(lookup_join(self.source, self.target.select(*self.keys).distinct(), self.keys, "left_anti"))
 
     def conflicts(self) -> DataFrame:
         """The versions that disagree about a stored row and so keep it from being updated."""
         bounds = self._verdicts.where("NOT _agreed").groupBy(*self.keys).agg(self._bound("min"), self._bound("max"))
         return (
-            lookup_join(self._offers, bounds, self.keys)
+            self._as_offers(lookup_join(self.source, bounds, self.keys), "_min", "_max")
             .where(self._differs("_min") | self._differs("_max"))
             .select(*self.keys, "_new.*")
             .distinct()
@@ -79,18 +81,16 @@ class Merge:
             .groupBy(*self.keys)
             .agg(F.sum("count").alias("blocking_rows"))
         )
-        offered = self._offers.groupBy(*self.keys).agg(F.sum("_copies").alias("candidates"))
+        offered = self._as_offers(self.source).groupBy(*self.keys).agg(F.sum("_copies").alias("candidates"))
         return blocked.join(offered, list(self.keys))
 
     @cached_property
     def _held(self) -> DataFrame:
         return self.target.where(not_null(*self.keys)).select(*self.keys, F.struct(*self.tracked).alias("_old"))
 
-    @cached_property
-    def _offers(self) -> DataFrame:
+    def _as_offers(self, rows: DataFrame, *carried: str) -> DataFrame:
         copies = F.expr(f"bigint({self.weight or 1}) AS _copies")
-        keyed = self.source.where(not_null(*self.keys))
-        return keyed.select(*self.keys, F.struct(*self.tracked).alias("_new"), copies)
+        return self.look_up(rows).select(*self.keys, *carried, F.struct(*self.tracked).alias("_new"), copies)
 
     @cached_property
     def _verdicts(self) -> DataFrame:
@@ -101,13 +101,14 @@ class Merge:
 
     def _changes(self, held: DataFrame) -> DataFrame:
         """Each held row with the offers that change it, or with enough of them to decide it."""
-        offers = self._offers
-        sizes = offers.groupBy(*self.keys).count()
-        crowded = sizes.where(f"count > {self.crowd_limit}").select(*self.keys)
-        if not crowded.isEmpty():
-            few, many = (lookup_join(offers, crowded, self.keys, how) for how in ("left_anti", "left_semi"))
-            offers = few.unionByName(self._decisive(many))
-        return lookup_join(held, offers, self.keys).where(self._differs("_old"))
+        keyed, carried = self.source.where(not_null(*self.keys)), held.drop(*self.keys).columns
+        crowded = keyed.groupBy(*self.keys).count().where(f"count > {self.crowd_limit}").select(*self.keys)
+        if crowded.isEmpty():
+            return self._as_offers(lookup_join(held, keyed, self.keys), *carried).where(self._differs("_old"))
+        few, many = (lookup_join(keyed, crowded, self.keys, how) for how in ("left_anti", "left_semi"))
+        met = self._as_offers(lookup_join(held, few, self.keys), *carried)
+        decided = lookup_join(held, self._decisive(self._as_offers(many)), self.keys)
+        return met.unionByName(decided).where(self._differs("_old"))
 
     def _decisive(self, offers: DataFrame) -> DataFrame:
         """At most four versions per key and tracked column that decide every stored row as all would.

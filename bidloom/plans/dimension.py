@@ -1,6 +1,8 @@
 """From the classification source to the next state of the domain dimension."""
 
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,24 +54,40 @@ def stored_uids(stored: DataFrame) -> DataFrame:
 
 
 def with_uids(rows: DataFrame, stored: DataFrame, new_uid: Column | None = None) -> DataFrame:
-    """Repeat each row per uid stored for its domain. Without one it gets ``new_uid``, by default made from the name."""
+    """Repeat each row per uid stored for its domain. Without one it gets ``new_uid``, by default a minted one."""
     known = lookup_join(rows, stored_uids(stored), "domain_name", "left")
-    return known.withColumn("uid", F.coalesce("uid", domain_uuid("domain_name") if new_uid is None else new_uid))
+    return mint_uids(known, stored) if new_uid is None else known.withColumn("uid", F.coalesce("uid", new_uid))
+
+
+def mint_uids(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Replace each null ``uid`` by one that is made from the domain's name and that no stored row has.
+
+    A row renamed in place still holds the uid of its old name. That name is then salted with a digest of all stored
+    uids, which no earlier run can have used, and which is the same on a retry.
+    """
+    taken = stored.select(F.col("uid").alias("minted"), F.lit(True).alias("is_taken")).distinct()
+    salt = taken.select(F.bit_xor(F.xxhash64("minted"))).scalar()
+    minted = rows.withColumn("minted", F.when(F.isnull("uid"), domain_uuid("domain_name")))
+    salted = F.when(F.col("is_taken"), domain_uuid(F.concat_ws(" ", "domain_name", salt)))
+    checked = lookup_join(minted, taken, "minted", "left")
+    return checked.withColumn("uid", F.coalesce("uid", salted, "minted")).drop("minted", "is_taken")
 
 
 def dimension_merge(
-    source: DataFrame, categories: DataFrame, stored: DataFrame, null_safe_changes: bool = False
+    tokens: DataFrame, categories: DataFrame, stored: DataFrame, null_safe_changes: bool = False
 ) -> Merge:
-    """The merge of the source's candidates into the stored dimension."""
-    return Merge(stored, candidates(source, categories), DIMENSION_KEYS, DIMENSION_ATTRIBUTES, null_safe_changes)
+    """The merge of the candidates that a source's :func:`category_tokens` give into the stored dimension."""
+    look_up = partial(look_up_categories, categories=categories)
+    return Merge(stored, tokens, DIMENSION_KEYS, DIMENSION_ATTRIBUTES, null_safe_changes, look_up=look_up)
 
 
 def inserted_rows(merge: Merge, run_time: datetime, new_uid: Column | None = None) -> DataFrame:
     """The unmatched candidates with their uids and stamps.
 
-    Uids cannot affect a match or an update, so they are joined to these rows alone.
+    Uids cannot affect a match or an update, so they are joined to these rows alone, and before the categories.
     """
-    return with_uids(merge.new_rows(), merge.target, new_uid).withColumns(insert_stamps(run_time))
+    identified = replace(merge, look_up=lambda tokens: merge.look_up(with_uids(tokens, merge.target, new_uid)))
+    return identified.new_rows().withColumns(insert_stamps(run_time))
 
 
 def next_dimension(merge: Merge, run_time: datetime, new_uid: Column | None = None) -> DataFrame:
@@ -82,7 +100,7 @@ def blocking_keys(merge: Merge) -> DataFrame:
     """The keys that make a strict refresh fail. A candidate counts once per uid stored for its domain."""
     uid_counts = stored_uids(merge.target).groupBy("domain_name").agg(F.count("*").alias("uids"))
     weighted = lookup_join(merge.source, uid_counts, "domain_name", "left").fillna({"uids": 1})
-    return Merge(merge.target, weighted, merge.keys, merge.tracked, merge.null_safe, "uids").ambiguous_keys()
+    return replace(merge, source=weighted, weight="uids").ambiguous_keys()
 
 
 def edited_source(source: DataFrame, edits: DataFrame, taken_at: datetime, run_time: datetime) -> DataFrame:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.aggregates import ascending, first_row, newest_first
-from bidloom.functions.ids import domain_uuid
 from bidloom.functions.predicates import not_null
 from bidloom.operators.joins import lookup_join
 from bidloom.operators.windows import SplitWindow
-from bidloom.plans.dimension import category_tokens, stored_uids
+from bidloom.plans.dimension import category_tokens, mint_uids, stored_uids
 from bidloom.tables import DIMENSION_ATTRIBUTES, DIMENSION_KEYS, DOMAIN_DIM, TIERS
 
 KEPT = "kept"
@@ -45,7 +44,7 @@ def compacted(stored: DataFrame) -> DataFrame:
 
 
 def uid_assignments(stored: DataFrame, source: DataFrame) -> DataFrame:
-    """The one ``uid`` of every domain: its earliest stored one (``kept_uid``), else one made from its name."""
+    """The one ``uid`` of every domain: its earliest stored one (``kept_uid``), else a minted one."""
     mentions = stored.select("domain_name", "uid", "created_at").unionByName(
         source.select("domain_name"), allowMissingColumns=True
     )
@@ -56,7 +55,8 @@ def uid_assignments(stored: DataFrame, source: DataFrame) -> DataFrame:
         .agg(F.min("created_at").alias("created_at"))
         .groupBy("domain_name")
         .agg(F.count("uid").alias("stored_uids"), earliest["uid"].alias("kept_uid"))
-        .withColumn("uid", F.coalesce("kept_uid", domain_uuid("domain_name")))
+        .withColumn("uid", F.col("kept_uid"))
+        .transform(mint_uids, stored)
     )
 
 

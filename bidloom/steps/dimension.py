@@ -58,7 +58,8 @@ def merge_match(spark: SparkSession, location: str) -> DataFrame:
     """Each candidate's key, and whether the dimension already has it."""
     merge = _merge(spark, location)
     stored = merge.target.select(*DIMENSION_KEYS, F.lit(True).alias("matched")).distinct()
-    return lookup_join(merge.source.select(*DIMENSION_KEYS), stored, DIMENSION_KEYS, "left").fillna(False)
+    offered = merge.look_up(merge.source).select(*DIMENSION_KEYS)
+    return lookup_join(offered, stored, DIMENSION_KEYS, "left").fillna(False)
 
 
 def change_predicate(spark: SparkSession, location: str) -> DataFrame:
@@ -131,7 +132,8 @@ def _source_domains(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _merge(spark: SparkSession, location: str) -> Merge:
-    return dimension.dimension_merge(*read_tables(spark, location, *DIMENSION_INPUTS))
+    source, categories, stored = read_tables(spark, location, *DIMENSION_INPUTS)
+    return dimension.dimension_merge(dimension.category_tokens(source), categories, stored)
 
 
 def _next_dimension(spark: SparkSession, location: str) -> DataFrame:

@@ -139,7 +139,7 @@ def test_a_run_takes_effect_exactly_once(mart, tmp_path):
     assert refresh_dimension(mart, *inputs, NOW + timedelta(minutes=10)) == (0, 0)
     assert mart.latest_version() == 2
     # A new run finds nothing to update, and a null domain never matches, so it goes in again.
-    assert refresh_dimension(mart, *inputs, NOW, run_id="by hand") == (1, 0)
+    assert refresh_dimension(mart, *inputs, NOW + timedelta(hours=1), run_id="by hand") == (1, 0)
 
 
 def test_a_refresh_keeps_every_identity_and_settles_on_an_unambiguous_source(spark, mart, locations):
@@ -166,6 +166,28 @@ def test_a_schedule_goes_on_after_its_last_committed_run(spark, mart):
     assert mart.read(DOMAIN_DIM).select("uid").distinct().count() == 1
 
 
+def test_an_older_run_cannot_follow_a_newer_one(spark, mart):
+    source, categories = prepare(mart, "one of two changes")
+    refresh_dimension(mart, source.where("iab2_tier_4_name = 'y'"), categories, NOW + DAY)
+    newer, stale = values(mart.read(DOMAIN_DIM)), source.where("iab2_tier_4_name = 'x'")
+    assert refresh_dimension(mart, stale, categories, NOW, run_id="by hand") == (0, 0)
+    no_edits = frame(spark, DOMAIN_SOURCE_EDITS)
+    assert catch_up_dimension(mart, stale, no_edits, categories, NOW, [NOW, NOW + DAY]) == (0, 0)
+    assert values(mart.read(DOMAIN_DIM)) == newer
+
+
+def test_a_name_whose_uids_went_with_renamed_rows_gets_another(mart):
+    source, categories = prepare(mart, "null list")
+    for day in range(3):
+        refresh_dimension(mart, source, categories, NOW + day * DAY)
+        draft = mart.begin()
+        draft.overwrite(DOMAIN_DIM, draft.read(DOMAIN_DIM).replace("null list", f"renamed {day}"))
+        draft.commit()
+    upkeep.repair_uids(mart, source)
+    assigned = values(mart.read(upkeep.DOMAIN_UIDS), "uid")
+    assert len(assigned) == len(set(assigned)) == 4
+
+
 def test_pruning_moves_retired_rows_to_the_archive_once(mart):
     source, _ = prepare(mart, "unchanged", "category swapped", "disagreement", None)
     for _ in range(2):
