@@ -10,7 +10,8 @@ from bidloom.functions.predicates import on_days
 from bidloom.jobs.runs import RowChanges, write_together
 from bidloom.operators.joins import lookup_join
 from bidloom.plans.intake import EXPORT_FIELDS, OK, broken_rules, parse_export
-from bidloom.sources.mart import Mart, Snapshot, clustered
+from bidloom.sources.mart import Mart, Snapshot, clustered, partitions_of
+from bidloom.sources.scratch import materialize
 from bidloom.tables import BID_DAILY, BID_EXPORT_LINES, TEXT, Table, fields
 
 LINE_KEYS = ["file_name", "line_id"]
@@ -19,6 +20,7 @@ EXPORTED_BIDS = Table(
     "bid_export_rows", BID_EXPORT_LINES.pick(*LINE_KEYS) + EXPORT_FIELDS, partition_by="report_day"
 )
 EXPORT_QUARANTINE = Table("bid_export_quarantine", BID_EXPORT_LINES.fields + fields(TEXT, "status"))
+LOADED_FILES = Table("bid_export_files", EXPORTED_BIDS.pick("file_name", "report_day"))
 CLEAN_BIDS = Table("bid_daily_clean", BID_DAILY.fields, partition_by="report_day")
 BID_QUARANTINE = Table("bid_daily_quarantine", BID_DAILY.fields + fields(TEXT, "reasons"), partition_by="report_day")
 
@@ -26,15 +28,18 @@ BID_QUARANTINE = Table("bid_daily_quarantine", BID_DAILY.fields + fields(TEXT, "
 def ingest_export(mart: Mart, lines: DataFrame) -> RowChanges:
     """Append the export lines not yet loaded: good ones to the typed table, all others to the quarantine.
 
-    Both tables keep each line's file and id, so a file can be delivered again, or in parts.
+    Both tables keep each line's file and id, so a file can be delivered again, or in parts. A third lists where
+    each file's lines went, so a new file is loaded without reading any stored line.
     """
     draft = mart.begin()
-    parsed = parse_export(_unseen(lines, draft))
     accepted = F.col("status") == OK
-    written, _ = write_together(
+    parsed = parse_export(_unseen(lines, draft)).withColumn("raw_line", F.when(~accepted, F.col("raw_line")))
+    parsed = materialize(parsed, "parsed")
+    written, *_ = write_together(
         mart.spark,
-        lambda: draft.append(EXPORTED_BIDS, parsed.where(accepted)),
+        lambda: draft.append(EXPORTED_BIDS, clustered(EXPORTED_BIDS, parsed.where(accepted))),
         lambda: draft.append(EXPORT_QUARANTINE, parsed.where(~accepted)),
+        lambda: draft.append(LOADED_FILES, parsed.select(*LOADED_FILES.columns).distinct()),
     )
     draft.commit()
     return RowChanges(inserted=written)
@@ -47,7 +52,7 @@ def quarantine_bids(mart: Mart, bids: DataFrame, days: Collection[date] | None =
     usable = F.col("reasons") == ""
     written, _ = write_together(
         mart.spark,
-        lambda: draft.replace(CLEAN_BIDS, checked.where(usable), days),
+        lambda: draft.replace(CLEAN_BIDS, clustered(CLEAN_BIDS, checked.where(usable)), days),
         lambda: draft.replace(BID_QUARANTINE, clustered(BID_QUARANTINE, checked.where(~usable)), days),
     )
     draft.commit()
@@ -55,7 +60,10 @@ def quarantine_bids(mart: Mart, bids: DataFrame, days: Collection[date] | None =
 
 
 def _unseen(lines: DataFrame, stored: Snapshot) -> DataFrame:
-    loaded = stored.read(EXPORTED_BIDS).select(LINE_KEYS).union(stored.read(EXPORT_QUARANTINE).select(LINE_KEYS))
-    # Only the stored lines of the files on offer need to meet them; usually there are none.
-    redelivered = lookup_join(loaded, lines.select("file_name").distinct(), "file_name", "left_semi")
-    return lines.join(redelivered, LINE_KEYS, "left_anti")
+    if not stored.has(LOADED_FILES):
+        return lines
+    known = lookup_join(stored.read(LOADED_FILES), lines.select("file_name").distinct(), "file_name", "left_semi")
+    if not (days := partitions_of(EXPORTED_BIDS, known)):
+        return lines
+    loaded = stored.read(EXPORTED_BIDS, days).select(LINE_KEYS).union(stored.read(EXPORT_QUARANTINE).select(LINE_KEYS))
+    return lines.join(lookup_join(loaded, known.select("file_name"), "file_name", "left_semi"), LINE_KEYS, "left_anti")

@@ -3,11 +3,13 @@
 import inspect
 import io
 import math
+import re
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from itertools import takewhile
 from pathlib import Path
 from types import ModuleType
 
@@ -99,6 +101,24 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession):
+    """A list that receives the first physical plan of every statement that the ``with`` block runs, writes included."""
+    store, listeners = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def newest_first():
+        listeners.waitUntilEmpty()
+        executions = store.executionsList()
+        return (executions.apply(at) for at in reversed(range(executions.size())))
+
+    last, plans = next((execution.executionId() for execution in newest_first()), -1), []
+    yield plans
+    for execution in takewhile(lambda execution: execution.executionId() > last, newest_first()):
+        tree, _, details = execution.physicalPlanDescription().partition("\n\n")
+        nodes = set(re.findall(r" \((\d+)\)", re.sub(r"(?s)== Final Plan ==.*?== Initial Plan ==", "", tree)))
+        plans.append("".join(node for node in re.split(r"(?m)^\(", details) if node.partition(")")[0] in nodes))
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     tasks = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())

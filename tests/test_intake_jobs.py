@@ -1,12 +1,15 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from bidloom.jobs import intake
 from bidloom.plans.intake import parse_export
 from bidloom.sources.exports import read_export_lines
 from bidloom.sources.inputs import read_table
 from bidloom.tables import BID_DAILY, BID_EXPORT_LINES
-from tests.support import MANY_BLOCKS, frame, settings, values
+from tests.support import MANY_BLOCKS, executed_plans, frame, settings, values
 
 
 def test_statuses_and_values_of_export_lines(spark):
@@ -57,3 +60,27 @@ def test_clean_and_quarantined_rows_together_are_the_input(spark, mart, location
     clean, quarantined = mart.read(intake.CLEAN_BIDS), mart.read(intake.BID_QUARANTINE).drop("reasons")
     assert not clean.isEmpty() and not quarantined.isEmpty()
     assert values(clean.union(quarantined)) == values(bids)
+
+
+def test_a_new_file_is_parsed_once_and_loaded_without_reading_stored_lines(spark, mart, locations):
+    lines = read_table(spark, locations["odd"], BID_EXPORT_LINES)
+    first = intake.ingest_export(mart, lines)
+    with executed_plans(spark) as plans:
+        assert intake.ingest_export(mart, lines.withColumn("file_name", F.lit("new.csv"))) == first
+    assert sum("split(raw_line" in plan for plan in plans) == 1
+    scanned = "".join(line for plan in plans for line in plan.splitlines() if line.startswith("Location"))
+    assert intake.LOADED_FILES.name in scanned
+    assert intake.EXPORTED_BIDS.name not in scanned and intake.EXPORT_QUARANTINE.name not in scanned
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "target"),
+    [
+        (intake.ingest_export, BID_EXPORT_LINES, intake.EXPORTED_BIDS),
+        (intake.quarantine_bids, BID_DAILY, intake.CLEAN_BIDS),
+    ],
+)
+def test_many_input_tasks_write_one_file_per_day(spark, mart, locations, job, source, target):
+    job(mart, read_table(spark, locations["sample"], source).repartition(16))
+    stored = mart.read(target)
+    assert len(stored.inputFiles()) == stored.select("report_day").distinct().count()
