@@ -29,20 +29,18 @@ def revenue_waterfall(cpr: DataFrame, bids: DataFrame, registry: DataFrame, devi
     The stages: raw; registered domains only; multiplied by registry rows and device names; matched by a bid
     group; and repeated per registry identity, which is the total that the reporting table shows.
     """
-    cpr, revenue = cpr.where(not_null("report_day")), F.col("publisher_revenue_usd")
-    matchable = decode_devices(bids, devices).where(not_null(*GROUP_KEYS))
-    groups = side_by_side(decode_devices(cpr, devices), matchable, GROUP_KEYS, ["publisher_revenue_usd"])
-    decoded = groups.where("cpr_rows > 0").select(
-        "domain_name",
-        "report_day",
-        revenue.alias("decoded_usd"),
-        F.when(F.col("bid_rows") > 0, revenue).alias("bid_for_usd"),
+    # A row is repeated per name of its device, and only its first repeat carries the raw amount.
+    delivered = decode_devices(cpr.where(not_null("report_day")), devices, flag_repeats=True).selectExpr(
+        *GROUP_KEYS, "if(is_repeat, 0, publisher_revenue_usd) AS raw_usd", "publisher_revenue_usd AS decoded_usd"
     )
+    matchable = decode_devices(bids, devices).where(not_null(*GROUP_KEYS)).selectExpr(*GROUP_KEYS, "true AS is_bid")
     by_domain = (
-        cpr.select("domain_name", "report_day", revenue.alias("raw_usd"))
-        .unionByName(decoded, allowMissingColumns=True)
+        delivered.unionByName(matchable, allowMissingColumns=True)
+        .groupBy(*GROUP_KEYS)
+        .agg(*totals("raw_usd", "decoded_usd"), F.count("*").alias("rows"), F.count("is_bid").alias("bid_rows"))
+        .where("rows > bid_rows")
         .groupBy("domain_name", "report_day")
-        .agg(*totals("raw_usd", "decoded_usd", "bid_for_usd"))
+        .agg(*totals("raw_usd", "decoded_usd"), total("bid_for_usd", "if(bid_rows > 0, decoded_usd, 0)"))
     )
     return (
         lookup_join(by_domain, registry_counts(registry), "domain_name", "left")

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.predicates import not_null, on_days
-from bidloom.functions.ratios import KPIS
+from bidloom.functions.ratios import KPIS, kpis
 from bidloom.functions.times import as_utc, instant_literal
 from bidloom.jobs.runs import RowChanges
-from bidloom.plans.performance import Corrections, Facts, additive_performance, domain_performance
+from bidloom.plans.performance import Corrections, Facts, additive_sums, as_reported, domain_performance, reported_sums
 from bidloom.schedule import days_between
 from bidloom.sources.mart import Draft, Mart, clustered
 from bidloom.tables import (
@@ -134,8 +134,8 @@ def rebuild_additive_fact(
 ) -> RowChanges:
     """Rebuild some days, or all, of the reporting table's companion whose measures can be summed."""
     draft = mart.begin()
-    rows = additive_performance(cpr.where(on_days(days)), bids.where(on_days(days)), registry)
-    written = draft.replace(ADDITIVE_PERFORMANCE, clustered(ADDITIVE_PERFORMANCE, rows), days)
+    sums = additive_sums(cpr.where(on_days(days)), bids.where(on_days(days)), registry)
+    written = draft.replace(ADDITIVE_PERFORMANCE, clustered(ADDITIVE_PERFORMANCE, sums).select("*", *kpis(*KPIS)), days)
     draft.commit()
     return RowChanges(inserted=written)
 
@@ -143,7 +143,7 @@ def rebuild_additive_fact(
 def _reload(
     draft: Draft, facts: Facts, days: Collection[date], run_time: datetime, corrections: Corrections
 ) -> int:
-    rows = domain_performance(facts.on_days(days), run_time, corrections)
+    sums = reported_sums(facts.on_days(days), corrections)
     if len(days) > 1:
-        rows = clustered(DOMAIN_PERFORMANCE, rows)
-    return draft.replace(DOMAIN_PERFORMANCE, rows, days)
+        sums = clustered(DOMAIN_PERFORMANCE, sums)
+    return draft.replace(DOMAIN_PERFORMANCE, as_reported(sums, run_time), days)

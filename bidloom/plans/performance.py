@@ -111,10 +111,19 @@ def with_identities(groups: DataFrame, registry: DataFrame, count_once: bool = F
 
 def domain_performance(facts: Facts, run_time: datetime, corrections: Corrections = Corrections()) -> DataFrame:
     """The 39 reporting columns for every active group in the facts. Its 11 descriptors are unique."""
+    return as_reported(reported_sums(facts, corrections), run_time)
+
+
+def reported_sums(facts: Facts, corrections: Corrections = Corrections()) -> DataFrame:
+    """The descriptors and sums of the reporting table's rows, which are cheaper to shuffle than the finished rows."""
     active = aligned_groups(facts, corrections.null_safe_keys).where(is_active())
+    return with_identities(active, facts.registry, corrections.count_once)
+
+
+def as_reported(sums: DataFrame, run_time: datetime) -> DataFrame:
+    """The rows of :func:`reported_sums` with their ratios and stamps."""
     return (
-        with_identities(active, facts.registry, corrections.count_once)
-        .select("*", *kpis(*KPIS))
+        sums.select("*", *kpis(*KPIS))
         .withColumns({"publisher_account_id": F.expr("string(publisher_account_id)"), **insert_stamps(run_time)})
         .selectExpr(*DOMAIN_PERFORMANCE.columns)
     )
@@ -139,8 +148,13 @@ def additive_performance(
     cpr: DataFrame, bids: DataFrame, registry: DataFrame, keys: Sequence[str] = FACT_KEYS
 ) -> DataFrame:
     """All sums and ratios of registered domains at one grain, with nothing repeated and nothing lost."""
+    return additive_sums(cpr, bids, registry, keys).select("*", *kpis(*KPIS))
+
+
+def additive_sums(cpr: DataFrame, bids: DataFrame, registry: DataFrame, keys: Sequence[str] = FACT_KEYS) -> DataFrame:
+    """:func:`additive_performance` without its ratios."""
     sums = side_by_side(cpr, bids, keys, CPR_MEASURES + BID_MEASURES).drop("cpr_rows", "bid_rows")
-    return only_registered(sums, registry).select("*", *kpis(*KPIS))
+    return only_registered(sums, registry)
 
 
 def _rollup(fact: DataFrame, devices: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """The ways in which facts meet the domain registry and the device table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.functions.predicates import not_null
@@ -46,10 +46,16 @@ def registry_identities(registry: DataFrame) -> DataFrame:
     return lookup_join(identities, repeated, "domain_name", "left").fillna({"registry_rows": 1})
 
 
-def decode_devices(fact: DataFrame, devices: DataFrame) -> DataFrame:
-    """Repeat each row per distinct name of its device id, as ``device_type``; null for an unknown id."""
-    names = devices.selectExpr("id AS device_type_id", "type_name AS device_type")
-    return lookup_join(fact, names.distinct(), "device_type_id", "left")
+def decode_devices(fact: DataFrame, devices: DataFrame, flag_repeats: bool = False) -> DataFrame:
+    """Repeat each row per distinct name of its device id, as ``device_type``; null for an unknown id.
+
+    With ``flag_repeats``, ``is_repeat`` is true on all but one of the rows that a row becomes.
+    """
+    names = devices.selectExpr("id AS device_type_id", "type_name AS device_type").distinct()
+    if flag_repeats:
+        by_name = Window.partitionBy("device_type_id").orderBy("device_type")
+        names = names.withColumn("is_repeat", F.row_number().over(by_name) > 1)
+    return lookup_join(fact, names, "device_type_id", "left")
 
 
 def _distinct_rows(registry: DataFrame) -> DataFrame:

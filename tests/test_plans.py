@@ -1,18 +1,22 @@
 """Properties of the physical plans that small inputs would not reveal in any result."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from bidloom.audits import queries as audits
+from bidloom.jobs import queries as jobs
+from bidloom.models import queries as models
 from bidloom.plans.performance import Facts, domain_performance
 from bidloom.reports import queries as reports
 from bidloom.schedule import RUN_TIME
 from bidloom.sources.inputs import read_tables
+from bidloom.streaming import queries as streams
 from bidloom.tables import PERFORMANCE_INPUTS
-from tests.support import SHUFFLE_JOINS, largest_share, physical_plan, queries_of, settings
+from tests.support import SHUFFLE_JOINS, executed_plans, largest_share, physical_plan, queries_of, settings
 
 
 @pytest.fixture
@@ -48,3 +52,33 @@ def test_no_plan_pairs_all_rows_runs_python_by_row_or_forces_a_broadcast(spark,
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         batched(check)
+
+
+def test_no_statement_of_a_job_stream_or_model_does_so_either(spark, sample_data):
+    def run(query):
+        query(spark, str(sample_data / "sf0.001")).write.format("noop").mode("overwrite").save()
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executed_plans(spark) as plans:
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            queries = len(list(pool.map(run, queries_of(jobs, streams, models).values())))
+    assert len(plans) > 2 * queries
+    assert not re.findall("Cartesian|NestedLoop|EvalPython|InPandas|InArrow|BroadcastExchange", "".join(plans))
+
+
+def test_a_refresh_reads_and_expands_its_source_once(spark, locations):
+    with executed_plans(spark) as plans:
+        jobs.refresh_domain_dim(spark, locations["sample"])
+    assert "".join(plans).count("domain_source.parquet") == "".join(plans).count("explode(split(") == 1
+
+
+@pytest.mark.parametrize("job", [jobs.backfill_days, jobs.domain_performance_additive])
+def test_ratios_and_stamps_are_derived_after_the_last_shuffle(spark, sample_data, job):
+    with executed_plans(spark) as plans:
+        job(spark, str(sample_data / "sf0.001"))
+    shuffles = "".join(re.findall(r"\) Exchange\n.*\n.*", "".join(plans)))
+    assert shuffles.count("REBALANCE") == 1 and not re.search("vtr#|created_at#", shuffles)
+
+
+def test_the_waterfall_scans_each_fact_once(spark, locations):
+    plan = physical_plan(audits.revenue_waterfall(spark, locations["sample"]))
+    assert plan.count("cpr_daily.parquet") == plan.count("bid_daily.parquet") == 1
