@@ -16,15 +16,18 @@ from bidloom import cli
 from bidloom.functions.aggregates import totals
 from bidloom.jobs import performance
 from bidloom.jobs.dimension import catch_up_dimension, refresh_dimension
+from bidloom.jobs.onboarding import onboard_domains
 from bidloom.jobs.queries import CLASSIFICATION, trial_mart
 from bidloom.plans.performance import Facts
+from bidloom.plans.registry import only_unregistered
 from bidloom.schedule import REPORT_DAY, RETRY_DELAY, RUN_TIME, days_between, scheduled_run
-from bidloom.sources.inputs import read_tables
+from bidloom.sources.inputs import read_table, read_tables
 from bidloom.sources.mart import Draft, Mart
 from bidloom.sources.scratch import scratch_path
 from bidloom.tables import (
     DOMAIN_DIM,
     DOMAIN_PERFORMANCE,
+    DOMAIN_REGISTRY,
     DOMAIN_SOURCE,
     DOMAIN_SOURCE_EDITS,
     METACATEGORY_DIM,
@@ -106,6 +109,19 @@ def restate_late_days(
     return _loads(mart)
 
 
+def onboard_new_domains(spark: SparkSession, location: str, run_time: datetime = RUN_TIME + 13 * DAY) -> DataFrame:
+    """The domains that onboarding adds to a table loaded the day before, after a first attempt has stopped."""
+    mart, facts = Mart.in_scratch(spark), Facts(*read_tables(spark, location, *PERFORMANCE_INPUTS))
+    source = read_table(spark, location, DOMAIN_SOURCE)
+    performance.restate_late_days(mart, facts, run_time - DAY)
+    _run_until_stopped(onboard_domains, mart, source, facts, run_time)
+    onboard_domains(mart, source, facts, run_time)
+    by_domain = mart.read(DOMAIN_PERFORMANCE).groupBy("domain_name")
+    reported = by_domain.agg(F.count("*").alias("row_count"), *totals("publisher_revenue_usd"))
+    added = only_unregistered(mart.read(DOMAIN_REGISTRY), facts.registry).select("domain_name", "id")
+    return added.join(reported, "domain_name", "left").fillna({"row_count": 0})
+
+
 def run_jobs_entry_point(spark: SparkSession, location: str, report_day: date = REPORT_DAY) -> DataFrame:
     """The reports of both daily jobs, started through the command line as a scheduler starts them."""
     places = ["--input", location, "--output", scratch_path(spark, "mart")]
@@ -114,7 +130,7 @@ def run_jobs_entry_point(spark: SparkSession, location: str, report_day: date =
         cli.run(spark, cli.parse_arguments([job, *places, *dates]))._asdict()
         for job in ("refresh_domain_dim", "load_domain_performance")
     ]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(reports))
+    return spark.createDataFrame(pyarrow.Table.from_pylist(reports)).drop("rows_removed")
 
 
 def _run_until_stopped(job: Callable, mart: Mart, *arguments) -> None:

@@ -185,3 +185,15 @@ QUARANTINE_BID_ROWS = f"""
         if(video_completes > video_starts, 'completes_over_starts', NULL)) AS reasons
     FROM bid_daily
     WHERE reasons <> ''"""
+
+_NEW_DOMAINS = """(
+    SELECT DISTINCT domain_name, 0 AS id, NULL AS app_name
+    FROM domain_source ANTI JOIN domain_registry USING (domain_name) WHERE domain_name IS NOT NULL)"""
+
+# The ids that onboarding gives are free, so they are left out.
+ONBOARDED_DOMAIN_TOTALS = f"""
+    WITH added AS MATERIALIZED {_NEW_DOMAINS},
+    reported AS (WITH domain_registry AS (FROM added) {performance("report_day IS NOT NULL")})
+    SELECT domain_name, count(report_day) AS row_count, {sums("publisher_revenue_usd")}
+    FROM added LEFT JOIN reported USING (domain_name)
+    GROUP BY domain_name"""

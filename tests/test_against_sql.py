@@ -62,6 +62,7 @@ def test_only_estimates_random_ids_and_clock_readings_lack_a_statement():
         "approx_bid_price_quantiles",
         "approx_domain_reach",
         "generate_uuid",
+        "onboard_new_domains",
         "statement_timestamp",
         "stream_domain_performance",
     }
