@@ -26,6 +26,7 @@ from bidloom.schedule import RETRY_DELAY
 from bidloom.session import build_session
 from bidloom.sources.inputs import SchemaError, check_tables, table_exists
 from bidloom.sources.mart import Mart
+from bidloom.streaming.live import LiveTable
 from bidloom.tables import DOMAIN_DIM, INPUTS, Table
 
 log = logging.getLogger(__name__)
@@ -41,12 +42,13 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
 
 
 class RunReport(NamedTuple):
-    """What a run did to its main table."""
+    """What a run did to its main table. A row that it reloads counts as removed and inserted."""
 
     job: str
     rows_before: int
     rows_inserted: int
     rows_updated: int
+    rows_removed: int
     rows_after: int
 
 
@@ -88,7 +90,6 @@ JOB_OPTIONS = {
     "--last-day": dict(type=day, required=True, help="the last day to load"),
     "--days-per-commit": dict(type=positive_number, default=31, help="the most work that a stop can lose"),
     "--arrived-before": dict(type=instant, help="leave rows that arrived later to the next run"),
-    "--buckets": dict(type=positive_number, default=16, help="how many parts a new live dimension is kept in"),
     "--interval": dict(help="keep running, with a batch every e.g. '5 minutes' (default: catch up and end)"),
     "--files-per-batch": dict(type=positive_number, default=1000, help="the most input files in one batch"),
 }
@@ -152,17 +153,19 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> RunReport:
     command, mart = COMMANDS[options.job], Mart(spark, options.output)
-    check_tables(spark, options.input, *command.reads)
+    check_tables(spark, options.input, *command.reads, days=command.days(options))
     needs_dimension = command.target == DOMAIN_DIM and not mart.snapshot().has(DOMAIN_DIM)
     if needs_dimension and table_exists(spark, options.input, DOMAIN_DIM):
         check_tables(spark, options.input, DOMAIN_DIM)
         import_dimension(mart, options.input)
-    before = mart.read(command.target).count()
+    earlier = mart.snapshot()
     changes = command.run(mart, options)
-    after = mart.read(command.target).count()
-    if changes is None:
-        changes = RowChanges(inserted=max(after - before, 0))
-    return RunReport(options.job, before, changes.inserted, changes.updated, after)
+    later = mart.snapshot()
+    before, after = command.count_rows(earlier), command.count_rows(later)
+    if isinstance(command.target, LiveTable):
+        changes = command.target.changes_since(earlier, later)
+    inserted, updated = changes or RowChanges(inserted=after - before)
+    return RunReport(options.job, before, inserted, updated, before + inserted - after, after)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> RunReport:
@@ -175,4 +178,4 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> RunReport:
     before = draft.read(table).count()
     written = draft.overwrite(table, rows)
     draft.commit()
-    return RunReport(options.analysis, before, written, 0, written)
+    return RunReport(options.analysis, before, written, 0, before, written)

@@ -3,19 +3,21 @@
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidloom.jobs import dimension, intake, performance, upkeep
+from bidloom.jobs import dimension, intake, onboarding, performance, upkeep
 from bidloom.jobs.runs import RowChanges
 from bidloom.plans.performance import Corrections, Facts
-from bidloom.schedule import daily_run_times
+from bidloom.schedule import daily_run_times, days_between
 from bidloom.sources.exports import read_export_lines
 from bidloom.sources.inputs import read_table, stream_table
-from bidloom.sources.mart import Mart
+from bidloom.sources.mart import Mart, Snapshot
 from bidloom.streaming import dimension as live_dimension
 from bidloom.streaming import facts as live_facts
+from bidloom.streaming.live import LiveTable
 from bidloom.tables import (
     BID_DAILY,
     BID_EXPORT_LINES,
@@ -32,6 +34,7 @@ from bidloom.tables import (
 )
 
 CORRECTION_OPTIONS = ("--count-once", "--null-safe-keys")
+RANGE_OPTIONS = ("--first-day", "--last-day", "--days-per-commit")
 STREAM_OPTIONS = ("--interval", "--files-per-batch")
 
 
@@ -40,38 +43,49 @@ class Command:
     """A job under its command-line name.
 
     ``action`` gets the mart, the parsed options and one DataFrame per table of ``reads``. A stream returns
-    no counts.
+    no counts. ``days`` tells from the options which report days the job reads; None stands for all.
     """
 
     action: Callable[..., RowChanges | None]
     reads: tuple[Table, ...]
-    target: Table
+    target: Table | LiveTable
     options: tuple[str, ...]
-    streams: tuple[Table, ...]
+    streams: tuple[Table, ...] = ()
+    days: Callable[[Namespace], list[date] | None] = lambda options: getattr(options, "days", None)
 
     def run(self, mart: Mart, options: Namespace) -> RowChanges | None:
-        inputs = [
-            stream_table(mart.spark, options.input, table, options.files_per_batch)
-            if table in self.streams
-            else read_table(mart.spark, options.input, table)
-            for table in self.reads
-        ]
-        return self.action(mart, options, *inputs)
+        return self.action(mart, options, *(self._input(mart, options, table) for table in self.reads))
+
+    def count_rows(self, stored: Snapshot) -> int:
+        """The rows of the job's main table."""
+        return (self.target.read(stored) if isinstance(self.target, LiveTable) else stored.read(self.target)).count()
+
+    def _input(self, mart: Mart, options: Namespace, table: Table) -> DataFrame:
+        if table in self.streams:
+            return stream_table(mart.spark, options.input, table, options.files_per_batch)
+        rows = read_table(mart.spark, options.input, table)
+        return onboarding.extended_registry(mart.snapshot(), rows) if table == DOMAIN_REGISTRY else rows
 
 
 COMMANDS: dict[str, Command] = {}
 
 
-def command(reads: tuple[Table, ...], target: Table, *options: str, streams: tuple[Table, ...] = ()) -> Callable:
+def command(reads: tuple[Table, ...], target: Table | LiveTable, *options: str, **traits) -> Callable:
     """Offer the decorated function under its own name, with its docstring as the help text."""
 
     def register(action: Callable) -> Callable:
-        COMMANDS[action.__name__] = Command(action, reads, target, options, streams)
+        COMMANDS[action.__name__] = Command(action, reads, target, options, **traits)
         return action
 
     return register
 
 
+def _report_days(options: Namespace) -> list[date]:
+    if "first_day" in options:
+        return days_between(options.first_day, options.last_day)
+    return getattr(options, "days", None) or [options.report_day]
+
+
 @command((DOMAIN_SOURCE, METACATEGORY_DIM), DOMAIN_DIM, "--run-id", "--null-safe-changes", "--strict", "--random-uids")
 def refresh_domain_dim(mart: Mart, options: Namespace, *inputs: DataFrame) -> RowChanges:
     """Upsert the classification source into the domain dimension."""
@@ -117,7 +131,7 @@ def domain_taxonomy_history(mart: Mart, options: Namespace, edits: DataFrame) ->
     return upkeep.rebuild_taxonomy_history(mart, edits)
 
 
-@command(PERFORMANCE_INPUTS, DOMAIN_PERFORMANCE, "--run-id", *CORRECTION_OPTIONS)
+@command(PERFORMANCE_INPUTS, DOMAIN_PERFORMANCE, "--run-id", *CORRECTION_OPTIONS, days=_report_days)
 def load_domain_performance(mart: Mart, options: Namespace, *inputs: DataFrame) -> RowChanges:
     """Append the report day to the reporting table."""
     return performance.append_day(
@@ -130,14 +144,14 @@ def load_domain_performance(mart: Mart, options: Namespace, *inputs: DataFrame)
     )
 
 
-@command(PERFORMANCE_INPUTS, DOMAIN_PERFORMANCE, "--days", *CORRECTION_OPTIONS)
+@command(PERFORMANCE_INPUTS, DOMAIN_PERFORMANCE, "--days", *CORRECTION_OPTIONS, days=_report_days)
 def replace_days(mart: Mart, options: Namespace, *inputs: DataFrame) -> RowChanges:
     """Reload days of the reporting table in place of what is stored for them."""
-    days = options.days or [options.report_day]
+    days = _report_days(options)
     return performance.replace_days(mart, Facts(*inputs), days, options.run_time, corrections=_corrections(options))
 
 
-@command(PERFORMANCE_INPUTS, DOMAIN_PERFORMANCE, "--first-day", "--last-day", "--days-per-commit", *CORRECTION_OPTIONS)
+@command(PERFORMANCE_INPUTS, DOMAIN_PERFORMANCE, *RANGE_OPTIONS, *CORRECTION_OPTIONS, days=_report_days)
 def backfill_days(mart: Mart, options: Namespace, *inputs: DataFrame) -> RowChanges:
     """Load a range of days into the reporting table, resuming after a stop."""
     return performance.backfill(
@@ -163,6 +177,12 @@ def restate_late_days(mart: Mart, options: Namespace, *inputs: DataFrame) -> Row
     )
 
 
+@command((DOMAIN_SOURCE, *PERFORMANCE_INPUTS), DOMAIN_PERFORMANCE, *CORRECTION_OPTIONS)
+def onboard_new_domains(mart: Mart, options: Namespace, source: DataFrame, *inputs: DataFrame) -> RowChanges:
+    """Register the classified domains that reporting lacks, and add their past rows to the reporting table."""
+    return onboarding.onboard_domains(mart, source, Facts(*inputs), options.run_time, _corrections(options))
+
+
 @command((CPR_DAILY, BID_DAILY, DOMAIN_REGISTRY), performance.ADDITIVE_PERFORMANCE, "--days")
 def domain_performance_additive(mart: Mart, options: Namespace, *inputs: DataFrame) -> RowChanges:
     """Rebuild the reporting fact whose measures can be summed."""
@@ -196,7 +216,11 @@ def stream_bid_rollup(mart: Mart, options: Namespace, *inputs: DataFrame) -> Non
 
 
 @command(
-    PERFORMANCE_INPUTS, DOMAIN_PERFORMANCE, *STREAM_OPTIONS, *CORRECTION_OPTIONS, streams=(CPR_DAILY, BID_DAILY)
+    PERFORMANCE_INPUTS,
+    live_facts.LIVE_PERFORMANCE,
+    *STREAM_OPTIONS,
+    *CORRECTION_OPTIONS,
+    streams=(CPR_DAILY, BID_DAILY),
 )
 def stream_domain_performance(mart: Mart, options: Namespace, *inputs: DataFrame) -> None:
     """Keep the reporting table current as files of either fact arrive."""
@@ -206,13 +230,12 @@ def stream_domain_performance(mart: Mart, options: Namespace, *inputs: DataFrame
 @command(
     (DOMAIN_SOURCE_EDITS, METACATEGORY_DIM),
     live_dimension.LIVE_DOMAIN_DIM,
-    "--buckets",
     *STREAM_OPTIONS,
     streams=(DOMAIN_SOURCE_EDITS,),
 )
 def stream_domain_dim_upsert(mart: Mart, options: Namespace, *inputs: DataFrame) -> None:
     """Upsert classification edits into a live dimension as they arrive."""
-    live_dimension.upsert_edits(mart, *inputs, options.interval, options.buckets).awaitTermination()
+    live_dimension.upsert_edits(mart, *inputs, options.interval).awaitTermination()
 
 
 @command((CPR_DAILY,), live_facts.UNIQUE_CPR, *STREAM_OPTIONS, streams=(CPR_DAILY,))

@@ -9,40 +9,37 @@ from bidloom.functions.ids import domain_uuid
 from bidloom.functions.predicates import not_null
 from bidloom.plans.dimension import category_tokens, look_up_categories
 from bidloom.sources.mart import Draft, Mart
-from bidloom.streaming.sink import fold_into, start_stream
+from bidloom.streaming.live import LiveTable
+from bidloom.streaming.sink import start_stream
 from bidloom.tables import CATEGORY_ATTRIBUTES, DIMENSION_KEYS, DOMAIN_DIM, INTEGER, STAMPS, TIERS, Table, fields
 
-# Beyond the dimension's columns: the edit that a row reflects, and a hash bucket of its domain.
-LIVE_DOMAIN_DIM = Table(
-    "live_domain_dim", DOMAIN_DIM.fields + fields(INTEGER, "edit_id", "bucket"), partition_by="bucket"
+
+def _latest_versions(rows: DataFrame) -> DataFrame:
+    version = F.struct(*rows.drop(*DIMENSION_KEYS, "created_at").columns)
+    merged = rows.groupBy(*DIMENSION_KEYS).agg(
+        F.min("created_at").alias("created_at"),
+        F.max_by(version, F.struct("last_modified_at", "edit_id")).alias("latest"),
+    )
+    return merged.select(*DIMENSION_KEYS, "created_at", "latest.*")
+
+
+# Beyond the dimension's columns, it has the edit that a row reflects.
+LIVE_DOMAIN_DIM = LiveTable(
+    Table("live_domain_dim", DOMAIN_DIM.fields + fields(INTEGER, "edit_id")), DIMENSION_KEYS, _latest_versions
 )
 
 
-def upsert_edits(
-    mart: Mart, edits: DataFrame, categories: DataFrame, interval: str | None = None, buckets: int = 16
-) -> StreamingQuery:
+def upsert_edits(mart: Mart, edits: DataFrame, categories: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep one row per domain and category ever listed, showing the latest edit that listed it.
 
-    Edits are ordered by when they took effect, so one that arrives late cannot overwrite a newer one. An edit
-    falls in one of ``buckets`` hash buckets and a batch rewrites only those that it touches. Their number is
-    fixed when the table is created; aim at about a file's worth of rows in each.
+    Edits are ordered by when they took effect, so one that arrives late cannot overwrite a newer one.
     """
     one_per_uid = categories.groupBy("uid").agg(first_row(*CATEGORY_ATTRIBUTES).alias("first"))
 
-    def combine(rows: DataFrame) -> DataFrame:
-        position = ("last_modified_at", "edit_id")
-        merged = rows.groupBy("bucket", *DIMENSION_KEYS).agg(
-            F.min("created_at").alias("created_at"),
-            F.max_by(F.struct(*position, *TIERS), F.struct(*position)).alias("latest"),
-        )
-        described = look_up_categories(merged.select("*", "latest.*"), one_per_uid.select("uid", "first.*"))
-        return described.withColumn("uid", domain_uuid("domain_name"))
-
     def apply(draft: Draft, batch: DataFrame) -> None:
-        stored_buckets = draft.marks.setdefault(f"buckets/{LIVE_DOMAIN_DIM.name}", buckets)
-        bucket = F.pmod(F.xxhash64("domain_name"), F.lit(stored_buckets)).alias("bucket")
         stamps = [F.col("changed_at").alias(stamp) for stamp in STAMPS]
-        listed = category_tokens(batch).select(bucket, *DIMENSION_KEYS, *TIERS, *stamps, "edit_id")
-        fold_into(draft, LIVE_DOMAIN_DIM, listed, combine)
+        listed = category_tokens(batch).select(*DIMENSION_KEYS, *TIERS, *stamps, "edit_id")
+        described = look_up_categories(_latest_versions(listed), one_per_uid.select("uid", "first.*"))
+        LIVE_DOMAIN_DIM.add(draft, described.withColumn("uid", domain_uuid("domain_name")))
 
     return start_stream(mart, LIVE_DOMAIN_DIM, edits.where(not_null("domain_name")), apply, interval)

@@ -1,5 +1,6 @@
 """Streams over the bid and delivery facts."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,9 @@ from bidloom.operators.joins import lookup_join
 from bidloom.plans.performance import Corrections, Facts, domain_performance, registered_rollup
 from bidloom.plans.registry import registered_names
 from bidloom.sources.mart import Draft, Mart, clustered, partitions_of
-from bidloom.streaming.sink import fold_into, start_stream
+from bidloom.sources.scratch import materialize
+from bidloom.streaming.live import LiveTable
+from bidloom.streaming.sink import start_stream
 from bidloom.tables import (
     BID_DAILY,
     BID_MEASURES,
@@ -25,6 +28,7 @@ from bidloom.tables import (
     FACT_KEYS,
     FLAG,
     INSTANT,
+    INTEGER,
     MONEY_TOTAL,
     RATIO,
     SLICE_KEYS,
@@ -38,34 +42,77 @@ ROLLUP_KEYS = ("domain_name", "report_day", "device_type")
 ROLLUP_MEASURES = ("non_zero_bids", "fills", "impressions", "bid_spend_usd")
 ROLLUP_KPIS = ("exchange_win_rate", "publisher_win_rate")
 ARRIVAL_MEASURES = ("row_count", "late_rows", "unregistered_rows", "bid_spend_usd")
+SUM_KEYS = ("is_bid", *FACT_KEYS, *SLICE_KEYS)
+WINDOW_KEYS = ("window_day", "window_start", "channel")
+# What is revised as one. The device is left out, because the reporting table knows it by name and the facts by id.
+REVISED_GROUP = [key for key in FACT_KEYS if key != "device_type_id"]
 
-LIVE_BID_TOTALS = Table(
-    "live_bid_totals",
-    BID_DAILY.pick("domain_name", "report_day")
-    + fields(TEXT, "device_type")
-    + measure_fields(MONEY_TOTAL, *ROLLUP_MEASURES)
-    + fields(RATIO, *ROLLUP_KPIS),
-    partition_by="report_day",
+
+def _bid_totals(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*ROLLUP_KEYS).agg(*totals(*ROLLUP_MEASURES)).select("*", *kpis(*ROLLUP_KPIS))
+
+
+def _fact_sums(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*SUM_KEYS).agg(*totals(*CPR_MEASURES, *BID_MEASURES))
+
+
+def _latest_revisions(rows: DataFrame) -> DataFrame:
+    """Each revision of a group has a marker row, so that one without any other rows withdraws the group."""
+    latest = rows.where("is_marker").groupBy(*REVISED_GROUP).agg(F.max("revision").alias("latest"))
+    reported = lookup_join(rows.where("is_marker IS NULL"), latest, REVISED_GROUP, "left", nulls_match=True)
+    return reported.where("revision <=> latest")
+
+
+def _arrival_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*WINDOW_KEYS).agg(*totals_or_zero(*ARRIVAL_MEASURES))
+
+
+LIVE_BID_TOTALS = LiveTable(
+    Table(
+        "live_bid_totals",
+        BID_DAILY.pick("domain_name", "report_day")
+        + fields(TEXT, "device_type")
+        + measure_fields(MONEY_TOTAL, *ROLLUP_MEASURES)
+        + fields(RATIO, *ROLLUP_KPIS),
+        partition_by="report_day",
+    ),
+    ROLLUP_KEYS,
+    _bid_totals,
 )
 
 # Everything received from both facts so far, summed at their own grain; idle and one-sided groups too.
-RUNNING_FACT_SUMS = Table(
-    "running_fact_sums",
-    fields(FLAG, "is_bid")
-    + CPR_DAILY.pick(*FACT_KEYS, *SLICE_KEYS)
-    + measure_fields(MONEY_TOTAL, *CPR_MEASURES, *BID_MEASURES),
-    partition_by="report_day",
+RUNNING_FACT_SUMS = LiveTable(
+    Table(
+        "running_fact_sums",
+        fields(FLAG, "is_bid")
+        + CPR_DAILY.pick(*FACT_KEYS, *SLICE_KEYS)
+        + measure_fields(MONEY_TOTAL, *CPR_MEASURES, *BID_MEASURES),
+        partition_by="report_day",
+    ),
+    SUM_KEYS,
+    _fact_sums,
+)
+
+LIVE_PERFORMANCE = LiveTable(
+    replace(DOMAIN_PERFORMANCE, name="live_domain_performance"),
+    [*REVISED_GROUP, "device_type", *SLICE_KEYS, "domain_id", "app_name"],
+    _latest_revisions,
+    extra=fields(INTEGER, "revision") + fields(FLAG, "is_marker"),
 )
 
 UNIQUE_CPR = Table("cpr_daily_unique", CPR_DAILY.fields, partition_by="report_day")
 
-ARRIVAL_WINDOWS = Table(
-    "bid_arrival_windows",
-    fields(INSTANT, "window_start")
-    + fields(TEXT, "channel")
-    + measure_fields(MONEY_TOTAL, *ARRIVAL_MEASURES)
-    + fields(DAY, "window_day"),
-    partition_by="window_day",
+ARRIVAL_WINDOWS = LiveTable(
+    Table(
+        "bid_arrival_windows",
+        fields(INSTANT, "window_start")
+        + fields(TEXT, "channel")
+        + measure_fields(MONEY_TOTAL, *ARRIVAL_MEASURES)
+        + fields(DAY, "window_day"),
+        partition_by="window_day",
+    ),
+    WINDOW_KEYS,
+    _arrival_counts,
 )
 
 
@@ -74,12 +121,9 @@ def maintain_bid_totals(
 ) -> StreamingQuery:
     """Keep bid totals and win rates per domain, day and device type, counted as the reporting table counts."""
 
-    def combine(sums: DataFrame) -> DataFrame:
-        return sums.groupBy(*ROLLUP_KEYS).agg(*totals(*ROLLUP_MEASURES)).select("*", *kpis(*ROLLUP_KPIS))
-
     def apply(draft: Draft, batch: DataFrame) -> None:
         additions = registered_rollup(batch, registry, devices, ROLLUP_KEYS, ROLLUP_MEASURES)
-        fold_into(draft, LIVE_BID_TOTALS, additions, combine)
+        LIVE_BID_TOTALS.add(draft, additions.select("*", *kpis(*ROLLUP_KPIS)))
 
     needed = bids.select("domain_name", "report_day", "device_type_id", *ROLLUP_MEASURES)
     return start_stream(mart, LIVE_BID_TOTALS, needed, apply, interval)
@@ -88,37 +132,33 @@ def maintain_bid_totals(
 def maintain_performance(
     mart: Mart, facts: Facts, interval: str | None = None, corrections: Corrections = Corrections()
 ) -> StreamingQuery:
-    """Keep the reporting table equal to a batch load of all rows that both fact streams have delivered.
+    """Keep a reporting table equal to a batch load of all rows that both fact streams have delivered.
 
-    The groups that a batch touches are derived anew from the running sums and replace their stored rows; all
+    The groups that a batch touches are derived anew from the running sums and supersede their stored rows; all
     other rows keep their stamps. So rows are also withdrawn: one that turns idle, or a bid group's lone row
     once its delivery arrives.
     """
-    # The device is left out, because the reporting table knows it by name and the facts by id.
-    group = [key for key in FACT_KEYS if key != "device_type_id"]
-
-    def combine(sums: DataFrame) -> DataFrame:
-        return sums.groupBy("is_bid", *FACT_KEYS, *SLICE_KEYS).agg(*totals(*CPR_MEASURES, *BID_MEASURES))
 
     def report(sums: DataFrame) -> DataFrame:
         so_far = Facts(sums.where("NOT is_bid"), sums.where("is_bid"), facts.registry, facts.devices)
         return domain_performance(so_far, datetime.now(UTC), corrections)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        days = fold_into(draft, RUNNING_FACT_SUMS, batch, combine)
-        sums, stored = draft.read(RUNNING_FACT_SUMS, days), draft.read(DOMAIN_PERFORMANCE, days)
-        if draft.has(DOMAIN_PERFORMANCE):
-            touched = batch.select(*group).distinct()
-            as_reported = touched.withColumn("publisher_account_id", F.expr("string(publisher_account_id)"))
-            sums = lookup_join(sums, touched, group, "left_semi", nulls_match=True)
-            stored = lookup_join(stored, as_reported, group, "left_anti", nulls_match=True)
-        draft.replace(DOMAIN_PERFORMANCE, clustered(DOMAIN_PERFORMANCE, stored.unionByName(report(sums))), days)
+        RUNNING_FACT_SUMS.add(draft, _fact_sums(batch))
+        if not draft.has(LIVE_PERFORMANCE.base):
+            LIVE_PERFORMANCE.add(draft, report(RUNNING_FACT_SUMS.read(draft)))
+            return
+        touched = materialize(batch.select(*REVISED_GROUP).distinct(), "touched")
+        sums = materialize(RUNNING_FACT_SUMS.read_groups(draft, touched), "sums")
+        markers = touched.withColumn("publisher_account_id", F.expr("string(publisher_account_id)"))
+        revised = report(sums).unionByName(markers.withColumn("is_marker", F.lit(True)), allowMissingColumns=True)
+        LIVE_PERFORMANCE.add(draft, revised.withColumn("revision", F.lit(draft.version)))
 
     both = facts.cpr.withColumn("is_bid", F.lit(False)).unionByName(
         facts.bids.withColumn("is_bid", F.lit(True)), allowMissingColumns=True
     )
     reportable = both.where(not_null("domain_name", "report_day")).drop("arrived_at")
-    return start_stream(mart, DOMAIN_PERFORMANCE, reportable, apply, interval)
+    return start_stream(mart, LIVE_PERFORMANCE, reportable, apply, interval)
 
 
 def deduplicate_deliveries(mart: Mart, cpr: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -148,9 +188,6 @@ def monitor_arrivals(
     """Keep volume, late rows and unregistered rows per channel in three-hour windows that slide hourly."""
     registered = registered_names(registry).withColumn("registered", F.lit(True))
 
-    def combine(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("window_day", "window_start", "channel").agg(*totals_or_zero(*ARRIVAL_MEASURES))
-
     def apply(draft: Draft, batch: DataFrame) -> None:
         by_domain = batch.groupBy("hour", "channel", "domain_name").agg(
             F.count("*").alias("row_count"), F.count_if("late").alias("late_rows"), total("bid_spend_usd")
@@ -159,9 +196,9 @@ def monitor_arrivals(
             lookup_join(by_domain, registered, "domain_name", "left")
             .withColumn("unregistered_rows", F.when(F.isnull("registered"), F.col("row_count")))
             .groupBy(F.window("hour", "3 hours", "1 hour").start.alias("window_start"), "channel")
-            .agg(*totals(*ARRIVAL_MEASURES))
+            .agg(*totals_or_zero(*ARRIVAL_MEASURES))
         )
-        fold_into(draft, ARRIVAL_WINDOWS, windows.withColumn("window_day", utc_day("window_start")), combine)
+        ARRIVAL_WINDOWS.add(draft, windows.withColumn("window_day", utc_day("window_start")))
 
     arrivals = bids.select(
         hour_start("arrived_at").alias("hour"),

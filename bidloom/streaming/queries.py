@@ -13,7 +13,6 @@ from bidloom.tables import (
     CPR_DAILY,
     DEVICE_TYPE_DIM,
     DOMAIN_DIM,
-    DOMAIN_PERFORMANCE,
     DOMAIN_REGISTRY,
     DOMAIN_SOURCE_EDITS,
     METACATEGORY_DIM,
@@ -25,7 +24,7 @@ def stream_bid_rollup(spark: SparkSession, location: str) -> DataFrame:
     mart = Mart.in_scratch(spark)
     static = read_tables(spark, location, DOMAIN_REGISTRY, DEVICE_TYPE_DIM)
     facts.maintain_bid_totals(mart, stream_table(spark, location, BID_DAILY), *static).awaitTermination()
-    return mart.read(facts.LIVE_BID_TOTALS)
+    return facts.LIVE_BID_TOTALS.read(mart.snapshot())
 
 
 def stream_domain_performance(spark: SparkSession, location: str) -> DataFrame:
@@ -34,7 +33,7 @@ def stream_domain_performance(spark: SparkSession, location: str) -> DataFrame:
     streams = [stream_table(spark, location, table) for table in (CPR_DAILY, BID_DAILY)]
     static = read_tables(spark, location, DOMAIN_REGISTRY, DEVICE_TYPE_DIM)
     facts.maintain_performance(mart, Facts(*streams, *static)).awaitTermination()
-    return mart.read(DOMAIN_PERFORMANCE)
+    return facts.LIVE_PERFORMANCE.read(mart.snapshot())
 
 
 def stream_domain_dim_upsert(spark: SparkSession, location: str) -> DataFrame:
@@ -42,7 +41,7 @@ def stream_domain_dim_upsert(spark: SparkSession, location: str) -> DataFrame:
     mart = Mart.in_scratch(spark)
     edits = stream_table(spark, location, DOMAIN_SOURCE_EDITS)
     dimension.upsert_edits(mart, edits, read_table(spark, location, METACATEGORY_DIM)).awaitTermination()
-    return mart.read(dimension.LIVE_DOMAIN_DIM).select(*DOMAIN_DIM.columns)
+    return dimension.LIVE_DOMAIN_DIM.read(mart.snapshot()).select(*DOMAIN_DIM.columns)
 
 
 def stream_dedupe_cpr(spark: SparkSession, location: str) -> DataFrame:
@@ -61,4 +60,4 @@ def stream_arrival_monitor(spark: SparkSession, location: str) -> DataFrame:
     mart = Mart.in_scratch(spark)
     bids = stream_table(spark, location, BID_DAILY)
     facts.monitor_arrivals(mart, bids, read_table(spark, location, DOMAIN_REGISTRY)).awaitTermination()
-    return mart.read(facts.ARRIVAL_WINDOWS).drop("window_day")
+    return facts.ARRIVAL_WINDOWS.read(mart.snapshot()).drop("window_day")

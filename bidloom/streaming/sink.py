@@ -1,8 +1,7 @@
 """Exactly-once delivery of micro-batches to a mart.
 
 A fact row may arrive any number of days late and must still count, so no watermark could ever expire state
-in Spark's state store. The streams keep their state in the mart's partitioned tables instead. A batch reads
-and rewrites only the partitions that it touches, and old ones cost nothing until a late row comes for them.
+in Spark's state store. The streams keep their state in the mart's tables instead, and a batch appends to them.
 """
 
 from collections.abc import Callable
@@ -10,12 +9,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from bidloom.sources.mart import Draft, Mart, clustered, partitions_of
+from bidloom.sources.mart import Draft, Mart
+from bidloom.streaming.live import LiveTable
 from bidloom.tables import Table
 
 
 def start_stream(
-    mart: Mart, table: Table, rows: DataFrame, apply: Callable[[Draft, DataFrame], object], interval: str | None
+    mart: Mart,
+    table: Table | LiveTable,
+    rows: DataFrame,
+    apply: Callable[[Draft, DataFrame], object],
+    interval: str | None,
 ) -> StreamingQuery:
     """Start the stream that maintains ``table``, calling ``apply`` once for each batch of ``rows``.
 
@@ -39,24 +43,3 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = f"{mart.root}/_streams/{table.name}"
     return rows.writeStream.foreachBatch(deliver).trigger(**trigger).start(checkpointLocation=checkpoint)
-
-
-def fold_into(
-    draft: Draft, table: Table, additions: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> list[str | None] | None:
-    """Replace the partitions that ``additions`` fall in by ``combine`` of them and the stored rows.
-
-    Returns those partitions, or None (all) for a new table. If ``combine`` is associative, batch boundaries
-    cannot affect the table.
-    """
-    if not draft.has(table):
-        draft.append(table, clustered(table, combine(additions)))
-        return None
-    additions.persist()
-    try:
-        touched = partitions_of(table, additions)
-        stored = draft.read(table, touched).select(*additions.columns)
-        draft.replace(table, clustered(table, combine(stored.unionByName(additions))), touched)
-    finally:
-        additions.unpersist()
-    return touched

@@ -15,6 +15,7 @@ JOB_ARGUMENTS = {
     "catch_up_domain_dim": ["--source-taken-at", "2025-04-08T08:00+02:00"],
     "restate_late_days": ["--arrived-before", "2025-03-20"],
 }
+REMOVING_JOBS = ("prune_retired_categories", "compact_domain_dim")
 
 
 @pytest.fixture
@@ -36,7 +37,8 @@ def test_every_job_runs_and_reports_its_table(spark, sample_data, tmp_path, batc
         arguments = [job, *places, "--run-time", "2025-04-08T06:00", "--retries", "0", *JOB_ARGUMENTS.get(job, [])]
         report = cli.run(spark, cli.parse_arguments(arguments))
         assert report.job == job
-        assert report.rows_after == Mart(spark, str(tmp_path / job)).read(COMMANDS[job].target).count() > 0
+        assert report.rows_after == COMMANDS[job].count_rows(Mart(spark, str(tmp_path / job)).snapshot()) > 0
+        assert report.rows_removed > 0 if job in REMOVING_JOBS else report.rows_removed == 0
 
     batched(check)
 
@@ -75,6 +77,7 @@ def test_bad_arguments_are_rejected(launch, output, arguments):
 
 
 def test_a_missing_column_is_rejected_before_writing(launch, output, tmp_path, caplog):
+    add_file(tmp_path, DOMAIN_SOURCE, [])
     add_file(tmp_path, Table(DOMAIN_SOURCE.name, DOMAIN_SOURCE.fields[1:]), [])
     add_file(tmp_path, METACATEGORY_DIM, [])
     assert launch("refresh_domain_dim", "--input", str(tmp_path)) == cli.REJECTED

@@ -3,14 +3,17 @@
 import random
 from datetime import date
 
+import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from bidloom.jobs.drills import Stopped, StoppingMart
 from bidloom.plans.performance import Facts
-from bidloom.sources.inputs import read_tables, stream_table
+from bidloom.sources.inputs import read_table, read_tables, stream_table
 from bidloom.sources.mart import Mart
-from bidloom.streaming import dimension, facts, sql
+from bidloom.streaming import dimension, facts, live, sql
+from bidloom.streaming.facts import LIVE_PERFORMANCE
+from bidloom.streaming.live import LiveTable
 from bidloom.streaming.queries import stream_domain_performance
 from bidloom.tables import (
     BID_DAILY,
@@ -19,11 +22,14 @@ from bidloom.tables import (
     DOMAIN_PERFORMANCE,
     DOMAIN_REGISTRY,
     DOMAIN_SOURCE_EDITS,
+    INTEGER,
     METACATEGORY_DIM,
     STAMPS,
+    Table,
+    fields,
 )
 from tests.odd_rows import odd_rows
-from tests.support import add_file, assert_matches, duckdb_result, values, write_inputs
+from tests.support import add_file, assert_matches, duckdb_result, records, values, write_inputs
 
 
 def maintain_performance(mart, *inputs):
@@ -34,7 +40,7 @@ def maintain_performance(mart, *inputs):
 LOOKUPS = [DOMAIN_REGISTRY, DEVICE_TYPE_DIM]
 STREAMS = {
     facts.maintain_bid_totals: ([BID_DAILY], LOOKUPS, facts.LIVE_BID_TOTALS, sql.STREAM_BID_ROLLUP),
-    maintain_performance: ([CPR_DAILY, BID_DAILY], LOOKUPS, DOMAIN_PERFORMANCE, sql.UNSTAMPED_DOMAIN_PERFORMANCE),
+    maintain_performance: ([CPR_DAILY, BID_DAILY], LOOKUPS, LIVE_PERFORMANCE, sql.UNSTAMPED_DOMAIN_PERFORMANCE),
     facts.deduplicate_deliveries: ([CPR_DAILY], [], facts.UNIQUE_CPR, sql.UNIQUE_DELIVERY_RECORDS),
     facts.monitor_arrivals: ([BID_DAILY], [DOMAIN_REGISTRY], facts.ARRIVAL_WINDOWS, sql.STREAM_ARRIVAL_MONITOR),
     dimension.upsert_edits: (
@@ -80,7 +86,45 @@ def test_stops_and_batch_boundaries_lose_and_double_nothing(spark, mart, tmp_pat
         catch_up(StoppingMart(mart))
     catch_up(mart)
     assert mart.latest_version() == 2
-    assert_matches(mart.read(table).select(*expected.column_names), expected)
+    stored = table.read(mart.snapshot()) if isinstance(table, LiveTable) else mart.read(table)
+    assert_matches(stored.select(*expected.column_names), expected)
+
+
+def rows_written(folder):
+    return sum(pyarrow.parquet.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("start", [facts.maintain_bid_totals, maintain_performance, dimension.upsert_edits])
+def test_a_small_batch_into_a_large_table_writes_in_proportion_to_itself(spark, locations, tmp_path, batched, start):
+    def check(start):
+        streamed, static, *_ = STREAMS[start]
+        landing, output = tmp_path / start.__name__ / "landing", tmp_path / start.__name__ / "mart"
+        written = []
+        for part in (slice(None), slice(None, None, 100)):
+            for source in streamed:
+                add_file(landing, source, records(read_table(spark, locations["sample"], source))[part])
+            streams = [stream_table(spark, str(landing), source) for source in streamed]
+            lookups = read_tables(spark, locations["sample"], *static)
+            start(Mart(spark, str(output)), *streams, *lookups).awaitTermination()
+            written.append(rows_written(output))
+        assert 0 < written[1] - written[0] < 0.03 * written[0]
+
+    batched(check)
+
+
+@pytest.mark.parametrize("partition_by", ["part", None])
+def test_many_appends_leave_few_folders_and_rewrite_the_base_only_when_it_pays(spark, mart, monkeypatch, partition_by):
+    monkeypatch.setattr(live, "APPENDS_PER_LEVEL", 2)
+    columns = Table("sums", fields(INTEGER, "key", "part", "n"), partition_by)
+    table = LiveTable(columns, ["key"], lambda rows: rows.groupBy("key", "part").sum("n").toDF(*columns.columns))
+    draft, bases, pending = mart.begin(), [], []
+    for size in (400, *[10] * 7):
+        table.add(draft, spark.range(size).selectExpr("id AS key", "nullif(id % 2, 0) AS part", "1 AS n"))
+        bases.append(draft.folders[table.base.name])
+        pending.append(len(draft.folders.get(table.changes.name, [])))
+    assert pending == [0, 1, 1, 2, 1, 2, 0, 1]
+    assert [base == bases[0] for base in bases] == [True] * 6 + [False] * 2
+    assert values(table.read(draft), "key", "n") == [(key, 8 if key < 10 else 1) for key in range(400)]
 
 
 def test_the_streamed_reporting_table_equals_the_batch_one(spark, locations):
@@ -100,7 +144,7 @@ def test_late_rows_revise_and_withdraw_only_their_own_groups(spark, mart, tmp_pa
     def caught_up():
         streams = [stream_table(spark, location, source) for source in (CPR_DAILY, BID_DAILY)]
         maintain_performance(mart, *streams, *read_tables(spark, location, *LOOKUPS)).awaitTermination()
-        return values(mart.read(DOMAIN_PERFORMANCE), "country", "clicks", "last_modified_at")
+        return values(LIVE_PERFORMANCE.read(mart.snapshot()), "country", "clicks", "last_modified_at")
 
     first = caught_up()
     assert [row[:2] for row in first] == [("DE", None), ("FR", None), ("US", None)]
@@ -109,6 +153,7 @@ def test_late_rows_revise_and_withdraw_only_their_own_groups(spark, mart, tmp_pa
     untouched, revised = caught_up()
     assert untouched == first[0]
     assert revised[:2] == ("FR", 3) and revised[2] > untouched[2]
+    assert LIVE_PERFORMANCE.changes_since(mart.snapshot(1), mart.snapshot()) == (0, 1)
 
 
 def test_a_running_stream_takes_new_files_one_batch_each(spark, mart, tmp_path):
