@@ -75,6 +75,7 @@ GENERATORS = {
     "[0-9]": [
         Generator("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address),
         Generator("card", r"[0-9](?:[ -]?[0-9]){11,}+", _is_card_number),
+        Generator("card", r"[0-9](?<![0-9].)(?:[0-9]{12,18}|[0-9]{3}(?:[ -][0-9]{4}){3})(?![0-9])"),
         Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone_number),
         Generator("phone", r"[(+0-9](?<![\w+(].)\+?[0-9](?:[ ()./-]{0,2}[0-9]){5,}+"),
         Generator("national_id", r"[0-9](?<![0-9].)[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
@@ -138,6 +139,7 @@ def _features(match: Column) -> list[Column]:
         value.rlike(r"^\(?[+0]"),
         value.rlike(r"^(?:19|20)[0-9]{2}[ ./-]|[./-](?:19|20)[0-9]{2}$"),
         value.rlike(r"(?i)\Wdot\W"),
+        (kind == "card") & _is_card_number(value),
     ]
     context = [
         F.coalesce(*(F.when(kind == name, announced_by(cues)) for name, cues in CUES.items())),

@@ -35,6 +35,8 @@ QUANTITIES = ("!.###.###", "! ### ###", "#.########", "## ## ## ## ## ## ##")
 PRODUCT_CODES = ("#" * 22, "#" * 16 + " " + "#" * 16, "978-#-###-#####-#")
 SPACED_IBANS = [f"^^## {bank * 4}{' ####' * 5}"[:length] for bank in "#^" for length in (19, 22, 27, 29, 33)]
 IBANS = (*SPACED_IBANS, *(form.replace(" ", "") for form in SPACED_IBANS))
+# Numbers that card schemes publish for testing. They pass the Luhn check.
+TEST_CARDS = ("4111111111111111", "5555 5555 5555 4444", "378282246310005", "6011-1111-1111-1117")
 IDENTIFIERS = ("???/20##/????-???????-?????", "^?????^???????^?????#", "????_??????_?????_v#_???")
 
 # (kind, or None for harmless look-alikes; what may stand before; forms; what may follow)
@@ -45,6 +47,7 @@ FAMILIES = (
     ("ip", (*PLAIN_LEADS, "client ", "IPv6: "), LONG_ADDRESSES, PLAIN_ENDS),
     (None, PLAIN_LEADS, ("##:##:##", "#:##:##", "#:#:#", "3##.4##.#.##", "#.#.!####.###"), PLAIN_ENDS),
     ("card", ("card ", "Visa: ", "credit card number ", "Kreditkarte ", "tarjeta "), LONG_NUMBERS, PLAIN_ENDS),
+    ("card", (*PLAIN_LEADS, "card "), TEST_CARDS, (" 12 27 123", " 0927 4412", " 11-2027 555", " 20270931000012")),
     (None, PLAIN_LEADS + CODE_LEADS, LONG_NUMBERS + PRODUCT_CODES, PLAIN_ENDS),
     ("phone", PLAIN_LEADS + PHONE_LEADS, PHONES, PLAIN_ENDS),
     ("phone", PHONE_LEADS, (*BARE_NUMBERS, "+!# ### ###"), PLAIN_ENDS),

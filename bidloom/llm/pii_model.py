@@ -47,7 +47,9 @@ def fit_span_model(
     is_true = F.exists(
         "spans", lambda s: (s.kind == candidate.kind) & (s.start == candidate.start) & (s.end == candidate.end)
     )
-    labelled = sample.withColumn("candidate", F.explode(propose(F.col("text")))).where(~candidate.is_base)
+    in_base = F.exists("candidates", lambda c: c.is_base & (c.start <= candidate.start) & (candidate.end <= c.end))
+    proposed = sample.withColumn("candidates", propose(F.col("text")))
+    labelled = proposed.withColumn("candidate", F.explode_outer("candidates")).where(candidate.isNotNull() & ~in_base)
     labelled = labelled.select(
         "candidate", F.when(is_true, 1.0).otherwise(0.0).alias("label"), (F.xxhash64("text") % 3 == 0).alias("held_out")
     )

@@ -66,6 +66,7 @@ def test_context_decides_what_is_redacted(spark):
         "😀 192.0.2.17 paid with 4111 1111 1111 1111": "😀 [IP] paid with [CARD]",
         "Please call 5550142398 or (202) 555-0143 today": "Please call [PHONE] or [PHONE] today",
         "My card number is 4111111111111112.": "My card number is [CARD].",
+        "Use 4012888888881881 03 29 737 online": "Use [CARD] 03 29 737 online",
         "I am ann [at] mail [dot] example, SSN 987-65-4320": "I am [EMAIL], SSN [NATIONAL_ID]",
         'token = "3f786850e387550fdab836ed7e6dc881de23001b"': 'token = "[SECRET]"',
         "Pay to DE00 1234 5678 9012 3456 78 from 2001:db8::8a2e:7334": "Pay to [IBAN] from [IP]",
