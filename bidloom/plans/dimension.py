@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.aggregates import latest_edit
-from bidloom.functions.ids import domain_uuid
+from bidloom.functions.ids import UNNAMED_DOMAIN_UUID, domain_uuid
 from bidloom.functions.predicates import not_null
 from bidloom.functions.text import split_list, strip_white_space
 from bidloom.functions.times import insert_stamps, instant_literal
@@ -63,9 +63,10 @@ def mint_uids(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Replace each null ``uid`` by one that is made from the domain's name and that no stored row has.
 
     A row renamed in place still holds the uid of its old name. That name is then salted with a digest of all stored
-    uids, which no earlier run can have used, and which is the same on a retry.
+    uids, which no earlier run can have used, and which is the same on a retry. Rows without a name share one uid.
     """
-    taken = stored.select(F.col("uid").alias("minted"), F.lit(True).alias("is_taken")).distinct()
+    owned = stored.where(not_null("domain_name") | (F.col("uid") != UNNAMED_DOMAIN_UUID))
+    taken = owned.select(F.col("uid").alias("minted"), F.lit(True).alias("is_taken")).distinct()
     salt = taken.select(F.bit_xor(F.xxhash64("minted"))).scalar()
     minted = rows.withColumn("minted", F.when(F.isnull("uid"), domain_uuid("domain_name")))
     salted = F.when(F.col("is_taken"), domain_uuid(F.concat_ws(" ", "domain_name", salt)))
