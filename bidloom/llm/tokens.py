@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 from bidloom.llm.batches import binary_array, flat_bytes, slices, split_words
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 600_000
-LONGEST_REMEMBERED_WORD = 40
+REMEMBERED_BYTES = 56 << 20
+WORD_MARK = " ~ "
 
 
 class Vocabulary(NamedTuple):
@@ -39,8 +39,9 @@ def encoder(
     tokenizer = Tokenizer.from_file(vocabulary.path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    nothing_known = {"words": pa.array([], pa.string()), "ids": pa.array([], pa.binary())}
     # A worker keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
-    shared = spark.sparkContext.broadcast((tokenizer, {}))
+    shared = spark.sparkContext.broadcast((tokenizer, nothing_known))
     ending = np.array(vocabulary.end_id, ID_TYPE).tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
@@ -48,31 +49,45 @@ def encoder(
         own_tokenizer, known = shared.value
         for batch in slices(batches, "text", 4 << 20):
             if vocabulary.drops_spaces:
-                ids = _encode_by_word(own_tokenizer, known, batch["text"])
+                ids = _encode_by_word(own_tokenizer, known, batch["text"].cast(pa.string()))
             else:
-                ids = pa.array(_encode(own_tokenizer, batch["text"].to_pylist()), pa.binary())
+                ids = _encode(own_tokenizer, batch["text"].to_pylist())
             yield batch["doc_id"], pc.binary_join_element_wise(ids, ending, b"")
 
     return encode
 
 
-def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> Iterator[bytes]:
-    for some in batched(texts, 256):
-        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-            yield np.array(encoding.ids, ID_TYPE).tobytes()
+def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.Array:
+    encodings = (e for some in batched(texts, 256) for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+    return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
 
 
-def _encode_by_word(tokenizer: Tokenizer, known: dict[str, bytes], texts: pa.Array) -> pa.Array:
+def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> Iterator[pa.Array]:
+    """Many words are encoded as one text with a mark after each, unless the mark's id turns up in one of them."""
+    mark = tokenizer.encode(WORD_MARK, add_special_tokens=False).ids
+    for some in batched(words, 512):
+        ids = flat_bytes(_encode(tokenizer, [WORD_MARK.join([*some, ""])]))[0].view(ID_TYPE)
+        marks = np.flatnonzero(np.isin(ids, mark))
+        if len(mark) == 1 and len(marks) == len(some):
+            yield binary_array(np.delete(ids, marks), np.append(0, marks - np.arange(len(some))))
+        else:
+            yield _encode(tokenizer, some)
+
+
+def _encode_by_word(tokenizer: Tokenizer, known: dict[str, pa.Array], texts: pa.Array) -> pa.Array:
+    """``known`` holds the ``words`` encoded so far and their ``ids``."""
     words, word_offsets = split_words(texts)
     coded = words.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    encoded = list(map(known.get, distinct))
-    new = [at for at, ids in enumerate(encoded) if ids is None]
-    if len(known) + len(new) > REMEMBERED_WORDS:
-        known.clear()
-    for at, ids in zip(new, _encode(tokenizer, distinct[new])):
-        encoded[at] = ids
-        if len(distinct[at]) <= LONGEST_REMEMBERED_WORD:
-            known[distinct[at]] = ids
-    data, offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(coded.indices))
+    matches = pc.index_in(known["words"], coded.dictionary).fill_null(-1).to_numpy()
+    places = np.full(len(coded.dictionary), -1)
+    places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+    new = coded.dictionary.filter(places < 0)
+    places[places < 0] = len(known["words"]) + np.arange(len(new))
+    new_ids = _encode_words(tokenizer, new.to_numpy(zero_copy_only=False))
+    known.update(words=pa.concat_arrays([known["words"], new]), ids=pa.concat_arrays([known["ids"], *new_ids]))
+
+    data, offsets = flat_bytes(known["ids"].take(places).take(coded.indices))
+    if (size := known["words"].nbytes + known["ids"].nbytes) > REMEMBERED_BYTES:
+        # Common words turn up early, so the latest are forgotten.
+        known.update({name: kept[: len(kept) * REMEMBERED_BYTES // size * 3 // 4] for name, kept in known.items()})
     return binary_array(data, offsets[word_offsets])

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from bidloom.llm import packing
+from bidloom.llm import packing, tokens
 from bidloom.llm.packing import Piece, best_fit, pack_documents
 from bidloom.llm.queries import word_vocabulary
 from bidloom.llm.token_files import read_token_files, write_token_files
@@ -18,7 +18,7 @@ from bidloom.llm.tokens import Vocabulary
 from tests import support
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
 
-ROWS = numbered(prose(n, n * 7 % 90) for n in range(300)) + ODD_ROWS
+ROWS = numbered([*(prose(n, n * 7 % 90) for n in range(300)), "marks ~ in~ ~~ words"]) + ODD_ROWS
 
 
 def encoded(vocabulary):
@@ -36,7 +36,8 @@ def byte_vocabulary():
 
 
 @pytest.mark.parametrize(("vocabulary", "id_type"), [(word_vocabulary, "<u2"), (byte_vocabulary, "<u4")])
-def test_token_files_hold_all_ids_in_order_of_documents(spark, tmp_path, vocabulary, id_type):
+def test_token_files_hold_all_ids_in_order_of_documents(spark, tmp_path, monkeypatch, vocabulary, id_type):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 20_000)
     with support.settings(spark, support.MANY_BLOCKS):
         write_token_files(documents(spark, ROWS), str(tmp_path), vocabulary())
     rows = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
