@@ -48,8 +48,8 @@ def pack_documents(
     falls short of ``length`` by at most ``max_padding``. Sequence ids are unique but not consecutive. A null or
     empty text is the end id alone, and a repeated row is packed once for each time it occurs.
 
-    Each partition is packed where it is read, by :func:`best_fit`. Only the windows still open at its end are
-    shuffled: they are merged with those of neighbouring partitions, in widening circles until one is left.
+    Each partition is packed where it is read, by :func:`best_fit`. The windows still open at its end are merged,
+    and only the last of them is shuffled, to merge with those of other partitions in widening circles.
     """
     if not 0 <= max_padding < length or open_windows < 1:
         raise ValueError("packing needs an open window, and sequences longer than their padding")
@@ -57,6 +57,7 @@ def pack_documents(
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = best_fit(_whole_documents(encode(batches)), length, open_windows, max_padding)
+        windows = _with_leftovers_merged(windows, length, max_padding)
         numbered = zip(count(TaskContext.get().partitionId() << SERIAL_BITS), windows)
         return (_rows(some, max_padding) for some in batched(numbered, 512))
 
@@ -107,6 +108,16 @@ def best_fit(pieces: Iterable[Piece], length: int, open_windows: int, max_paddin
     yield from windows
 
 
+def _with_leftovers_merged(windows: Iterable[OpenWindow], length: int, max_padding: int) -> Iterator[OpenWindow]:
+    leftovers = []
+    for window in windows:
+        if window.room > max_padding:
+            leftovers += window.pieces
+        else:
+            yield window
+    yield from best_fit(leftovers, length, 1, max_padding)
+
+
 def _whole_documents(encoded: Iterable[tuple[pa.Array, pa.Array]]) -> Iterator[Piece]:
     for doc_ids, binaries in encoded:
         for name, binary in zip(doc_ids.to_pylist(), binaries.to_pylist()):
