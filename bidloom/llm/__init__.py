@@ -1,8 +1,8 @@
 """Operators that turn a text corpus into training data for language models.
 
 Unless it says otherwise, an operator takes documents with the columns ``doc_id`` and ``text``, reads a null text
-as an empty one, treats every row as a document even if its id is null or repeats, ignores all other columns, and
-gives no rows for no rows.
+as an empty one and a long one whole, treats every row as a document even if its id is null or repeats, is not
+disturbed by other columns whatever their names, and gives no rows for no rows.
 """
 
 import sys

@@ -30,6 +30,7 @@ def archive_pages(pages: DataFrame, folder: str, captured_at: datetime, min_revi
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is a ``response``
     and the others ``revisit`` it; smaller pages are all responses. A null id is the smallest, ties go to the last
     URL, and of a repeated row one copy is the response. Null html is empty and a null URL is ``about:blank``.
+    No pages give an empty archive.
     """
     payload = or_empty("html").cast("binary")
     captures = pages.groupBy(

@@ -70,7 +70,7 @@ def difference(old: Column | str, new: Column | str, width: int = 8) -> Column:
 def compare_versions(versions: DataFrame, text: str, others: Sequence[str], width: int = 8) -> DataFrame:
     """Add the ``fingerprint`` of a text column, and ``<other>_fingerprint`` and ``<other>_difference`` for others.
 
-    Columns of these names are replaced; all other columns stay.
+    Columns of these names are replaced; all other columns and all rows stay. A null text counts as empty.
     """
     added = {"fingerprint": fingerprint(text, width)}
     for other in others:

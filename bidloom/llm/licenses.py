@@ -32,7 +32,8 @@ def scan_licenses(
     ``mentions`` are the ``(word, label)`` places of the phrases, counting words from 0. ``matches`` are the
     ``(word, label, containment)`` of all blocks that hold at least ``threshold`` of a template's tokens. Blocks are
     twice as long as the longest template and overlap by half, so a notice lies whole in one of them however its
-    lines are broken. ``labels`` are the sorted labels of both. A null or empty text has none of the three.
+    lines are broken. ``labels`` are the sorted labels of both. A null or empty text has none of the three, and
+    repeated rows each get their own result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be over 0 and at most 1")
@@ -58,6 +59,7 @@ def containment_join(blocks: DataFrame, templates: Sequence[set[int]], threshold
 
     A block's ``tokens`` are distinct, and only such as some template has. They are counted over all blocks and
     ordered rarest first, so that the few tokens on which the two sides are joined propose few candidates.
+    The counts are collected, as the templates bound their number.
     """
     frequency = dict(blocks.select(F.explode("tokens")).groupBy("col").count().collect())
     ranks = np.argsort(np.argsort([frequency.get(token, 0) for token in range(max(map(max, templates)) + 1)])).tolist()

@@ -32,7 +32,7 @@ def plan_mix(
 
     A source is taken whole as often as fits. For the rest of its target, :func:`fit_budget` says how many
     documents of each size to add, and a seeded lot picks them. Null is a source like any other, a row of null
-    or zero size is never taken, and repeated rows are drawn one by one.
+    or zero size is never taken, and rows with the same id, null included, are drawn one by one in their order.
     """
     rows = docs.select(
         F.struct("*").alias("row"),

@@ -23,7 +23,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     Spans are in code points and ordered by start, then kind. Base spans always stay and may overlap. Any other
     candidate stays if its probability reaches its kind's threshold and no other chosen span contains it.
-    A null or empty text has no spans.
+    Of two with the same extent the likelier stays. A null or empty text has no spans, and repeated rows stay.
     """
     proposed = docs.select(F.struct("*").alias("row"), propose(or_empty()).alias("candidates"))
     scored = F.expr(f"transform(candidates, candidate -> struct(candidate AS span, {model.margin_sql} AS margin))")
