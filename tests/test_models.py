@@ -245,6 +245,14 @@ def test_planted_invalid_traffic_is_flagged_and_nothing_else(spark):
     ]
 
 
+def test_an_auditor_finds_flagged_domains_invalid_far_more_often(spark, locations):
+    scores = queries.suspect_traffic_scores(spark, locations["large"]).where("entity_type = 'domain'")
+    verdicts = spark.read.parquet(f"{locations['large']}/traffic_reviews.parquet")
+    judged = verdicts.join(scores, F.expr("domain_name = entity")).groupBy("flagged")
+    invalid = dict(values(judged.agg(F.avg(F.col("is_invalid").cast("int")))))
+    assert invalid[True] > 2.5 * invalid[False]
+
+
 @pytest.mark.parametrize("model", queries_of(queries).values())
 def test_models_cope_with_hostile_and_empty_inputs(spark, locations, batched, model):
     def check(model):
