@@ -16,7 +16,13 @@ SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # One job generates more than the default 100 classes, and a stream or a schedule reuses them all.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # With these two, equal generated code is compiled once, whichever stage or micro-batch it belongs to.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The rollups have far more groups than the small first-level hash map holds.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -112,7 +112,8 @@ def executed_plans(spark: SparkSession):
         return (executions.apply(at) for at in reversed(range(executions.size())))
 
     last, plans = next((execution.executionId() for execution in newest_first()), -1), []
-    yield plans
+    with settings(spark, {"spark.sql.ui.explainMode": "formatted"}):
+        yield plans
     for execution in takewhile(lambda execution: execution.executionId() > last, newest_first()):
         tree, _, details = execution.physicalPlanDescription().partition("\n\n")
         nodes = set(re.findall(r" \((\d+)\)", re.sub(r"(?s)== Final Plan ==.*?== Initial Plan ==", "", tree)))
