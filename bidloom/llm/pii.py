@@ -1,5 +1,6 @@
 """Finding and redacting personal data. The corpus is read once by built-in expressions, and nothing is shuffled."""
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -67,12 +68,22 @@ def _outermost(spans: Column) -> Column:
 
 
 def _redacted(text: Column, spans: Column) -> Column:
-    def rewritten(reached: Column) -> Column:
+    """The text is cut as UTF-32. In UTF-8, finding each span would take a walk from the start of the text."""
+
+    def rewritten(wide: Column, reached: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            # The decoder drops a leading byte order mark, which must not be one of the text.
+            marked = F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+            return F.decode(marked, "UTF-32")
+
         def up_to(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reached, at - 1), F.lit(0))
-            between = F.substring(text, done + 1, span["start"] - done)
-            return F.when(span["start"] >= done, F.concat(between, F.lit("["), F.upper(span["kind"]), F.lit("]")))
+            mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), mark))
+
+        return F.concat_ws("", F.transform(spans, up_to), between(F.element_at(reached, -1), F.octet_length(text)))
 
-        return F.concat_ws("", F.transform(spans, up_to), F.substr(text, F.element_at(reached, -1) + 1))
+    def from_wide(wide: Column) -> Column:
+        return let(running(spans["end"], F.greatest), lambda reached: rewritten(wide, reached))
 
-    return F.when(F.size(spans) == 0, text).otherwise(let(running(spans["end"], F.greatest), rewritten))
+    return F.when(F.size(spans) == 0, text).otherwise(let(F.encode(text, "UTF-32"), from_wide))

@@ -55,6 +55,12 @@ def test_long_runs_and_many_spans_take_neither_stack_nor_quadratic_time(spark):
     assert found[6][-1] == ("email", 279_988, 279_999)
 
 
+def test_a_long_text_with_many_spans_keeps_all_between_them(spark):
+    line = "\N{BYTE ORDER MARK} é😀\ufffe some words of prose stand here, and then {}"
+    docs = documents(spark, numbered([line.format("a@b.example") * 20_000 + " end"]))
+    assert redact_personal_data(docs, stock_model(spark)).first().text == line.format("[EMAIL]") * 20_000 + " end"
+
+
 def test_context_decides_what_is_redacted(spark):
     harmless = [
         "Your order 5550142398 of 2024-03-17 14:05:09 weighs 1 250 000 kg.",
