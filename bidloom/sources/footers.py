@@ -4,6 +4,7 @@ from collections.abc import Collection, Iterator
 from datetime import date
 
 import pyarrow
+import pyarrow.fs
 import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from bidloom.functions.predicates import on_days
 from bidloom.sources.files import Files
 
+# A task holds a file that it fetches in memory. Larger files are few for their bytes, and are opened one by one.
+LARGEST_FETCHED = 256 << 20
+
 
 def stored_layouts(
     spark: SparkSession, path: str, days: Collection[date] | None = None
@@ -19,25 +23,45 @@ def stored_layouts(
     if Files(spark, path).is_file(path):
         yield path, spark.read.parquet(path).dtypes
         return
-    files = spark.read.format("binaryFile").load(path).drop("modificationTime", "length", "content")
+    files = spark.read.format("binaryFile").load(path).drop("modificationTime")
     if "report_day" in files.columns:
         files = files.where(on_days(days))
-    from_folders = files.drop("path").dtypes
-    for (example,) in _one_per_schema(files.select("path")).toLocalIterator():
+    from_folders = files.drop("path", "length", "content").dtypes
+    direct = _pyarrow_reaches(Files(spark, path).absolute(path))
+    for (example,) in _one_per_schema(files.select("path") if direct else _with_footers(files)).toLocalIterator():
         yield example, spark.read.parquet(example).dtypes + from_folders
 
 
+def _pyarrow_reaches(uri: str) -> bool:
+    try:
+        pyarrow.fs.FileSystem.from_uri(uri.removeprefix("file:"))
+    except (OSError, pyarrow.ArrowException):
+        return False
+    return True
+
+
+def _with_footers(files: DataFrame) -> DataFrame:
+    """``(path, footer)`` through Spark's own reader. A footer ends with its little-endian size and four letters."""
+    size_bytes = F.concat(*(F.substring("content", -at, 1) for at in range(5, 9)))
+    size = F.least(F.conv(F.hex(size_bytes), 16, 10).cast("long") + 8, "length").cast("int")
+    fits = F.col("length") <= LARGEST_FETCHED
+    fetched = files.where(fits).select("path", F.substring("content", -size, size).alias("footer"))
+    return fetched.unionByName(files.where(~fits).select("path"), allowMissingColumns=True)
+
+
 def _one_per_schema(files: DataFrame) -> DataFrame:
     """Executors read the footers. A file that they can't open is a schema of its own, and so is left to Spark."""
 
-    def schema_of(path: str) -> str:
+    def schema_of(path: str, footer: bytes | None = None) -> str:
+        source = pyarrow.BufferReader(footer) if footer else path.removeprefix("file:")
         try:
-            return pyarrow.parquet.read_schema(path.removeprefix("file:")).to_string(show_schema_metadata=False)
+            return pyarrow.parquet.read_schema(source).to_string(show_schema_metadata=False)
         except (OSError, pyarrow.ArrowException):
             return path
 
     def described(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("schema", pyarrow.array(map(schema_of, batch["path"].to_pylist()), "string"))
+            schemas = pyarrow.array([schema_of(**file) for file in batch.to_pylist()], "string")
+            yield pyarrow.record_batch({"path": batch["path"], "schema": schemas})
 
     return files.mapInArrow(described, "path string, schema string").groupBy("schema").agg(F.min("path")).drop("schema")
