@@ -63,23 +63,23 @@ def containment_join(blocks: DataFrame, templates: Sequence[set[int]], threshold
     """
     frequency = dict(blocks.select(F.explode("tokens")).groupBy("col").count().collect())
     ranks = np.argsort(np.argsort([frequency.get(token, 0) for token in range(max(map(max, templates)) + 1)])).tolist()
-    prefixes = []
-    for template, members in enumerate(templates):
-        wanted = sorted(ranks[token] for token in members)
-        needed = next(overlap for overlap in range(1, len(wanted) + 1) if overlap / len(wanted) >= threshold)
-        prefixes += [(wanted[place], place, template, wanted, needed) for place in range(len(wanted) - needed + 1)]
-    schema = "rank int, template_place int, template int, wanted array<int>, needed int"
-    index = blocks.sparkSession.createDataFrame(prefixes, schema)
-    least_needed = min(needed for *_, needed in prefixes)
+    overlaps = [next(n for n in range(1, len(own) + 1) if n / len(own) >= threshold) for own in templates]
+    ranked = pa.array([sorted(ranks[token] for token in own) for own in templates], pa.list_(pa.int32()))
+    # Spark knows the size of an Arrow table, and so can broadcast a small one without shuffling the blocks first.
+    table = pa.table({"template": np.arange(len(templates), dtype=np.int32), "wanted": ranked, "needed": overlaps})
+    known, least_needed = blocks.sparkSession.createDataFrame(table), min(overlaps)
 
     held, size, needed = F.col("held"), F.size("held"), F.col("needed")
+    prefix = F.slice("wanted", 1, F.size("wanted") - needed + 1)
+    index = known.select("template", "needed", F.posexplode(prefix).alias("template_place", "rank"))
     ordered = F.sort_array(F.transform("tokens", lambda token: F.lit(np.array(ranks, np.int32))[token]))
     probes = blocks.where(F.size("tokens") >= least_needed).withColumn("held", ordered)
     probes = probes.select("*", F.posexplode(F.slice(held, 1, size - least_needed + 1)).alias("place", "rank"))
     long_enough, early_enough = size >= needed, size - F.col("place") >= needed
     # A pair that meets on several tokens goes on from the rarest alone.
     is_first = ~F.arrays_overlap(_before(held, "place"), _before(F.col("wanted"), "template_place"))
-    candidates = lookup_join(probes, index, "rank").where(long_enough & early_enough & is_first)
+    candidates = lookup_join(probes, index, "rank").where(long_enough & early_enough)
+    candidates = lookup_join(candidates, known.drop("needed"), "template").where(is_first)
     verified = candidates.withColumn("containment", F.size(F.array_intersect(held, "wanted")) / F.size("wanted"))
     return verified.where(F.col("containment") >= threshold).select(*blocks.columns, "template", "containment")
 

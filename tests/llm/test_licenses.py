@@ -56,3 +56,11 @@ def test_the_filters_lose_no_block(spark, threshold):
     held = [(b, t, len(block & own) / len(own)) for b, block in enumerate(blocks) for t, own in enumerate(templates)]
     joined = containment_join(rows, templates, threshold).drop("tokens")
     assert bag(joined) == Counter(pair for pair in held if pair[2] >= threshold)
+
+
+def test_whole_licence_texts_serve_as_templates(spark):
+    # The licences are made up.
+    templates = [(f"terms-{n}", prose(f"terms {n}", 3000)) for n in range(3)]
+    texts = [f"{prose(0, 500)} {reworded(templates[1][1], 0, edits)} {prose(1, 4000)}" for edits in (0, 200, 500)]
+    found = scan_licenses(documents(spark, numbered(texts)), templates).orderBy("doc_id").collect()
+    assert [row.labels for row in found] == [["terms-1"], ["terms-1"], []]
