@@ -80,6 +80,26 @@ def pack_documents(
             return reduce(DataFrame.unionByName, finished, placed).drop("is_leftover")
 
 
+def padded_sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -> DataFrame:
+    """``(sequence_id, n_tokens, doc_ids, offsets, ids)``: the result of :func:`pack_documents` as a trainer reads it.
+
+    ``ids`` holds ``n_tokens`` ids and then padding up to ``length``; a longer sequence is an error. ``doc_ids`` and
+    ``offsets`` tell whose each piece is and where it starts, so that attention can be kept within documents.
+    """
+    ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), ordered.alias("pieces"))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    padded = F.rpad(joined, length * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
+    too_long = F.raise_error(f"a sequence has more than {length} ids")
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+        F.when(F.col("n_tokens") <= length, padded).otherwise(too_long).alias("ids"),
+    )
+
+
 def best_fit(pieces: Iterable[Piece], length: int, open_windows: int, max_padding: int) -> Iterator[OpenWindow]:
     """Place each piece in the open window that it fills best. Gives windows as they close, then those left open.
 
