@@ -4,6 +4,10 @@ Equal texts are joined once. MinHash bands put the distinct texts in buckets, an
 that together hold each of its pairs. A tile compares further MinHash values a few at a time and drops a pair as soon
 as it has no real chance of reaching the threshold. Only then are texts fetched, and the pairs left verified exactly.
 Pairs never become rows: a task passes on one row per text, with its number of links and one text it is connected to.
+
+A crowd of near copies would still take work in the square of its size. So its texts are first put in a ``group`` whose
+pairs need no comparing: to count links, texts so close to one of them that all must be linked; to drop copies, texts
+already known to be connected. Only the texts outside a bucket's largest group then meet all the others.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.llm.batches import binary_array, flat_bytes, group_offsets, slices, whole_groups
-from bidloom.llm.columns import doc_id, or_empty, sha256
+from bidloom.llm.columns import doc_id, indexes, or_empty, sha256
 from bidloom.llm.minhash import Similarity, jaccard, leaders, shingle, signatures, surviving_pairs
 from bidloom.llm.storage import settle
 from bidloom.operators.graph import connected_components
@@ -37,76 +41,161 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity(), block
     than a shingle is one shingle, so all null, empty and blank texts are linked to each other and to nothing else.
     A tile pairs two blocks of about ``block_size`` texts at most, which does not change the result.
     """
-    classes = _classify(docs, similarity, block_size)
-    linked = lookup_join(docs.select(doc_id(), _digest()), classes, "digest")
-    return linked.select("doc_id", F.col("keeper.doc_id").alias("class_id"), "n_links")
+    rows = _texts(docs)
+    nodes = _distinct_texts(rows, similarity)
+    links = _counted_links(rows, nodes, similarity, block_size)
+    counts = links.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
+    classes = _classes(nodes, connected_components(links)).join(counts, "node", "left")
+    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+    classes = classes.select("digest", F.col("keeper.doc_id").alias("class_id"), n_links.alias("n_links"))
+    return lookup_join(rows.drop("text"), classes, "digest").select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 768) -> DataFrame:
     """One row of each class of :func:`link_documents`, with all its columns: one with the smallest id, null last."""
-    keepers = _classify(docs, similarity, block_size).where("digest = keeper.digest").select("keeper")
-    rows = docs.select(F.struct(doc_id(), _digest()).alias("keeper"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["keeper"]).join(keepers, "keeper", "left_semi").select("row.*")
+    rows = _texts(docs)
+    nodes = _distinct_texts(rows, similarity)
+    classes = _classes(nodes, _components(rows, nodes, similarity, block_size))
+    keepers = classes.where("digest = keeper.digest").select("keeper")
+    whole = docs.select(F.struct(doc_id(), _digest()).alias("keeper"), F.struct("*").alias("row"))
+    return whole.dropDuplicates(["keeper"]).join(keepers, "keeper", "left_semi").select("row.*")
 
 
 def _digest() -> Column:
     return sha256(or_empty()).alias("digest")
 
 
-def _classify(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """``(digest, keeper, n_links)`` for each distinct text, where ``keeper`` is the id and digest of its class."""
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(doc_id(), _digest(), or_empty().alias("text"))
+
+
+def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's band ``keys``, MinHash ``values``, ``copies`` and smallest id, under a new number, its ``node``.
+
+    Every text starts as a ``group`` of its own.
+    """
     if not (0 < similarity.threshold <= 1 and 0 < similarity.tolerance < 1):
         raise ValueError("the threshold must lie in (0, 1] and the tolerance in (0, 1)")
-    rows = docs.select(doc_id(), _digest(), or_empty().alias("text"))
-    nodes = settle(_distinct_texts(rows, similarity), "signatures")
-    candidates = settle(_candidates(_tiles(nodes, block_size), similarity), "candidates")
-    links = settle(_links(candidates, rows, similarity), "links")
+    schema = "doc_id long, digest binary, shingles long, keys array<long>, values binary"
+    signed = rows.mapInArrow(partial(_sign, similarity=similarity), schema)
+    texts = signed.groupBy("digest", "shingles", "keys", "values")
+    texts = texts.agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
+    nodes = settle(texts.withColumn("node", F.monotonically_increasing_id()), "signatures")
+    return nodes.withColumn("group", F.col("node"))
 
-    counts = links.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
-    texts = nodes.select("node", "digest", "copies", "doc_id")
-    linked = settle(texts.join(counts, "node").join(connected_components(links), "node"), "linked")
+
+def _classes(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """``(node, digest, copies, keeper)`` for each distinct text, where ``keeper`` is the id and digest of its class."""
     own = F.struct("doc_id", "digest")
+    linked = settle(nodes.select("node", "digest", "doc_id").join(components, "node"), "linked")
     keepers = linked.groupBy("component").agg(F.min_by(own, F.struct(F.isnull("doc_id"), own)).alias("keeper"))
-    linked = lookup_join(linked, keepers, "component").select("node", "keeper", "links")
-    return texts.join(linked, "node", "left").select(
-        "digest",
-        F.coalesce("keeper", own).alias("keeper"),
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-    )
+    linked = lookup_join(linked, keepers, "component").select("node", "keeper")
+    keeper = F.coalesce("keeper", own).alias("keeper")
+    return nodes.join(linked, "node", "left").select("node", "digest", "copies", keeper)
 
 
-def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's band ``keys``, MinHash ``values``, ``copies`` and smallest id, under a new number, its ``node``."""
-    schema = "doc_id long, digest binary, shingles long, keys array<long>, values binary"
-    signed = rows.mapInArrow(partial(_sign, similarity=similarity), schema)
-    return (
-        signed.groupBy("digest", "shingles", "keys", "values")
-        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+def _counted_links(rows: DataFrame, nodes: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """``(src, dst, links)`` rows that connect every class, and add up to each text's links to rows of other texts."""
+    buckets = settle(_buckets(nodes, block_size), "buckets")
+    crowds = buckets.where("blocks > 1")
+    if crowds.isEmpty():
+        return _links(_inner_tiles(nodes, buckets), rows, similarity)
+    cliques = _cliques(rows, nodes, crowds, similarity, block_size)
+    nodes = _regrouped(nodes, cliques.drop("copies"))
+    tiles = _inner_tiles(nodes, buckets.where("blocks = 1")).union(_stray_tiles(nodes, crowds, block_size))
+    sizes = cliques.groupBy("group").agg(F.sum("copies").alias("size"))
+    implied = lookup_join(cliques, sizes, "group").select("node", "group", F.col("size") - F.col("copies"))
+    return _links(tiles, rows, similarity).union(implied)
 
 
-def _candidates(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    schema = tiles.select(*CARRIED).schema.add("first_node", "long").add("partners", "binary")
-    dealt = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "block", "node")
-    return dealt.mapInArrow(partial(_prune, similarity=similarity), schema)
+def _cliques(
+    rows: DataFrame, nodes: DataFrame, crowds: DataFrame, similarity: Similarity, block_size: int
+) -> DataFrame:
+    """``(node, group, copies)`` for the texts of crowded buckets within half the allowed distance of a pivot.
 
+    Jaccard distance obeys the triangle inequality, so any two texts of a group are linked. Each tries one pivot.
+    """
+    chosen = lookup_join(_entries(nodes), crowds, "bucket").groupBy("node").agg(F.array(F.min("pivot")).alias("keys"))
+    stars = settle(nodes.drop("keys").join(chosen, "node"), "stars")
+    # The pivot is a block of its own, numbered after the others.
+    is_pivot, blocks = F.col("node") == F.col("pivot"), F.col("blocks")
+    members = _members(stars, _buckets(stars, block_size))
+    members = members.withColumn("block", F.when(is_pivot, blocks).otherwise(_one_of("blocks")))
+    tiles = _tiles(members, F.when(is_pivot, indexes(blocks)).otherwise(F.array(blocks)))
+    close = _links(tiles, rows, similarity._replace(threshold=(1 + similarity.threshold) / 2))
+    groups = close.select(F.col("src").alias("node"), F.col("dst").alias("group")).distinct()
+    return settle(groups.join(stars.select("node", "copies"), "node"), "cliques")
 
-def _links(candidates: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
-    with_texts = candidates.join(rows.select("digest", "text").dropDuplicates(["digest"]), "digest").drop("digest")
-    dealt = with_texts.repartition(*CLUSTER).sortWithinPartitions(*CLUSTER, "node")
-    return dealt.mapInArrow(partial(_verify, similarity=similarity), "src long, dst long, links long")
+
+def _components(rows: DataFrame, nodes: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """The ``(node, component)`` that all links would give, from as few of them as it takes."""
+    buckets = settle(_buckets(nodes, block_size), "buckets")
+    crowds = buckets.where("blocks > 1")
+    components = connected_components(_links(_inner_tiles(nodes, buckets), rows, similarity))
+    if crowds.isEmpty():
+        return components
+    components = settle(components.select("node", "component"), "components")
+    tiles = _stray_tiles(_regrouped(nodes, components), crowds, block_size)
+    bridges = _links(tiles, rows, similarity).select("src", "dst")
+    return components if bridges.isEmpty() else connected_components(bridges.union(components))
 
 
-def _tiles(nodes: DataFrame, block_size: int) -> DataFrame:
-    """A row for each text in each tile of a bucket that it shares. Tile (low, high) pairs these two blocks."""
-    entries = nodes.select("node", "shingles", F.posexplode("keys").alias("band", "bucket"))
+def _regrouped(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    joined = nodes.join(groups.toDF("node", "joined"), "node", "left")
+    return joined.withColumn("group", F.coalesce("joined", "group")).drop("joined")
+
+
+def _inner_tiles(nodes: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Each block paired with itself alone. A bucket's ``pivot`` is in all its blocks, to tie near copies together."""
+    blocks = F.when(F.col("node") == F.col("pivot"), indexes(F.col("blocks"))).otherwise(F.array(_one_of("blocks")))
+    return _tiles(_members(nodes, buckets).withColumn("block", F.explode(blocks)), F.array("block"))
+
+
+def _stray_tiles(nodes: DataFrame, crowds: DataFrame, block_size: int) -> DataFrame:
+    """All pairs of each crowded bucket but those within its ``core``, the group with most of its texts."""
+    parts = lookup_join(_entries(nodes, "shingles", "group"), crowds, "bucket").groupBy("bucket", "group")
+    parts = parts.agg(F.count("*").alias("size"), F.sum("shingles").alias("shingles"))
+    core = F.max(F.struct("size", "shingles", "group"))
+    split = parts.groupBy("bucket").agg(
+        core["group"].alias("core"),
+        _blocks(core["size"], core["shingles"], block_size).alias("core_blocks"),
+        _blocks(F.sum("size") - core["size"], F.sum("shingles") - core["shingles"], block_size).alias("stray_blocks"),
+    )
+    members = _members(nodes, settle(split.where("stray_blocks > 0"), "crowds"))
+    # The blocks of the strays are numbered before those of the core.
+    in_core, stray_blocks = F.col("group") == F.col("core"), F.col("stray_blocks")
+    block = F.when(in_core, stray_blocks + _one_of("core_blocks")).otherwise(_one_of("stray_blocks"))
+    met = F.when(in_core, stray_blocks).otherwise(stray_blocks + F.col("core_blocks"))
+    return _tiles(members.withColumn("block", block), indexes(met))
+
+
+def _entries(nodes: DataFrame, *carried: str) -> DataFrame:
+    return nodes.select("node", *carried, F.posexplode("keys").alias("band", "bucket"))
+
+
+def _buckets(nodes: DataFrame, block_size: int) -> DataFrame:
+    """The buckets that texts share, with their number of ``blocks`` and their first node, the ``pivot``."""
     size = F.count("*")
-    blocks = F.least(size, F.ceil(F.greatest(size / block_size, F.sum("shingles") / SHINGLES_PER_BLOCK)))
-    buckets = entries.groupBy("bucket").agg(size.alias("size"), blocks.alias("blocks")).where("size > 1").drop("size")
-    members = lookup_join(entries.drop("shingles"), buckets, "bucket").join(nodes, "node")
-    members = members.withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
-    return members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    blocks = _blocks(size, F.sum("shingles"), block_size).alias("blocks")
+    buckets = _entries(nodes, "shingles").groupBy("bucket")
+    return buckets.agg(size.alias("size"), blocks, F.min("node").alias("pivot")).where("size > 1").drop("size")
+
+
+def _blocks(texts: Column, shingles: Column, block_size: int) -> Column:
+    return F.least(texts, F.ceil(F.greatest(texts / block_size, shingles / SHINGLES_PER_BLOCK)))
+
+
+def _one_of(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("digest"), blocks)
+
+
+def _members(nodes: DataFrame, buckets: DataFrame) -> DataFrame:
+    return lookup_join(_entries(nodes), buckets, "bucket").join(nodes, "node")
+
+
+def _tiles(members: DataFrame, others: Column) -> DataFrame:
+    """A row for each text and each of the blocks that its own is to meet. Tile (low, high) pairs these two blocks."""
+    return members.withColumn("other", F.explode(others)).select(
         "band",
         "bucket",
         F.least("block", "other").alias("low"),
@@ -114,12 +203,23 @@ def _tiles(nodes: DataFrame, block_size: int) -> DataFrame:
         "node",
         "digest",
         "copies",
+        "group",
         "block",
         F.slice("keys", 1, F.col("band")).alias("earlier"),
         "values",
     )
 
 
+def _links(tiles: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(src, dst, links)`` from the pairs of the tiles that survive pruning and then reach the threshold."""
+    schema = tiles.select(*CARRIED).schema.add("first_node", "long").add("partners", "binary")
+    tiles = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "block", "node")
+    candidates = settle(tiles.mapInArrow(partial(_prune, similarity=similarity), schema), "candidates")
+    with_texts = candidates.join(rows.select("digest", "text").dropDuplicates(["digest"]), "digest").drop("digest")
+    dealt = with_texts.repartition(*CLUSTER).sortWithinPartitions(*CLUSTER, "node")
+    return settle(dealt.mapInArrow(partial(_verify, similarity=similarity), "src long, dst long, links long"), "links")
+
+
 def _sign(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", 1 << 20):
         shingles, offsets = shingle(batch["text"], similarity.shingle_words)
@@ -140,7 +240,7 @@ def _prune(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterato
     """The texts in surviving pairs. ``partners`` has a bit for each text of the cluster, in order of nodes."""
     least_matches = similarity.least_matches()
     for batch, tiles in whole_groups(batches, TILE, "values"):
-        nodes, blocks = batch["node"].to_numpy(), batch["block"].to_numpy()
+        nodes, groups, blocks = (batch[name].to_numpy() for name in ("node", "group", "block"))
         keys, key_offsets = batch["earlier"].values.to_numpy(), batch["earlier"].offsets.to_numpy()
         values = flat_bytes(batch["values"])[0].reshape(len(batch), -1)
         rows, first_nodes, partners = [], [], []
@@ -150,6 +250,7 @@ def _prune(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterato
             if not split and batch["low"][first] != batch["high"][first]:
                 continue
             pairs = surviving_pairs(earlier, values[first:stop], split, least_matches)
+            pairs = pairs[:, groups[first + pairs[0]] != groups[first + pairs[1]]]
             for members, bits in _clusters(nodes[first:stop], pairs):
                 rows.extend(first + members)
                 first_nodes.extend([nodes[first + members[0]]] * len(members))

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from bidloom.llm import near_duplicates
 from bidloom.llm.minhash import Similarity, shingle, signatures, surviving_pairs
 from bidloom.llm.near_duplicates import drop_near_duplicates, link_documents
 from tests.llm.corpus import ODD_ROWS, bag, documents, numbered, prose, reworded, words
@@ -55,12 +56,56 @@ def test_classes_and_links_equal_comparing_all_pairs(spark, similarity, block_si
     assert bag(link_documents(documents(spark, ROWS), similarity, block_size)) == linked(ROWS, *similarity[:2])
 
 
-def test_one_row_of_each_class_stays(spark):
+def keepers(rows):
+    return Counter((smallest_id(rows, members),) for members in {members for members, _ in classes_and_links(rows)})
+
+
+@pytest.mark.parametrize("block_size", [3, 768])
+def test_one_row_of_each_class_stays(spark, block_size):
     docs = documents(spark, ROWS)
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, block_size=block_size)
     assert kept.columns == docs.columns
-    classes = {members for members, _ in classes_and_links(ROWS)}
-    assert bag(kept, "doc_id") == Counter((smallest_id(ROWS, members),) for members in classes)
+    assert bag(kept, "doc_id") == keepers(ROWS)
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """For each pass over tiles, the rows dealt into them and the texts found to have links."""
+    counts, find_links = [], near_duplicates._links
+
+    def counted(tiles, *arguments):
+        links = find_links(tiles, *arguments)
+        counts.append((tiles.count(), links.count()))
+        return links
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_dropped_with_linear_work(spark, passes):
+    rows = numbered(f"{prose('crowd', 200)} {n}" for n in range(1500))
+    assert bag(drop_near_duplicates(documents(spark, rows), block_size=20), "doc_id") == {(0,): 1}
+    # All pairs of its 75 blocks would take 75 rows for each text and band.
+    assert sum(dealt for dealt, _ in passes) < 1.1 * len(rows) * Similarity().bands
+
+
+def test_the_links_of_a_tight_crowd_are_counted_with_linear_work(spark, passes):
+    rows = numbered(f"{prose('crowd', 200)} {n % 1500}" for n in range(1600))
+    found = link_documents(documents(spark, rows), block_size=20)
+    assert bag(found) == Counter((n, 0, 1599) for n in range(1600))
+    assert sum(dealt for dealt, _ in passes) < 2 * len(rows)
+
+
+def test_links_between_the_blocks_of_a_crowded_bucket_are_not_lost(spark, passes):
+    passage = prose("passage", 150)
+    core = [f"{passage} {prose(n, 12)}" for n in range(40)]
+    # Each of these is linked to one text of the core alone, and each twin to its twin alone.
+    fringe = [f"{text} {prose(text, 30)}" for text in core[:20]]
+    twins = [f"{prose(f'twin {n}', 40)} {passage} {ending}" for n in range(20) for ending in "ab"]
+    rows = numbered(core + fringe + twins)
+    assert len(keepers(rows)) == 21
+    assert bag(drop_near_duplicates(documents(spark, rows), block_size=4), "doc_id") == keepers(rows)
+    assert passes[1][1] > 0
 
 
 def test_the_least_matches_are_where_the_posterior_reaches_the_tolerance():
