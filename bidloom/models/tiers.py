@@ -29,14 +29,24 @@ def suggest_tiers(source: DataFrame) -> DataFrame:
     smoothed_total = F.col("total") + SMOOTHING * vocabulary.select(F.count("*")).scalar()
     tiers = counts.groupBy("tier").agg(F.sum("count").alias("total"), F.log(F.max("count")).alias("prior"))
     tiers = tiers.withColumn("per_absent_term", F.log(SMOOTHING / smoothed_total))
-    rises = lookup_join(terms, counts, "term").groupBy("domain_name", "tier")
-    rises = rises.agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("rise"))
-    known_terms = lookup_join(terms, vocabulary, "term", "left_semi").groupBy("domain_name").count()
+    return domains.join(_best_tiers(terms, counts, tiers), "domain_name", "left")
+
+
+def _best_tiers(terms: DataFrame, counts: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Each domain's ``predicted_tier``. All tiers are scored within its one row, so no join multiplies the terms."""
+    listed = tiers.select(F.sort_array(F.collect_list(F.struct("tier", "prior", "per_absent_term"))).alias("tiers"))
+    all_tiers = materialize(listed, "tiers").scalar()
+    rise = F.struct(F.expr("int(array_position(tiers.tier, tier) - 1)"), F.log1p(F.col("count") / SMOOTHING))
+    by_term = counts.withColumn("tiers", all_tiers).select("term", rise.alias("rise")).groupBy("term")
+    model = by_term.agg(F.map_from_entries(F.collect_list("rise")).alias("rises"))
+    # Lists don't shrink when combined, so grouping before the shuffle would only sort a whole file's terms in memory.
+    known_terms = lookup_join(terms, model, "term").select("domain_name", "rises").repartition("domain_name")
+    evidence = known_terms.groupBy("domain_name").agg(F.collect_list("rises").alias("terms"))
+    risen = "aggregate(terms, 0D, (so_far, rises) -> so_far + coalesce(try_element_at(rises, place), 0D))"
     # Rounding keeps the order of additions from deciding a tie.
-    rank = F.expr("struct(round(prior + count * per_absent_term + rise, 9), tier)")
-    scored = lookup_join(lookup_join(rises, known_terms, "domain_name"), tiers, "tier")
-    best = scored.groupBy("domain_name").agg(F.max_by("tier", rank).alias("predicted_tier"))
-    return domains.join(best, "domain_name", "left")
+    rank = f"struct(round(t.prior + size(terms) * t.per_absent_term + {risen}, 9) AS score, t.tier AS tier)"
+    best = f"array_max(transform(tiers, (t, place) -> {rank})).tier AS predicted_tier"
+    return evidence.withColumn("tiers", all_tiers).selectExpr("domain_name", best)
 
 
 def _terms(source: DataFrame) -> DataFrame:

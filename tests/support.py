@@ -120,6 +120,25 @@ def executed_plans(spark: SparkSession):
         plans.append("".join(node for node in re.split(r"(?m)^\(", details) if node.partition(")")[0] in nodes))
 
 
+@contextmanager
+def shuffled(spark: SparkSession):
+    """A counter that receives the ``rows`` and ``bytes`` that the ``with`` block writes to shuffles."""
+    context, written = spark.sparkContext, Counter()
+    store, tracker = context._jsc.sc().statusStore(), context.statusTracker()
+
+    def next_job():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = store.jobsList(None)
+        return jobs.head().jobId() + 1 if jobs.nonEmpty() else 0
+
+    first = next_job()
+    yield written
+    stages = {stage for job in range(first, next_job()) for stage in tracker.getJobInfo(job).stageIds}
+    # Skipped stages are the first that Spark forgets.
+    for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)):
+        written.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     tasks = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())

@@ -18,7 +18,17 @@ from bidloom.models.tiers import suggest_tiers
 from bidloom.models.traffic import score_traffic
 from bidloom.sources.inputs import read_table
 from bidloom.tables import BID_DAILY, CPR_DAILY, DOMAIN_REGISTRY, DOMAIN_SOURCE
-from tests.support import assert_matches, duckdb_result, frame, queries_of, records, values
+from tests.support import (
+    SHUFFLE_JOINS,
+    assert_matches,
+    duckdb_result,
+    frame,
+    queries_of,
+    records,
+    settings,
+    shuffled,
+    values,
+)
 
 SPLIT = date(2025, 4, 7)
 INVENTORY = "domain_name, channel, media_subtype, country, device_type_id"
@@ -182,6 +192,18 @@ def test_the_rarest_of_very_many_terms_still_decides_a_tier(spark):
     assert values(suggested, "domain_name", "predicted_tier") == [("101", "Sport"), ("102", "News")]
 
 
+def test_scoring_makes_no_row_per_domain_and_tier(spark):
+    domains, tiers = 2000, 100
+    rows = [
+        {"domain_name": f"{n:04}", "metacategory": f"{n % tiers}", "iab2_tier_1_name": f"tier {n % tiers}"}
+        for n in range(domains)
+    ]
+    with settings(spark, SHUFFLE_JOINS), shuffled(spark) as written:
+        suggested = values(suggest_tiers(frame(spark, DOMAIN_SOURCE, *rows)), "domain_name", "predicted_tier")
+    assert suggested == [(row["domain_name"], row["iab2_tier_1_name"]) for row in rows]
+    assert 0 < written["rows"] < domains * tiers / 4
+
+
 def test_segments_are_tight_and_ordered_by_price(spark, locations):
     segmented = queries.domain_segments(spark, locations["sample"])
     features = """SELECT domain_name, ln(sum(non_zero_bids_value_usd) / sum(non_zero_bids)) AS log_price,
