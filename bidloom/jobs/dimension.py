@@ -85,6 +85,8 @@ def refresh_dimension(
     if draft.has(DOMAIN_DIM):
         tokens = materialize(tokens, "tokens")
     merge = dimension_merge(tokens, categories, draft.read(DOMAIN_DIM), null_safe_changes)
+    if draft.has(DOMAIN_DIM):
+        merge = merge.narrowed()
     if strict and (blocked := draft.overwrite(BLOCKING_KEYS, blocking_keys(merge))):
         draft.commit()
         raise AmbiguousMerge(f"{blocked} keys have several changing source rows; see {BLOCKING_KEYS.name}")
@@ -111,7 +113,7 @@ def catch_up_dimension(
     """
     stored, runs = mart.snapshot(), []
     for run_time in sorted(time for time in run_times if _is_due(stored, time)):
-        current = materialize(edited_source(source, edits, source_taken_at, run_time), "source")
+        current = edited_source(source, edits, source_taken_at, run_time)
         runs.append(refresh_dimension(mart, current, categories, run_time))
     return RowChanges(sum(run.inserted for run in runs), sum(run.updated for run in runs))
 

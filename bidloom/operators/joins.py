@@ -10,6 +10,8 @@ from bidloom.sources.scratch import materialize
 # A key is cut into parts of a quarter of the average task, but none smaller than this.
 ROWS_PER_SALT = 500_000
 SALTS_PER_TASK = 4
+# A sieve takes 8 MB at most. With more hashes than that can tell apart, it just lets more rows through.
+MOST_SIEVE_WORDS = 2**20
 
 
 def lookup_join(
@@ -40,6 +42,21 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop("_salt", *aliases.values())
 
 
+def sieve(hashes: DataFrame, probe: Column, bits: int) -> Column:
+    """A condition that holds wherever ``probe`` is in the one column of ``hashes``, and by chance for other values.
+
+    It tests a set of about ``bits`` bits, so the rows that a join cannot concern are set aside without a shuffle.
+    """
+    size = min(bits // 64 + 1, MOST_SIEVE_WORDS)
+    places = hashes.toDF("hash").selectExpr(f"pmod(hash, {64 * size}) AS place")
+    marks = places.selectExpr("place DIV 64 AS word", "shiftleft(1L, int(place % 64)) AS bits")
+    blanks = hashes.sparkSession.range(size, numPartitions=1).selectExpr("id", "0L")
+    words = marks.union(blanks).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    packed = materialize(words.selectExpr("sort_array(collect_list(struct(word, bits))).bits AS words"), "sieve")
+    place = F.pmod(probe, F.lit(64 * size)).cast("int")
+    return F.bit_get(F.get(packed.scalar(), F.shiftright(place, 6)), place % 64) == 1
+
+
 def _splits_skewed_joins(spark: SparkSession) -> bool:
     """Beyond some number of partitions Spark reports averaged block sizes, unless it is told to keep outliers."""
     settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")

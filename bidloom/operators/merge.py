@@ -1,18 +1,19 @@
 """An upsert that overwrites changed attributes (a slowly changing dimension of type 1), as joins."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.functions.predicates import differs, not_null
-from bidloom.operators.joins import lookup_join
+from bidloom.operators.joins import lookup_join, sieve
 from bidloom.sources.scratch import materialize
 
 ACTION = "merge_action"
 INSERTED, UPDATED, UNCHANGED, CONFLICT = "inserted", "updated", "unchanged", "conflict"
+SIEVE_BITS_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,8 @@ class Merge:
     column differs, where null against a value counts only with ``null_safe``. A *version* is one distinct
     combination of tracked values that the source holds for a key. ``weight`` names a source column that
     says how many rows each row stands for. ``look_up`` adds the tracked columns that the source lacks, and may
-    repeat a row a few times; it is applied after the joins, so that they shuffle narrow rows.
+    repeat a row a few times; it is applied after the joins, so that they shuffle narrow rows. ``settled`` holds
+    further stored rows, which the source is known to leave alone (see :meth:`narrowed`).
 
     The two sides meet in one join, of which only the changes are kept, and those are usually few enough to
     be broadcast back to the target. A stored row meets at most ``crowd_limit`` source rows: a key with more
@@ -38,6 +40,30 @@ class Merge:
     weight: str | None = None
     crowd_limit: int = 32
     look_up: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    settled: DataFrame | None = None
+
+    def narrowed(self) -> "Merge":
+        """The same merge, with little more left to join than the rows of keys that are new or may change.
+
+        A key is settled if it is stored and all its rows on both sides have the same 64-bit digest. Only digests are
+        shuffled to find that out. They cover the key, so keys that share a slot are merely joined in full.
+        """
+        slot, compared = F.hash(*self.keys), [*self.keys, *self.tracked]
+        # Spark's hashes skip nulls, so the places of the nulls are hashed too.
+        summary = slot.alias("slot"), F.xxhash64(*compared, *map(F.isnull, compared)).alias("digest")
+        held = self.target.where(not_null(*self.keys)).select(*summary, F.lit(False).alias("offered"))
+        offered = self.look_up(self.source).select(*summary, F.lit(True).alias("offered"))
+        is_open = F.expr("every(offered) OR any(offered) AND min(digest) != max(digest) AS is_open")
+        unsettled = held.union(offered).groupBy("slot").agg(is_open).where("is_open")
+        involved = sieve(unsettled.select("slot"), slot, SIEVE_BITS_PER_ROW * self.source.count())
+        source = materialize(self.source.where(involved), "involved-source")
+        involved &= not_null(*self.keys)
+        target = materialize(self.target.where(involved), "involved-target")
+        return replace(self, target=target, source=source, settled=self.and_settled(self.target.where(~involved)))
+
+    def and_settled(self, rows: DataFrame) -> DataFrame:
+        """The given stored rows together with the settled ones."""
+        return rows if self.settled is None else rows.unionByName(self.settled, allowMissingColumns=True)
 
     def stored_rows(self, on_update: Mapping[str, Column] | None = None) -> DataFrame:
         """Every target row once, with its ``merge_action``.
@@ -46,7 +72,7 @@ class Merge:
         the ``on_update`` assignments. A row that several versions would change stays as it is.
         """
         stored = self.target.withColumn("_old", F.struct(*self.tracked))
-        judged = lookup_join(stored, self._verdicts, [*self.keys, "_old"], "left")
+        judged = self.and_settled(lookup_join(stored, self._verdicts, [*self.keys, "_old"], "left"))
         agreed = F.col("_agreed")
         updates = {name: F.expr(f"if(_agreed, _new.`{name}`, `{name}`)") for name in self.tracked}
         updates |= {name: F.when(agreed, new).otherwise(F.col(name)) for name, new in (on_update or {}).items()}

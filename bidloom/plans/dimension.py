@@ -12,10 +12,13 @@ from bidloom.functions.ids import UNNAMED_DOMAIN_UUID, domain_uuid
 from bidloom.functions.predicates import not_null
 from bidloom.functions.text import split_list, strip_white_space
 from bidloom.functions.times import insert_stamps, instant_literal
-from bidloom.operators.joins import lookup_join
+from bidloom.operators.joins import lookup_join, sieve
 from bidloom.operators.merge import ACTION, INSERTED, Merge
+from bidloom.sources.scratch import materialize
 from bidloom.tables import CATEGORY_ATTRIBUTES, DIMENSION_ATTRIBUTES, DIMENSION_KEYS, TIERS
 
+SIEVE_BITS_PER_NEW_ROW = 16
+
 
 def category_tokens(source: DataFrame) -> DataFrame:
     """One row per source row and item of its ``metacategory`` list, trimmed, as ``metacategory_id``.
@@ -55,7 +58,11 @@ def stored_uids(stored: DataFrame) -> DataFrame:
 
 def with_uids(rows: DataFrame, stored: DataFrame, new_uid: Column | None = None) -> DataFrame:
     """Repeat each row per uid stored for its domain. Without one it gets ``new_uid``, by default a minted one."""
-    known = lookup_join(rows, stored_uids(stored), "domain_name", "left")
+    related, domain = stored, F.hash("domain_name")
+    if not stored.isEmpty():
+        rows = materialize(rows, "unidentified")
+        related = stored.where(sieve(rows.select(domain), domain, SIEVE_BITS_PER_NEW_ROW * rows.count()))
+    known = lookup_join(rows, stored_uids(related), "domain_name", "left")
     return mint_uids(known, stored) if new_uid is None else known.withColumn("uid", F.coalesce("uid", new_uid))
 
 
@@ -87,7 +94,8 @@ def inserted_rows(merge: Merge, run_time: datetime, new_uid: Column | None = Non
 
     Uids cannot affect a match or an update, so they are joined to these rows alone, and before the categories.
     """
-    identified = replace(merge, look_up=lambda tokens: merge.look_up(with_uids(tokens, merge.target, new_uid)))
+    stored = merge.and_settled(merge.target)
+    identified = replace(merge, look_up=lambda tokens: merge.look_up(with_uids(tokens, stored, new_uid)))
     return identified.new_rows().withColumns(insert_stamps(run_time))
 
 
@@ -99,7 +107,7 @@ def next_dimension(merge: Merge, run_time: datetime, new_uid: Column | None = No
 
 def blocking_keys(merge: Merge) -> DataFrame:
     """The keys that make a strict refresh fail. A candidate counts once per uid stored for its domain."""
-    uid_counts = stored_uids(merge.target).groupBy("domain_name").agg(F.count("*").alias("uids"))
+    uid_counts = stored_uids(merge.and_settled(merge.target)).groupBy("domain_name").agg(F.count("*").alias("uids"))
     weighted = lookup_join(merge.source, uid_counts, "domain_name", "left").fillna({"uids": 1})
     return replace(merge, source=weighted, weight="uids").ambiguous_keys()
 
@@ -115,5 +123,6 @@ def edited_source(source: DataFrame, edits: DataFrame, taken_at: datetime, run_t
         & (F.col("arrived_at") < instant_literal(run_time))
     )
     latest = eligible.groupBy("domain_name").agg(latest_edit("metacategory", *TIERS).alias("edit"))
+    latest = materialize(latest.select("domain_name", "edit.*"), "edits")
     untouched = lookup_join(source, latest.select("domain_name"), "domain_name", "left_anti")
-    return untouched.unionByName(latest.select("domain_name", "edit.*"))
+    return untouched.unionByName(latest)

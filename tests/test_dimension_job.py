@@ -20,7 +20,7 @@ from bidloom.jobs.drills import Stopped, StoppingMart
 from bidloom.sources.inputs import read_tables
 from bidloom.sources.mart import Mart
 from bidloom.tables import DIMENSION_INPUTS, DOMAIN_DIM, DOMAIN_SOURCE, DOMAIN_SOURCE_EDITS, METACATEGORY_DIM
-from tests.support import frame, records, values
+from tests.support import frame, records, settings, shuffled, values
 
 THEN, NOW = datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 4, 8, 6, tzinfo=UTC)
 DAY = timedelta(days=1)
@@ -155,6 +155,31 @@ def test_a_refresh_keeps_every_identity_and_settles_on_an_unambiguous_source(spa
     assert refresh_dimension(mart, *unambiguous, NOW + 2 * DAY) == (0, 0)
 
 
+def large_dimension(spark, count):
+    """One row for each of many domains, as an earlier refresh would have stored it."""
+    names = [f"{uuid.uuid5(uuid.NAMESPACE_OID, str(number))}.example" for number in range(count)]
+    rows = [
+        {"domain_name": name, **dict(zip(SHOWN, old("1", "News", "x", str(uuid.uuid5(uuid.NAMESPACE_DNS, name)))))}
+        for name in names
+    ]
+    return names, frame(spark, DOMAIN_DIM, *rows)
+
+
+def test_rows_that_a_refresh_leaves_alone_are_not_shuffled(spark, mart):
+    names, stored = large_dimension(spark, 20_000)
+    source, categories = prepare(mart, "category swapped", "one of two changes")
+    draft = mart.begin()
+    draft.append(DOMAIN_DIM, stored)
+    draft.commit()
+    listed = [{"domain_name": name, "metacategory": "1", "iab2_tier_4_name": "x"} for name in names]
+    source = source.union(frame(spark, DOMAIN_SOURCE, *listed))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}), shuffled(spark) as written:
+        assert refresh_dimension(mart, source, categories, NOW) == (1, 1)
+    assert 0 < written["bytes"] < 250 * len(names)
+    assert stored.exceptAll(mart.read(DOMAIN_DIM)).isEmpty()
+    assert rows_of(mart, "category swapped") == CASES["category swapped"][2]
+
+
 def test_a_schedule_goes_on_after_its_last_committed_run(spark, mart):
     source, categories = prepare(mart, "null list")
     edit = {"edit_id": 1, "domain_name": "null list", "metacategory": "2", "changed_at": NOW, "arrived_at": NOW}

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from bidloom.operators import joins
 from bidloom.operators.merge import Merge
 from bidloom.tables import INTEGER, TEXT, Table, fields
 from tests.support import frame, values
@@ -57,6 +58,17 @@ def test_merge_follows_its_rules(spark, null_safe, crowd_limit, target, source):
     assert [Counter(values(result)) for result in results] == by_hand(target, source, null_safe)
 
 
+@pytest.mark.parametrize(("null_safe", "sieve_words"), [(False, 1000), (True, 1000), (False, 1)])
+def test_a_narrowed_merge_follows_the_same_rules(spark, monkeypatch, null_safe, sieve_words):
+    monkeypatch.setattr(joins, "MOST_SIEVE_WORDS", sieve_words)
+    alike = [(f"alike {number}", "red", None) for number in range(2000)]
+    target, source = many_rows(600) + alike, many_rows(700) + alike
+    merge = Merge(as_frame(spark, target), as_frame(spark, source), ["key"], ["colour", "size"], null_safe).narrowed()
+    results = merge.stored_rows(), merge.new_rows(), merge.conflicts(), merge.ambiguous_keys()
+    assert [Counter(values(result)) for result in results] == by_hand(target, source, null_safe)
+    assert (merge.settled.count() > 1800) == (sieve_words > 1)
+
+
 def test_one_changing_version_is_found_among_many_on_a_key_too_hot_to_pair(spark):
     count = 100_000
     target = spark.range(count).selectExpr("'hot' AS key", "'red' AS colour", "bigint(NULL) AS size")
