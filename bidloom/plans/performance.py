@@ -4,11 +4,11 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.functions.aggregates import totals
-from bidloom.functions.predicates import any_nonzero, on_days
+from bidloom.functions.predicates import any_nonzero, not_null, on_days
 from bidloom.functions.ratios import KPIS, kpis
 from bidloom.functions.times import insert_stamps, instant_literal
 from bidloom.operators.joins import lookup_join
@@ -21,6 +21,8 @@ GROUP_KEYS = tuple("device_type" if key == "device_type_id" else key for key in
 # The amounts that make a group active even if it has no ratio to show.
 ACTIVITY_AMOUNTS = ("demand_partner_spend_usd", "publisher_revenue_usd")
 
+FEWEST_RANGE_ROWS, MOST_RANGE_ROWS = 20_000, 200_000
+
 
 @dataclass(frozen=True)
 class Facts:
@@ -109,9 +111,29 @@ def with_identities(groups: DataFrame, registry: DataFrame, count_once: bool = F
     return identified.drop("registry_rows")
 
 
-def domain_performance(facts: Facts, run_time: datetime, corrections: Corrections = Corrections()) -> DataFrame:
-    """The 39 reporting columns for every active group in the facts. Its 11 descriptors are unique."""
-    return as_reported(reported_sums(facts, corrections), run_time)
+def domain_performance(
+    facts: Facts, run_time: datetime, corrections: Corrections = Corrections(), *, summed: bool = False
+) -> DataFrame:
+    """The 39 reporting columns for every active group in the facts. Its 11 descriptors are unique.
+
+    Facts that are already ``summed`` at their own grain have no hot group to reduce before a shuffle. They give
+    the same rows in fewer shuffles, and the rows come clustered by day.
+    """
+    return as_reported((_reported_sums_by_day if summed else reported_sums)(facts, corrections), run_time)
+
+
+def in_day_ranges(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Deal about ``count`` rows so that one shuffle serves to group them by ``keys`` and to write them by day.
+
+    The number of ranges follows the count, so a task's memory does not grow with the input.
+    """
+    spread = min(rows.sparkSession.sparkContext.defaultParallelism - 1, count // FEWEST_RANGE_ROWS)
+    return rows.repartitionByRange(1 + max(spread, count // MOST_RANGE_ROWS), *day_first(keys))
+
+
+def day_first(keys: Sequence[str]) -> list[str]:
+    """The keys in an order that also suits a writer of daily folders."""
+    return sorted(keys, key=lambda key: key != "report_day")
 
 
 def reported_sums(facts: Facts, corrections: Corrections = Corrections()) -> DataFrame:
@@ -157,6 +179,31 @@ def additive_sums(cpr: DataFrame, bids: DataFrame, registry: DataFrame, keys: Se
     return only_registered(sums, registry)
 
 
+def _reported_sums_by_day(facts: Facts, corrections: Corrections) -> DataFrame:
+    """The rows of :func:`reported_sums`. The bids meet the registry first, and then both facts are stacked."""
+    identity = ("domain_id", "app_name", "registry_rows")
+    bids = lookup_join(facts.bids.select(*FACT_KEYS, *BID_MEASURES), registry_identities(facts.registry), "domain_name")
+    cpr = decode_devices(facts.cpr.select(*FACT_KEYS, *SLICE_KEYS, *CPR_MEASURES), facts.devices)
+    if not corrections.null_safe_keys:
+        cpr = cpr.where(not_null(*GROUP_KEYS))
+    stacked = decode_devices(bids, facts.devices).unionByName(cpr, allowMissingColumns=True).drop("device_type_id")
+    is_bid = not_null("registry_rows")
+    group = Window.partitionBy(*day_first(GROUP_KEYS))
+    slices = F.collect_list(F.when(~is_bid, F.struct(*SLICE_KEYS, *CPR_MEASURES))).over(group)
+    active = (
+        in_day_ranges(stacked, GROUP_KEYS, facts.bids.count() + facts.cpr.count())
+        .groupBy(*GROUP_KEYS, *SLICE_KEYS, *identity)
+        .agg(*totals(*CPR_MEASURES, *BID_MEASURES))
+        .withColumn("slices", slices)
+        .where(is_bid)
+        .select(*GROUP_KEYS, *identity, *BID_MEASURES, F.inline_outer("slices"))
+        .where(is_active())
+    )
+    if not corrections.count_once:
+        active = _times_registry_rows(active, CPR_MEASURES + BID_MEASURES)
+    return active.drop("registry_rows")
+
+
 def _rollup(fact: DataFrame, devices: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     return decode_devices(fact, devices).groupBy(*keys).agg(*totals(*measures))
 

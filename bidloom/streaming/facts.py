@@ -12,7 +12,14 @@ from bidloom.functions.predicates import not_null
 from bidloom.functions.ratios import kpis
 from bidloom.functions.times import days_late, hour_start, utc_day
 from bidloom.operators.joins import lookup_join
-from bidloom.plans.performance import Corrections, Facts, domain_performance, registered_rollup
+from bidloom.plans.performance import (
+    Corrections,
+    Facts,
+    day_first,
+    domain_performance,
+    in_day_ranges,
+    registered_rollup,
+)
 from bidloom.plans.registry import registered_names
 from bidloom.sources.mart import Draft, Mart, clustered, partitions_of
 from bidloom.sources.scratch import materialize
@@ -141,13 +148,16 @@ def maintain_performance(
 
     def report(sums: DataFrame) -> DataFrame:
         so_far = Facts(sums.where("NOT is_bid"), sums.where("is_bid"), facts.registry, facts.devices)
-        return domain_performance(so_far, datetime.now(UTC), corrections)
+        return domain_performance(so_far, datetime.now(UTC), corrections, summed=True)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        RUNNING_FACT_SUMS.add(draft, _fact_sums(batch))
         if not draft.has(LIVE_PERFORMANCE.base):
-            LIVE_PERFORMANCE.add(draft, report(RUNNING_FACT_SUMS.read(draft)))
+            # With a domain's rows side by side, the files and the shuffles that read them compress better.
+            sums = _fact_sums(in_day_ranges(batch, SUM_KEYS, batch.count())).sortWithinPartitions(*day_first(SUM_KEYS))
+            RUNNING_FACT_SUMS.add(draft, sums, is_clustered=True)
+            LIVE_PERFORMANCE.add(draft, report(RUNNING_FACT_SUMS.read(draft)), is_clustered=True)
             return
+        RUNNING_FACT_SUMS.add(draft, _fact_sums(batch))
         touched = materialize(batch.select(*REVISED_GROUP).distinct(), "touched")
         sums = materialize(RUNNING_FACT_SUMS.read_groups(draft, touched), "sums")
         markers = touched.withColumn("publisher_account_id", F.expr("string(publisher_account_id)"))

@@ -54,10 +54,13 @@ class LiveTable:
         parts = stored.read(self.base, partitions_of(self.base, groups)), stored.read(self.changes)
         return self._folded(*(lookup_join(p, groups, groups.columns, "left_semi", nulls_match=True) for p in parts))
 
-    def add(self, draft: Draft, rows: DataFrame) -> None:
-        """Append a batch's changes. The first batch becomes the base, so it must be folded already."""
+    def add(self, draft: Draft, rows: DataFrame, *, is_clustered: bool = False) -> None:
+        """Append a batch's changes. The first batch becomes the base, so it must be folded already.
+
+        It is regrouped by partition, unless it ``is_clustered`` as it comes.
+        """
         if not draft.has(self.base):
-            draft.append(self.base, self._laid_out(rows))
+            draft.append(self.base, rows if is_clustered else self._laid_out(rows))
             return
         draft.append(self.changes, rows.withColumn("level", F.lit(0)))
         appends = draft.marks[f"appends/{self.name}"] = draft.marks.get(f"appends/{self.name}", 0) + 1

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bidloom.jobs.drills import Stopped, StoppingMart
-from bidloom.plans.performance import Facts
+from bidloom.plans.performance import Corrections, Facts, domain_performance
+from bidloom.schedule import RUN_TIME
 from bidloom.sources.inputs import read_table, read_tables, stream_table
 from bidloom.sources.mart import Mart
 from bidloom.streaming import dimension, facts, live, sql
@@ -24,12 +25,13 @@ from bidloom.tables import (
     DOMAIN_SOURCE_EDITS,
     INTEGER,
     METACATEGORY_DIM,
+    PERFORMANCE_INPUTS,
     STAMPS,
     Table,
     fields,
 )
 from tests.odd_rows import odd_rows
-from tests.support import add_file, assert_matches, duckdb_result, records, values, write_inputs
+from tests.support import add_file, assert_matches, duckdb_result, records, settings, shuffled, values, write_inputs
 
 
 def maintain_performance(mart, *inputs):
@@ -134,6 +136,26 @@ def test_the_streamed_reporting_table_equals_the_batch_one(spark, locations):
     assert_matches(table.drop(*STAMPS), duckdb_result(locations["sample"], sql.UNSTAMPED_DOMAIN_PERFORMANCE))
 
 
+@pytest.mark.parametrize("corrections", [Corrections(), Corrections(count_once=True, null_safe_keys=True)])
+def test_the_plan_for_summed_facts_gives_the_same_rows(spark, locations, corrections):
+    inputs = Facts(*read_tables(spark, locations["odd"], *PERFORMANCE_INPUTS))
+    expected = domain_performance(inputs, RUN_TIME, corrections).toArrow()
+    assert_matches(domain_performance(inputs, RUN_TIME, corrections, summed=True), expected)
+
+
+def test_catching_up_shuffles_a_fact_row_under_three_times_and_leaves_a_file_per_day(spark, tmp_path):
+    keys = dict(domain_name="a.example", channel="WEB", media_subtype="BANNER", country="DE", device_type_id=1)
+    keys |= dict(clicks=1, fills=1, non_zero_bids=2)
+    rows = [{**keys, "report_day": date(2025, 4, 1 + n % 4), "publisher_account_id": n} for n in range(2000)]
+    lookups = {DOMAIN_REGISTRY: [keys], DEVICE_TYPE_DIM: [{"id": 1, "type_name": "Phone"}]}
+    location = write_inputs(tmp_path, {CPR_DAILY: rows, BID_DAILY: rows, **lookups})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}), shuffled(spark) as written:
+        table = stream_domain_performance(spark, location)
+    assert values(table, "clicks", "fills") == [(1, 1)] * len(rows)
+    assert 0 < written["rows"] < 3 * 2 * len(rows)
+    assert len(table.inputFiles()) == 4
+
+
 def test_late_rows_revise_and_withdraw_only_their_own_groups(spark, mart, tmp_path):
     keys = dict(domain_name="a.example", report_day=date(2025, 4, 7), channel="WEB", media_subtype="BANNER")
     keys |= dict(device_type_id=1, publisher_account_id=7)
