@@ -16,3 +16,8 @@ def domain_uuid(name: Column | str) -> Column:
     layout = F.concat(F.lit("$1-$2-5$3-"), variant, F.lit("$4-$5"))
     formatted = F.regexp_replace(digest, F.lit("(.{8})(.{4}).(.{3}).(.{3})(.{12}).{8}"), layout)
     return F.coalesce(formatted, F.lit(UNNAMED_DOMAIN_UUID))
+
+
+def is_name_based(uid: Column | str) -> Column:
+    """Whether a UUID is of version 5, as every one from :func:`domain_uuid` is."""
+    return F.substring(uid, 15, 1) == "5"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.functions.aggregates import latest_edit
-from bidloom.functions.ids import UNNAMED_DOMAIN_UUID, domain_uuid
+from bidloom.functions.ids import UNNAMED_DOMAIN_UUID, domain_uuid, is_name_based
 from bidloom.functions.predicates import not_null
 from bidloom.functions.text import split_list, strip_white_space
 from bidloom.functions.times import insert_stamps, instant_literal
@@ -71,10 +71,13 @@ def mint_uids(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
     A row renamed in place still holds the uid of its old name. That name is then salted with a digest of all stored
     uids, which no earlier run can have used, and which is the same on a retry. Rows without a name share one uid.
+    Only a domain without stored uids may come with a null, so a uid that is stored under its own name is in no
+    one's way.
     """
     owned = stored.where(not_null("domain_name") | (F.col("uid") != UNNAMED_DOMAIN_UUID))
-    taken = owned.select(F.col("uid").alias("minted"), F.lit(True).alias("is_taken")).distinct()
-    salt = taken.select(F.bit_xor(F.xxhash64("minted"))).scalar()
+    salt = owned.select(F.xxhash64("uid").alias("digest")).distinct().select(F.bit_xor("digest")).scalar()
+    renamed = stored.where(F.when(is_name_based("uid"), F.col("uid") != domain_uuid("domain_name")))
+    taken = renamed.select(F.col("uid").alias("minted"), F.lit(True).alias("is_taken")).distinct()
     minted = rows.withColumn("minted", F.when(F.isnull("uid"), domain_uuid("domain_name")))
     salted = F.when(F.col("is_taken"), domain_uuid(F.concat_ws(" ", "domain_name", salt)))
     checked = lookup_join(minted, taken, "minted", "left")

@@ -17,6 +17,7 @@ from bidloom.jobs.dimension import (
     refresh_dimension,
 )
 from bidloom.jobs.drills import Stopped, StoppingMart
+from bidloom.plans.dimension import mint_uids
 from bidloom.sources.inputs import read_tables
 from bidloom.sources.mart import Mart
 from bidloom.tables import DIMENSION_INPUTS, DOMAIN_DIM, DOMAIN_SOURCE, DOMAIN_SOURCE_EDITS, METACATEGORY_DIM
@@ -180,6 +181,16 @@ def test_rows_that_a_refresh_leaves_alone_are_not_shuffled(spark, mart):
     assert rows_of(mart, "category swapped") == CASES["category swapped"][2]
 
 
+def test_minting_avoids_a_renamed_row_without_shuffling_the_other_uids(spark):
+    names, stored = large_dimension(spark, 20_000)
+    rows = frame(spark, DOMAIN_DIM, {"domain_name": names[0]}, {"domain_name": "new.example"})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled(spark) as written:
+        minted = dict(values(mint_uids(rows, stored.replace(names[0], "renamed.example")), "domain_name", "uid"))
+    assert minted["new.example"] == str(uuid.uuid5(uuid.NAMESPACE_DNS, "new.example"))
+    assert uuid.UUID(minted[names[0]]) and (minted[names[0]],) not in values(stored, "uid")
+    assert 0 < written["bytes"] < 36 * len(names)
+
+
 def test_a_schedule_goes_on_after_its_last_committed_run(spark, mart):
     source, categories = prepare(mart, "null list")
     edit = {"edit_id": 1, "domain_name": "null list", "metacategory": "2", "changed_at": NOW, "arrived_at": NOW}
