@@ -54,13 +54,18 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What removing all repeats of 400 bytes takes from each document, and a digest of what it leaves."""
-    return remove_repeats(read_corpus(spark, folder), span=400).select(
+    """What removing all repeats of 400 bytes takes from each document, and a digest of what it leaves.
+
+    ``n_passage_words`` counts its words in repeated passages of over 50 words, however few bytes those have.
+    """
+    in_passages = F.aggregate("passages", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
+    return remove_repeats(read_corpus(spark, folder), span=400, passage_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        in_passages.alias("n_passage_words"),
     )
 
 

@@ -3,8 +3,10 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
-from bidloom.llm.batches import group_offsets, offsets_of, ranges
+from bidloom.llm.batches import group_offsets, offsets_of, ranges, split_words
 from bidloom.llm.bwt import sorted_suffixes
 
 SYMBOL_BYTES = 8
@@ -22,21 +24,24 @@ class Pieces(NamedTuple):
     start: np.ndarray
     windows: np.ndarray
     lead: np.ndarray
-    """The bytes from the start to the anchor."""
+    """The bytes or words from the start to the anchor."""
     anchor: np.ndarray
-    """A hash of the anchor's bytes."""
+    """A hash of the anchor's content."""
     times: np.ndarray
     """How often the same piece follows itself, as it does in periodic text."""
 
 
-def anchor_bytes(span: int) -> int:
+def anchor_length(span: int) -> int:
     """The largest power of two up to a quarter of a window. Longer anchors are rarer, but make more pieces."""
     return 1 << (span.bit_length() - 3)
 
 
-def cut_pieces(data: np.ndarray, offsets: np.ndarray, span: int) -> Pieces:
-    """Share out all windows of ``span`` bytes of the texts. A window's anchor is its first gram of lowest hash."""
-    changes, places, hashes = _anchor_changes(data, span)
+def cut_pieces(data: np.ndarray, offsets: np.ndarray, span: int, alphabet: np.ndarray | None = None) -> Pieces:
+    """Share out all windows of ``span`` elements of the texts. A window's anchor is its first gram of lowest hash.
+
+    If the elements are numbered for these texts alone, ``alphabet`` gives each number a value that holds everywhere.
+    """
+    changes, places, hashes = _anchor_changes(data if alphabet is None else alphabet[data], span)
     stops = np.maximum(offsets[1:] - span + 1, offsets[:-1])
     cuts = np.unique(np.concatenate([changes, offsets, stops]))
     texts = np.searchsorted(offsets, cuts[:-1], "right") - 1
@@ -47,14 +52,20 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray, span: int) -> Pieces:
 
     is_new = np.zeros(len(starts) + 1, bool)
     is_new[group_offsets(texts, windows, leads, hashes)] = True
-    raw = data.tobytes()
+    raw, raw_starts, overlap = data.tobytes(), starts * data.itemsize, (span - 1) * data.itemsize
     for at in np.flatnonzero(~is_new):
-        is_new[at] = not raw.startswith(raw[starts[at - 1] : starts[at] + span - 1], starts[at])
+        is_new[at] = not raw.startswith(raw[raw_starts[at - 1] : raw_starts[at] + overlap], raw_starts[at])
     runs = np.flatnonzero(is_new)
     firsts = (column[runs[:-1]] for column in (texts, starts - offsets[texts], windows, leads, hashes))
     return Pieces(*firsts, np.diff(runs))
 
 
+def cut_word_pieces(texts: pa.Array, span: int) -> Pieces:
+    """Like :func:`cut_pieces` for windows of ``span`` words."""
+    numbers, offsets, vocabulary = _numbered_words(texts)
+    return cut_pieces(numbers, offsets, span, np.fromiter(map(xxh3_64_intdigest, vocabulary.to_pylist()), np.uint64))
+
+
 def repeated_windows(
     data: np.ndarray, offsets: np.ndarray, leads: np.ndarray, span: int, folder: str
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,7 +101,27 @@ def repeated_windows(
     pieces = np.maximum(np.searchsorted(origins, starts, "right") - 1, 0)
     starts -= origins[pieces]
     unpadded = (starts >= 0) & (starts + span <= sizes[pieces])
-    pieces, starts = pieces[unpadded], starts[unpadded]
+    return _runs(pieces[unpadded], starts[unpadded])
+
+
+def repeated_word_windows(texts: pa.Array, span: int, folder: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`repeated_windows` for windows of ``span`` words. Each word is one symbol."""
+    numbers, offsets, _ = _numbered_words(texts)
+    rows = sorted_suffixes(numbers + 1, offsets, folder)
+    joined = rows["lcp"] >= span
+    starts = np.sort(rows["start"][joined | np.append(joined[1:], False)])
+    pieces = np.searchsorted(offsets, starts, "right") - 1
+    return _runs(pieces, starts - offsets[pieces])
+
+
+def _numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The words of UTF-8 texts end to end as numbers, each text's offset among them, and each number's bytes."""
+    words, offsets = split_words(texts.cast(pa.string(), safe=False))
+    words = words.cast(pa.binary()).dictionary_encode()
+    return words.indices.to_numpy(), offsets, words.dictionary
+
+
+def _runs(pieces: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     runs = group_offsets(pieces, starts - np.arange(len(starts)))
     return pieces[runs[:-1]], starts[runs[:-1]], starts[runs[:-1]] + np.diff(runs)
 
@@ -108,9 +139,9 @@ def _anchor_changes(data: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray
     found = [np.empty((3, 0), np.int64)]
     place_mask = np.uint64((1 << (WINDOWS_PER_BLOCK + span).bit_length()) - 1)
     for base in range(0, len(data) - span + 1, WINDOWS_PER_BLOCK):
-        hashes = _gram_hashes(data[base : base + WINDOWS_PER_BLOCK + span - 1], anchor_bytes(span))
+        hashes = _gram_hashes(data[base : base + WINDOWS_PER_BLOCK + span - 1], anchor_length(span))
         ranked = hashes & ~place_mask | np.arange(len(hashes), dtype=np.uint64)
-        lowest = _sliding_minima(ranked, span - anchor_bytes(span) + 1)
+        lowest = _sliding_minima(ranked, span - anchor_length(span) + 1)
         changes = group_offsets(lowest)[:-1]
         places = (lowest[changes] & place_mask).astype(np.int64)
         found.append(np.stack([base + changes, base + places, hashes[places].view(np.int64)]))

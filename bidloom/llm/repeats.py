@@ -1,4 +1,4 @@
-"""Removing every long string of bytes that occurs twice in a corpus, exactly.
+"""Removing every long string of bytes that occurs twice in a corpus, and finding such passages of words, exactly.
 
 One suffix order over the whole corpus would take as many steps as its longest text has bytes, each rewriting all of
 it. The corpus is therefore dealt into small collections that each hold all occurrences of their windows:
@@ -8,6 +8,8 @@ it. The corpus is therefore dealt into small collections that each hold all occu
 2. Equal pieces are counted and sent once. An anchor with too many different pieces is lengthened until they part.
 3. Each task sorts the suffixes of its pieces column by column (:mod:`bidloom.llm.bwt`) and reads the repeated
    windows off the common prefixes. Hashes only decide where a piece goes; whether it repeats is decided on its bytes.
+
+Windows of words go through the same steps in the same jobs. A piece's ``unit`` says what its places and lengths count.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -19,141 +21,191 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidloom.llm.batches import flat_bytes, slices, whole_groups
-from bidloom.llm.columns import doc_id, let, or_empty, sha256
-from bidloom.llm.repeat_kernels import SYMBOL_BYTES, anchor_bytes, cut_pieces, repeated_windows
+from bidloom.llm.columns import doc_id, let, or_empty, sha256, words_of
+from bidloom.llm.repeat_kernels import (
+    SYMBOL_BYTES,
+    anchor_length,
+    cut_pieces,
+    cut_word_pieces,
+    repeated_windows,
+    repeated_word_windows,
+)
 from bidloom.llm.storage import settle
-from bidloom.operators.joins import lookup_join
+from bidloom.operators.joins import lookup_join, sieve
 from bidloom.sources.files import Files
 from bidloom.sources.scratch import scratch_path
 
 # The version, a hash of the text, tells apart rows that share an id.
 DOCUMENT = ["doc_id", "version"]
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+# The units, as places in the lists that hold a length for each.
+BYTES, WORDS = range(2)
+FEWEST_PASSAGE_WORDS = 4
+SIEVE_BITS_PER_ANCHOR = 32
 
 
-def remove_repeats(docs: DataFrame, span: int = 400, crowd: int = 2000) -> DataFrame:
+def remove_repeats(docs: DataFrame, span: int = 400, crowd: int = 2000, passage_words: int | None = None) -> DataFrame:
     """``(doc_id, n_bytes, removed, kept)`` for every document, its text taken as UTF-8 bytes.
 
     A byte is removed if it lies in ``span`` bytes that also start anywhere else in the input, in the same document
     or another; all occurrences go. ``removed`` lists the maximal ``(start, end)`` runs and ``kept`` is the rest, as
     bytes, since a run may end inside a character. Repeated rows repeat each other, and a null text is empty.
     ``crowd`` is the most different pieces that may share an anchor in one task. It does not change the result.
+
+    A copied passage escapes that rule if its words are short or its lines are broken differently. With
+    ``passage_words``, a further column ``passages`` lists the maximal ``(start, end)`` runs of words, counted from 0,
+    that lie in so many words that also start anywhere else, whatever white space parts them. No more is removed.
     """
     if span < 2 * SYMBOL_BYTES:
         raise ValueError(f"the span must be at least {2 * SYMBOL_BYTES} bytes")
+    if passage_words is not None and passage_words < FEWEST_PASSAGE_WORDS:
+        raise ValueError(f"a passage must have at least {FEWEST_PASSAGE_WORDS} words")
+    spans = [span, passage_words] if passage_words else [span]
+    reaches = [length - anchor_length(length) + 1 for length in spans]
     data = or_empty().cast("binary")
     texts = docs.select(doc_id(), F.xxhash64(data).alias("version"), data.alias("data"))
-    covered = _covered(_pieces_with_shared_anchors(texts, span), DOCUMENT, span, span - anchor_bytes(span) + 1, crowd)
-    covered = covered.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("covered"))
+    covered = _covered(_pieces_with_shared_anchors(texts, spans), DOCUMENT, spans, reaches, crowd)
+    covered = covered.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("unit", "start", "end")).alias("covered"))
     marked = lookup_join(texts, settle(covered, "covered"), DOCUMENT, "left", nulls_match=True)
-    schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return marked.select("doc_id", "data", F.sort_array("covered").alias("covered")).mapInArrow(_cut_out, schema)
+    runs = "array<struct<start: long, end: long>>"
+    schema = f"doc_id long, n_bytes long, removed {runs}, kept binary, passages {runs}"
+    result = marked.select("doc_id", "data", F.sort_array("covered").alias("covered")).mapInArrow(_cut_out, schema)
+    return result if passage_words else result.drop("passages")
 
 
-def _pieces_with_shared_anchors(texts: DataFrame, span: int) -> DataFrame:
+def _pieces_with_shared_anchors(texts: DataFrame, spans: Sequence[int]) -> DataFrame:
     """Anchors are counted without the pieces' bytes, which overlap and would be several times the corpus."""
-    schema = "doc_id long, version long, start long, windows long, lead long, anchor long, times long"
-    cuts = settle(texts.where(F.length("data") >= span).mapInArrow(partial(_cuts, span=span), schema), "cuts")
+    schema = "doc_id long, version long, unit int, start long, windows long, lead long, anchor long, times long"
+    cuts = settle(texts.mapInArrow(partial(_cuts, spans=spans), schema), "cuts")
     shared = cuts.groupBy("anchor").agg(F.sum("times").alias("pieces")).where("pieces > 1").select("anchor")
     wanted = lookup_join(cuts, shared, "anchor", "left_semi").groupBy(*DOCUMENT)
-    wanted = wanted.agg(F.collect_set(F.struct("start", "windows", "lead", "anchor", "times")).alias("cuts"))
+    wanted = wanted.agg(F.collect_set(F.struct("unit", "start", "windows", "lead", "anchor", "times")).alias("cuts"))
 
-    def with_bytes(data: Column) -> Column:
-        ordered = F.sort_array("cuts")
-        return F.transform(ordered, lambda cut: cut.withField("data", _part(data, cut.start, cut.windows + span - 1)))
+    def with_bytes(text: Column) -> Column:
+        def filled(cut: Column) -> Column:
+            length = cut.windows + _for_unit(spans, cut.unit) - 1
+            return cut.withField("data", _part(text.data, text.words, cut.unit, cut.start, length))
 
-    cut_up = lookup_join(texts, wanted, DOCUMENT, nulls_match=True)
-    return cut_up.select(*DOCUMENT, F.inline(let(F.col("data"), with_bytes)))
+        return F.transform(F.sort_array("cuts"), filled)
 
+    words = F.when(F.array_contains("cuts.unit", WORDS), words_of(F.col("data").cast("string")))
+    cut_up = lookup_join(texts, settle(wanted, "wanted"), DOCUMENT, nulls_match=True)
+    return cut_up.select(*DOCUMENT, F.inline(let(F.struct("data", words.alias("words")), with_bytes)))
 
-def _covered(pieces: DataFrame, owner: Sequence[str], span: int, reach: int, crowd: int) -> DataFrame:
-    """``(*owner, start, end)``: the bytes of the pieces' owners that repeated windows cover.
 
-    ``reach`` is the number of different leads that windows with the same anchor may have.
+def _covered(
+    pieces: DataFrame, owner: Sequence[str], spans: Sequence[int], reaches: Sequence[int], crowd: int
+) -> DataFrame:
+    """``(*owner, unit, start, end)``: the bytes and words of the pieces' owners that repeated windows cover.
+
+    A reach is the number of different leads that windows with the same anchor may have.
     """
-    name = sha256(F.concat(F.format_string("%d %d ", "anchor", "lead").cast("binary"), "data"))
+    name = sha256(F.concat(F.format_string("%d %d %d ", "unit", "anchor", "lead").cast("binary"), "data"))
     pieces = settle(pieces.withColumn("piece", name), "pieces")
-    counts = settle(pieces.groupBy("anchor", "piece", "windows").agg(F.sum("times").alias("copies")), "counts")
+    counts = settle(pieces.groupBy("unit", "anchor", "piece", "windows").agg(F.sum("times").alias("copies")), "counts")
     # Where all pieces of an anchor have copies, or it has just one, the counts already tell everything.
-    anchors = counts.groupBy("anchor").agg(F.count("*").alias("pieces"), F.min("copies").alias("fewest"))
-    anchors = anchors.where("pieces > 1 AND fewest = 1")
-    is_crowded = (F.col("pieces") > crowd) & F.lit(reach > 1)
+    anchors = counts.groupBy("unit", "anchor").agg(F.count("*").alias("pieces"), F.min("copies").alias("fewest"))
+    anchors = settle(anchors.where("pieces > 1 AND fewest = 1"), "anchors")
+    is_crowded = (F.col("pieces") > crowd) & (_for_unit(reaches) > 1)
 
     def distinct_pieces(chosen: DataFrame) -> DataFrame:
-        contents = pieces.select("anchor", "piece", "windows", "lead", "data")
-        return lookup_join(contents, chosen.select("anchor"), "anchor", "left_semi").distinct()
+        chosen = chosen.select("anchor")
+        likely = sieve(chosen, F.col("anchor"), SIEVE_BITS_PER_ANCHOR * chosen.count())
+        contents = pieces.where(likely).select("unit", "anchor", "piece", "windows", "lead", "data")
+        return lookup_join(contents, chosen, "anchor", "left_semi").distinct()
 
-    copied = counts.where("copies > 1").select("piece", F.lit(0), F.col("windows") + span - 1)
-    found = _indexed(distinct_pieces(anchors.where(~is_crowded)), span).union(copied)
+    copied = counts.where("copies > 1").select("piece", F.lit(0), F.col("windows") + _for_unit(spans) - 1)
+    found = settle(_indexed(distinct_pieces(anchors.where(~is_crowded)), spans), "indexed").union(copied)
     if not anchors.where(is_crowded).isEmpty():
-        narrower = -(-reach // 4)
-        parts = _lengthen_anchors(distinct_pieces(anchors.where(is_crowded)), span, narrower)
-        found = found.union(_covered(parts, ["whole"], span, narrower, crowd))
+        narrower = [-(-reach // 4) for reach in reaches]
+        parts = _lengthen_anchors(distinct_pieces(anchors.where(is_crowded)), _for_unit(spans), _for_unit(narrower))
+        found = found.union(_covered(parts, ["whole"], spans, narrower, crowd).drop("unit"))
     last_start = F.col("start") + (F.col("times") - 1) * F.col("windows")
     return lookup_join(pieces, found, "piece").select(
-        *owner, (F.col("start") + F.col("first")).alias("start"), (last_start + F.col("stop")).alias("end")
+        *owner, "unit", (F.col("start") + F.col("first")).alias("start"), (last_start + F.col("stop")).alias("end")
     )
 
 
-def _lengthen_anchors(pieces: DataFrame, span: int, reach: int) -> DataFrame:
-    """Split pieces by bands of ``reach`` leads. All the bytes common to the windows of a band become their anchor."""
+def _lengthen_anchors(pieces: DataFrame, span: Column, reach: Column) -> DataFrame:
+    """Split pieces by bands of ``reach`` leads. All that is common to the windows of a band becomes their anchor."""
     lead, band, data = F.col("lead"), F.col("band"), F.col("data")
+    part = partial(_part, data, F.split(data.cast("string"), " "), F.col("unit"))
     last_lead = lead - F.col("windows") + 1
     top, bottom = F.least(lead, (band + 1) * reach - 1), F.greatest(last_lead, band * reach)
     return pieces.withColumn("band", F.explode(F.sequence(F.floor(last_lead / reach), F.floor(lead / reach)))).select(
         F.col("piece").alias("whole"),
+        "unit",
         (lead - top).alias("start"),
         (top - bottom + 1).alias("windows"),
         top.alias("lead"),
-        F.xxhash64(band, _part(data, lead - band * reach, F.lit(span - reach + 1))).alias("anchor"),
+        F.xxhash64("unit", band, part(lead - band * reach, span - reach + 1)).alias("anchor"),
         F.lit(1).alias("times"),
-        _part(data, lead - top, top - bottom + span).alias("data"),
+        part(lead - top, top - bottom + span).alias("data"),
     )
 
 
-def _indexed(pieces: DataFrame, span: int) -> DataFrame:
-    """``(piece, first, stop)``: the bytes of distinct pieces that the suffix order shows to be repeated."""
+def _indexed(pieces: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """``(piece, first, stop)``: the bytes or words of distinct pieces that the suffix order shows to be repeated."""
     folder = scratch_path(pieces.sparkSession, "suffixes")
     folder = Files(pieces.sparkSession, folder).absolute(folder)
 
+    def repeated(collection: pa.RecordBatch, unit: int) -> pa.RecordBatch:
+        data, span = collection["data"], spans[unit]
+        if unit == WORDS:
+            rows, firsts, stops = repeated_word_windows(data, span, folder)
+        else:
+            rows, firsts, stops = repeated_windows(*flat_bytes(data), collection["lead"].to_numpy(), span, folder)
+        return pa.record_batch({"piece": collection["piece"].take(rows), "first": firsts, "stop": stops + span - 1})
+
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for collection, _ in whole_groups(batches, ["anchor"], "data"):
-            leads = collection["lead"].to_numpy()
-            rows, firsts, stops = repeated_windows(*flat_bytes(collection["data"]), leads, span, folder)
-            yield pa.record_batch({"piece": collection["piece"].take(rows), "first": firsts, "stop": stops + span - 1})
+        for collection, _ in whole_groups(batches, ["unit", "anchor"], "data"):
+            units = collection["unit"].to_numpy()
+            for unit in np.unique(units):
+                yield repeated(collection.filter(units == unit), unit)
 
-    dealt = pieces.repartition("anchor").sortWithinPartitions("anchor")
+    dealt = pieces.repartition("anchor").sortWithinPartitions("unit", "anchor")
     return dealt.mapInArrow(index, "piece binary, first long, stop long")
 
 
-def _part(data: Column, start: Column, length: Column) -> Column:
-    return F.substring(data, (start + 1).cast("int"), length.cast("int"))
+def _for_unit(lengths: Sequence[int], unit: Column | str = "unit") -> Column:
+    return F.get(F.lit(list(lengths)), unit)
+
+
+def _part(data: Column, words: Column, unit: Column, start: Column, length: Column) -> Column:
+    """Some of a text's bytes, or the bytes of some of its words with single spaces between them."""
+    first, length = (start + 1).cast("int"), length.cast("int")
+    joined = F.array_join(F.slice(words, first, length), " ").cast("binary")
+    return F.when(unit == WORDS, joined).otherwise(F.substring(data, first, length))
 
 
-def _cuts(batches: Iterable[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+def _cuts(batches: Iterable[pa.RecordBatch], spans: Sequence[int]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "data"):
-        pieces = cut_pieces(*flat_bytes(batch["data"]), span)._asdict()
-        rows = pieces.pop("text")
-        yield pa.record_batch({name: batch[name].take(rows) for name in DOCUMENT} | pieces)
+        data = batch["data"]
+        for unit, span in enumerate(spans):
+            pieces = (cut_word_pieces(data, span) if unit == WORDS else cut_pieces(*flat_bytes(data), span))._asdict()
+            rows = pieces.pop("text")
+            owners = {name: batch[name].take(rows) for name in DOCUMENT}
+            yield pa.record_batch(owners | {"unit": np.full(len(rows), unit, np.int32)} | pieces)
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "data"):
-        texts = batch["data"].to_pylist()
-        removed = [_merged(covered or []) for covered in batch["covered"].to_pylist()]
+        texts, marks = batch["data"].to_pylist(), batch["covered"].to_pylist()
+        removed, passages = ([_merged(covered or [], unit) for covered in marks] for unit in (BYTES, WORDS))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": np.fromiter(map(len, texts), np.int64),
                 "removed": pa.array(removed, SPANS),
                 "kept": pa.array(map(_without, texts, removed), pa.binary()),
+                "passages": pa.array(passages, SPANS),
             }
         )
 
 
-def _merged(covered: Iterable[dict]) -> list[tuple[int, int]]:
+def _merged(covered: Iterable[dict], unit: int) -> list[tuple[int, int]]:
     runs = []
-    for span in covered:
+    for span in (span for span in covered if span["unit"] == unit):
         if runs and span["start"] <= runs[-1][1]:
             runs[-1] = (runs[-1][0], max(runs[-1][1], span["end"]))
         else:

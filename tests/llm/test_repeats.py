@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 
 from bidloom.llm.batches import offsets_of
 from bidloom.llm.bwt import sorted_suffixes
+from bidloom.llm.queries import repeated_passages
 from bidloom.llm.repeats import remove_repeats
-from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, reworded
+from tests.llm.corpus import ODD_ROWS, bag, documents, numbered, prose, reworded
 
 
 def without_repeats(rows, span):
@@ -32,6 +33,27 @@ def assert_exact(spark, rows, span, **options):
     assert actual == Counter(without_repeats(rows, span))
 
 
+def passages_of(rows, span):
+    texts = [tuple((text or "").encode().split()) for _, text, *_ in rows]
+    seen = Counter(text[at : at + span] for text in texts for at in range(len(text) - span + 1))
+    for text in texts:
+        inside = np.zeros(len(text), bool)
+        for at in range(len(text) - span + 1):
+            if seen[text[at : at + span]] > 1:
+                inside[at : at + span] = True
+        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False)).tolist()
+        yield tuple(zip(edges[::2], edges[1::2]))
+
+
+def assert_exact_passages(spark, rows, span, passage_words, **options):
+    found = remove_repeats(documents(spark, rows), span, passage_words=passage_words, **options).collect()
+    actual = Counter(
+        ((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), row.kept), tuple(map(tuple, row.passages)))
+        for row in found
+    )
+    assert actual == Counter(zip(without_repeats(rows, span), passages_of(rows, passage_words)))
+
+
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.sampled_from([1, 1, 2, 5]), min_size=1, max_size=14), min_size=1), st.integers(1, 30))
 def test_columns_give_the_sorted_suffixes_with_their_bwt_and_common_prefixes(tmp_path_factory, strings, block_rows):
@@ -62,3 +84,33 @@ def test_dense_repeats_equal_brute_force_however_crowded_their_anchors(spark, sp
     rng = random.Random(span)
     texts = ["".join(rng.choices("aaaé", k=rng.randrange(90))) for _ in range(120)]
     assert_exact(spark, numbered(texts), span, crowd=crowd)
+
+
+def test_a_copied_passage_of_over_50_words_is_reported_though_too_short_to_remove(spark, tmp_path):
+    over, at_limit = (" ".join(f"{letter}{n}" for n in range(count)) for letter, count in [("a", 51), ("b", 50)])
+    texts = [f"one {over} two", over.replace(" ", "\n"), f"three {at_limit}", f"{at_limit} four", prose("clean", 200)]
+    documents(spark, numbered(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    result = repeated_passages(spark, str(tmp_path))
+    expected = [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+    assert bag(result, "doc_id", "n_removed", "n_passage_words") == Counter(expected)
+
+
+def test_passages_of_51_words_equal_brute_force(spark):
+    source = prose("source", 2000).split()
+    exact_lengths = [" ".join(["<"] * (n % 9) + source[100 * n : 100 * n + 46 + n] + [">"]) for n in range(12)]
+    near_copies = [reworded(prose("original", 600, 5 + n % 2), n, n) for n in range(12)]
+    overlapping = ["a " * 51, "b " * 52, "c\t " * 100_000, "x y z " * 17, "u v w " * 18, f"{prose('twice', 70)} " * 2]
+    periodic = [f"{prose('period', words, 99)} " * 30 for words in (2, 9, 30)]
+    texts = [" ".join(source), *exact_lengths, *near_copies, *overlapping, *periodic]
+    assert_exact_passages(spark, numbered(texts) + ODD_ROWS, 400, 51)
+
+
+@pytest.mark.parametrize(("passage_words", "crowd"), [(9, 10**6), (12, 3)])
+def test_dense_passages_equal_brute_force_however_crowded_their_anchors(spark, passage_words, crowd):
+    rng = random.Random(passage_words)
+    texts = ["".join(rng.choices(["a ", "a\n", "a  ", "é "], k=rng.randrange(50))) for _ in range(120)]
+    assert_exact_passages(spark, numbered(texts), 21, passage_words, crowd=crowd)
+
+
+def test_texts_without_words_have_no_passages(spark):
+    assert_exact_passages(spark, numbered([None, "", " \n", " " * 500]), 400, 51)
