Scan the dimension and tokens less often in domain_dim_daily_runs

Symptom: Each of the seven refreshes of domain_dim_daily_runs read the whole dimension six times and its category tokens three times.
Evidence: At ten times sf0.1 the week read 32,420,694 rows in 376 stages. Three dimension scans per refresh only served the uids of a few new rows, and one token scan only counted.
Fix: Tokens and new rows are counted while they are written, and one scan finds both the uids to reuse and those of renamed rows. All stored uids are digested only when a new uid is really taken.
Effect: at 1 GB of input CPU 1681 -> 1915 s, shuffle 3.18 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 10.13 -> 6.87 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 424 -> 424 MB; at 6 GB of input CPU 5477 -> 5912 s, shuffle 31.50 -> 30.24 GB, spill 0.00 -> 0.00 GB, read 61.38 -> 41.46 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1838 -> 1796 s, shuffle 4.94 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 11.46 -> 7.78 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -20,7 +20,7 @@ from bidloom.plans.dimension import (
 )
 from bidloom.sources.inputs import parquet_path, read_table
 from bidloom.sources.mart import Draft, Mart, Snapshot
-from bidloom.sources.scratch import materialize
+from bidloom.sources.scratch import materialize_counted
 from bidloom.tables import DIMENSION_ATTRIBUTES, DIMENSION_KEYS, DOMAIN_DIM, INSTANT, INTEGER, Table, fields
 
 log = logging.getLogger(__name__)
@@ -81,12 +81,12 @@ def refresh_dimension(
     draft = mart.begin()
     if not _is_due(draft, run_time, run_id):
         return RowChanges()
-    tokens = category_tokens(source)
+    tokens, stored = category_tokens(source), draft.read(DOMAIN_DIM)
     if draft.has(DOMAIN_DIM):
-        tokens = materialize(tokens, "tokens")
-    merge = dimension_merge(tokens, categories, draft.read(DOMAIN_DIM), null_safe_changes)
-    if draft.has(DOMAIN_DIM):
-        merge = merge.narrowed()
+        tokens, count = materialize_counted(tokens, "tokens")
+        merge = dimension_merge(tokens, categories, stored, null_safe_changes).narrowed(count)
+    else:
+        merge = dimension_merge(tokens, categories, stored, null_safe_changes)
     if strict and (blocked := draft.overwrite(BLOCKING_KEYS, blocking_keys(merge))):
         draft.commit()
         raise AmbiguousMerge(f"{blocked} keys have several changing source rows; see {BLOCKING_KEYS.name}")

@@ -25,7 +25,8 @@ class Merge:
     combination of tracked values that the source holds for a key. ``weight`` names a source column that
     says how many rows each row stands for. ``look_up`` adds the tracked columns that the source lacks, and may
     repeat a row a few times; it is applied after the joins, so that they shuffle narrow rows. ``settled`` holds
-    further stored rows, which the source is known to leave alone (see :meth:`narrowed`).
+    further stored rows, which the source is known to leave alone, and ``undivided`` the table that they and
+    ``target`` were taken from (see :meth:`narrowed`).
 
     The two sides meet in one join, of which only the changes are kept, and those are usually few enough to
     be broadcast back to the target. A stored row meets at most ``crowd_limit`` source rows: a key with more
@@ -41,13 +42,17 @@ class Merge:
     crowd_limit: int = 32
     look_up: Callable[[DataFrame], DataFrame] = lambda rows: rows
     settled: DataFrame | None = None
+    undivided: DataFrame | None = None
 
-    def narrowed(self) -> "Merge":
+    def narrowed(self, source_rows: int | None = None) -> "Merge":
         """The same merge, with little more left to join than the rows of keys that are new or may change.
 
         A key is settled if it is stored and all its rows on both sides have the same 64-bit digest. Only digests are
         shuffled to find that out. They cover the key, so keys that share a slot are merely joined in full.
+        A caller that knows the number of ``source_rows`` saves the scan that counts them.
         """
+        if source_rows is None:
+            source_rows = self.source.count()
         slot, compared = F.hash(*self.keys), [*self.keys, *self.tracked]
         # Spark's hashes skip nulls, so the places of the nulls are hashed too.
         summary = slot.alias("slot"), F.xxhash64(*compared, *map(F.isnull, compared)).alias("digest")
@@ -55,11 +60,16 @@ class Merge:
         offered = self.look_up(self.source).select(*summary, F.lit(True).alias("offered"))
         is_open = F.expr("every(offered) OR any(offered) AND min(digest) != max(digest) AS is_open")
         unsettled = held.union(offered).groupBy("slot").agg(is_open).where("is_open")
-        involved = sieve(unsettled.select("slot"), slot, SIEVE_BITS_PER_ROW * self.source.count())
+        involved = sieve(unsettled.select("slot"), slot, SIEVE_BITS_PER_ROW * source_rows)
         source = materialize(self.source.where(involved), "involved-source")
         involved &= not_null(*self.keys)
         target = materialize(self.target.where(involved), "involved-target")
-        return replace(self, target=target, source=source, settled=self.and_settled(self.target.where(~involved)))
+        settled = self.and_settled(self.target.where(~involved))
+        return replace(self, target=target, source=source, settled=settled, undivided=self.whole_target())
+
+    def whole_target(self) -> DataFrame:
+        """All stored rows as they are before the merge, settled or not."""
+        return self.and_settled(self.target) if self.undivided is None else self.undivided
 
     def and_settled(self, rows: DataFrame) -> DataFrame:
         """The given stored rows together with the settled ones."""

@@ -4,7 +4,7 @@ from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bidloom.functions.aggregates import latest_edit
@@ -14,7 +14,7 @@ from bidloom.functions.text import split_list, strip_white_space
 from bidloom.functions.times import insert_stamps, instant_literal
 from bidloom.operators.joins import lookup_join, sieve
 from bidloom.operators.merge import ACTION, INSERTED, Merge
-from bidloom.sources.scratch import materialize
+from bidloom.sources.scratch import materialize, materialize_counted
 from bidloom.tables import CATEGORY_ATTRIBUTES, DIMENSION_ATTRIBUTES, DIMENSION_KEYS, TIERS
 
 SIEVE_BITS_PER_NEW_ROW = 16
@@ -58,12 +58,15 @@ def stored_uids(stored: DataFrame) -> DataFrame:
 
 def with_uids(rows: DataFrame, stored: DataFrame, new_uid: Column | None = None) -> DataFrame:
     """Repeat each row per uid stored for its domain. Without one it gets ``new_uid``, by default a minted one."""
-    related, domain = stored, F.hash("domain_name")
-    if not stored.isEmpty():
-        rows = materialize(rows, "unidentified")
-        related = stored.where(sieve(rows.select(domain), domain, SIEVE_BITS_PER_NEW_ROW * rows.count()))
+    related, may_clash = stored, False
+    if stored.select("uid").first() is not None:
+        rows, count = materialize_counted(rows, "unidentified")
+        related, may_clash = _related_uids(rows, count, stored, minting=new_uid is None)
     known = lookup_join(rows, stored_uids(related), "domain_name", "left")
-    return mint_uids(known, stored) if new_uid is None else known.withColumn("uid", F.coalesce("uid", new_uid))
+    if new_uid is not None:
+        return known.withColumn("uid", F.coalesce("uid", new_uid))
+    # Avoiding stored uids takes two more scans of the dimension, and matters only if one of them is in the way.
+    return mint_uids(known, stored if may_clash else stored.limit(0))
 
 
 def mint_uids(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -76,7 +79,7 @@ def mint_uids(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """
     owned = stored.where(not_null("domain_name") | (F.col("uid") != UNNAMED_DOMAIN_UUID))
     salt = owned.select(F.xxhash64("uid").alias("digest")).distinct().select(F.bit_xor("digest")).scalar()
-    renamed = stored.where(F.when(is_name_based("uid"), F.col("uid") != domain_uuid("domain_name")))
+    renamed = stored.where(_is_renamed())
     taken = renamed.select(F.col("uid").alias("minted"), F.lit(True).alias("is_taken")).distinct()
     minted = rows.withColumn("minted", F.when(F.isnull("uid"), domain_uuid("domain_name")))
     salted = F.when(F.col("is_taken"), domain_uuid(F.concat_ws(" ", "domain_name", salt)))
@@ -97,7 +100,7 @@ def inserted_rows(merge: Merge, run_time: datetime, new_uid: Column | None = Non
 
     Uids cannot affect a match or an update, so they are joined to these rows alone, and before the categories.
     """
-    stored = merge.and_settled(merge.target)
+    stored = merge.whole_target()
     identified = replace(merge, look_up=lambda tokens: merge.look_up(with_uids(tokens, stored, new_uid)))
     return identified.new_rows().withColumns(insert_stamps(run_time))
 
@@ -110,7 +113,7 @@ def next_dimension(merge: Merge, run_time: datetime, new_uid: Column | None = No
 
 def blocking_keys(merge: Merge) -> DataFrame:
     """The keys that make a strict refresh fail. A candidate counts once per uid stored for its domain."""
-    uid_counts = stored_uids(merge.and_settled(merge.target)).groupBy("domain_name").agg(F.count("*").alias("uids"))
+    uid_counts = stored_uids(merge.whole_target()).groupBy("domain_name").agg(F.count("*").alias("uids"))
     weighted = lookup_join(merge.source, uid_counts, "domain_name", "left").fillna({"uids": 1})
     return replace(merge, source=weighted, weight="uids").ambiguous_keys()
 
@@ -129,3 +132,25 @@ def edited_source(source: DataFrame, edits: DataFrame, taken_at: datetime, run_t
     latest = materialize(latest.select("domain_name", "edit.*"), "edits")
     untouched = lookup_join(source, latest.select("domain_name"), "domain_name", "left_anti")
     return untouched.unionByName(latest)
+
+
+def _related_uids(rows: DataFrame, count: int, stored: DataFrame, minting: bool) -> tuple[DataFrame, bool]:
+    """What ``count`` new rows need from the dimension, found in one scan.
+
+    That is the stored names and uids of their domains, among a few others, and, when ``minting``, whether a renamed
+    row holds the uid that one of their names would get.
+    """
+    domain, seen = F.hash("domain_name"), Observation()
+    is_wanted = sieve(rows.select(domain), domain, SIEVE_BITS_PER_NEW_ROW * count)
+    is_renamed = _is_renamed() if minting else F.lit(False)
+    related = stored.where(is_wanted | is_renamed).select("domain_name", "uid", is_renamed.alias("is_renamed"))
+    related = materialize(related.observe(seen, F.count_if("is_renamed").alias("renamed")), "related-uids")
+    if not seen.get["renamed"]:
+        return related, False
+    minted = rows.select(domain_uuid("domain_name").alias("uid"))
+    taken = related.where("is_renamed").select("uid").distinct()
+    return related, not lookup_join(minted, taken, "uid", "left_semi").isEmpty()
+
+
+def _is_renamed() -> Column:
+    return F.when(is_name_based("uid"), F.col("uid") != domain_uuid("domain_name"))

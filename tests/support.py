@@ -122,7 +122,10 @@ def executed_plans(spark: SparkSession):
 
 @contextmanager
 def shuffled(spark: SparkSession):
-    """A counter that receives the ``rows`` and ``bytes`` that the ``with`` block writes to shuffles."""
+    """A counter that receives the ``rows`` and ``bytes`` that the ``with`` block writes to shuffles.
+
+    ``scanned`` is the number of rows that it reads from files.
+    """
     context, written = spark.sparkContext, Counter()
     store, tracker = context._jsc.sc().statusStore(), context.statusTracker()
 
@@ -136,7 +139,7 @@ def shuffled(spark: SparkSession):
     stages = {stage for job in range(first, next_job()) for stage in tracker.getJobInfo(job).stageIds}
     # Skipped stages are the first that Spark forgets.
     for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)):
-        written.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+        written.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes(), scanned=stage.inputRecords())
 
 
 def largest_share(rows: DataFrame) -> float:

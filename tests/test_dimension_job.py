@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from bidloom.functions.ids import UNNAMED_DOMAIN_UUID
 from bidloom.jobs import upkeep
 from bidloom.jobs.dimension import (
     BLOCKING_KEYS,
@@ -17,7 +18,7 @@ from bidloom.jobs.dimension import (
     refresh_dimension,
 )
 from bidloom.jobs.drills import Stopped, StoppingMart
-from bidloom.plans.dimension import mint_uids
+from bidloom.plans.dimension import mint_uids, with_uids
 from bidloom.sources.inputs import read_tables
 from bidloom.sources.mart import Mart
 from bidloom.tables import DIMENSION_INPUTS, DOMAIN_DIM, DOMAIN_SOURCE, DOMAIN_SOURCE_EDITS, METACATEGORY_DIM
@@ -191,6 +192,38 @@ def test_minting_avoids_a_renamed_row_without_shuffling_the_other_uids(spark):
     assert 0 < written["bytes"] < 36 * len(names)
 
 
+@pytest.mark.parametrize("has_renamed_row", [False, True])
+def test_a_refresh_scans_the_dimension_four_times_and_its_tokens_twice(spark, mart, has_renamed_row):
+    names, stored = large_dimension(spark, 20_000)
+    source, categories = prepare(mart, "category swapped", "new domain")
+    draft = mart.begin()
+    draft.append(DOMAIN_DIM, stored.replace(names.pop(), "renamed.example") if has_renamed_row else stored)
+    draft.commit()
+    listed = [{"domain_name": name, "metacategory": "1", "iab2_tier_4_name": "x"} for name in names]
+    with shuffled(spark) as cost:
+        assert refresh_dimension(mart, source.union(frame(spark, DOMAIN_SOURCE, *listed)), categories, NOW) == (3, 0)
+    assert 0 < cost["scanned"] < 6.5 * len(names)
+
+
+@pytest.mark.parametrize(("holder", "name"), [("b.example", "a.example"), (None, "a.example"), ("b.example", None)])
+def test_a_taken_uid_is_avoided_among_null_names_and_repeated_rows(spark, holder, name):
+    taken = str(uuid.uuid5(uuid.NAMESPACE_DNS, name)) if name else UNNAMED_DOMAIN_UUID
+    held = [{"domain_name": holder, "uid": taken}, {"domain_name": "c.example", "uid": "u"}, {}]
+    stored = frame(spark, DOMAIN_DIM, *held * 2)
+    rows = frame(spark, DOMAIN_DIM, *[{"domain_name": name}, {"domain_name": "new.example"}] * 2)
+    identified = values(with_uids(rows.drop("uid"), stored), "domain_name", "uid")
+    assert identified == values(mint_uids(rows, stored), "domain_name", "uid")
+    assert len(identified) == 4 and not {taken, None} & {uid for _, uid in identified}
+
+
+def test_an_empty_source_leaves_the_dimension_as_it_is(mart):
+    source, categories = prepare(mart, "unchanged", None)
+    before = values(mart.read(DOMAIN_DIM))
+    for day, nothing in enumerate([source.limit(0), source.where("domain_name = 'absent'")]):
+        assert refresh_dimension(mart, nothing, categories, NOW + day * DAY) == (0, 0)
+    assert values(mart.read(DOMAIN_DIM)) == before
+
+
 def test_a_schedule_goes_on_after_its_last_committed_run(spark, mart):
     source, categories = prepare(mart, "null list")
     edit = {"edit_id": 1, "domain_name": "null list", "metacategory": "2", "changed_at": NOW, "arrived_at": NOW}
