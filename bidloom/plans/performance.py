@@ -1,8 +1,9 @@
 """From the delivery and bid facts to the reporting table."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,14 @@ GROUP_KEYS = tuple("device_type" if key == "device_type_id" else key for key in
 ACTIVITY_AMOUNTS = ("demand_partner_spend_usd", "publisher_revenue_usd")
 
 FEWEST_RANGE_ROWS, MOST_RANGE_ROWS = 20_000, 200_000
+DAY_RANGE = "day_range"
+# This number only decides which task a row goes to, so a null day can share it with a real one.
+DAY_NUMBER = "coalesce(unix_date(report_day), 0L)"
+# A day that needs several tasks is cut between domains where possible, as a domain's rows compress better together.
+DOMAIN_BUCKETS = 64
+DOMAIN_BUCKET = f"pmod(hash(domain_name), {DOMAIN_BUCKETS})"
+
+DayRows = Mapping[int, Sequence[int]]
 
 
 @dataclass(frozen=True)
@@ -112,23 +121,48 @@ def with_identities(groups: DataFrame, registry: DataFrame, count_once: bool = F
 
 
 def domain_performance(
-    facts: Facts, run_time: datetime, corrections: Corrections = Corrections(), *, summed: bool = False
+    facts: Facts,
+    run_time: datetime,
+    corrections: Corrections = Corrections(),
+    *,
+    summed: bool = False,
+    day_rows: DayRows | None = None,
 ) -> DataFrame:
     """The 39 reporting columns for every active group in the facts. Its 11 descriptors are unique.
 
     Facts that are already ``summed`` at their own grain have no hot group to reduce before a shuffle. They give
-    the same rows in fewer shuffles, and the rows come clustered by day.
+    the same rows in fewer shuffles, and the rows come clustered by day. They are counted first, unless
+    ``day_rows`` gives :func:`rows_by_day` of both facts, before or after summing.
     """
-    return as_reported((_reported_sums_by_day if summed else reported_sums)(facts, corrections), run_time)
+    sums = _reported_sums_by_day(facts, corrections, day_rows) if summed else reported_sums(facts, corrections)
+    return as_reported(sums, run_time)
+
+
+def rows_by_day(rows: DataFrame) -> DayRows:
+    """Per report day's number, in order, how many rows each bucket of domains has."""
+    sizes = {}
+    for day, bucket, count in sorted(rows.groupBy(F.expr(DAY_NUMBER), F.expr(DOMAIN_BUCKET)).count().collect()):
+        sizes.setdefault(day, [0] * DOMAIN_BUCKETS)[bucket] = count
+    return sizes
 
 
-def in_day_ranges(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """Deal about ``count`` rows so that one shuffle serves to group them by ``keys`` and to write them by day.
+def in_day_ranges(rows: DataFrame, keys: Sequence[str], day_rows: DayRows) -> DataFrame:
+    """Deal rows so that one shuffle serves to group them by ``keys`` and ``day_range``, and to write them by day.
 
+    The buckets of :func:`rows_by_day` are laid end to end and cut into equal ranges, which spares the extra pass in
+    which Spark would look for bounds. A group's hash gives its place in its bucket, so a hot domain is spread out.
     The number of ranges follows the count, so a task's memory does not grow with the input.
     """
+    starts = list(accumulate(chain(*day_rows.values()), initial=0))
+    count = max(starts[-1], 1)
     spread = min(rows.sparkSession.sparkContext.defaultParallelism - 1, count // FEWEST_RANGE_ROWS)
-    return rows.repartitionByRange(1 + max(spread, count // MOST_RANGE_ROWS), *day_first(keys))
+    ranges = 1 + max(spread, count // MOST_RANGE_ROWS)
+    day = F.array_position(_constant_array(day_rows.keys()), F.expr(DAY_NUMBER)) - 1
+    bucket = (day * DOMAIN_BUCKETS + F.expr(DOMAIN_BUCKET)).cast("int")
+    start, end = (F.get(_constant_array(starts), at) for at in (bucket, bucket + 1))
+    place = start + F.pmod(F.xxhash64(*keys), F.greatest(end - start, F.lit(1)))
+    dealt = rows.select((place / count * ranges).cast("int").alias(DAY_RANGE), *day_first(rows.columns))
+    return dealt.repartitionById(ranges, DAY_RANGE)
 
 
 def day_first(keys: Sequence[str]) -> list[str]:
@@ -179,8 +213,10 @@ def additive_sums(cpr: DataFrame, bids: DataFrame, registry: DataFrame, keys: Se
     return only_registered(sums, registry)
 
 
-def _reported_sums_by_day(facts: Facts, corrections: Corrections) -> DataFrame:
+def _reported_sums_by_day(facts: Facts, corrections: Corrections, day_rows: DayRows | None) -> DataFrame:
     """The rows of :func:`reported_sums`. The bids meet the registry first, and then both facts are stacked."""
+    if day_rows is None:
+        day_rows = rows_by_day(facts.bids.unionByName(facts.cpr, allowMissingColumns=True))
     identity = ("domain_id", "app_name", "registry_rows")
     bids = lookup_join(facts.bids.select(*FACT_KEYS, *BID_MEASURES), registry_identities(facts.registry), "domain_name")
     cpr = decode_devices(facts.cpr.select(*FACT_KEYS, *SLICE_KEYS, *CPR_MEASURES), facts.devices)
@@ -188,11 +224,11 @@ def _reported_sums_by_day(facts: Facts, corrections: Corrections) -> DataFrame:
         cpr = cpr.where(not_null(*GROUP_KEYS))
     stacked = decode_devices(bids, facts.devices).unionByName(cpr, allowMissingColumns=True).drop("device_type_id")
     is_bid = not_null("registry_rows")
-    group = Window.partitionBy(*day_first(GROUP_KEYS))
+    group = Window.partitionBy(*day_first(GROUP_KEYS), DAY_RANGE)
     slices = F.collect_list(F.when(~is_bid, F.struct(*SLICE_KEYS, *CPR_MEASURES))).over(group)
     active = (
-        in_day_ranges(stacked, GROUP_KEYS, facts.bids.count() + facts.cpr.count())
-        .groupBy(*GROUP_KEYS, *SLICE_KEYS, *identity)
+        in_day_ranges(stacked, GROUP_KEYS, day_rows)
+        .groupBy(*GROUP_KEYS, *SLICE_KEYS, *identity, DAY_RANGE)
         .agg(*totals(*CPR_MEASURES, *BID_MEASURES))
         .withColumn("slices", slices)
         .where(is_bid)
@@ -204,6 +240,11 @@ def _reported_sums_by_day(facts: Facts, corrections: Corrections) -> DataFrame:
     return active.drop("registry_rows")
 
 
+def _constant_array(numbers: Iterable[int]) -> Column:
+    """One constant for all the numbers, where ``F.lit`` would build an expression for each."""
+    return F.from_json(F.lit(str(list(numbers))), "array<bigint>")
+
+
 def _rollup(fact: DataFrame, devices: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     return decode_devices(fact, devices).groupBy(*keys).agg(*totals(*measures))
 

@@ -13,12 +13,15 @@ from bidloom.functions.ratios import kpis
 from bidloom.functions.times import days_late, hour_start, utc_day
 from bidloom.operators.joins import lookup_join
 from bidloom.plans.performance import (
+    DAY_RANGE,
     Corrections,
+    DayRows,
     Facts,
     day_first,
     domain_performance,
     in_day_ranges,
     registered_rollup,
+    rows_by_day,
 )
 from bidloom.plans.registry import registered_names
 from bidloom.sources.mart import Draft, Mart, clustered, partitions_of
@@ -59,8 +62,8 @@ def _bid_totals(sums: DataFrame) -> DataFrame:
     return sums.groupBy(*ROLLUP_KEYS).agg(*totals(*ROLLUP_MEASURES)).select("*", *kpis(*ROLLUP_KPIS))
 
 
-def _fact_sums(sums: DataFrame) -> DataFrame:
-    return sums.groupBy(*SUM_KEYS).agg(*totals(*CPR_MEASURES, *BID_MEASURES))
+def _fact_sums(sums: DataFrame, *dealt_by: str) -> DataFrame:
+    return sums.groupBy(*SUM_KEYS, *dealt_by).agg(*totals(*CPR_MEASURES, *BID_MEASURES)).drop(*dealt_by)
 
 
 def _latest_revisions(rows: DataFrame) -> DataFrame:
@@ -146,22 +149,24 @@ def maintain_performance(
     once its delivery arrives.
     """
 
-    def report(sums: DataFrame) -> DataFrame:
+    def report(sums: DataFrame, day_rows: DayRows) -> DataFrame:
         so_far = Facts(sums.where("NOT is_bid"), sums.where("is_bid"), facts.registry, facts.devices)
-        return domain_performance(so_far, datetime.now(UTC), corrections, summed=True)
+        return domain_performance(so_far, datetime.now(UTC), corrections, summed=True, day_rows=day_rows)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         if not draft.has(LIVE_PERFORMANCE.base):
+            day_rows = rows_by_day(batch)
+            sums = _fact_sums(in_day_ranges(batch, SUM_KEYS, day_rows), DAY_RANGE)
             # With a domain's rows side by side, the files and the shuffles that read them compress better.
-            sums = _fact_sums(in_day_ranges(batch, SUM_KEYS, batch.count())).sortWithinPartitions(*day_first(SUM_KEYS))
-            RUNNING_FACT_SUMS.add(draft, sums, is_clustered=True)
-            LIVE_PERFORMANCE.add(draft, report(RUNNING_FACT_SUMS.read(draft)), is_clustered=True)
+            RUNNING_FACT_SUMS.add(draft, sums.sortWithinPartitions(*day_first(SUM_KEYS)), is_clustered=True)
+            LIVE_PERFORMANCE.add(draft, report(RUNNING_FACT_SUMS.read(draft), day_rows), is_clustered=True)
             return
         RUNNING_FACT_SUMS.add(draft, _fact_sums(batch))
         touched = materialize(batch.select(*REVISED_GROUP).distinct(), "touched")
         sums = materialize(RUNNING_FACT_SUMS.read_groups(draft, touched), "sums")
         markers = touched.withColumn("publisher_account_id", F.expr("string(publisher_account_id)"))
-        revised = report(sums).unionByName(markers.withColumn("is_marker", F.lit(True)), allowMissingColumns=True)
+        reported = report(sums, rows_by_day(sums))
+        revised = reported.unionByName(markers.withColumn("is_marker", F.lit(True)), allowMissingColumns=True)
         LIVE_PERFORMANCE.add(draft, revised.withColumn("revision", F.lit(draft.version)))
 
     both = facts.cpr.withColumn("is_bid", F.lit(False)).unionByName(

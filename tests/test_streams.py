@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bidloom.jobs.drills import Stopped, StoppingMart
-from bidloom.plans.performance import Corrections, Facts, domain_performance
+from bidloom.plans.performance import Corrections, Facts, domain_performance, in_day_ranges, rows_by_day
 from bidloom.schedule import RUN_TIME
 from bidloom.sources.inputs import read_table, read_tables, stream_table
 from bidloom.sources.mart import Mart
@@ -31,7 +31,17 @@ from bidloom.tables import (
     fields,
 )
 from tests.odd_rows import odd_rows
-from tests.support import add_file, assert_matches, duckdb_result, records, settings, shuffled, values, write_inputs
+from tests.support import (
+    add_file,
+    assert_matches,
+    duckdb_result,
+    largest_share,
+    records,
+    settings,
+    shuffled,
+    values,
+    write_inputs,
+)
 
 
 def maintain_performance(mart, *inputs):
@@ -156,6 +166,38 @@ def test_catching_up_shuffles_a_fact_row_under_three_times_and_leaves_a_file_per
     assert len(table.inputFiles()) == 4
 
 
+def test_catching_up_scans_the_facts_and_their_sums_twice_each(spark, tmp_path):
+    keys = dict(domain_name="a.example", report_day=date(2025, 4, 7), channel="WEB", media_subtype="BANNER")
+    keys |= dict(country="DE", device_type_id=1, clicks=1, fills=1, non_zero_bids=2)
+    rows = [{**keys, "publisher_account_id": n} for n in range(2000)]
+    lookups = {DOMAIN_REGISTRY: [keys], DEVICE_TYPE_DIM: [{"id": 1, "type_name": "Phone"}]}
+    location = write_inputs(tmp_path, {CPR_DAILY: rows, BID_DAILY: rows, **lookups})
+    with shuffled(spark) as cost:
+        table = stream_domain_performance(spark, location)
+    assert values(table, "clicks", "fills") == [(1, 1)] * len(rows)
+    assert 0 < cost["scanned"] < 4.1 * 2 * len(rows)
+
+
+def test_day_ranges_spread_a_hot_domain_and_keep_repeated_and_null_keys_together(spark, monkeypatch):
+    monkeypatch.setattr("bidloom.plans.performance.MOST_RANGE_ROWS", 2000)
+    groups = spark.range(20_000).selectExpr(
+        "if(id % 3 = 0, 'hot.example', string(nullif(id % 500, 1))) AS domain_name",
+        "date_add(DATE '1970-01-01', if(id % 3 = 0, 7, int(nullif(id % 5, 1)))) AS report_day",
+        "nullif(id, 0) AS publisher_account_id",
+    )
+    rows = groups.union(groups)
+    dealt = in_day_ranges(rows, rows.columns, rows_by_day(rows))
+    assert largest_share(dealt) < 0.06
+    assert values(dealt, *rows.columns) == values(rows)
+    assert len(set(values(dealt.selectExpr(*rows.columns, "spark_partition_id()")))) == 20_000
+
+
+def test_a_first_batch_without_reportable_rows_leaves_an_empty_table(spark, tmp_path):
+    unreportable = [{}, {"domain_name": "a.example"}, {"report_day": date(2025, 4, 7)}]
+    location = write_inputs(tmp_path, {BID_DAILY: unreportable, DOMAIN_REGISTRY: unreportable})
+    assert stream_domain_performance(spark, location).isEmpty()
+
+
 def test_late_rows_revise_and_withdraw_only_their_own_groups(spark, mart, tmp_path):
     keys = dict(domain_name="a.example", report_day=date(2025, 4, 7), channel="WEB", media_subtype="BANNER")
     keys |= dict(device_type_id=1, publisher_account_id=7)
