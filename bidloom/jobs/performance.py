@@ -12,6 +12,7 @@ from bidloom.functions.ratios import KPIS, kpis
 from bidloom.functions.times import as_utc, instant_literal
 from bidloom.jobs.runs import RowChanges
 from bidloom.plans.performance import Corrections, Facts, additive_sums, as_reported, domain_performance, reported_sums
+from bidloom.plans.registry import may_be_registered
 from bidloom.schedule import days_between
 from bidloom.sources.mart import Draft, Mart, clustered
 from bidloom.tables import (
@@ -143,7 +144,11 @@ def rebuild_additive_fact(
 def _reload(
     draft: Draft, facts: Facts, days: Collection[date], run_time: datetime, corrections: Corrections
 ) -> int:
-    sums = reported_sums(facts.on_days(days), corrections)
+    facts = facts.on_days(days)
     if len(days) > 1:
-        sums = clustered(DOMAIN_PERFORMANCE, sums)
+        # Over several days it pays to drop unregistered traffic at the scan, three shuffles before the registry join.
+        reportable = facts.where(may_be_registered(facts.registry))
+        sums = clustered(DOMAIN_PERFORMANCE, reported_sums(reportable, corrections))
+    else:
+        sums = reported_sums(facts, corrections)
     return draft.replace(DOMAIN_PERFORMANCE, as_reported(sums, run_time), days)

@@ -1,12 +1,14 @@
 """The ways in which facts meet the domain registry and the device table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidloom.functions.predicates import not_null
-from bidloom.operators.joins import lookup_join
+from bidloom.operators.joins import lookup_join, sieve
 from bidloom.tables import DOMAIN_REGISTRY
 
+SIEVE_BITS_PER_REGISTRY_ROW = 16
+
 
 def registered_names(registry: DataFrame) -> DataFrame:
     """The distinct registered domain names."""
@@ -18,6 +20,13 @@ def only_registered(rows: DataFrame, registry: DataFrame) -> DataFrame:
     return lookup_join(rows, registered_names(registry), "domain_name", "left_semi")
 
 
+def may_be_registered(registry: DataFrame) -> Column:
+    """A condition that holds for the rows of every registered domain and for few others, and needs no join."""
+    domain = F.hash("domain_name")
+    hashes = registry.where(not_null("domain_name")).select(domain)
+    return sieve(hashes, domain, SIEVE_BITS_PER_REGISTRY_ROW * registry.count())
+
+
 def only_unregistered(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """The rows that have a domain name which the registry lacks."""
     named = rows.where(not_null("domain_name"))

@@ -16,6 +16,7 @@ from bidloom.jobs.performance import (
     replace_days,
     restate_late_days,
 )
+from bidloom.operators import joins
 from bidloom.plans.performance import Corrections, Facts, domain_performance
 from bidloom.sources.inputs import read_tables
 from bidloom.tables import (
@@ -26,7 +27,7 @@ from bidloom.tables import (
     DOMAIN_REGISTRY,
     PERFORMANCE_INPUTS,
 )
-from tests.support import frame, records, values
+from tests.support import frame, records, shuffled, values
 
 MONDAY, NOW, DAY = date(2025, 4, 7), datetime(2025, 4, 8, 6, tzinfo=UTC), timedelta(days=1)
 KEYS = dict(report_day=MONDAY, channel="WEB", media_subtype="VIDEO", country="US", device_type_id=1)
@@ -154,6 +155,33 @@ def test_a_backfill_equals_the_union_of_its_days(spark, mart, locations):
     assert values(mart.read(DOMAIN_PERFORMANCE)) == day_by_day
 
 
+def test_a_backfill_shuffles_neither_unregistered_traffic_nor_the_copies_of_a_hot_key(spark, mart):
+    strangers = {f"{number}.example": dict(registry=[]) for number in range(5000)}
+    facts = facts_of(spark, {"hot.example": dict(cpr=[{}] * 5000, bids=[{}] * 5000), **strangers})
+    with shuffled(spark) as written:
+        backfill(mart, facts, MONDAY, MONDAY + DAY, NOW)
+    assert values(mart.read(DOMAIN_PERFORMANCE), "domain_name", "clicks", "fills") == [("hot.example", 25_000, 250_000)]
+    assert 0 < written["rows"] < 1000
+
+
+@pytest.mark.parametrize(
+    ("corrections", "sieve_words"), [(Corrections(), 1000), (Corrections(count_once=True, null_safe_keys=True), 1)]
+)
+def test_a_backfill_treats_nulls_and_repeats_as_a_daily_load_does(spark, mart, monkeypatch, corrections, sieve_words):
+    monkeypatch.setattr(joins, "MOST_SIEVE_WORDS", sieve_words)
+    silent = {f"{number}.example": dict(cpr=[], bids=[]) for number in range(1000)}
+    facts = facts_of(spark, {**CASES, **silent, None: {}, "": dict(bids=[{}] * 2, registry=[{}] * 2)})
+    backfill(mart, facts, MONDAY, MONDAY + DAY, NOW, corrections=corrections)
+    expected = domain_performance(facts.on_days([MONDAY, MONDAY + DAY]), NOW, corrections)
+    assert values(mart.read(DOMAIN_PERFORMANCE)) == values(expected) != []
+
+
+def test_a_backfill_with_an_empty_registry_empties_its_days(spark, mart):
+    backfill(mart, bids_on(spark, {}), MONDAY, MONDAY + DAY, NOW)
+    backfill(mart, facts_of(spark, {"a.example": dict(registry=[])}), MONDAY, MONDAY + DAY, NOW)
+    assert loads(mart) == []
+
+
 def test_only_days_with_new_arrivals_are_restated(spark, mart):
     facts = bids_on(spark, {"report_day": MONDAY - DAY}, {}, {"arrived_at": NOW}, {"report_day": None})
     restate_late_days(mart, facts, NOW, arrived_before=NOW)
